@@ -115,14 +115,14 @@ def describe_failure(error: Exception) -> str:
 def compare_candidates(
     data: TrainingData, candidates: Sequence[Candidate] = CANDIDATES
 ) -> Leaderboard:
-    """Fit the candidates side by side and judge them on the validation rows.
+    """Fit the candidates side by side and compare them on the validation rows.
 
     A candidate that fails is recorded as such and does not stop the others.
     """
     sets = _training_sets(data, {candidate.variant for candidate in candidates})
     validation = materialize(data.split(VALIDATION))
     contests = [
-        partial(_judge, candidate, sets[candidate.variant], validation) for candidate in candidates
+        partial(_assess, candidate, sets[candidate.variant], validation) for candidate in candidates
     ]
     return Leaderboard(run_concurrently(validation.sparkSession, contests))
 
@@ -173,7 +173,7 @@ def _fit_variants(
     return run_concurrently(data.rows.sparkSession, fits)
 
 
-def _judge(candidate: Candidate, train: TrainingSet, validation: DataFrame) -> Standing:
+def _assess(candidate: Candidate, train: TrainingSet, validation: DataFrame) -> Standing:
     try:
         model = candidate.fit(train)
         on_train, on_validation = (

@@ -79,7 +79,13 @@ def fit_decision_tree(train: TrainingSet, max_depth=8, min_leaf=1, criterion="gi
 
 
 def fit_logistic_regression(train: TrainingSet, c=1.0, max_iterations=200) -> LinearModel:
-    """Minimise ``c`` times the weighted logistic loss plus half the squared coefficients."""
+    """Minimise ``c`` times the weighted logistic loss plus half the squared coefficients.
+
+    Activity counts are nearly collinear, which costs the solver hundreds of passes. It is run on
+    their principal axes instead: a rotation changes neither the loss nor the penalty, and there
+    it needs a few dozen.
+    """
+    rotated, axes = train.on_principal_axes()
     # MLlib averages the loss over the weights, which add up to the number of users.
     fitted = classification.LogisticRegression(
         featuresCol=VECTOR,
@@ -87,9 +93,9 @@ def fit_logistic_regression(train: TrainingSet, c=1.0, max_iterations=200) -> Li
         regParam=1 / (c * train.counts.users),
         standardization=False,
         maxIter=max_iterations,
-    ).fit(train.vectors)
-    coefficients = tuple(fitted.coefficients.toArray().tolist())
-    return LinearModel(train.features, coefficients, fitted.intercept)
+    ).fit(rotated)
+    coefficients = axes @ fitted.coefficients.toArray()
+    return LinearModel(train.features, tuple(coefficients.tolist()), fitted.intercept)
 
 
 def fit_gradient_boosting(

@@ -1,7 +1,6 @@
 """Record the parameters and metrics of training runs in a stored run log."""
 
 import time
-import uuid
 from collections.abc import Mapping
 from itertools import count
 from typing import Self
@@ -30,7 +29,7 @@ class RunTracker:
     def __exit__(self, *_) -> None:
         if self._records:
             records = small_table(self._spark, self._records, RUN_RECORD_SCHEMA)
-            RunStore(self._spark, self._path).merge(records, f"job-{uuid.uuid4().hex}")
+            RunStore(self._spark, self._path).merge(records)
             self._records = []
 
     def log_run(

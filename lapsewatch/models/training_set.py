@@ -1,10 +1,14 @@
 """The rows that a model is fitted on, stored once and shared by all fits that use them."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
+import numpy as np
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ WEIGHTED, BALANCED = VARIANTS = ("weighted", "balanced")
 # A fit is hundreds of short passes, so tasks with fewer rows than this cost more than they save.
 _LEAST_ROWS_PER_TASK = 12_000
 _MOST_ROWS_PER_TASK = 1_000_000
+# An axis whose squared deviations add up to less than this holds only numerical noise.
+_LEAST_VARIATION = 1e-6
 
 
 @dataclass(frozen=True)
@@ -34,12 +40,30 @@ class TrainingSet:
     features: tuple[str, ...]
     counts: ClassCounts
     stopping_rows: DataFrame | None = None
+    _lock: Lock = field(default_factory=Lock, repr=False)
 
     @cached_property
     def vectors(self) -> DataFrame:
         """The rows in the form that MLlib estimators take."""
         return as_vectors(self.rows, self.features)
 
+    def on_principal_axes(self) -> tuple[DataFrame, np.ndarray]:
+        """The vectors rotated so that they are uncorrelated, and the axes as matrix columns.
+
+        Axes along which the rows do not vary are left out. Concurrent fits share one rotation.
+        """
+        with self._lock:
+            return self._rotation
+
+    @cached_property
+    def _rotation(self) -> tuple[DataFrame, np.ndarray]:
+        pca = PCA(k=len(self.features), inputCol=VECTOR, outputCol="rotated").fit(self.vectors)
+        rotated = materialize(pca.transform(self.vectors).drop(VECTOR))
+        variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
+        kept = np.flatnonzero(variances * self.counts.users > _LEAST_VARIATION).tolist() or [0]
+        slicer = VectorSlicer(inputCol="rotated", outputCol=VECTOR, indices=kept)
+        return slicer.transform(rotated), pca.pc.toArray()[:, kept]
+
 
 def training_set(data: TrainingData, variant: str) -> TrainingSet:
     """Store a variant's rows. Their layout depends on no input order, so seeded fits repeat."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import as_number, is_finite
 from lapsewatch.operators.ordering import top_rows
 from lapsewatch.schema import LABEL
-from lapsewatch.session import small_table
+from lapsewatch.session import small_table, use_all_cores
 
 COLLINEAR_ABOVE = 0.8
 
@@ -32,7 +32,7 @@ def pair_correlations(table: DataFrame, pairs: Iterable[tuple[str, str]]) -> Dat
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
-        table.select(numbers.alias("numbers"))
+        use_all_cores(table.select(numbers.alias("numbers")))
         .select("numbers", F.explode(codes).alias("pair"))
         .selectExpr("pair", f"numbers[int(pair div {width})] x", f"numbers[pair % {width}] y")
         .where(is_finite("x") & is_finite("y"))
@@ -81,5 +81,5 @@ def strong_pairs(
 ) -> DataFrame:
     """Pick :func:`collinear_pairs` from correlations that are already computed."""
     order = F.lit(list(columns)).cast("array<string>")
-    a_first = F.array_position(order, F.col("column_a")) < F.array_position(order, F.col("column_b"))
-    return correlations.where(a_first & (F.abs("r") > above)).select("column_a", "column_b", "r")
+    a, b = (F.array_position(order, F.col(side)) for side in ("column_a", "column_b"))
+    return correlations.where((a < b) & (F.abs("r") > above)).select("column_a", "column_b", "r")

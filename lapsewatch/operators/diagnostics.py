@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numeric import finite_or_null, is_finite
+from lapsewatch.functions.numeric import column, finite_or_null, is_finite
 from lapsewatch.models.scorers import Scorer, feature_inputs
-from lapsewatch.operators.metrics import binary_metrics, classified
+from lapsewatch.operators.metrics import binary_metrics, is_classified
 from lapsewatch.operators.ordering import random_key, top_rows, with_place
 from lapsewatch.operators.reshape import attach_summary, feature_values, named
 from lapsewatch.schema import LABEL, SEED, USER
 
 # Keeps the scaled margin defined when all margins of a group are equal.
 _MARGIN_EPSILON = 1e-12
-_UNSHUFFLED = -1
 
 
 def positive_score(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -53,7 +52,7 @@ def error_means(
     """
     wrong = F.col("label") != F.col("prediction")
     verdicts = (
-        classified(scored)
+        scored.where(is_classified())
         .groupBy(*groups, USER)
         .agg(F.count_if(wrong).alias("wrong"), F.count_if(~wrong).alias("right"))
     )
@@ -91,24 +90,22 @@ def permutation_importance(
     unshuffled baseline, are then scored in one pass.
     """
     shuffled = F.col("_shuffled")
-    variants = F.sequence(F.lit(_UNSHUFFLED), F.lit(len(model.features) - 1))
+    # Position 0 donates to no feature and so gives the baseline.
+    donations = F.posexplode(F.array_prepend("_donated", 0.0)).alias("_shuffled", "_donation")
     inputs = {
-        name: F.expr(f"if(_shuffled = {index}, _donated[{index}], _own[{index}])")
-        for index, name in enumerate(model.features)
+        name: F.when(shuffled == position, F.col("_donation")).otherwise(column(name))
+        for position, name in enumerate(model.features, start=1)
     }
-    trials = (
-        _pair_with_donors(users, model.features, repeats, seed)
-        .withColumn("_shuffled", F.explode(variants))
-        .select("_repeat", shuffled, "label", *named(inputs))
-    )
-    unshuffled_f1 = F.max(F.when(shuffled == _UNSHUFFLED, F.col("f1")))
+    paired = _pair_with_donors(users, model.features, repeats, seed)
+    trials = paired.select("*", donations).withColumns(inputs)
+    unshuffled_f1 = F.max(F.when(shuffled == 0, F.col("f1")))
     loss = F.col("baseline_f1") - F.col("f1")
     names = F.lit(list(model.features)).cast("array<string>")
     importances = (
         binary_metrics(model.score(trials), ["_repeat", "_shuffled"])
         .withColumn("baseline_f1", unshuffled_f1.over(Window.partitionBy("_repeat")))
-        .where(shuffled != _UNSHUFFLED)
-        .groupBy(F.get(names, shuffled).alias("feature"))
+        .where(shuffled > 0)
+        .groupBy(F.element_at(names, shuffled).alias("feature"))
         .agg(
             F.max("baseline_f1").alias("baseline_f1"),
             F.avg(loss).alias("importance_mean"),
@@ -122,11 +119,11 @@ def _pair_with_donors(
     users: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
     """Join the users in id order to the users in a seeded random order, once per repeat."""
-    values = F.array(*feature_inputs(users, features)).cast("array<double>").alias("_own")
-    seated, size = with_place(users.select(USER, F.col(LABEL).alias("label"), values), [USER])
+    values = named(dict(zip(features, feature_inputs(users, features), strict=True)))
+    seated, size = with_place(users.select(USER, F.col(LABEL).alias("label"), *values), [USER])
     repeated = seated.select(
         USER,
-        F.col("_own").alias("_donated"),
+        F.array(*map(column, features)).cast("array<double>").alias("_donated"),
         F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_repeat"),
     )
     donors, _ = with_place(repeated, ["_repeat", random_key(seed, "_repeat", USER), USER])

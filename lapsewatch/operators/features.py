@@ -35,7 +35,7 @@ ENGAGEMENT_COUNTS = ("thumbs_up", "thumbs_down", "add_friend", "add_playlist")
 DEFAULT_PEAK_HOUR = 12
 
 # What a tally counts; the other two of these columns are null.
-TALLY_SUBJECTS = ("session_id", "page", "hour")
+_SUBJECTS = ("session_id", "page", "hour")
 
 # What one tally contributes to each column of a summary.
 _CONTRIBUTIONS = {
@@ -45,8 +45,8 @@ _CONTRIBUTIONS = {
     "unique_sessions": "if(first_seen AND session_id IS NOT NULL, 1L, 0)",
     "session_variety": "if(first_seen AND page IS NOT NULL, 1L, 0)",
     **{name: f"if(page = '{page}', events, 0)" for name, page in PAGE_COUNTS.items()},
-    "first_ts": "first_ts",
-    "last_ts": "last_ts",
+    "first_ts": "if(by_hour, first_ts, NULL)",
+    "last_ts": "if(by_hour, last_ts, NULL)",
 }
 _HOUR_CONTRIBUTIONS = {f"hour_{hour}": f"if(hour = {hour}, events, 0)" for hour in range(24)}
 SUMMARY_COLUMNS = (*_CONTRIBUTIONS, *_HOUR_CONTRIBUTIONS)
@@ -76,34 +76,60 @@ def feature_sources(events: DataFrame) -> list[str]:
 def tally_events(
     events: DataFrame, keys: Sequence[str] = (USER,), extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Count cleaned events per key and session, per key and page, and per key and hour.
+    """Count cleaned events per key and session, per key and page, and per key and hour."""
+    grouping_sets = [[*keys, subject] for subject in _SUBJECTS]
+    return (
+        _facts(events, keys)
+        .groupingSets(grouping_sets, *keys, *_SUBJECTS)
+        .agg(F.lit(True).alias("first_seen"), *_tally_measures(), *extra)
+    )
+
 
-    Every tally starts out as ``first_seen``; clear that flag where an earlier period has counted
-    the session or page. A log without ``session_id`` has one session per user, and a log
-    without ``level`` has no paid events.
+def tally_periods(events: DataFrame, period: str) -> DataFrame:
+    """Tallies per user and ``period``, a number or date, that add up over the periods.
+
+    Each session and page gets one tally without events, marked ``first_seen`` and filed under
+    the earliest period in which the user had it.
     """
-    ts = F.col("ts")
-    session = F.col("session_id") if "session_id" in events.columns else F.lit(0).cast("bigint")
-    paid = F.col("level") == "paid" if "level" in events.columns else F.lit(False)
-    facts = events.select(
-        *keys,
-        session.alias("session_id"),
+    grouping_sets = [
+        [USER, "session_id"],
+        [USER, "page"],
+        [USER, "_period", "page"],
+        [USER, "_period", "hour"],
+    ]
+    first_seen = (F.grouping("_period") == 1).alias("first_seen")
+    return (
+        _facts(events, [USER, period])
+        .withColumn("_period", F.col(period))
+        .groupingSets(grouping_sets, USER, "_period", *_SUBJECTS)
+        .agg(F.min(period).alias(period), first_seen, *_tally_measures())
+        .withColumn("events", F.expr("if(first_seen, 0, events)"))
+        .drop("_period")
+    )
+
+
+def tally_stream(events: DataFrame) -> DataFrame:
+    """Tallies of a stream: one per event, and one when a session or page is first seen.
+
+    Spark's state holds the sessions and pages under a key each, so a busy user's are spread
+    over all partitions and a batch looks up only its own.
+    """
+    facts = _facts(events, [USER])
+    per_event = facts.selectExpr(
+        USER,
         "page",
-        utc_hour(ts).alias("hour"),
-        ts,
-        paid.alias("paid"),
-        is_weekend(ts).alias("weekend"),
+        "hour",
+        "true AS by_hour",
+        "1L AS events",
+        "if(paid, 1L, 0) AS paid_events",
+        "if(weekend, 1L, 0) AS weekend_events",
+        "ts AS first_ts",
+        "ts AS last_ts",
     )
-    grouping_sets = [[*keys, subject] for subject in TALLY_SUBJECTS]
-    return facts.groupingSets(grouping_sets, *keys, *TALLY_SUBJECTS).agg(
-        (F.grouping("hour") == 0).alias("by_hour"),
-        F.lit(True).alias("first_seen"),
-        F.count("*").alias("events"),
-        F.count_if("paid").alias("paid_events"),
-        F.count_if("weekend").alias("weekend_events"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        *extra,
+    subjects = "stack(2, session_id, NULL, NULL, page) AS (session_id, page)"
+    first_sights = facts.selectExpr(USER, subjects).distinct()
+    return per_event.unionByName(
+        first_sights.selectExpr("*", "true AS first_seen", "0L AS events"), allowMissingColumns=True
     )
 
 
@@ -184,6 +210,33 @@ def account_features(accounts: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def _facts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A log without ``session_id`` has one session per user; one without ``level`` is unpaid."""
+    ts = F.col("ts")
+    session = F.col("session_id") if "session_id" in events.columns else F.lit(0).cast("bigint")
+    paid = F.col("level") == "paid" if "level" in events.columns else F.lit(False)
+    return events.select(
+        *keys,
+        session.alias("session_id"),
+        "page",
+        utc_hour(ts).alias("hour"),
+        ts,
+        paid.alias("paid"),
+        is_weekend(ts).alias("weekend"),
+    )
+
+
+def _tally_measures() -> list[Column]:
+    return [
+        (F.grouping("hour") == 0).alias("by_hour"),
+        F.count("*").alias("events"),
+        F.count_if("paid").alias("paid_events"),
+        F.count_if("weekend").alias("weekend_events"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    ]
+
+
 def _features_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     # These tallies are complete, so the busiest hour is found without shuffling 24 columns.
     contributions = {**_CONTRIBUTIONS, "peak": _peak("events", "hour")}

@@ -23,11 +23,7 @@ def weekly_snapshots(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataF
     keys = [USER, "cutoff_ts"]
     first_cutoff = latest - floor_div(latest - F.col("ts"), WEEK_MS) * WEEK_MS
     dated = events.where(F.col("ts") <= latest).withColumn("cutoff_ts", first_cutoff)
-
-    same_subject = Window.partitionBy(USER, *features.TALLY_SUBJECTS).orderBy(cutoff)
-    tallies = features.tally_events(dated, keys).withColumn(
-        "first_seen", F.row_number().over(same_subject) == 1
-    )
+    tallies = features.tally_periods(dated, "cutoff_ts")
     active_weeks = features.as_summaries(tallies, keys).groupBy(*keys)
 
     in_order = Window.partitionBy(USER).orderBy(cutoff)
@@ -69,7 +65,7 @@ def activity_trends(events: DataFrame) -> DataFrame:
 
     def slope(counted: str) -> Column:
         # Twice the sum of (week - middle week) over the events, an exact integer.
-        moment = 2 * F.col(f"{counted}_week_sum") - (2 * first + F.col("weeks") - 1) * F.col(counted)
+        moment = F.expr(f"2 * {counted}_week_sum - (2 * first_week + weeks - 1) * {counted}")
         return F.try_divide(6.0 * moment, weeks * (weeks * weeks - 1))
 
     return users.withColumn("weeks", last - first + 1).select(

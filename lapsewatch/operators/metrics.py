@@ -26,9 +26,9 @@ def as_scored(predictions: DataFrame) -> DataFrame:
     return predictions.withColumnsRenamed({LABEL: "label", "probability": "score"})
 
 
-def classified(scored: DataFrame) -> DataFrame:
-    """The rows that have both a true and a predicted class."""
-    return scored.where(is_binary("label") & is_binary("prediction"))
+def is_classified() -> Column:
+    """True for the rows that have both a true and a predicted class."""
+    return is_binary("label") & is_binary("prediction")
 
 
 def cell_conditions() -> dict[str, Column]:
@@ -42,7 +42,7 @@ def cell_conditions() -> dict[str, Column]:
 def confusion_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``tp``, ``fp``, ``fn`` and ``tn`` per group."""
     counts = {cell: F.count_if(condition) for cell, condition in cell_conditions().items()}
-    return classified(scored).groupBy(*groups).agg(*named(counts))
+    return _without_empty_groups(scored.groupBy(*groups).agg(*named(counts)), groups)
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:
@@ -63,8 +63,10 @@ def model_quality(
     ``also_count`` names further conditions whose rows are counted on the way.
     """
     conditions = {**cell_conditions(), **(also_count or {})}
-    weighted = dict(zip(WEIGHTED_METRICS, _averaged(_support(0), _support(1)).values(), strict=True))
-    counts = roc_auc_with_counts(classified(scored), groups, conditions)
+    averages = _averaged(_support(0), _support(1))
+    weighted = {f"weighted_{name}": average for name, average in averages.items()}
+    ranked = scored.withColumn("score", F.when(is_classified(), F.col("score")))
+    counts = _without_empty_groups(roc_auc_with_counts(ranked, groups, conditions), groups)
     return with_metrics(counts).withColumns(weighted)
 
 
@@ -112,6 +114,11 @@ def classification_report(scored: DataFrame, groups: Sequence[str]) -> DataFrame
     return confusion_counts(scored, groups).select(*groups, entries).where("listed").drop("listed")
 
 
+def _without_empty_groups(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    # A filter on the rows instead would be pushed below the model and run it a second time.
+    return counts.where(_samples() > 0) if groups else counts
+
+
 def _samples() -> Column:
     return F.expr("tp + fp + fn + tn")
 

@@ -64,18 +64,19 @@ def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     inner, values, index = F.col("_inner"), F.col("_values"), F.col("_index")
     chosen = F.when(inner.isNull(), _values(body, features)).otherwise(_values(inner, features))
+    absent = F.get(values, index).isNull()
     return (
         with_json_object(requests, "payload", outer, "_body")
         .where(body.isNotNull())
         .withColumn("_inner", wrapped)
         .select("request_id", chosen.alias("_values"))
-        .select("*", F.posexplode(json_numbers(values)).alias("_index", "feature_value"))
+        .select("*", F.posexplode(json_numbers(values)).alias("_index", "_number"))
         .select(
             "request_id",
             (index + 1).alias("place"),
             F.get(F.lit(list(features)).cast("array<string>"), index).alias("feature"),
-            "feature_value",
-            F.get(values, index).isNull().alias("was_absent"),
+            F.when(absent, 0.0).otherwise(F.col("_number")).alias("feature_value"),
+            absent.alias("was_absent"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""From a labelled feature table to the sets that models are fitted and judged on."""
+"""From a labelled feature table to the sets that models are fitted and tested on."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence

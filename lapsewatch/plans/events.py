@@ -11,6 +11,7 @@ from lapsewatch.operators.features import labelled_features
 from lapsewatch.operators.history import weekly_snapshots
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.plans.reporting import publish_report
+from lapsewatch.session import use_all_cores
 from lapsewatch.sources.event_log import LINE_STATUSES, accepted_events, parse_event_lines
 from lapsewatch.sources.inputs import is_table, read_lines, read_table
 from lapsewatch.sources.tables import Table
@@ -25,7 +26,7 @@ def ingest_event_log(lines: DataFrame, output: str) -> DataFrame:
     """
     spark = lines.sparkSession
     table = Table(spark, f"{output}/lines", partition_by="status")
-    parsed = table.replace(parse_event_lines(lines))
+    parsed = table.replace(parse_event_lines(use_all_cores(lines)))
     counts = dict.fromkeys(LINE_STATUSES, 0) | dict(parsed.groupBy("status").count().collect())
     publish_report(spark, f"{output}/ingest_report", counts)
     return accepted_events(parsed)

@@ -22,7 +22,7 @@ from lapsewatch.plans.monitoring import Advice, advise_on_retraining
 from lapsewatch.plans.training import package_model
 from lapsewatch.schema import TRAIN, VALIDATION
 from lapsewatch.session import materialize, run_concurrently, small_table
-from lapsewatch.sources.deliveries import deliveries, delivery_date
+from lapsewatch.sources.deliveries import DELIVERY, deliveries, delivery_date
 from lapsewatch.sources.tables import Table
 from lapsewatch.stores.features import FeatureStore
 from lapsewatch.stores.labels import LabelStore
@@ -101,7 +101,7 @@ def run_weekly_cycles(
     stores = FeatureStore(spark, f"{output}/features"), LabelStore(spark, f"{output}/labels", rule)
     for week, arrived in deliveries(_due_events(events, rule, last_week), "received_at", "week"):
         stage = _weekly_stage(week)
-        data = _updated_training_data(*stores, arrived, stage)
+        data = _updated_training_data(*stores, arrived, week)
         [(advice, successor)] = _review(data, [package], baseline, output, drift_threshold, trials)
         if successor:
             package = successor
@@ -169,9 +169,12 @@ def _weekly_stage(week: date) -> str:
 
 
 def _updated_training_data(
-    features: FeatureStore, labels: LabelStore, arrived: DataFrame, delivery: str
+    features: FeatureStore, labels: LabelStore, arrived: DataFrame, week: date
 ) -> TrainingData:
-    merges = [partial(store.merge, arrived, delivery) for store in (features, labels)]
+    merges = [
+        partial(features.merge, arrived.withColumn(DELIVERY, F.lit(week))),
+        partial(labels.merge, arrived, week),
+    ]
     run_concurrently(arrived.sparkSession, merges)
     users = attach_labels(features.read().drop("last_delivery"), labels.read())
     return prepare_training_data(materialize(users))

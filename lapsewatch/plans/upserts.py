@@ -1,42 +1,54 @@
-"""Jobs that merge a table into stored results, one delivery at a time.
+"""Jobs that merge a table into stored results, one delivery at a time."""
 
-A delivery is applied once under its name. A rerun skips the finished ones and resumes with the
-first unfinished one, so offer a week or month only when all of its rows have arrived.
-"""
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.cleaning import clean_events
-from lapsewatch.operators.features import feature_sources
 from lapsewatch.operators.scoring import latest_risk
 from lapsewatch.schema import USER
-from lapsewatch.sources.deliveries import merge_deliveries
+from lapsewatch.sources.deliveries import DELIVERY, deliveries, delivery_date
 from lapsewatch.sources.tables import Table
 from lapsewatch.stores.features import FeatureStore
 from lapsewatch.stores.runs import RunStore
 
 
-def upsert_user_features(events: DataFrame, output: str) -> DataFrame:
-    """Merge a raw log into stored features by week of arrival. Late events count in full."""
+def upsert_user_features(
+    events: DataFrame, output: str, open_week: date | None = None
+) -> DataFrame:
+    """Merge a raw log into stored features by week of arrival. Late events count in full.
+
+    A week is merged once. While the log is still growing, name the Monday of its ``open_week``
+    to leave that for a later run.
+    """
+    cleaned = clean_events(events).withColumn(DELIVERY, delivery_date("received_at", "week"))
     store = FeatureStore(events.sparkSession, output)
-    cleaned = clean_events(events).select(*feature_sources(events), "received_at")
-    merge_deliveries(cleaned, "received_at", "week", store.merge)
-    return store.read().withColumn("last_delivery", F.col("last_delivery").try_cast("date"))
+    store.merge(cleaned.where(F.col(DELIVERY) < open_week) if open_week else cleaned)
+    return store.read()
 
 
 def upsert_latest_risk(served: DataFrame, output: str) -> DataFrame:
-    """Merge served scores, by week, into the table ``latest_risk`` per model and user."""
+    """Merge served scores, by week, into the table ``latest_risk`` per model and user.
+
+    The newest score wins, so scores may come again and in any order.
+    """
     table = Table(served.sparkSession, f"{output}/latest_risk")
     scores = served.select("model_name", USER, "score_id", "served_at", "score")
-    merge_deliveries(
-        scores, "served_at", "week", lambda rows, name: table.merge(rows, latest_risk, name)
-    )
+    for rows in _at_least_one_delivery(scores, "served_at", "week"):
+        table.merge(rows, latest_risk)
     return table.read()
 
 
 def upsert_run_log(records: DataFrame, output: str) -> DataFrame:
     """Merge tracking records, by month, into the current parameters and metrics of every run."""
     store = RunStore(records.sparkSession, f"{output}/run_log")
-    merge_deliveries(records, "logged_at", "month", store.merge)
+    for rows in _at_least_one_delivery(records, "logged_at", "month"):
+        store.merge(rows)
     return store.read()
+
+
+def _at_least_one_delivery(rows: DataFrame, arrival: str, period: str) -> Iterable[DataFrame]:
+    """An empty table is delivered as it is, so that the stored result exists afterwards."""
+    return [delivered for _, delivered in deliveries(rows, arrival, period)] or [rows]

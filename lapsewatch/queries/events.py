@@ -6,7 +6,7 @@ from lapsewatch.operators import cleaning, experiments, labels
 from lapsewatch.plans import events as jobs
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, table_path
 from lapsewatch.schema import USER
-from lapsewatch.session import new_work_folder, small_table
+from lapsewatch.session import new_work_folder, small_table, use_all_cores
 from lapsewatch.sources.event_log import parse_event_lines, rejected_lines
 from lapsewatch.sources.inputs import read_lines
 
@@ -21,7 +21,8 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that cannot be read as events, each with the reason."""
-    return rejected_lines(parse_event_lines(read_lines(spark, table_path(data_dir, "event_lines"))))
+    lines = use_all_cores(read_lines(spark, table_path(data_dir, "event_lines")))
+    return rejected_lines(parse_event_lines(lines))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

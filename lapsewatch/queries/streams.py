@@ -8,7 +8,7 @@ from lapsewatch.session import new_work_folder
 from lapsewatch.sources.event_log import EVENT_COLUMNS, accepted_events
 from lapsewatch.sources.inputs import stream_lines, stream_table
 from lapsewatch.sources.tables import Table
-from lapsewatch.stores.features import FeatureStore, RecentFeatureStore
+from lapsewatch.stores.features import RecentFeatureStore
 from lapsewatch.stores.labels import LabelStore
 from lapsewatch.stores.performance import PerformanceStore
 from lapsewatch.streaming import events, monitoring, scoring
@@ -27,7 +27,7 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's lifetime features, as kept by the event stream."""
     output = new_work_folder(spark, "feature-stream")
     events.start_user_features(_event_stream(spark, data_dir), output).awaitTermination()
-    return FeatureStore(spark, output).read().drop("last_delivery")
+    return Table(spark, f"{output}/users").read()
 
 
 def stream_recent_features(spark: SparkSession, data_dir: str) -> DataFrame:

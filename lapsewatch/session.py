@@ -3,7 +3,7 @@
 import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Generator, Iterable, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -22,6 +22,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,6 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few or unsplittable files before costly work on each row.
+
+    A scan that already keeps half of the cores busy, as any large one does, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
     """Turn a few rows, such as one per model or feature, into a table of known size.
 

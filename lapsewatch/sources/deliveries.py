@@ -1,6 +1,6 @@
 """Read a table as the sequence of deliveries in which it arrived."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +32,3 @@ def deliveries(rows: DataFrame, arrival: str, period: str) -> Iterator[tuple[dat
         raise ValueError(f"Rows with a null {arrival} belong to no delivery")
     for day in sorted(days):
         yield day, filed.where(F.col(DELIVERY) == day).drop(DELIVERY)
-
-
-def merge_deliveries(
-    rows: DataFrame, arrival: str, period: str, merge: Callable[[DataFrame, str], object]
-) -> None:
-    """Call ``merge(rows, name)`` for each of the :func:`deliveries`, named by its first day.
-
-    A table without rows makes one empty delivery, so that the stored result exists afterwards.
-    """
-    for day, delivered in list(deliveries(rows, arrival, period)) or [("empty", rows)]:
-        merge(delivered, str(day))

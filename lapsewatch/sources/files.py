@@ -48,6 +48,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer created {self.path}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller itself created."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

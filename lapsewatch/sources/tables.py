@@ -1,7 +1,9 @@
 """Parquet result tables that a stopped or repeated job cannot damage."""
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,19 @@ from lapsewatch.session import run_concurrently
 from lapsewatch.sources.files import Document, Folder
 
 
+# A delivery is named by anything with a stable text, such as its date or batch number.
+type Delivery = str | int | date
+
+# How many replaced contents a writer keeps for readers that are still at work on them.
+KEPT_REPLACEMENTS = 5
+
+
 class Table:
     """A set of Parquet folders and a small JSON manifest that lists the current ones.
 
     Every write goes to a new folder and takes effect when the manifest is published, so readers
-    see the table before or after a write, never in between. Nothing is overwritten or removed.
+    see the table before or after a write, never in between. An instance that keeps replacing the
+    content removes its own outdated folders, but nothing that anyone else wrote.
 
     A write may name the ``delivery`` that it applies. The manifest remembers these names, and a
     delivery that is offered again is ignored.
@@ -29,6 +39,7 @@ class Table:
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._partition_by = partition_by
+        self._own_replacements = deque()
         self._manifests = Document(spark, f"{self.path}/_manifest")
         self._version = self._manifests.version()
         self._manifest = {"folders": {}, "deliveries": []}
@@ -39,9 +50,13 @@ class Table:
         """True once a write has finished."""
         return self._version > 0
 
-    def has_applied(self, delivery: str | None) -> bool:
+    def deliveries(self) -> list[str]:
+        """The deliveries that finished writes have named, oldest first."""
+        return self._manifest["deliveries"]
+
+    def has_applied(self, delivery: Delivery | None) -> bool:
         """True if a finished write named this delivery."""
-        return delivery in self._manifest["deliveries"]
+        return delivery is not None and str(delivery) in self.deliveries()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -57,25 +72,38 @@ class Table:
         """``rows`` together with the same columns of the current rows. Writes nothing."""
         return rows.unionByName(self.read().select(rows.columns)) if self.exists() else rows
 
-    def replace(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return the stored table."""
         if not self.has_applied(delivery):
             folder = self._write(rows)
             self._commit(rows, {folder: folder}, delivery)
+            self._own_replacements.append(folder)
+            if len(self._own_replacements) > 1 + KEPT_REPLACEMENTS:
+                Folder(self._spark, self.path).remove(self._own_replacements.popleft())
         return self.read()
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows`` to the content."""
         if not self.has_applied(delivery):
             folder = self._write(rows)
-            self._commit(rows, {**self._manifest["folders"], delivery or folder: folder}, delivery)
+            key = folder if delivery is None else str(delivery)
+            self._commit(rows, {**self._manifest["folders"], key: folder}, delivery)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: str
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        delivery: Delivery | None = None,
     ) -> DataFrame:
         """Store ``combine`` of the current and the new rows, and return the stored table."""
         return self.replace(combine(self.plus(rows)), delivery)
 
+    def upsert(self, rows: DataFrame, key: str, delivery: Delivery | None = None) -> DataFrame:
+        """Let ``rows`` take the place of the rows with their keys, and return the stored table."""
+        if self.exists():
+            rows = rows.unionByName(self.read().join(rows.select(key), key, "left_anti"))
+        return self.replace(rows, delivery)
+
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace only the partitions that occur in ``rows``, and return the stored table."""
         if self._partition_by is None:
@@ -95,10 +123,10 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         return folder
 
-    def _commit(self, rows: DataFrame, folders: dict[str, str], delivery: str | None) -> None:
+    def _commit(self, rows: DataFrame, folders: dict[str, str], delivery: Delivery | None) -> None:
         manifest = {
             "folders": folders,
-            "deliveries": self._manifest["deliveries"] + ([delivery] if delivery else []),
+            "deliveries": self.deliveries() + ([] if delivery is None else [str(delivery)]),
             "schema": rows.schema.jsonValue(),
         }
         self._manifests.publish(manifest, self._version + 1)

@@ -7,7 +7,10 @@ from lapsewatch.functions.event_time import DAY_MS
 from lapsewatch.operators import features
 from lapsewatch.operators.labels import latest_ts
 from lapsewatch.schema import FEATURES, USER
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.deliveries import DELIVERY
+from lapsewatch.sources.tables import Delivery, Table
+
+_LAST = "last_delivery"
 
 
 class FeatureStore:
@@ -19,33 +22,45 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._tallies = Table(spark, f"{path}/tallies")
+        self._tallies = Table(spark, f"{path}/tallies", partition_by=DELIVERY)
         self._users = Table(spark, f"{path}/users")
 
-    def merge(self, events: DataFrame, delivery: str) -> None:
-        """Add a delivery of cleaned events. After a stop, offer the same delivery again."""
-        if self._users.has_applied(delivery):
-            return
-        self._tallies.append(self._mark_counted(features.tally_events(events)), delivery)
-        added = features.as_summaries(self._tallies.read_delivery(delivery))
-        self._users.merge(added.withColumn("last_delivery", F.lit(delivery)), _add_up, delivery)
+    def merge(self, events: DataFrame) -> None:
+        """Merge cleaned events, each with the date or number of its ``delivery``.
+
+        All new deliveries are tallied in one pass. They then enter the feature table one at a
+        time, oldest first, and after a stop the next call goes on with the first unfinished one.
+        A delivery that is offered again changes nothing, but it must not have grown or shrunk.
+        """
+        tallies = self._tallies.replace_partitions(self._new_tallies(events))
+        tallied = sorted(row[DELIVERY] for row in tallies.select(DELIVERY).distinct().collect())
+        summaries = features.as_summaries(tallies, [USER, DELIVERY])
+        for delivery in tallied or [None]:
+            if not self._users.has_applied(delivery):
+                added = summaries.where(F.col(DELIVERY) == delivery)
+                self._users.merge(added.withColumnRenamed(DELIVERY, _LAST), _add_up, delivery)
 
     def read(self) -> DataFrame:
-        """Each user's features, and the greatest name of a delivery that changed them."""
-        return self._users.read().select(USER, *FEATURES, "last_delivery")
+        """Each user's features, and the latest delivery that changed them."""
+        return self._users.read().select(USER, *FEATURES, _LAST)
 
-    def _mark_counted(self, tallies: DataFrame) -> DataFrame:
+    def _new_tallies(self, events: DataFrame) -> DataFrame:
         if not self._tallies.exists():
-            return tallies
-        subject = F.struct(USER, "session_id", "page").alias("_subject")
-        counted = self._tallies.read().where(
-            "first_seen AND (session_id IS NOT NULL OR page IS NOT NULL)"
-        )
+            return features.tally_periods(events, DELIVERY)
+        stored = self._tallies.read()
+        sizes = dict(stored.where("by_hour").groupBy(DELIVERY).sum("events").collect())
+        known = F.col(DELIVERY).isin(*sizes)
+        for delivery, size in events.where(known).groupBy(DELIVERY).count().collect():
+            if size != sizes[delivery]:
+                raise ValueError(
+                    f"Delivery {delivery} was merged with {sizes[delivery]} events, not {size}"
+                )
+        subject = F.struct("first_seen", USER, "session_id", "page").alias("_subject")
         return (
-            tallies.select("*", subject)
-            .join(counted.select(subject, F.lit(True).alias("_counted")), "_subject", "left")
-            .withColumn("first_seen", F.col("_counted").isNull())
-            .drop("_subject", "_counted")
+            features.tally_periods(events.where(~known), DELIVERY)
+            .select("*", subject)
+            .join(stored.where("first_seen").select(subject), "_subject", "left_anti")
+            .drop("_subject")
         )
 
 
@@ -60,7 +75,7 @@ class RecentFeatureStore:
         self._users = Table(spark, f"{path}/users")
         self._window_ms = window_ms
 
-    def merge(self, events: DataFrame, delivery: str) -> None:
+    def merge(self, events: DataFrame, delivery: Delivery) -> None:
         """Add a delivery of cleaned events, move the window on and publish the features."""
         if self._users.has_applied(delivery):
             return
@@ -77,7 +92,5 @@ class RecentFeatureStore:
 
 
 def _add_up(summaries: DataFrame) -> DataFrame:
-    last_delivery = F.max("last_delivery").alias("last_delivery")
-    return features.with_features(
-        summaries.groupBy(USER).agg(*features.summary_totals(), last_delivery)
-    )
+    totals = summaries.groupBy(USER).agg(*features.summary_totals(), F.max(_LAST).alias(_LAST))
+    return features.with_features(totals)

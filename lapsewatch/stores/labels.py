@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.cleaning import timed
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, prediction_cutoff
 from lapsewatch.schema import LABEL, USER
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.tables import Delivery, Table
 
 
 class LabelStore:
@@ -21,7 +21,7 @@ class LabelStore:
         self._labels = Table(spark, f"{path}/labels")
         self._rule = rule
 
-    def merge(self, events: DataFrame, delivery: str) -> None:
+    def merge(self, events: DataFrame, delivery: Delivery) -> None:
         """Add a delivery of cleaned events and label everyone anew, silent users included."""
         if self._labels.has_applied(delivery):
             return

@@ -7,7 +7,7 @@ from lapsewatch.functions.numeric import is_binary
 from lapsewatch.operators.metrics import CELLS, as_scored, cell_conditions, with_metrics
 from lapsewatch.operators.reshape import named
 from lapsewatch.schema import USER
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.tables import Delivery, Table
 
 _DAY = ("model_name", "served_date")
 
@@ -25,7 +25,7 @@ class PerformanceStore:
         self._waiting = Table(spark, f"{path}/waiting")
         self._metrics = Table(spark, f"{path}/metrics")
 
-    def merge(self, served: DataFrame, outcomes: DataFrame, delivery: str) -> None:
+    def merge(self, served: DataFrame, outcomes: DataFrame, delivery: Delivery) -> None:
         """Add served predictions and decided outcomes that no delivery has brought before."""
         self._outcomes.append(outcomes, delivery)
         known = self._outcomes.read()

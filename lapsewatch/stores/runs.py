@@ -13,14 +13,17 @@ class RunStore:
         self._records = Table(spark, f"{path}/records")
         self._entries = Table(spark, f"{path}/entries")
 
-    def merge(self, records: DataFrame, delivery: str) -> None:
+    def merge(self, records: DataFrame) -> None:
         """Apply tracking records. Those that any delivery has brought before change nothing."""
         unseen = records.dropDuplicates(["record_id"])
         if self._records.exists():
             unseen = unseen.join(self._records.read(), "record_id", "left_anti")
-        self._records.append(unseen, delivery)
-        added = as_entries(self._records.read_delivery(delivery))
-        self._entries.merge(added, current_entries, delivery)
+        self._records.append(unseen, delivery=len(self._records.deliveries()))
+        # This is the delivery just added, and any that a stopped job left half done.
+        for delivery in self._records.deliveries():
+            if not self._entries.has_applied(delivery):
+                added = as_entries(self._records.read_delivery(delivery))
+                self._entries.merge(added, current_entries, delivery)
 
     def records(self) -> DataFrame:
         """Every distinct tracking record."""

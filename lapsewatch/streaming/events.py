@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.operators import features
 from lapsewatch.operators.cleaning import clean_events, parse_event_time, survives_cleaning
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
+from lapsewatch.schema import FEATURES, USER
+from lapsewatch.session import use_all_cores
 from lapsewatch.sources.event_log import REJECTED, parse_event_lines
 from lapsewatch.sources.tables import Table
-from lapsewatch.stores.features import FeatureStore, RecentFeatureStore
+from lapsewatch.stores.features import RecentFeatureStore
 from lapsewatch.stores.labels import LabelStore
-from lapsewatch.streaming.runner import start_stream
+from lapsewatch.streaming.runner import computed_once, start_stream
 
 
 def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -19,18 +22,32 @@ def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -
     The table ``lines`` gets the cleaned events under status 'accepted' and the quarantine under
     status 'rejected', in one write per batch.
     """
-    parsed = parse_event_lines(lines)
-    kept = parsed.where((F.col("status") == REJECTED) | survives_cleaning(parsed))
     table = Table(lines.sparkSession, f"{output}/lines", partition_by="status")
-    return start_stream(parse_event_time(kept), table.append, output, interval)
+
+    def append(batch: DataFrame, delivery: int) -> None:
+        parsed = parse_event_lines(use_all_cores(batch))
+        kept = parsed.where((F.col("status") == REJECTED) | survives_cleaning(parsed))
+        table.append(parse_event_time(kept), delivery)
+
+    return start_stream(lines, append, output, interval)
 
 
 def start_user_features(
     events: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every user's lifetime features current."""
-    store = FeatureStore(events.sparkSession, output)
-    return start_stream(clean_events(events), store.merge, output, interval)
+    """Keep every user's lifetime features current in the table ``users``.
+
+    Spark's state holds one fixed-size summary per user and passes on only those that changed.
+    """
+    table = Table(events.sparkSession, f"{output}/users")
+
+    def update(changed: DataFrame, delivery: int) -> None:
+        table.upsert(changed, USER, delivery)
+
+    contributions = features.as_summaries(features.tally_stream(clean_events(events)))
+    summaries = contributions.groupBy(USER).agg(*features.summary_totals())
+    current = features.with_features(summaries).select(USER, *FEATURES)
+    return start_stream(current, computed_once(update), output, interval, "update")
 
 
 def start_recent_features(

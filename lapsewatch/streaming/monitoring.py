@@ -26,7 +26,7 @@ def start_model_performance(
     """
     store = PerformanceStore(served.sparkSession, output)
 
-    def match(arrivals: DataFrame, delivery: str) -> None:
+    def match(arrivals: DataFrame, delivery: int) -> None:
         is_outcome = F.col(LABEL).isNotNull()
         new_outcomes = arrivals.where(is_outcome).select(USER, LABEL)
         store.merge(arrivals.where(~is_outcome), new_outcomes, delivery)
@@ -46,7 +46,7 @@ def start_payload_drift(
     baseline_features = [name for name in FEATURES if name in baseline.columns]
     moments = materialize(feature_moments(baseline, baseline_features))
 
-    def publish(means: DataFrame, delivery: str) -> None:
+    def publish(means: DataFrame, delivery: int) -> None:
         shifts = with_mean_shift(means, "daily_mean", moments)
         table.replace(shifts.select(*means.columns, "drift_score", "drift"), delivery)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-type ApplyBatch = Callable[[DataFrame, str], object]
+type ApplyBatch = Callable[[DataFrame, int], object]
 
 
 def start_stream(
@@ -15,18 +15,18 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply(rows, delivery)`` for every batch, keeping the progress inside ``output``.
+    """Call ``apply(rows, number)`` for every batch, keeping the progress inside ``output``.
 
-    After a stop Spark replays the unfinished batch under the same delivery name, which the
-    tables recognise. With an ``interval`` such as '1 minute' the stream runs until it is
-    stopped; without one it ends once it has caught up.
+    After a stop Spark replays the unfinished batch under the same number, which the
+    tables recognise as a delivery. With an ``interval`` such as '1 minute' the stream runs
+    until it is stopped; without one it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output}/_progress")
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: apply(rows, f"batch-{number:012d}"))
+        .foreachBatch(apply)
         .start()
     )
 
@@ -38,11 +38,11 @@ def computed_once(apply: ApplyBatch) -> ApplyBatch:
     replayed batch may be read by no write at all, a new one by several.
     """
 
-    def apply_cached(rows: DataFrame, delivery: str) -> None:
+    def apply_cached(rows: DataFrame, number: int) -> None:
         rows.persist()
         try:
             rows.count()
-            apply(rows, delivery)
+            apply(rows, number)
         finally:
             rows.unpersist()
 

@@ -23,7 +23,7 @@ def start_scoring(
     answers = Table(requests.sparkSession, f"{output}/answers")
     quarantine = Table(requests.sparkSession, f"{output}/quarantine")
 
-    def answer(validated: DataFrame, delivery: str) -> None:
+    def answer(validated: DataFrame, delivery: int) -> None:
         scored = score_users(validated.where("is_valid"), [package], keep=["request_id", USER])
         answers.append(scored.withColumn("scored_at", F.current_timestamp()), delivery)
         quarantine.append(rejected_requests(validated), delivery)
