@@ -1,0 +1,380 @@
+"""The command line: one command per job, each reading paths and writing to an output folder."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from lapsewatch import schema
+from lapsewatch.models.candidates import CANDIDATES, candidate_named
+from lapsewatch.models.package import ModelPackage, find_package, load_packages
+from lapsewatch.models.tuning import TRIAL_BUDGET
+from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT
+from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
+from lapsewatch.operators.preparation import TrainingData, prepare_training_data
+from lapsewatch.plans import (
+    evaluation,
+    events,
+    exploration,
+    monitoring,
+    preparation,
+    retraining,
+    serving,
+    training,
+    upserts,
+)
+from lapsewatch.session import build_session
+from lapsewatch.sources.inputs import read_lines, read_table, stream_lines, stream_table
+from lapsewatch.streaming import events as event_streams
+from lapsewatch.streaming import monitoring as monitoring_streams
+from lapsewatch.streaming import scoring as scoring_streams
+
+_REQUIRED_PATHS = {
+    "output": "folder for the job's tables, packages and reports",
+    "lines": "JSON-lines event files, or a table of (file_name, raw_line)",
+    "events": "event log as Parquet or, for batch jobs, as JSON lines",
+    "users": "feature table with one row per user",
+    "outcomes": "table of (user_id, churn)",
+    "requests": "table of scoring requests",
+    "served": "table of served scores",
+    "scores": "table of labelled scores per model and split",
+    "records": "table of tracking records",
+    "packages": "a package, a folder of packages, or a table of linear models",
+    "profile": "table written by profile-baseline",
+}
+_OPTIONS = {
+    **{name: {"required": True, "help": text} for name, text in _REQUIRED_PATHS.items()},
+    "baseline": {"help": "feature table of the training period; enables data drift tests"},
+    "model": {"help": "the model to use if there are several"},
+    "horizon-days": {"type": int, "default": DEFAULT_RULE.horizon_days, "help": "cutoff lead"},
+    "threshold-days": {"type": int, "default": DEFAULT_RULE.threshold_days, "help": "inactivity"},
+    "cutoff-ts": {"type": int, "help": "cutoff in epoch milliseconds, instead of the horizon"},
+    "cutoffs": {"type": int, "nargs": "+", "default": (), "help": "rebuild only these cutoffs"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "check only these"},
+    "open-week": {"type": date.fromisoformat, "help": "Monday of the week still arriving"},
+    "candidate": {"required": True, "choices": [candidate.name for candidate in CANDIDATES]},
+    "trials": {"type": int, "default": TRIAL_BUDGET, "help": "the most settings to try"},
+    "weekly-trials": {"type": int, "default": retraining.WEEKLY_TRIAL_BUDGET, "help": "per cycle"},
+    "no-ranges": {"action": "store_true", "help": "search the grid instead of the ranges"},
+    "drift-threshold": {"type": float, "default": DRIFT_SHARE_LIMIT, "help": "share of features"},
+    "drift-test": {"choices": list(monitoring.DRIFT_TESTS), "default": "ks", "help": "per feature"},
+    "interval": {"help": "keep running, with a batch every such time, e.g. '1 minute'"},
+    "files-per-batch": {"type": int, "default": 10_000, "help": "the most files in one batch"},
+}
+_RULE = ("horizon-days", "threshold-days", "cutoff-ts")
+_PACE = ("interval", "files-per-batch")
+
+
+class Job:
+    """A command's parsed options, and the inputs that they name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark, self.options, self.output = spark, options, options.output
+
+    def table(self, option: str) -> DataFrame | None:
+        path = getattr(self.options, option)
+        return read_table(self.spark, path) if path else None
+
+    def stream(self, option: str, declared: str) -> DataFrame:
+        path = getattr(self.options, option)
+        return stream_table(self.spark, path, declared, self.options.files_per_batch)
+
+    def events(self) -> DataFrame:
+        return events.open_event_log(self.spark, self.options.events, self.output)
+
+    def event_stream(self) -> DataFrame:
+        return self.stream("events", schema.EVENT_SCHEMA)
+
+    def training_data(self) -> TrainingData:
+        return prepare_training_data(self.table("users"))
+
+    def packages(self) -> list[ModelPackage]:
+        return load_packages(self.spark, self.options.packages)
+
+    def package(self) -> ModelPackage:
+        return find_package(self.spark, self.options.packages, self.options.model)
+
+    def rule(self) -> LabelRule:
+        options = self.options
+        return LabelRule(options.horizon_days, options.threshold_days, options.cutoff_ts)
+
+
+type Command = Callable[[Job], StreamingQuery | None]
+
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function as the command of the same name, with these options and ``--output``."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = (*options, "output")
+        return function
+
+    return register
+
+
+@command("lines")
+def ingest(job: Job) -> None:
+    """Load JSON-lines event files into a typed table, with a quarantine."""
+    events.ingest_event_log(read_lines(job.spark, job.options.lines), job.output)
+
+
+@command("events", *_RULE)
+def process(job: Job) -> None:
+    """Store the 19 features and the churn label of every user."""
+    events.process_event_log(job.events(), job.output, job.rule())
+
+
+@command("events", *_RULE)
+def explore(job: Job) -> None:
+    """Write the exploratory report on a raw event log."""
+    exploration.explore_event_log(job.events(), job.output, job.rule())
+
+
+@command("events", *_RULE, "cutoffs")
+def backfill(job: Job) -> None:
+    """Store point-in-time features and labels for past weekly cutoffs."""
+    events.backfill_snapshots(job.events(), job.output, job.rule(), job.options.cutoffs)
+
+
+@command("users")
+def prepare(job: Job) -> None:
+    """Store train, validation and test sets with weights and a balanced subset."""
+    preparation.prepare_training_sets(job.table("users"), job.output)
+
+
+@command("users")
+def standardize(job: Job) -> None:
+    """Store z-scores under the statistics of the train set."""
+    preparation.standardize_features(job.table("users"), job.output)
+
+
+@command("users")
+def sanitize(job: Job) -> None:
+    """Store an exported feature table as finite numbers."""
+    preparation.sanitize_export(job.table("users"), job.output)
+
+
+@command("users")
+def compare(job: Job) -> None:
+    """Fit the twelve candidates and keep the best."""
+    training.compare_models(job.training_data(), job.output)
+
+
+@command("users", "candidate", "trials", "no-ranges")
+def tune(job: Job) -> None:
+    """Tune one candidate for validation F1."""
+    candidate, use_ranges = candidate_named(job.options.candidate), not job.options.no_ranges
+    training.tune_model(job.training_data(), candidate, job.output, job.options.trials, use_ranges)
+
+
+@command("events", "trials", *_RULE)
+def train(job: Job) -> None:
+    """Go from a raw event log to a tuned, tested and packaged model."""
+    training.train_churn_model(job.events(), job.output, job.options.trials, job.rule())
+
+
+@command("users", "packages")
+def evaluate(job: Job) -> None:
+    """Test packages on the held-out users and write their model reports."""
+    evaluation.evaluate_packages(job.training_data(), job.packages(), job.output)
+
+
+@command("users", "packages", "model")
+def analyse_errors(job: Job) -> None:
+    """Write curves, calibration, error slices and importances of one package."""
+    evaluation.analyse_errors(job.training_data(), job.package(), job.output)
+
+
+@command("scores")
+def retune_thresholds(job: Job) -> None:
+    """Predict scored rows again at each model's best validation threshold."""
+    evaluation.retune_thresholds(job.table("scores"), job.output)
+
+
+@command("packages", "users")
+def deploy(job: Job) -> None:
+    """Write production packages, load them back and try them on some users."""
+    serving.deploy_packages(job.packages(), job.table("users"), job.output)
+
+
+@command("users", "packages")
+def score_users(job: Job) -> None:
+    """Score a batch of users with every package."""
+    serving.score_user_batch(job.table("users"), job.packages(), job.output)
+
+
+@command("events", "packages", "model")
+def score_log(job: Job) -> None:
+    """Store every user's churn risk straight from a raw event log."""
+    serving.score_event_log(job.events(), job.package(), job.output)
+
+
+@command("requests")
+def validate_requests(job: Job) -> None:
+    """Sort scoring requests into valid ones and a quarantine."""
+    serving.validate_requests(job.table("requests"), job.output)
+
+
+@command("packages", "users", "outcomes", "baseline", "drift-threshold", "drift-test")
+def monitor(job: Job) -> None:
+    """Report performance drift and data drift, with a recommendation per package."""
+    monitoring.monitor_models(
+        job.packages(),
+        job.table("users"),
+        job.table("outcomes"),
+        job.output,
+        job.table("baseline"),
+        job.options.drift_threshold,
+        job.options.drift_test,
+    )
+
+
+@command("served", "outcomes", "packages", "days")
+def daily_check(job: Job) -> None:
+    """Flag the days on which a live model's AUC fell below its baseline."""
+    monitoring.check_daily_performance(
+        job.table("served"), job.table("outcomes"), job.packages(), job.output, job.options.days
+    )
+
+
+@command("users")
+def profile_baseline(job: Job) -> None:
+    """Store a compact profile of the training features."""
+    monitoring.profile_baseline(job.table("users"), job.output)
+
+
+@command("profile", "users")
+def profile_drift(job: Job) -> None:
+    """Estimate how far new users lie from a stored profile."""
+    monitoring.compare_with_profile(job.table("profile"), job.table("users"), job.output)
+
+
+@command("events", "packages", "baseline", "drift-threshold", "trials", *_RULE)
+def retrain(job: Job) -> None:
+    """Check packages against the latest events and retrain those that need it."""
+    retraining.retrain_on_drift(
+        job.events(),
+        job.packages(),
+        job.output,
+        job.table("baseline"),
+        job.options.drift_threshold,
+        job.options.trials,
+        job.rule(),
+    )
+
+
+@command("events", "packages", "model", "baseline", "drift-threshold", "weekly-trials", *_RULE)
+def weekly(job: Job) -> None:
+    """Run the monitor-retrain-deploy cycle for each finished week not yet done."""
+    retraining.run_weekly_cycles(
+        job.events(),
+        job.package(),
+        job.output,
+        job.table("baseline"),
+        job.options.drift_threshold,
+        job.options.weekly_trials,
+        job.rule(),
+    )
+
+
+@command("events", "open-week")
+def upsert_features(job: Job) -> None:
+    """Merge weekly deliveries of events into a stored feature table."""
+    upserts.upsert_user_features(job.events(), job.output, job.options.open_week)
+
+
+@command("served")
+def upsert_risk(job: Job) -> None:
+    """Merge served scores into each user's current risk per model."""
+    upserts.upsert_latest_risk(job.table("served"), job.output)
+
+
+@command("records")
+def upsert_runs(job: Job) -> None:
+    """Merge tracking records into the run log."""
+    upserts.upsert_run_log(job.table("records"), job.output)
+
+
+@command("lines", *_PACE)
+def stream_clean(job: Job) -> StreamingQuery:
+    """Parse and clean event files as they land."""
+    lines = stream_lines(job.spark, job.options.lines, job.options.files_per_batch)
+    return event_streams.start_cleaning(lines, job.output, job.options.interval)
+
+
+@command("events", *_PACE)
+def stream_features(job: Job) -> StreamingQuery:
+    """Keep every user's lifetime features current."""
+    return event_streams.start_user_features(job.event_stream(), job.output, job.options.interval)
+
+
+@command("events", *_PACE)
+def stream_recent(job: Job) -> StreamingQuery:
+    """Keep the features of the last 24 hours current."""
+    return event_streams.start_recent_features(job.event_stream(), job.output, job.options.interval)
+
+
+@command("events", *_RULE, *_PACE)
+def stream_labels(job: Job) -> StreamingQuery:
+    """Keep churn labels current as the cutoff moves on."""
+    stream, interval = job.event_stream(), job.options.interval
+    return event_streams.start_churn_labels(stream, job.output, job.rule(), interval)
+
+
+@command("requests", "packages", "model", *_PACE)
+def stream_scores(job: Job) -> StreamingQuery:
+    """Validate and score requests as they arrive, each once."""
+    requests = job.stream("requests", schema.REQUEST_SCHEMA)
+    return scoring_streams.start_scoring(requests, job.package(), job.output, job.options.interval)
+
+
+@command("served", "outcomes", *_PACE)
+def stream_performance(job: Job) -> StreamingQuery:
+    """Keep daily quality metrics from served predictions and late outcomes."""
+    return monitoring_streams.start_model_performance(
+        job.stream("served", schema.SERVED_SCORE_SCHEMA),
+        job.stream("outcomes", schema.OUTCOME_SCHEMA),
+        job.output,
+        job.options.interval,
+    )
+
+
+@command("requests", "users", *_PACE)
+def stream_payload_drift(job: Job) -> StreamingQuery:
+    """Compare the daily feature means of requests with those of the training users."""
+    requests, interval = job.stream("requests", schema.REQUEST_SCHEMA), job.options.interval
+    baseline = job.table("users")
+    return monitoring_streams.start_payload_drift(requests, baseline, job.output, interval)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser("lapsewatch", description="Churn analytics jobs on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, options in _COMMANDS.items():
+        summary = inspect.getdoc(function)
+        subparser = commands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=summary,
+            description=summary,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        subparser.set_defaults(run=function)
+        for option in options:
+            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command to its end."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lapsewatch").setLevel(logging.INFO)
+    if stream := options.run(Job(spark or build_session(), options)):
+        stream.awaitTermination()

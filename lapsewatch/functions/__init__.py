@@ -1 +1 @@
-"""Column expressions shared by the operators. None of them runs Python per row."""
+"""Column expressions shared by the operators."""

@@ -1,12 +1,13 @@
 """Data drift: has a feature's distribution moved away from that of the baseline users?"""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import monday_of, week_number
-from lapsewatch.functions.numeric import holds, is_finite, zero_if_negligible
+from lapsewatch.functions.kolmogorov import asymptotic_p_value
+from lapsewatch.functions.numeric import holds, is_finite
 from lapsewatch.operators.cleaning import timed
 from lapsewatch.operators.features import user_features
 from lapsewatch.operators.ordering import running_totals
@@ -20,9 +21,7 @@ SIGNIFICANCE = 0.05
 MEAN_SHIFT_LIMIT = 2.0
 DRIFT_SHARE_LIMIT = 0.20
 
-# Below this point Kolmogorov's series converges slowly, and its value is 1 to twelve digits.
-_SERIES_START = 0.2
-_SERIES_TERMS = 100
+type PValue = Callable[[Column, Column, Column], Column]
 
 
 def shared_features(baseline: DataFrame, fresh: DataFrame, features: Iterable[str]) -> list[str]:
@@ -43,7 +42,10 @@ def row_per_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def ks_drift(
-    baseline: DataFrame, fresh: DataFrame, features: Iterable[str] = FEATURES
+    baseline: DataFrame,
+    fresh: DataFrame,
+    features: Iterable[str] = FEATURES,
+    p_value: PValue = asymptotic_p_value,
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each shared feature, with the exact statistic."""
     tested = shared_features(baseline, fresh, features)
@@ -54,19 +56,7 @@ def ks_drift(
 
     distances = _ks_distances(side(baseline, 0).union(side(fresh, 1)), ["feature"])
     counts = {"baseline_count": 0, "fresh_count": 0}
-    return _with_verdict(row_per_feature(distances, tested).fillna(counts))
-
-
-def ks_p_value(distance: Column, n: Column, m: Column) -> Column:
-    """The asymptotic p-value of a distance between samples of sizes ``n`` and ``m``."""
-    z = distance * F.sqrt(F.try_divide(n.cast("double") * m, n + m))
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_SERIES_TERMS)),
-        F.lit(0.0),
-        lambda total, k: total + 2 * F.pow(-1.0, k - 1) * F.exp(-2 * k * k * z * z),
-        zero_if_negligible,
-    )
-    return F.when(z < _SERIES_START, 1.0).otherwise(series)
+    return _with_verdict(row_per_feature(distances, tested).fillna(counts), p_value)
 
 
 def feature_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -168,8 +158,8 @@ def _ks_distances(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_verdict(distances: DataFrame) -> DataFrame:
-    p_value = ks_p_value(F.col("ks_stat"), F.col("baseline_count"), F.col("fresh_count"))
-    return distances.withColumn("p_value", p_value).withColumn(
+def _with_verdict(distances: DataFrame, p_value: PValue = asymptotic_p_value) -> DataFrame:
+    chance = p_value(F.col("ks_stat"), F.col("baseline_count"), F.col("fresh_count"))
+    return distances.withColumn("p_value", chance).withColumn(
         "drift", holds(F.col("p_value") < SIGNIFICANCE)
     )

@@ -33,9 +33,14 @@ def ingest_event_log(lines: DataFrame, output: str) -> DataFrame:
 
 
 def open_event_log(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """The raw events at a path. JSON lines are ingested into ``output`` first."""
+    """The raw events at a path: an event table, ingested lines, or JSON lines.
+
+    JSON lines are ingested into ``output`` first, so that they are parsed only once.
+    """
     rows = read_table(spark, path) if is_table(spark, path) else read_lines(spark, path)
-    return ingest_event_log(rows, output) if "raw_line" in rows.columns else rows
+    if "raw_line" not in rows.columns:
+        return rows.withColumnsRenamed({"userId": "user_id", "sessionId": "session_id"})
+    return accepted_events(rows) if "status" in rows.columns else ingest_event_log(rows, output)
 
 
 def process_event_log(events: DataFrame, output: str, rule: LabelRule = DEFAULT_RULE) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.kolmogorov import exact_p_value
 from lapsewatch.models.package import ModelPackage
 from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT, ks_drift, mean_shift_drift
 from lapsewatch.operators.performance import daily_performance, performance_drift
@@ -17,7 +19,11 @@ from lapsewatch.schema import FEATURES, LABEL, METRICS, USER
 from lapsewatch.session import run_concurrently, small_table
 from lapsewatch.sources.tables import Table
 
-DRIFT_TESTS = {"ks": ks_drift, "mean_shift": mean_shift_drift}
+DRIFT_TESTS = {
+    "ks": ks_drift,
+    "ks_exact": partial(ks_drift, p_value=exact_p_value),
+    "mean_shift": mean_shift_drift,
+}
 
 _ADVICE_SCHEMA = (
     "model_name string, labelled_users bigint, dropped_metrics string, degraded boolean, "

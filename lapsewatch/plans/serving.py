@@ -27,8 +27,8 @@ _DEPLOYED_SCHEMA = (
 def deploy_packages(packages: Sequence[ModelPackage], users: DataFrame, output: str) -> DataFrame:
     """Write each model as a production package, load it back and try it on some users.
 
-    The packages go to ``packages``, where deploying a name again replaces it. Returns one row
-    per package, with every value taken from the loaded copy.
+    The packages go to ``packages``, where deploying a name again replaces it. Returns the table
+    ``deployment``: one row per package, with every value taken from the loaded copy.
     """
     spark = users.sparkSession
 
@@ -56,11 +56,8 @@ def deploy_packages(packages: Sequence[ModelPackage], users: DataFrame, output:
             F.avg("probability").alias("mean_probability"),
         )
     )
-    return (
-        small_table(spark, described, _DEPLOYED_SCHEMA)
-        .join(tried, "model_name", "left")
-        .fillna({"scored_users": 0})
-    )
+    deployment = small_table(spark, described, _DEPLOYED_SCHEMA).join(tried, "model_name", "left")
+    return Table(spark, f"{output}/deployment").replace(deployment.fillna({"scored_users": 0}))
 
 
 def score_user_batch(users: DataFrame, packages: Sequence[ModelPackage], output: str) -> DataFrame:

@@ -6,7 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.candidates import CANDIDATES, Candidate, Leaderboard, compare_candidates
+from lapsewatch.models.candidates import (
+    CANDIDATES,
+    Candidate,
+    Leaderboard,
+    Standing,
+    compare_candidates,
+)
 from lapsewatch.models.package import ModelPackage, known_metrics, load_package, save_package
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.tracking import RunTracker
@@ -102,12 +108,9 @@ def train_churn_model(
     winner = compare_models(data, output, candidates).best
     if winner is None:
         raise RuntimeError(f"Every candidate failed; see {output}/leaderboard")
+    model, trials_run = _tuned_or_untuned(data, winner, output, trials)
 
-    search = tune_model(data, winner.candidate, output, trials)
-    if search.model is None:
-        logger.warning("Tuning failed, so the untuned %s is kept", winner.candidate.name)
-    model, test = search.model or winner.model, data.split(TEST)
-
+    test = data.split(TEST)
     quality = model_quality(as_scored(model.score(test)), ["split"]).first()
     test_metrics = quality.asDict() if quality else {}
     package = package_model(MODEL_NAME, model, winner.candidate, test_metrics)
@@ -119,6 +122,20 @@ def train_churn_model(
         "probability",
         "prediction",
         F.lit(winner.candidate.name).alias("candidate"),
-        F.lit(len(search.trials)).alias("trials"),
+        F.lit(trials_run).alias("trials"),
     )
     return Table(spark, f"{output}/test_scores").replace(test_scores)
+
+
+def _tuned_or_untuned(
+    data: TrainingData, winner: Standing, output: str, trials: int
+) -> tuple[Scorer, int]:
+    """The model to package, and the number of settings that were tried for it."""
+    try:
+        search = tune_model(data, winner.candidate, output, trials)
+        if search.model:
+            return search.model, len(search.trials)
+    except Exception:
+        logger.exception("Tuning %s failed", winner.candidate.name)
+    logger.warning("Tuning gave no model, so the untuned %s is kept", winner.candidate.name)
+    return winner.model, 1

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.functions.kolmogorov import exact_p_value
 from lapsewatch.operators import drift, performance
 from lapsewatch.operators.history import weekly_snapshots
 from lapsewatch.operators.sanitizing import known_outcomes, one_row_per_user
@@ -26,6 +27,12 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.ks_drift(baseline_users(spark, data_dir), _fresh_users(spark, data_dir))
 
 
+def ks_drift_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`ks_drift`, with exact p-values where neither sample exceeds 10,000 values."""
+    baseline, fresh = baseline_users(spark, data_dir), _fresh_users(spark, data_dir)
+    return drift.ks_drift(baseline, fresh, p_value=exact_p_value)
+
+
 def ks_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's estimated distance between a stored baseline profile and fresh users."""
     output = new_work_folder(spark, "profile")

@@ -4,14 +4,14 @@ from lapsewatch.queries.evaluation_sql import auc_of, class_metrics_of
 from lapsewatch.queries.events_sql import CLEAN_EVENTS_SQL
 from lapsewatch.queries.features_sql import WEEKLY_LABEL_BACKFILL_SQL, features_of
 from lapsewatch.queries.preparation_sql import FRESH_FEATURES
-from lapsewatch.queries.profiles_sql import long_form
+from lapsewatch.queries.profiles_sql import long_form, with_blank_row
 from lapsewatch.queries.serving_sql import FRESH_SCORES_SQL, scores_of
 from lapsewatch.schema import FEATURES, METRICS
 
 OUTCOMES_SQL = "SELECT DISTINCT user_id, churn AS label FROM churn_outcomes WHERE churn IN (0, 1)"
 
-_BASELINE_VALUES = long_form("FROM baseline_users", FRESH_FEATURES)
-_FRESH_VALUES = long_form("SELECT DISTINCT * FROM fresh_users", FRESH_FEATURES)
+_BASELINE_VALUES = long_form(with_blank_row("FROM baseline_users"), FRESH_FEATURES)
+_FRESH_VALUES = long_form(with_blank_row("SELECT DISTINCT * FROM fresh_users"), FRESH_FEATURES)
 
 
 def _ks_test(values: str, groups: str) -> str:

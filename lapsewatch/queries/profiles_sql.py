@@ -19,15 +19,20 @@ def long_form(rows: str, columns: Sequence[str] = FEATURES) -> str:
     """
 
 
+def with_blank_row(rows: str) -> str:
+    """A query plus a row of nulls, so that every column shows even if there are no rows."""
+    return f"FROM ({rows}) UNION ALL BY NAME SELECT NULL::VARCHAR AS user_id"
+
+
 def correlations_of(users: str) -> str:
-    """Every ordered pair among the features and the label that has a row in common."""
+    """Every ordered pair among the features and the label."""
     return f"""
-    WITH cells AS ({long_form(users, (*FEATURES, LABEL))}),
+    WITH cells AS ({long_form(with_blank_row(users), (*FEATURES, LABEL))}),
     finite AS (SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value) FROM cells),
     paired AS (
         SELECT a.feature AS column_a, b.feature AS column_b, a.ordinal < b.ordinal AS in_order,
             a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
-        FROM finite a JOIN finite b USING (user_id)
+        FROM finite a JOIN finite b ON a.user_id IS NOT DISTINCT FROM b.user_id
     )
     SELECT column_a, column_b, in_order, count(x) AS pair_rows,
         CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
@@ -62,7 +67,7 @@ SELECT feature AS column_name, count(x) AS value_count, avg(x) AS mean, stddev_s
     quantile_cont(x, 0.75) AS p75, max(x) AS max_value
 FROM (
     SELECT feature, CASE WHEN isfinite(value) THEN value END AS x
-    FROM ({long_form("FROM listen_events", _NUMERIC_COLUMNS)})
+    FROM ({long_form(with_blank_row("FROM listen_events"), _NUMERIC_COLUMNS)})
 ) GROUP BY feature
 """
 

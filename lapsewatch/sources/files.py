@@ -65,6 +65,7 @@ class Document:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def version(self) -> int:
         """The current version; 0 before the first."""
@@ -75,7 +76,7 @@ class Document:
         """The content of a version, by default the current one."""
         version = version or self.version()
         if not version:
-            raise FileNotFoundError(f"Nothing has been published in {self._folder.path}")
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return json.loads(self._folder.read_text(f"v{version:08d}.json"))
 
     def publish(self, content: dict, version: int | None = None) -> None:

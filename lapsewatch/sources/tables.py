@@ -1,5 +1,6 @@
 """Parquet result tables that a stopped or repeated job cannot damage."""
 
+import logging
 import uuid
 from collections import deque
 from collections.abc import Callable, Mapping
@@ -14,6 +15,8 @@ from lapsewatch.session import run_concurrently
 from lapsewatch.sources.files import Document, Folder
 
 
+logger = logging.getLogger(__name__)
+
 # A delivery is named by anything with a stable text, such as its date or batch number.
 type Delivery = str | int | date
 
@@ -131,6 +134,7 @@ class Table:
         }
         self._manifests.publish(manifest, self._version + 1)
         self._manifest, self._version = manifest, self._version + 1
+        logger.info("Wrote version %s of %s", self._version, self.path)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["schema"])

@@ -1,12 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import random
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from lapsewatch.session import small_table
+from lapsewatch.sources.files import Document
 
 
 def millis(moment: str) -> int:
@@ -14,6 +22,41 @@ def millis(moment: str) -> int:
     return round(datetime.fromisoformat(moment).replace(tzinfo=UTC).timestamp() * 1000)
 
 
+def users_with_signal(spark: SparkSession, count: int = 600, seed: int = 1) -> DataFrame:
+    """Labelled users: churn follows ``signal`` but neither ``noise`` nor ``constant``."""
+    chance = random.Random(seed)
+    rows = []
+    for index in range(count):
+        churn = int(chance.random() < 0.25)
+        rows.append((f"u{index}", chance.gauss(2.5 * churn, 1), chance.gauss(50, 20), 3.0, churn))
+    schema = "user_id string, signal double, noise double, constant double, churn int"
+    return small_table(spark, rows, schema)
+
+
+def write_in_parts(source: str, folder: Path, parts: range, of: int) -> str:
+    """Cut a Parquet file into ``of`` consecutive parts and add the chosen ones to a folder."""
+    table = pq.read_table(source)
+    size = math.ceil(table.num_rows / of)
+    folder.mkdir(exist_ok=True)
+    for part in parts:
+        pq.write_table(table.slice(part * size, size), folder / f"part-{part}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def stop_before_commit(table_name: str, version: int):
+    """Make the write that would give a table this version fail just before it takes effect."""
+    publish = Document.publish
+
+    def failing(document, content, wanted=None):
+        if document.path.endswith(f"/{table_name}/_manifest") and wanted == version:
+            raise InterruptedError("made-up stop")
+        publish(document, content, wanted)
+
+    with patch.object(Document, "publish", failing), pytest.raises(Exception, match="made-up stop"):
+        yield
+
+
 def duckdb_rows(sql: str, data_dir: str) -> pa.Table:
     """Run SQL over the Parquet tables of a folder, each a view under its own name."""
     with duckdb.connect() as connection:
