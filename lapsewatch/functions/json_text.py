@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lapsewatch.functions.numeric import finite_or_null, parse_number
 
@@ -22,12 +22,10 @@ def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str)
     therefore parsed as the first of two array elements. The second holds a hash of the text, so
     finding it in that place proves that the parser consumed all of the text.
     """
-    seal = F.xxhash64(text)
-    element = StructType([*fields, StructField("_seal", LongType())])
+    seal = F.xxhash64(text).cast("string")
+    element = StructType([*fields, StructField("_seal", StringType())])
     envelope = StructType().add("items", ArrayType(element)).add("error", StringType())
-    sealed_text = F.concat(
-        F.lit('{"items":['), F.col(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
+    sealed_text = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     # Filters are not pushed through a generator, so each text is parsed only once.
     parsed = F.explode(F.array(F.from_json(sealed_text, envelope, _STRICT)))
     items = F.col("_parsed.items")

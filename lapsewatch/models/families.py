@@ -18,6 +18,8 @@ from lapsewatch.session import materialize
 
 type Setting = Mapping[str, int | float | str]
 
+# At this tolerance the logistic objective has settled to about six digits.
+_SOLVER_TOLERANCE = 1e-4
 # Boosting with stopping rows ends when a tree lowers their loss by less than this share.
 _STOPPING_TOLERANCE = 0.001
 # A network does far more arithmetic per row than the other families, so it uses smaller tasks.
@@ -93,6 +95,7 @@ def fit_logistic_regression(train: TrainingSet, c=1.0, max_iterations=200) -> Li
         regParam=1 / (c * train.counts.users),
         standardization=False,
         maxIter=max_iterations,
+        tol=_SOLVER_TOLERANCE,
     ).fit(rotated)
     coefficients = axes @ fitted.coefficients.toArray()
     return LinearModel(train.features, tuple(coefficients.tolist()), fitted.intercept)

@@ -57,15 +57,19 @@ def normalize_user_id(events: DataFrame) -> DataFrame:
     return events.withColumn(USER, text)
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Apply all cleaning steps to a table or stream. Repeated rows are kept."""
+def clean_events(events: DataFrame, keep_signed_out: bool = True) -> DataFrame:
+    """Apply all cleaning steps to a table or stream. Repeated rows are kept.
+
+    The empty id pools everyone who was signed out; it counts as one user if it is kept.
+    """
     require_columns(events, REQUIRED_COLUMNS, "event log")
-    return (
+    cleaned = (
         events.transform(drop_missing_users)
         .transform(drop_leaky_pages)
         .transform(normalize_user_id)
         .transform(parse_event_time)
     )
+    return cleaned if keep_signed_out else cleaned.where(F.col(USER) != "")
 
 
 def timed(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lapsewatch.functions.numeric import column, finite_or_null, is_finite
 from lapsewatch.models.scorers import Scorer, feature_inputs
 from lapsewatch.operators.metrics import binary_metrics, is_classified
 from lapsewatch.operators.ordering import random_key, top_rows, with_place
-from lapsewatch.operators.reshape import attach_summary, feature_values, named
+from lapsewatch.operators.reshape import attach_summary, feature_values, named, row_per_feature
 from lapsewatch.schema import LABEL, SEED, USER
 
 # Keeps the scaled margin defined when all margins of a group are equal.
@@ -82,9 +82,14 @@ def error_slices(means: DataFrame, groups: Sequence[str], count: int = 15) -> Da
 
 
 def permutation_importance(
-    model: Scorer, users: DataFrame, repeats: int = 10, count: int = 20, seed: int = SEED
+    model: Scorer,
+    users: DataFrame,
+    metric: str = "f1",
+    repeats: int = 10,
+    count: int = 20,
+    seed: int = SEED,
 ) -> DataFrame:
-    """The F1 that a model loses on labelled users when one feature is shuffled among them.
+    """How much of a metric a model loses when one feature is shuffled among labelled users.
 
     Each repeat pairs every user with a donor, one to one. All repeats and features, and the
     unshuffled baseline, are then scored in one pass.
@@ -98,21 +103,22 @@ def permutation_importance(
     }
     paired = _pair_with_donors(users, model.features, repeats, seed)
     trials = paired.select("*", donations).withColumns(inputs)
-    unshuffled_f1 = F.max(F.when(shuffled == 0, F.col("f1")))
-    loss = F.col("baseline_f1") - F.col("f1")
+    baseline, unshuffled = f"baseline_{metric}", F.max(F.when(shuffled == 0, F.col(metric)))
+    loss = F.col(baseline) - F.col(metric)
     names = F.lit(list(model.features)).cast("array<string>")
     importances = (
         binary_metrics(model.score(trials), ["_repeat", "_shuffled"])
-        .withColumn("baseline_f1", unshuffled_f1.over(Window.partitionBy("_repeat")))
+        .withColumn(baseline, unshuffled.over(Window.partitionBy("_repeat")))
         .where(shuffled > 0)
         .groupBy(F.element_at(names, shuffled).alias("feature"))
         .agg(
-            F.max("baseline_f1").alias("baseline_f1"),
+            F.max(baseline).alias(baseline),
             F.avg(loss).alias("importance_mean"),
             F.stddev_pop(loss).alias("importance_std"),
         )
     )
-    return top_rows(importances, count, "importance_mean", "feature")
+    every_feature = row_per_feature(importances, model.features).fillna(0.0)
+    return top_rows(every_feature, count, "importance_mean", "feature")
 
 
 def _pair_with_donors(

@@ -11,9 +11,8 @@ from lapsewatch.functions.numeric import holds, is_finite
 from lapsewatch.operators.cleaning import timed
 from lapsewatch.operators.features import user_features
 from lapsewatch.operators.ordering import running_totals
-from lapsewatch.operators.reshape import comma_list, fan_out, feature_values
+from lapsewatch.operators.reshape import comma_list, fan_out, feature_values, row_per_feature
 from lapsewatch.schema import FEATURES, USER
-from lapsewatch.session import small_table
 
 # A feature has drifted below this p-value, or beyond this many baseline deviations. A table has
 # drifted if more than this share of its features have.
@@ -35,12 +34,6 @@ def observed_values(table: DataFrame, features: Sequence[str], keep: Sequence =
     return feature_values(table, features, keep).where("value IS NOT NULL AND NOT isnan(value)")
 
 
-def row_per_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give the features that have no result a row of nulls."""
-    names = small_table(results.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(results, "feature", "left")
-
-
 def ks_drift(
     baseline: DataFrame,
     fresh: DataFrame,

@@ -18,6 +18,9 @@ from lapsewatch.session import small_table
 
 LEAST_ROWS_TO_BALANCE = 10
 
+# Columns that preparation and scoring put beside the features.
+_ADDED_COLUMNS = {"split", "weight", "in_balanced", "label", "prediction", "probability", "score"}
+
 
 @dataclass(frozen=True)
 class ClassCounts:
@@ -110,6 +113,8 @@ def prepare_training_data(users: DataFrame, shares: SplitShares = DEFAULT_SHARES
     """
     require_columns(users, [USER, LABEL], "feature table")
     features = tuple(feature_columns(users))
+    if taken := _ADDED_COLUMNS.intersection(features):
+        raise ValueError(f"Rename these features, whose names are reserved: {sorted(taken)}")
     assigned = split_by_id(users, shares)
     rows = assigned.where(is_binary(LABEL) & is_complete(users, features)).select(
         USER, "split", *finite_features(users, features), F.col(LABEL).cast("int").alias(LABEL)

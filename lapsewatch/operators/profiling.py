@@ -25,48 +25,66 @@ _SKETCH_ACCURACY = 4_000
 _SEARCH_MARGIN = 10 / _SKETCH_ACCURACY
 
 
-def dataset_overview(events: DataFrame) -> DataFrame:
+def event_counts(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number of ``events`` per combination of those of the columns that the log has.
+
+    The operators that take ``counts`` need nothing else, so several can share one scan.
+    """
+    present = [name for name in columns if name in events.columns]
+    return events.groupBy(*present).agg(F.count("*").alias("events"))
+
+
+def dataset_overview(counts: DataFrame, columns: int) -> DataFrame:
     """One row with the numbers of rows, columns, distinct users and distinct pages."""
-    pages = [F.count_distinct("page").alias("pages")] if "page" in events.columns else []
-    return events.agg(
-        F.count("*").alias("rows"),
-        F.lit(len(events.columns)).alias("columns"),
+    pages = [F.count_distinct("page").alias("pages")] if "page" in counts.columns else []
+    return counts.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("rows"),
+        F.lit(columns).alias("columns"),
         F.count_distinct(USER).alias("users"),
         *pages,
     )
 
 
-def preview(events: DataFrame, count: int = 5) -> DataFrame:
-    """The earliest few rows."""
-    return events.orderBy(F.asc_nulls_last("ts"), USER).limit(count)
-
-
 def missing_values(table: DataFrame) -> DataFrame:
     """The number of null or NaN values in each column that has any."""
     counts = {name: F.count_if(is_missing(table, name)) for name in table.columns}
     return _row_per_column(table, counts, "missing").where(F.col("missing") > 0)
 
 
-def value_counts(events: DataFrame, name: str) -> DataFrame:
-    """The number of ``events`` for each non-null value of a column."""
-    return events.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("events"))
+def value_counts(counts: DataFrame, name: str) -> DataFrame:
+    """The number of ``events`` for each non-null value of one column."""
+    return counts.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("events").alias("events"))
 
 
-def top_pages(events: DataFrame, count: int = 15) -> DataFrame:
+def top_pages(counts: DataFrame, limit: int = 15) -> DataFrame:
     """The most visited pages, with the number of distinct pages in the whole log."""
-    pages = materialize(value_counts(events, "page"))
+    pages = materialize(value_counts(counts, "page"))
     distinct_pages = pages.agg(F.count("*")).scalar()
-    return top_rows(pages, count, "events", "page").select(
+    return top_rows(pages, limit, "events", "page").select(
         "page", "place", "events", distinct_pages.alias("distinct_pages")
     )
 
 
-def level_distribution(events: DataFrame) -> DataFrame:
+def level_distribution(counts: DataFrame) -> DataFrame:
     """The events of each subscription level and their share of all events with a level."""
-    levels = value_counts(events, "level")
+    levels = materialize(value_counts(counts, "level"))
     return levels.withColumn("share", F.col("events") / levels.agg(F.sum("events")).scalar())
 
 
+def level_changers(counts: DataFrame) -> DataFrame:
+    """One row with the number and percentage of users seen at several levels."""
+    changers = F.count_if(F.col("levels") > 1)
+    return (
+        counts.where(F.col(USER).isNotNull())
+        .groupBy(USER)
+        .agg(F.count_distinct("level").alias("levels"))
+        .agg(
+            changers.alias("level_changers"),
+            F.try_divide(100.0 * changers, F.count("*")).alias("level_changer_percent"),
+        )
+    )
+
+
 def user_level_history(events: DataFrame) -> DataFrame:
     """Each user's first and last subscription level, and whether there were several.
 
@@ -90,15 +108,6 @@ def user_level_history(events: DataFrame) -> DataFrame:
     )
 
 
-def level_changers(events: DataFrame) -> DataFrame:
-    """One row with the number and percentage of users seen at several levels."""
-    changers, users = F.count_if("changed"), F.count("*")
-    return user_level_history(events).agg(
-        changers.alias("level_changers"),
-        F.try_divide(100.0 * changers, users).alias("level_changer_percent"),
-    )
-
-
 def describe_numeric_approx(table: DataFrame) -> DataFrame:
     """Exact count and range and approximate quartiles of each numeric column, in one scan."""
     quartiles = {name: F.get("quantiles", index) for index, name in enumerate(QUARTILES)}

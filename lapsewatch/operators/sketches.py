@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import utc_date
 from lapsewatch.operators.curves import rankable
-from lapsewatch.operators.drift import observed_values, row_per_feature
-from lapsewatch.operators.reshape import named
+from lapsewatch.operators.drift import observed_values
+from lapsewatch.operators.reshape import named, row_per_feature
 from lapsewatch.schema import USER
 
 # A distribution is stood in for by the midpoints of this many equal shares. Its cumulative

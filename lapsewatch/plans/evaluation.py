@@ -44,8 +44,8 @@ def evaluate_packages(
     scored = metrics.as_scored(score_users(data.split(TEST), packages, keep=[LABEL]))
     results = metrics.weighted_metrics(scored, _MODEL).drop("samples")
     tables = {
-        "evaluation": partial(about_data.join, results, _MODEL, "left"),
-        "class_metrics": partial(metrics.classification_report, scored, _MODEL),
+        "evaluation": about_data.join(results, _MODEL, "left"),
+        "class_metrics": metrics.classification_report(scored, _MODEL),
     }
     evaluation = write_tables(spark, output, tables)["evaluation"]
 
@@ -81,13 +81,13 @@ def analyse_errors(data: TrainingData, package: ModelPackage, output: str) -> Da
     rescored = scored.withColumn("prediction", reaches_best.cast("int"))
     findings = {
         "importances": partial(diagnostics.permutation_importance, package.model, test),
-        "quality": partial(metrics.model_quality, scored, _MODEL),
-        "pr_curve": partial(curves.pr_curve, points, _MODEL),
-        "roc_curve": partial(curves.roc_curve, points, _MODEL),
-        "calibration": partial(curves.calibration_curve, points, _MODEL),
-        "class_metrics": partial(metrics.classification_report, scored, _MODEL),
-        "class_metrics_at_best": partial(metrics.classification_report, rescored, _MODEL),
-        "error_means": partial(diagnostics.error_means, scored, test, data.features, _MODEL),
+        "quality": metrics.model_quality(scored, _MODEL),
+        "pr_curve": curves.pr_curve(points, _MODEL),
+        "roc_curve": curves.roc_curve(points, _MODEL),
+        "calibration": curves.calibration_curve(points, _MODEL),
+        "class_metrics": metrics.classification_report(scored, _MODEL),
+        "class_metrics_at_best": metrics.classification_report(rescored, _MODEL),
+        "error_means": diagnostics.error_means(scored, test, data.features, _MODEL),
     }
     stored = write_tables(spark, output, findings)
 
@@ -112,7 +112,7 @@ def retune_thresholds(scored: DataFrame, output: str) -> DataFrame:
     retuned = curves.apply_validation_threshold(scored)
     as_predicted = retuned.withColumn("prediction", F.col("tuned_prediction"))
     tables = {
-        "predictions": lambda: retuned,
-        "class_metrics": partial(metrics.classification_report, as_predicted, [*_MODEL, "split"]),
+        "predictions": retuned,
+        "class_metrics": metrics.classification_report(as_predicted, [*_MODEL, "split"]),
     }
     return write_tables(scored.sparkSession, output, tables)["predictions"]

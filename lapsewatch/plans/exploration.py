@@ -9,10 +9,12 @@ from lapsewatch.operators import correlation, profiling
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.operators.reshape import figures_of_row, figures_of_rows, stack
 from lapsewatch.plans.events import process_event_log
-from lapsewatch.schema import FEATURES, LABEL
+from lapsewatch.schema import FEATURES, LABEL, USER
+from lapsewatch.session import materialize, run_concurrently
 from lapsewatch.sources.tables import Table, write_tables
 
 _CORRELATED = (*FEATURES, LABEL)
+_PREVIEW_ROWS = 5
 
 
 def explore_event_log(events: DataFrame, output: str, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
@@ -24,20 +26,27 @@ def explore_event_log(events: DataFrame, output: str, rule: LabelRule = DEFAULT_
     """
     spark, has_pages = events.sparkSession, "page" in events.columns
     paged = events if has_pages else events.withColumn("page", F.lit(None).cast("string"))
-    users = process_event_log(paged, output, rule)
+    users, counts, statistics = run_concurrently(
+        spark,
+        [
+            partial(process_event_log, paged, output, rule),
+            partial(materialize, profiling.event_counts(events, [USER, "page", "level"])),
+            partial(profiling.describe_numeric, events),
+        ],
+    )
     findings = {
-        "numeric_statistics": partial(profiling.describe_numeric, events),
-        "correlations": partial(correlation.correlation_matrix, users, _CORRELATED),
-        "overview": partial(profiling.dataset_overview, events),
-        "preview": partial(profiling.preview, events),
-        "missing_values": partial(profiling.missing_values, events),
-        "class_balance": partial(class_balance, users),
+        "missing_values": profiling.missing_values(events),
+        "correlations": correlation.correlation_matrix(users, _CORRELATED),
+        "numeric_statistics": statistics,
+        "overview": profiling.dataset_overview(counts, len(events.columns)),
+        "preview": events.limit(_PREVIEW_ROWS),
+        "class_balance": class_balance(users),
     }
     if has_pages:
-        findings["page_counts"] = partial(profiling.value_counts, events, "page")
+        findings["page_counts"] = profiling.value_counts(counts, "page")
     if "level" in events.columns:
-        findings["level_counts"] = partial(profiling.level_distribution, events)
-        findings["level_changers"] = partial(profiling.level_changers, events)
+        findings["level_counts"] = profiling.level_distribution(counts)
+        findings["level_changers"] = profiling.level_changers(counts)
     stored = write_tables(spark, output, findings)
 
     strongest = correlation.strongest_with_label(stored["correlations"])

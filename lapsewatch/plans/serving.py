@@ -106,6 +106,6 @@ def validate_requests(requests: DataFrame, output: str) -> DataFrame:
     rejected_payload = F.when(~F.col("is_valid"), F.col("payload"))
     validated = materialize(validated.withColumn("payload", rejected_payload))
     valid = validated.where("is_valid").select("request_id", USER, "requested_at", *FEATURES)
-    tables = {"valid_requests": lambda: valid, "quarantine": partial(rejected_requests, validated)}
+    tables = {"valid_requests": valid, "quarantine": rejected_requests(validated)}
     write_tables(requests.sparkSession, output, tables)
     return validated.select("request_id", "is_valid", "reason", "bad_fields")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators import correlation, profiling, sketches
 from lapsewatch.plans import exploration
 from lapsewatch.queries.inputs import baseline_users, cleaned_events, raw_events
-from lapsewatch.schema import FEATURES, LABEL
+from lapsewatch.schema import FEATURES, LABEL, USER
 from lapsewatch.session import new_work_folder
 
 
@@ -17,7 +17,9 @@ def explore_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows, columns, users and pages of the raw log."""
-    return profiling.dataset_overview(raw_events(spark, data_dir))
+    events = raw_events(spark, data_dir)
+    counts = profiling.event_counts(events, [USER, "page"])
+    return profiling.dataset_overview(counts, len(events.columns))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +39,12 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most visited pages."""
-    return profiling.top_pages(raw_events(spark, data_dir))
+    return profiling.top_pages(_counts(spark, data_dir, "page"))
 
 
 def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the events divide among subscription levels."""
-    return profiling.level_distribution(raw_events(spark, data_dir))
+    return profiling.level_distribution(_counts(spark, data_dir, "level"))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_changers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users were seen at more than one level."""
-    return profiling.level_changers(raw_events(spark, data_dir))
+    return profiling.level_changers(_counts(spark, data_dir, USER, "level"))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,7 @@ def top_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of columns of which one may be redundant."""
     return correlation.collinear_pairs(baseline_users(spark, data_dir), (*FEATURES, LABEL))
+
+
+def _counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return profiling.event_counts(raw_events(spark, data_dir), columns)

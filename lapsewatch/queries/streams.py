@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch import schema
 from lapsewatch.queries.inputs import baseline_users, package, table_path
 from lapsewatch.session import new_work_folder
-from lapsewatch.sources.event_log import EVENT_COLUMNS, accepted_events
+from lapsewatch.sources.event_log import accepted_events
 from lapsewatch.sources.inputs import stream_lines, stream_table
 from lapsewatch.sources.tables import Table
 from lapsewatch.stores.features import RecentFeatureStore
@@ -19,8 +19,8 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_work_folder(spark, "clean-stream")
     lines = stream_lines(spark, table_path(data_dir, "event_lines"))
     events.start_cleaning(lines, output).awaitTermination()
-    cleaned = accepted_events(Table(spark, f"{output}/lines").read())
-    return cleaned.select(*EVENT_COLUMNS, "datetime")
+    declared = f"{schema.EVENT_SCHEMA}, gender string, datetime timestamp, status string"
+    return accepted_events(spark.read.schema(declared).parquet(f"{output}/lines"))
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from lapsewatch.functions.event_time import utc_date
 from lapsewatch.functions.json_text import is_integer_or_null, with_json_object
 
 ACCEPTED, REJECTED, SKIPPED = LINE_STATUSES = ("accepted", "rejected", "skipped")
-EVENT_COLUMNS = ("user_id", "ts", "page", "session_id", "level", "gender")
 
 # The keys of an event. The integers are read as variants to tell a wrong type from a null.
 _EVENT_KEYS = (
@@ -26,8 +25,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Give every ``(file_name, raw_line)`` a ``status``, without a shuffle.
 
     Blank lines are skipped. A line is accepted if it is one JSON object whose ``ts`` and
-    ``sessionId`` are absent, null or integers. Other lines are rejected, and only these keep
-    their text, along with a ``reason``.
+    ``sessionId`` are absent, null or integers. Other lines are rejected: they have no user, and
+    they alone keep their text, along with a ``reason``.
     """
     event = F.col("event")
     fault = (
@@ -35,25 +34,23 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         .when(~is_integer_or_null(event["ts"]), "ts is not an integer")
         .when(~is_integer_or_null(event["sessionId"]), "sessionId is not an integer")
     )
-    blank = F.trim("raw_line") == ""
-    typed = with_json_object(lines, "raw_line", _EVENT_KEYS, "event").select(
-        event["userId"].alias("user_id"),
-        event["ts"].try_cast("bigint").alias("ts"),
-        event["page"].alias("page"),
-        event["sessionId"].try_cast("bigint").alias("session_id"),
-        event["level"].alias("level"),
-        event["gender"].alias("gender"),
-        "file_name",
-        "raw_line",
-        F.when(~blank, fault).alias("reason"),
-    )
-    rejected = F.col("reason").isNotNull()
-    return typed.withColumns(
-        {
-            "event_date": utc_date(F.col("ts")),
-            "status": F.when(blank, SKIPPED).when(rejected, REJECTED).otherwise(ACCEPTED),
-            "raw_line": F.when(rejected, F.col("raw_line")),
-        }
+    blank, rejected = F.trim("raw_line") == "", F.col("reason").isNotNull()
+    return (
+        with_json_object(lines, "raw_line", _EVENT_KEYS, "event")
+        .withColumn("reason", F.when(~blank, fault))
+        .select(
+            F.when(~rejected, event["userId"]).alias("user_id"),
+            event["ts"].try_cast("bigint").alias("ts"),
+            event["page"].alias("page"),
+            event["sessionId"].try_cast("bigint").alias("session_id"),
+            event["level"].alias("level"),
+            event["gender"].alias("gender"),
+            "file_name",
+            F.when(rejected, F.col("raw_line")).alias("raw_line"),
+            "reason",
+            F.when(blank, SKIPPED).when(rejected, REJECTED).otherwise(ACCEPTED).alias("status"),
+        )
+        .withColumn("event_date", utc_date(F.col("ts")))
     )
 
 

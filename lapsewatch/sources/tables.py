@@ -145,12 +145,15 @@ class Table:
 
 
 def write_tables(
-    spark: SparkSession, output: str, builders: Mapping[str, Callable[[], DataFrame]]
+    spark: SparkSession, output: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Build and replace several tables inside ``output`` side by side; return the stored ones."""
+    """Replace several tables inside ``output`` side by side, and return the stored ones.
 
-    def write(name: str) -> DataFrame:
-        return Table(spark, f"{output}/{name}").replace(builders[name]())
+    A table whose preparation itself runs Spark jobs can be given as a function that builds it.
+    """
+
+    def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        return Table(spark, f"{output}/{name}").replace(rows() if callable(rows) else rows)
 
-    stored = run_concurrently(spark, [partial(write, name) for name in builders])
-    return dict(zip(builders, stored, strict=True))
+    stored = run_concurrently(spark, [partial(write, *table) for table in tables.items()])
+    return dict(zip(tables, stored, strict=True))

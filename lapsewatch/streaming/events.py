@@ -8,28 +8,23 @@ from lapsewatch.operators import features
 from lapsewatch.operators.cleaning import clean_events, parse_event_time, survives_cleaning
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.schema import FEATURES, USER
-from lapsewatch.session import use_all_cores
 from lapsewatch.sources.event_log import REJECTED, parse_event_lines
 from lapsewatch.sources.tables import Table
 from lapsewatch.stores.features import RecentFeatureStore
 from lapsewatch.stores.labels import LabelStore
-from lapsewatch.streaming.runner import computed_once, start_stream
+from lapsewatch.streaming.runner import computed_once, start_stream, stream_writer
 
 
 def start_cleaning(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Parse and clean event files as they land.
 
-    The table ``lines`` gets the cleaned events under status 'accepted' and the quarantine under
-    status 'rejected', in one write per batch.
+    The Parquet folder ``lines`` gets the cleaned events under status 'accepted' and the
+    quarantine under status 'rejected'. The other event streams can take it as their input.
     """
-    table = Table(lines.sparkSession, f"{output}/lines", partition_by="status")
-
-    def append(batch: DataFrame, delivery: int) -> None:
-        parsed = parse_event_lines(use_all_cores(batch))
-        kept = parsed.where((F.col("status") == REJECTED) | survives_cleaning(parsed))
-        table.append(parse_event_time(kept), delivery)
-
-    return start_stream(lines, append, output, interval)
+    parsed = parse_event_lines(lines)
+    kept = parsed.where((F.col("status") == REJECTED) | survives_cleaning(parsed))
+    writer = stream_writer(parse_event_time(kept), output, interval)
+    return writer.format("parquet").partitionBy("status").start(f"{output}/lines")
 
 
 def start_user_features(

@@ -3,11 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 type ApplyBatch = Callable[[DataFrame, int], object]
 
 
+def stream_writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
+    """A writer that keeps its progress inside ``output``.
+
+    With an ``interval`` such as '1 minute' the stream runs until it is stopped. Without one it
+    ends once it has caught up.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{output}/_progress").trigger(**trigger)
+
+
 def start_stream(
     stream: DataFrame,
     apply: ApplyBatch,
@@ -15,20 +25,13 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply(rows, number)`` for every batch, keeping the progress inside ``output``.
+    """Call ``apply(rows, number)`` for every batch.
 
-    After a stop Spark replays the unfinished batch under the same number, which the
-    tables recognise as a delivery. With an ``interval`` such as '1 minute' the stream runs
-    until it is stopped; without one it ends once it has caught up.
+    After a stop Spark replays the unfinished batch under the same number, which the tables
+    recognise as a delivery.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/_progress")
-        .trigger(**trigger)
-        .foreachBatch(apply)
-        .start()
-    )
+    writer = stream_writer(stream, output, interval)
+    return writer.outputMode(output_mode).foreachBatch(apply).start()
 
 
 def computed_once(apply: ApplyBatch) -> ApplyBatch:

@@ -110,3 +110,9 @@ def test_permutation_importance_is_near_its_expectation_and_repeatable(spark):
     assert signal.importance_mean == pytest.approx(signal.baseline_f1 - shuffled_f1, abs=0.03)
     assert rows["constant"][2:4] == rows["absent"][2:4] == (0.0, 0.0)
     assert_same_rows(diagnostics.permutation_importance(model, users.repartition(3)), importances)
+
+
+def test_without_users_every_feature_has_no_importance(spark):
+    model = LinearModel(("signal", "noise"), (2.0, 0.01), 0.0)
+    importances = diagnostics.permutation_importance(model, users_with_signal(spark, 0), "recall")
+    assert importances.collect() == [("noise", 0, 0, 0, 1), ("signal", 0, 0, 0, 2)]

@@ -52,6 +52,10 @@ def test_cleaning_twice_changes_nothing(events):
     assert_same_rows(cleaning.clean_events(events), events)
 
 
+def test_signed_out_use_can_be_left_out(raw, events):
+    assert cleaning.clean_events(raw, keep_signed_out=False).count() == events.count() - 1
+
+
 def test_cleaning_names_the_columns_that_a_log_lacks(raw):
     with pytest.raises(ValueError, match="ts, page"):
         cleaning.clean_events(raw.drop("ts", "page"))

@@ -30,6 +30,7 @@ NOT_ONE_OBJECT = [
 ]
 ACCEPTED = {
     "{}": (None, None),
+    '{"_seal": [], "items": 1, "error": 2}': (None, None),
     '  {"userId": 17, "ts": -1}  ': ("17", -1),
     '{"ts": "first", "ts": 5, "userId": "a", "userId": null}': (None, 5),
     '{"userid": "a", "TS": "x", "nested": {"userId": "b", "ts": 1}}': (None, None),

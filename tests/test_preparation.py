@@ -50,6 +50,11 @@ def test_sanitizing_replaces_whatever_is_no_finite_number(spark):
     }
 
 
+def test_reserved_feature_names_are_refused(spark):
+    with pytest.raises(ValueError, match="weight"):
+        prepare_training_data(users_with_signal(spark).withColumnRenamed("noise", "weight"))
+
+
 def test_weights_even_out_the_classes():
     counts = ClassCounts(active=8, churned=2)
     assert (counts.weights, counts.positive_scale, counts.balanced_users) == ((0.625, 2.5), 4, 4)

@@ -45,7 +45,6 @@ def test_a_busy_users_tallies_spread_over_all_tasks(spark, many_tasks):
         evaluation.roc_auc,
         evaluation.roc_curve,
         evaluation.positive_score,
-        evaluation.permutation_importance,
         monitoring.performance_drift,
         monitoring.weekly_drift_summary,
         monitoring.backtest_packaged_model,

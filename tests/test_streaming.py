@@ -1,5 +1,7 @@
 """Streams fed shuffled rows in several batches, and stopped midway, equal the batch result."""
 
+from pathlib import Path
+
 import pytest
 
 from lapsewatch.cli import main
@@ -39,18 +41,28 @@ def assert_holds(spark, odd_tables, output):
     return check
 
 
-def test_cleaning(interrupted, assert_holds):
-    interrupted("stream-clean", "lines", lines="event_lines")
+def test_cleaning(spark, assert_holds, odd_tables, tmp_path, output):
+    source, folder = f"{odd_tables}/event_lines.parquet", tmp_path / "archive"
+    command = ["stream-clean", f"--lines={folder}", "--files-per-batch=1", f"--output={output}"]
+    write_in_parts(source, folder, range(2), 3)
+    main(command, spark)
+    # As if the job had stopped after writing its second batch but before recording that.
+    for record in Path(output, "_progress", "commits").glob("*1*"):
+        record.unlink()
+    write_in_parts(source, folder, range(2, 3), 3)
+    main(command, spark)
     assert_holds("lines", streams_sql.STREAM_CLEAN_EVENTS_SQL, accepted_events)
 
 
-def test_cleaning_picks_up_text_files_as_they_land(spark, tmp_path, output):
+def test_cleaning_picks_up_new_text_files_and_feeds_another_stream(spark, tmp_path, output):
     folder = tmp_path / "json"
     folder.mkdir()
     for name in ("first.jsonl", "second.jsonl"):
         # Made-up lines: an event, a leaky event, a blank line and a cut-off one.
         (folder / name).write_text('{"userId": 1}\n{"userId": 1, "page": "Cancel"}\n\n{"ts":\n')
         main(["stream-clean", f"--lines={folder}", f"--output={output}"], spark)
+        main(["stream-features", f"--events={output}/lines", f"--output={output}/next"], spark)
+    assert read_table(spark, f"{output}/next/users").first()[:2] == ("1", 2)
     lines = read_table(spark, f"{output}/lines")
     assert [row.user_id for row in accepted_events(lines).collect()] == ["1", "1"]
     assert sorted(row[:2] for row in rejected_lines(lines).collect()) == [
