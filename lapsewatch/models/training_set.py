@@ -23,7 +23,7 @@ from lapsewatch.session import materialize
 WEIGHTED, BALANCED = VARIANTS = ("weighted", "balanced")
 
 # A fit is hundreds of short passes, so tasks with fewer rows than this cost more than they save.
-_LEAST_ROWS_PER_TASK = 12_000
+_LEAST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
 # An axis whose squared deviations add up to less than this holds only numerical noise.
 _LEAST_VARIATION = 1e-6

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import random
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -28,6 +29,11 @@ logger = logging.getLogger(__name__)
 TRIAL_BUDGET = 50
 RANGE, GRID, DEFAULT = "range", "grid", "default"
 
+# The setting that multiplies the cost of an ensemble.
+_SIZE = "trees"
+# Of every so many trials, one goes to a medium and one to a large ensemble.
+_TRIALS_PER_MEDIUM, _TRIALS_PER_LARGE = 8, 25
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -45,9 +51,9 @@ class Search:
 
     candidate: Candidate
     method: str
-    trials: Sequence[Trial]
-    best: Trial | None
-    model: Scorer | None
+    trials: Sequence[Trial] = ()
+    best: Trial | None = None
+    model: Scorer | None = None
 
     def summary(self) -> dict:
         """The method, the number of trials, the chosen setting as JSON and its F1."""
@@ -116,29 +122,56 @@ class Tuner:
             return search
         if family.grid and (search := self.search_grid()).best:
             return search
-        return self._search(DEFAULT, [family.defaults])
+        return self._extend(Search(self._candidate, DEFAULT), [family.defaults])
 
     def search_grid(self, grid: Mapping[str, Sequence] | None = None) -> Search:
         """Try the combinations of a grid, by default the family's."""
-        return self._search(GRID, grid_settings(grid or self._candidate.family.grid, self._budget))
+        settings = grid_settings(grid or self._candidate.family.grid, self._budget)
+        return self._extend(Search(self._candidate, GRID), settings)
 
     def search_ranges(self, ranges: Mapping[str, Range] | None = None) -> Search:
         """Spend the budget on settings spread over ranges, by default the family's."""
         ranges = ranges or self._candidate.family.ranges
-        return self._search(RANGE, range_settings(ranges, self._budget))
-
-    def _search(self, method: str, settings: Sequence[Setting]) -> Search:
-        attempts = [partial(self._try, Trial(*numbered)) for numbered in enumerate(settings)]
-        trials, scores, best, best_model = [], [], None, None
+        if _SIZE in ranges:
+            return self._search_ensembles(ranges)
+        return self._extend(Search(self._candidate, RANGE), range_settings(ranges, self._budget))
+
+    def _search_ensembles(self, ranges: Mapping[str, Range]) -> Search:
+        """Successive halving (Jamieson and Talwalkar, 2016) over the number of trees.
+
+        Most trials explore the other settings with the fewest trees. The best of those are tried
+        with more trees, and the best of these with the most. Every trial is a whole fit on all
+        train rows, and any of them may win.
+        """
+        sizes = ranges[_SIZE]
+        promotions = [
+            (round(math.sqrt(sizes.low * sizes.high)), self._budget // _TRIALS_PER_MEDIUM),
+            (sizes.high, self._budget // _TRIALS_PER_LARGE),
+        ]
+        exploring = self._budget - sum(count for _, count in promotions)
+        settings = range_settings({**ranges, _SIZE: Range(sizes.low, sizes.low)}, exploring)
+        search = self._extend(Search(self._candidate, RANGE), settings)
+        for size, count in promotions:
+            last_stage = search.trials[len(search.trials) - len(settings) :]
+            leaders = sorted(last_stage, key=lambda trial: -trial.metrics.get("f1", -1))[:count]
+            settings = [{**trial.setting, _SIZE: size} for trial in leaders]
+            search = self._extend(search, settings)
+        return search
+
+    def _extend(self, search: Search, settings: Sequence[Setting]) -> Search:
+        """The search with these settings tried as well. Only the best model is kept."""
+        numbered = enumerate(settings, start=len(search.trials))
+        attempts = [partial(self._try, Trial(number, setting)) for number, setting in numbered]
+        tried, scores, best, best_model = [], [], search.best, search.model
         with closing(iter_concurrently(self._validation.sparkSession, attempts)) as results:
             for trial, model, scored in results:
-                trials.append(trial)
+                tried.append(trial)
                 if trial.failure is None:
                     scores.append(scored.withColumn("trial", F.lit(trial.number)))
                     if best is None or trial.metrics["f1"] > best.metrics["f1"]:
                         best, best_model = trial, model
-        trials = _with_auc(trials, scores)
-        return Search(self._candidate, method, trials, best and trials[best.number], best_model)
+        trials = [*search.trials, *_with_auc(tried, scores)]
+        return replace(search, trials=trials, best=best and trials[best.number], model=best_model)
 
     def _try(self, trial: Trial) -> tuple[Trial, Scorer | None, DataFrame | None]:
         try:

@@ -154,6 +154,21 @@ def test_tuning_falls_back(spark, data, output, depth_range, depth_grid, use_ran
     assert measured == pytest.approx([f1, pairwise_auc(saved.churn, saved.probability)])
 
 
+def test_only_the_leading_ensembles_are_tried_with_more_trees(data):
+    def fit(train, trees, cut):
+        return LinearModel(("signal",), (1.0,), -cut)
+
+    family = families.Family("stub", fit, ranges={"trees": Range(50, 400), "cut": Range(-3.0, 5.0)})
+    search = tuning.Tuner(data, Candidate(family, WEIGHTED), budget=25).tune()
+    assert [trial.number for trial in search.trials] == list(range(25))
+    assert [trial.setting["trees"] for trial in search.trials] == [50] * 21 + [141] * 3 + [400]
+
+    scores = [trial.metrics["f1"] for trial in search.trials]
+    assert scores[21:] == [*sorted(scores[:21], reverse=True)[:3], max(scores)]
+    assert search.best.number == scores.index(max(scores))
+    assert search.model.intercept == -search.best.setting["cut"]
+
+
 def test_a_boosting_trial_stops_when_more_trees_do_not_help(data):
     tuner = tuning.Tuner(data, Candidate(families.SCALED_BOOSTING, WEIGHTED))
     search = tuner.search_grid({"trees": (600,), "row_share": (0.8,), "feature_share": (0.8,)})
