@@ -17,7 +17,7 @@ from lapsewatch.functions.numeric import (
     ratio_or_zero,
 )
 from lapsewatch.operators import ordering
-from lapsewatch.operators.reshape import attach_summary, fan_out, named
+from lapsewatch.operators.reshape import attach_summary, named
 from lapsewatch.schema import VALIDATION
 
 DEFAULT_THRESHOLD = 0.5
@@ -66,22 +66,24 @@ def operating_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """What flagging ``score >= threshold`` gives, for every distinct score of each group.
 
     ``tp`` and ``fp`` count the flagged rows, ``positives`` and ``negatives`` those exactly on
-    the threshold. Each group also has an origin that flags nobody, with a null threshold. The
-    curve and threshold operators all take this table.
+    the threshold, and the ``next_`` columns describe the next lower score. Each group also has
+    an origin that flags nobody, with a null threshold. The curve and threshold operators all
+    take this table.
     """
+    classes = ["positives", "negatives"]
     counts = _score_counts(rankable(scored), groups, {})
-    points = ordering.running_totals(counts, groups, F.desc("score"), ["positives", "negatives"])
-    point = F.expr(
-        "struct(score AS threshold, running_positives AS tp, running_negatives AS fp,"
-        " positives, negatives)"
-    )
-    origin = F.expr(
-        "struct(double(NULL) AS threshold, 0L AS tp, 0L AS fp, 0L AS positives, 0L AS negatives)"
+    points = ordering.running_totals(counts, groups, -F.col("score"), classes, ["score", *classes])
+    is_first = "running_positives + running_negatives = positives + negatives"
+    with_origin = f"explode(if({is_first}, array(true, false), array(false))) AS is_origin"
+    return points.selectExpr("*", with_origin).selectExpr(
+        *groups,
+        "if(is_origin, NULL, score) AS threshold",
+        "if(is_origin, 0, running_positives) AS tp",
+        "if(is_origin, 0, running_negatives) AS fp",
+        *[f"if(is_origin, 0, {name}) AS {name}" for name in classes],
+        *[f"if(is_origin, {name}, next_{name}) AS next_{name}" for name in ("score", *classes)],
+        *[f"total_{name}" for name in classes],
     )
-    is_first = F.expr("running_positives + running_negatives = positives + negatives")
-    emitted = F.when(is_first, F.array(origin, point)).otherwise(F.array(point))
-    kept = [*groups, "total_positives", "total_negatives"]
-    return points.select(*kept, F.explode(emitted).alias("point")).select(*kept, "point.*")
 
 
 def pr_curve(points: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -100,18 +102,14 @@ def pr_curve(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 def roc_curve(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC curve, without the inner points that are reached and left by the same step."""
     is_origin_or_first = F.expr("tp + fp = positives + negatives")
-    same_step = F.expr("next.positives <=> positives AND next.negatives <=> negatives")
-    return (
-        _with_next_point(points, groups)
-        .where(is_origin_or_first | ~same_step)
-        .select(
-            *groups,
-            "fp",
-            "tp",
-            "threshold",
-            F.try_divide("fp", "total_negatives").alias("fpr"),
-            F.try_divide("tp", "total_positives").alias("tpr"),
-        )
+    same_step = F.expr("next_positives <=> positives AND next_negatives <=> negatives")
+    return points.where(is_origin_or_first | ~same_step).select(
+        *groups,
+        "fp",
+        "tp",
+        "threshold",
+        F.try_divide("fp", "total_negatives").alias("fpr"),
+        F.try_divide("tp", "total_positives").alias("tpr"),
     )
 
 
@@ -131,13 +129,13 @@ def best_f1_point(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 def best_f1_threshold(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The best threshold for F1, its metrics, and the next lower score as a cautious choice."""
     tp = F.col("tp")
-    return best_f1_point(_with_next_point(points, groups), groups).select(
+    return best_f1_point(points, groups).select(
         *groups,
         "threshold",
         ratio_or_zero(tp, tp + F.col("fp")).alias("precision"),
         ratio_or_zero(tp, F.col("total_positives")).alias("recall"),
         "f1",
-        F.coalesce("next.threshold", "threshold").alias("threshold_below"),
+        F.coalesce("next_score", "threshold").alias("threshold_below"),
     )
 
 
@@ -210,26 +208,3 @@ def _score_counts(
         .groupBy(*groups, "score")
         .agg(*named({name: F.count_if(condition) for name, condition in counted.items()}))
     )
-
-
-def _with_next_point(points: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add the following point as the struct ``next``, like ``lead`` but without a window.
-
-    A point knows the counts at which its own step starts, and these identify its predecessor.
-    """
-    step = F.struct("threshold", "positives", "negatives")
-    start = {"at_tp": F.expr("tp - positives"), "at_fp": F.expr("fp - negatives")}
-    end = {"at_tp": F.col("tp"), "at_fp": F.col("fp")}
-    both_ends = fan_out([{**end, "own": F.lit(True)}, {**start, "own": F.lit(False)}])
-    own = F.col("own")
-    keys = [*groups, "total_positives", "total_negatives"]
-    return (
-        points.select(*keys, step.alias("step"), both_ends)
-        .where(own | F.col("step.threshold").isNotNull())
-        .groupBy(*keys, F.col("at_tp").alias("tp"), F.col("at_fp").alias("fp"))
-        .agg(
-            F.max(F.when(own, F.col("step"))).alias("point"),
-            F.max(F.when(~own, F.col("step"))).alias("next"),
-        )
-        .select(*keys, "tp", "fp", "point.*", "next")
-    )

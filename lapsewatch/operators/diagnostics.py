@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numeric import column, finite_or_null, is_finite
+from lapsewatch.functions.numeric import as_number, column, finite_or_null, is_finite
 from lapsewatch.models.scorers import Scorer, feature_inputs
 from lapsewatch.operators.metrics import binary_metrics, is_classified
 from lapsewatch.operators.ordering import random_key, top_rows, with_place
@@ -50,22 +50,31 @@ def error_means(
 
     Rows are counted per user before the join, so a user who was scored often is no hot key.
     """
-    wrong = F.col("label") != F.col("prediction")
+    wrong, times = F.col("_wrong"), F.col("_times")
     verdicts = (
         scored.where(is_classified())
-        .groupBy(*groups, USER)
-        .agg(F.count_if(wrong).alias("wrong"), F.count_if(~wrong).alias("right"))
+        .groupBy(*groups, USER, (F.col("label") != F.col("prediction")).alias("_wrong"))
+        .agg(F.count("*").alias("_times"))
+    )
+
+    def weighted_mean(name: str) -> Column:
+        value = as_number(users, name)
+        weight = F.when(is_finite(value), times)
+        return (F.sum(weight * value) / F.sum(weight)).alias(name)
+
+    means = (
+        verdicts.join(users.drop(*groups), USER)
+        .groupBy(*groups, wrong)
+        .agg(*map(weighted_mean, features))
     )
-    means = {
-        f"mean_{verdict}": F.try_divide(F.sum(F.col(verdict) * F.col("value")), F.sum(verdict))
-        for verdict in ("wrong", "right")
-    }
-    joined = verdicts.join(users.drop(*groups), USER)
     return (
-        feature_values(joined, features, keep=[*groups, "wrong", "right"])
-        .where(is_finite("value"))
+        feature_values(means, features, keep=[*groups, wrong])
+        .where(F.col("value").isNotNull())
         .groupBy(*groups, "feature")
-        .agg(*named(means))
+        .agg(
+            F.max(F.when(wrong, F.col("value"))).alias("mean_wrong"),
+            F.max(F.when(~wrong, F.col("value"))).alias("mean_right"),
+        )
         .withColumn("difference", F.col("mean_wrong") - F.col("mean_right"))
     )
 

@@ -11,7 +11,13 @@ from lapsewatch.functions.numeric import holds, is_finite
 from lapsewatch.operators.cleaning import timed
 from lapsewatch.operators.features import user_features
 from lapsewatch.operators.ordering import running_totals
-from lapsewatch.operators.reshape import comma_list, fan_out, feature_values, row_per_feature
+from lapsewatch.operators.reshape import (
+    comma_list,
+    fan_out,
+    numbered_values,
+    row_per_feature,
+    with_feature_names,
+)
 from lapsewatch.schema import FEATURES, USER
 
 # A feature has drifted below this p-value, or beyond this many baseline deviations. A table has
@@ -30,8 +36,8 @@ def shared_features(baseline: DataFrame, fresh: DataFrame, features: Iterable[st
 
 
 def observed_values(table: DataFrame, features: Sequence[str], keep: Sequence = ()) -> DataFrame:
-    """The feature values in long form without nulls and NaN. Infinities stay as extremes."""
-    return feature_values(table, features, keep).where("value IS NOT NULL AND NOT isnan(value)")
+    """The numbered feature values without nulls and NaN. Infinities stay as extremes."""
+    return numbered_values(table, features, keep).where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def ks_drift(
@@ -47,7 +53,8 @@ def ks_drift(
         tags = [F.lit(1 - is_fresh).alias("baseline"), F.lit(is_fresh).alias("fresh")]
         return observed_values(table, tested, tags)
 
-    distances = _ks_distances(side(baseline, 0).union(side(fresh, 1)), ["feature"])
+    values = side(baseline, 0).union(side(fresh, 1))
+    distances = with_feature_names(_ks_distances(values, ["feature"]), tested)
     counts = {"baseline_count": 0, "fresh_count": 0}
     return _with_verdict(row_per_feature(distances, tested).fillna(counts), p_value)
 
@@ -57,10 +64,11 @@ def feature_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
     constant = (F.min("value") == F.max("value")) & (F.count("*") > 1)
     std = F.when(constant, 0.0).otherwise(F.stddev_samp("value"))
     return (
-        feature_values(table, features)
+        numbered_values(table, features)
         .where(is_finite("value"))
         .groupBy("feature")
         .agg(F.avg("value").alias("mean"), std.alias("std"))
+        .transform(with_feature_names, features)
     )
 
 
@@ -121,9 +129,10 @@ def weekly_drift_summary(events: DataFrame) -> DataFrame:
             {"tested_week": week + 1, "baseline": F.lit(1), "fresh": F.lit(0)},
         ]
     )
-    weekly = user_features(dated, [USER, "week"])
-    values = feature_values(weekly, FEATURES, keep=[week]).select("feature", "value", both_roles)
-    verdicts = _with_verdict(_ks_distances(values, ["tested_week", "feature"])).select(
+    weekly = user_features(dated, [USER, "week"]).select("*", both_roles)
+    values = numbered_values(weekly, FEATURES, keep=["tested_week", "baseline", "fresh"])
+    distances = with_feature_names(_ks_distances(values, ["tested_week", "feature"]), FEATURES)
+    verdicts = _with_verdict(distances).select(
         monday_of(F.col("tested_week")).alias("week_start"),
         F.col("fresh_count").alias("users"),
         F.col("baseline_count").alias("previous_users"),

@@ -1,59 +1,21 @@
-"""The 19 behavioural features of a user, computed in three steps.
+"""The 19 behavioural features of a user, over the whole log or as of a point in time.
 
-1. *Tallies* count a user's events per session, per page and per hour of the day. They take one
-   scan, combine on the map side, and spread a busy user's sessions over all tasks.
-2. A *summary* adds up the tallies of a user. Distinct sessions and pages are just numbers of
-   tallies, so no task ever holds a set of them.
-3. The features are arithmetic on the summary.
-
-Summaries of different periods add up as well, provided that each session and page is counted
-only in the period that first saw it. Backfills and incremental updates build on that.
+The features are arithmetic on the per-user summaries of :mod:`lapsewatch.operators.tallies`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.event_time import DAY_MS, is_weekend, utc_hour
+from lapsewatch.functions.event_time import DAY_MS
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, prediction_cutoff
-from lapsewatch.operators.reshape import named
+from lapsewatch.operators.tallies import PAGE_COUNTS, summarize, tally_events
 from lapsewatch.schema import FEATURES, LABEL, USER
 
-# The features that count the visits to one page.
-PAGE_COUNTS = {
-    "total_songs_played": "NextSong",
-    "thumbs_up": "Thumbs Up",
-    "thumbs_down": "Thumbs Down",
-    "home_visits": "Home",
-    "settings_visits": "Settings",
-    "help_visits": "Help",
-    "add_friend": "Add Friend",
-    "add_playlist": "Add to Playlist",
-}
 ENGAGEMENT_COUNTS = ("thumbs_up", "thumbs_down", "add_friend", "add_playlist")
 DEFAULT_PEAK_HOUR = 12
 
-# What a tally counts; the other two of these columns are null.
-_SUBJECTS = ("session_id", "page", "hour")
-
-# What one tally contributes to each column of a summary.
-_CONTRIBUTIONS = {
-    "total_events": "if(by_hour, events, 0)",
-    "paid_events": "if(by_hour, paid_events, 0)",
-    "weekend_events": "if(by_hour, weekend_events, 0)",
-    "unique_sessions": "if(first_seen AND session_id IS NOT NULL, 1L, 0)",
-    "session_variety": "if(first_seen AND page IS NOT NULL, 1L, 0)",
-    **{name: f"if(page = '{page}', events, 0)" for name, page in PAGE_COUNTS.items()},
-    "first_ts": "if(by_hour, first_ts, NULL)",
-    "last_ts": "if(by_hour, last_ts, NULL)",
-}
-_HOUR_CONTRIBUTIONS = {f"hour_{hour}": f"if(hour = {hour}, events, 0)" for hour in range(24)}
-SUMMARY_COLUMNS = (*_CONTRIBUTIONS, *_HOUR_CONTRIBUTIONS)
-
-# Summary columns that are not sums.
-_EXTREMES = {"first_ts": "min", "last_ts": "max", "last_activity_ts": "max", "peak": "max"}
-
 # The features that are not themselves summary columns.
 _DAYS_ACTIVE = f"(coalesce((last_ts - first_ts) div {DAY_MS}, 0) + 1)"
 _FORMULAS = {
@@ -65,90 +27,21 @@ _FORMULAS = {
     "last_level_paid": "int(paid_events > 0)",
     "weekend_activity_ratio": "weekend_events / total_events",
     "peak_hour": f"if(last_ts IS NULL, {DEFAULT_PEAK_HOUR}, int(23 - peak % 24))",
+    "session_variety": " + ".join(["other_pages", *[f"int({name} > 0)" for name in PAGE_COUNTS]]),
 }
 
+type FeatureView = Callable[[DataFrame, LabelRule], DataFrame]
+
 
 def feature_sources(events: DataFrame) -> list[str]:
     """The columns of a log that features are computed from."""
     return [name for name in (USER, "ts", "page", "session_id", "level") if name in events.columns]
 
 
-def tally_events(
-    events: DataFrame, keys: Sequence[str] = (USER,), extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Count cleaned events per key and session, per key and page, and per key and hour."""
-    grouping_sets = [[*keys, subject] for subject in _SUBJECTS]
-    return (
-        _facts(events, keys)
-        .groupingSets(grouping_sets, *keys, *_SUBJECTS)
-        .agg(F.lit(True).alias("first_seen"), *_tally_measures(), *extra)
-    )
-
-
-def tally_periods(events: DataFrame, period: str) -> DataFrame:
-    """Tallies per user and ``period``, a number or date, that add up over the periods.
-
-    Each session and page gets one tally without events, marked ``first_seen`` and filed under
-    the earliest period in which the user had it.
-    """
-    grouping_sets = [
-        [USER, "session_id"],
-        [USER, "page"],
-        [USER, "_period", "page"],
-        [USER, "_period", "hour"],
-    ]
-    first_seen = (F.grouping("_period") == 1).alias("first_seen")
-    return (
-        _facts(events, [USER, period])
-        .withColumn("_period", F.col(period))
-        .groupingSets(grouping_sets, USER, "_period", *_SUBJECTS)
-        .agg(F.min(period).alias(period), first_seen, *_tally_measures())
-        .withColumn("events", F.expr("if(first_seen, 0, events)"))
-        .drop("_period")
-    )
-
-
-def tally_stream(events: DataFrame) -> DataFrame:
-    """Tallies of a stream: one per event, and one when a session or page is first seen.
-
-    Spark's state holds the sessions and pages under a key each, so a busy user's are spread
-    over all partitions and a batch looks up only its own.
-    """
-    facts = _facts(events, [USER])
-    per_event = facts.selectExpr(
-        USER,
-        "page",
-        "hour",
-        "true AS by_hour",
-        "1L AS events",
-        "if(paid, 1L, 0) AS paid_events",
-        "if(weekend, 1L, 0) AS weekend_events",
-        "ts AS first_ts",
-        "ts AS last_ts",
-    )
-    subjects = "stack(2, session_id, NULL, NULL, page) AS (session_id, page)"
-    first_sights = facts.selectExpr(USER, subjects).distinct()
-    return per_event.unionByName(
-        first_sights.selectExpr("*", "true AS first_seen", "0L AS events"), allowMissingColumns=True
-    )
-
-
-def as_summaries(tallies: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
-    """Restate each tally as a summary of its own, ready for :func:`summary_totals`."""
-    contributions = {**_CONTRIBUTIONS, **_HOUR_CONTRIBUTIONS}
-    return tallies.selectExpr(*keys, *[f"{sql} AS {name}" for name, sql in contributions.items()])
-
-
-def summary_totals(window: WindowSpec | None = None) -> list[Column]:
-    """The aggregates that combine several summaries into one, optionally over a window."""
-    totals = {name: F.expr(_total(name, name)) for name in SUMMARY_COLUMNS}
-    return named({name: total.over(window) if window else total for name, total in totals.items()})
-
-
 def with_features(summaries: DataFrame) -> DataFrame:
-    """Add the features that combined summaries do not hold already."""
-    peak = ", ".join(_peak(f"hour_{hour}", hour) for hour in range(24))
-    return _derive(summaries.selectExpr("*", f"greatest({peak}) AS peak"))
+    """Add the features that summaries, each with its ``peak``, do not hold already."""
+    formulas = [f"{sql} AS {name}" for name, sql in _FORMULAS.items()]
+    return summaries.selectExpr("*", *formulas).drop("peak")
 
 
 def user_features(events: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
@@ -163,7 +56,7 @@ def user_features(events: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame
 
 def user_activity(events: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
     """Like :func:`user_features`, but with the summary columns, such as ``last_ts``."""
-    return _features_of_tallies(tally_events(events, keys), keys)
+    return with_features(summarize(tally_events(events, keys), keys))
 
 
 def labelled_features(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
@@ -171,9 +64,8 @@ def labelled_features(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> Data
 
     These features include events after the cutoff; :func:`point_in_time_features` does not.
     """
-    cutoff, ts = prediction_cutoff(events, rule), F.col("ts")
-    last_activity = F.max(F.when(ts <= cutoff, ts)).alias("last_activity_ts")
-    users = _features_of_tallies(tally_events(events, extra=[last_activity]), [USER])
+    cutoff = prediction_cutoff(events, rule)
+    users = with_features(summarize(tally_events(events, cutoff=cutoff)))
     return users.select(USER, *FEATURES, rule.label(F.col("last_activity_ts"), cutoff).alias(LABEL))
 
 
@@ -200,6 +92,14 @@ def forecast_features(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> Data
     )
 
 
+# The ways of pairing features with labels, from the most events per user to the fewest.
+FEATURE_VIEWS: dict[str, FeatureView] = {
+    "lifetime": labelled_features,
+    "point-in-time": point_in_time_features,
+    "forecast": forecast_features,
+}
+
+
 def account_features(accounts: DataFrame, features: DataFrame) -> DataFrame:
     """A feature row for every account; those without events get zeros and a noon peak."""
     return (
@@ -208,53 +108,3 @@ def account_features(accounts: DataFrame, features: DataFrame) -> DataFrame:
         .select(USER, F.col("total_events").isNotNull().alias("has_events"), *FEATURES)
         .fillna({**dict.fromkeys(FEATURES, 0), "peak_hour": DEFAULT_PEAK_HOUR})
     )
-
-
-def _facts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A log without ``session_id`` has one session per user; one without ``level`` is unpaid."""
-    ts = F.col("ts")
-    session = F.col("session_id") if "session_id" in events.columns else F.lit(0).cast("bigint")
-    paid = F.col("level") == "paid" if "level" in events.columns else F.lit(False)
-    return events.select(
-        *keys,
-        session.alias("session_id"),
-        "page",
-        utc_hour(ts).alias("hour"),
-        ts,
-        paid.alias("paid"),
-        is_weekend(ts).alias("weekend"),
-    )
-
-
-def _tally_measures() -> list[Column]:
-    return [
-        (F.grouping("hour") == 0).alias("by_hour"),
-        F.count("*").alias("events"),
-        F.count_if("paid").alias("paid_events"),
-        F.count_if("weekend").alias("weekend_events"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    ]
-
-
-def _features_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # These tallies are complete, so the busiest hour is found without shuffling 24 columns.
-    contributions = {**_CONTRIBUTIONS, "peak": _peak("events", "hour")}
-    if "last_activity_ts" in tallies.columns:
-        contributions["last_activity_ts"] = "last_activity_ts"
-    totals = [F.expr(f"{_total(name, sql)} AS {name}") for name, sql in contributions.items()]
-    return _derive(tallies.groupBy(*keys).agg(*totals))
-
-
-def _total(name: str, contribution: str) -> str:
-    return f"{_EXTREMES.get(name, 'sum')}({contribution})"
-
-
-def _peak(events: str, hour: str | int) -> str:
-    """One number that is greatest for the busiest hour and, on ties, for the earliest."""
-    return f"{events} * 24 + 23 - {hour}"
-
-
-def _derive(summaries: DataFrame) -> DataFrame:
-    formulas = [f"{sql} AS {name}" for name, sql in _FORMULAS.items()]
-    return summaries.selectExpr("*", *formulas).drop("peak")

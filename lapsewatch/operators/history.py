@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import WEEK_MS, week_number
 from lapsewatch.functions.numeric import floor_div
-from lapsewatch.operators import features
+from lapsewatch.operators import features, tallies
 from lapsewatch.operators.cleaning import timed
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, prediction_cutoff
 from lapsewatch.schema import FEATURES, LABEL, USER
@@ -23,17 +23,17 @@ def weekly_snapshots(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataF
     keys = [USER, "cutoff_ts"]
     first_cutoff = latest - floor_div(latest - F.col("ts"), WEEK_MS) * WEEK_MS
     dated = events.where(F.col("ts") <= latest).withColumn("cutoff_ts", first_cutoff)
-    tallies = features.tally_periods(dated, "cutoff_ts")
-    active_weeks = features.as_summaries(tallies, keys).groupBy(*keys)
+    weekly_tallies = tallies.tally_periods(dated, "cutoff_ts")
+    active_weeks = tallies.as_summaries(weekly_tallies, keys).groupBy(*keys)
 
     in_order = Window.partitionBy(USER).orderBy(cutoff)
-    accumulated = active_weeks.agg(*features.summary_totals()).select(
+    accumulated = active_weeks.agg(*tallies.summary_totals()).select(
         *keys,
-        *features.summary_totals(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        *tallies.summary_totals(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         F.coalesce(F.lead(cutoff).over(in_order) - WEEK_MS, latest).alias("unchanged_until"),
     )
     return (
-        features.with_features(accumulated)
+        features.with_features(tallies.with_peak(accumulated))
         .withColumn("cutoff_ts", F.explode(F.sequence(cutoff, "unchanged_until", F.lit(WEEK_MS))))
         .select(cutoff, USER, *FEATURES, rule.label(F.col("last_ts"), cutoff).alias(LABEL))
     )
@@ -46,7 +46,7 @@ def activity_trends(events: DataFrame) -> DataFrame:
     Zeros add nothing to the sums behind a slope, so the series is never built.
     """
     week = week_number(F.col("ts"))
-    pages = [features.PAGE_COUNTS[name] for name in features.ENGAGEMENT_COUNTS]
+    pages = [tallies.PAGE_COUNTS[name] for name in features.ENGAGEMENT_COUNTS]
     engaged_week = F.when(F.col("page").isin(pages), week)
     users = materialize(
         timed(events)

@@ -38,32 +38,43 @@ def sum_of_earlier_slices(amount: str, groups: Sequence[str]) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Column, amounts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Column,
+    amounts: Sequence[str],
+    look_ahead: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_<amount>``, which includes the row, and the group's ``total_<amount>``.
 
-    ``order`` must be unique within a group: aggregate tied rows first.
+    ``order`` must be unique within a group: aggregate tied rows first. Each column named in
+    ``look_ahead`` gives ``next_<name>``, its value in the group's following row; for that,
+    ``order`` must be a value that rises and not a sort direction.
     """
     sliced = materialize(range_slices(rows, groups, order))
     whole_group = Window.partitionBy(*groups)
+    slice_by_slice = whole_group.orderBy(SLICE)
     links = (
         sliced.groupBy(*groups, SLICE)
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        .agg(
+            *[F.sum(name).alias(name) for name in amounts],
+            *[F.min_by(name, order).alias(f"_first_{name}") for name in look_ahead],
+        )
         .select(
             SLICE,
-            *[sum_of_earlier_slices(name, groups).alias(f"_before_{name}") for name in amounts],
             *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
+            *[sum_of_earlier_slices(name, groups).alias(f"running_{name}") for name in amounts],
+            *[F.lead(f"_first_{n}").over(slice_by_slice).alias(f"next_{n}") for n in look_ahead],
         )
     )
-    in_slice = so_far_in_slice(order)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(in_slice) for name in amounts
-    }
-    return (
-        sliced.join(links, SLICE)
-        .withColumns(running)
-        .drop(SLICE, *[f"_before_{name}" for name in amounts])
-    )
+
+    # The links hold what lies beyond the slice; a window adds what lies inside it.
+    so_far, in_slice = so_far_in_slice(order), Window.partitionBy(SLICE).orderBy(order)
+    ends_slice = F.lead(F.lit(True)).over(in_slice).isNull()
+    results = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in amounts}
+    for name in look_ahead:
+        beyond, inside = F.col(f"next_{name}"), F.lead(name).over(in_slice)
+        results[f"next_{name}"] = F.when(ends_slice, beyond).otherwise(inside)
+    return sliced.join(links, SLICE).withColumns(results).drop(SLICE)
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from lapsewatch.functions.json_text import json_numbers, with_json_object
+from lapsewatch.operators.copies import drop_copies
 from lapsewatch.schema import FEATURES, USER
 
 # Some clients wrap the features in an object under this key.
@@ -15,7 +16,7 @@ WRAPPER_KEY = "user_features"
 
 def one_row_per_request(requests: DataFrame) -> DataFrame:
     """Drop the copies of requests that were sent more than once, in a table or a stream."""
-    return requests.dropDuplicates(["request_id"])
+    return drop_copies(requests, ["request_id"])
 
 
 def validate_payloads(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -20,15 +20,29 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
         raise ValueError(f"The {description} lacks required columns: {', '.join(absent)}")
 
 
-def feature_values(
+def numbered_values(
     table: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """One row of ``keep``, ``feature`` and a double ``value`` per input row and feature."""
+    """One row of ``keep``, ``feature`` and a double ``value`` per input row and feature.
+
+    ``feature`` is the position in ``features``, which is cheaper to group and sort by than a
+    name. Apply :func:`with_feature_names` to the much smaller result.
+    """
     values = F.array(*[as_number(table, name) for name in features]).cast("array<double>")
+    return table.select(*keep, F.posexplode(values).alias("feature", "value"))
+
+
+def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace the position in ``feature`` by the feature's name."""
     names = F.lit(list(features)).cast("array<string>")
-    return table.select(*keep, F.posexplode(values).alias("feature", "value")).withColumn(
-        "feature", F.get(names, F.col("feature"))
-    )
+    return rows.withColumn("feature", F.get(names, F.col("feature")))
+
+
+def feature_values(
+    table: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Like :func:`numbered_values`, but with names."""
+    return with_feature_names(numbered_values(table, features, keep), features)
 
 
 def row_per_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:

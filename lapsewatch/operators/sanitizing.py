@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from lapsewatch.functions.numeric import all_of, as_number, column, is_binary, is_finite, is_missing
-from lapsewatch.operators.reshape import feature_values, named
+from lapsewatch.operators.copies import drop_copies
+from lapsewatch.operators.reshape import named, numbered_values
 from lapsewatch.schema import LABEL, USER
 
 _TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
@@ -15,14 +16,14 @@ _TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 def one_row_per_user(users: DataFrame) -> DataFrame:
     """Drop the copies from an export that may deliver a user's row more than once."""
-    return users.dropDuplicates([USER])
+    return drop_copies(users, [USER])
 
 
 def known_outcomes(outcomes: DataFrame) -> DataFrame:
     """One ``(user_id, churn)`` per user whose outcome is decided. A user's rows must be copies."""
     # Grouping by both columns makes a later join on the user shuffle this side anew. Adaptive
     # execution splits a hot user of the other side only if both sides come from a shuffle.
-    return outcomes.where(is_binary(LABEL)).select(USER, LABEL).distinct()
+    return drop_copies(outcomes.where(is_binary(LABEL)).select(USER, LABEL), [USER, LABEL])
 
 
 def time_columns(table: DataFrame) -> list[str]:
@@ -63,7 +64,7 @@ def sanitize_features(users: DataFrame) -> DataFrame:
 
 def sanitizing_report(users: DataFrame) -> dict:
     """The columns that :func:`sanitize_features` removes and the values that it replaces."""
-    values = feature_values(users, feature_columns(users))
+    values = numbered_values(users, feature_columns(users))
     missing = is_missing(values, "value")
     replaced = values.agg(
         F.count_if(missing).alias("missing_replaced"),

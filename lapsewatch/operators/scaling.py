@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import column
-from lapsewatch.operators.reshape import feature_values
+from lapsewatch.operators.reshape import numbered_values, with_feature_names
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,13 @@ class Scaling:
         """Measure finite features. A constant one gets deviation 1, so that it scales to 0."""
         constant = F.min("value") == F.max("value")
         measured = (
-            feature_values(rows, features)
+            numbered_values(rows, features)
             .groupBy("feature")
             .agg(
                 F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
                 F.when(~constant, F.stddev_pop("value")).alias("deviation"),
             )
+            .transform(with_feature_names, features)
             .collect()
         )
         return cls(

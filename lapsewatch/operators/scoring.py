@@ -10,6 +10,7 @@ from lapsewatch.functions.numeric import is_finite
 from lapsewatch.functions.risk import risk_level
 from lapsewatch.models.package import ModelPackage
 from lapsewatch.models.scorers import LinearModel, linear_outputs
+from lapsewatch.operators.copies import drop_copies
 from lapsewatch.operators.reshape import fan_out, named, stack
 from lapsewatch.schema import USER
 
@@ -52,7 +53,7 @@ def score_users(
 
 def one_row_per_score(served: DataFrame) -> DataFrame:
     """Drop the copies of served scores that were logged more than once."""
-    return served.dropDuplicates(["score_id"])
+    return drop_copies(served, ["score_id"])
 
 
 def risk_levels(served: DataFrame) -> DataFrame:

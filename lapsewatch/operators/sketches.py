@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.event_time import utc_date
 from lapsewatch.operators.curves import rankable
 from lapsewatch.operators.drift import observed_values
-from lapsewatch.operators.reshape import named, row_per_feature
+from lapsewatch.operators.reshape import named, row_per_feature, with_feature_names
 from lapsewatch.schema import USER
 
 # A distribution is stood in for by the midpoints of this many equal shares. Its cumulative
@@ -78,6 +78,7 @@ def distribution_profile(table: DataFrame, features: Sequence[str]) -> DataFrame
         observed_values(table, features)
         .groupBy("feature")
         .agg(F.count("*").alias("value_count"), _quantiles("value").alias("quantiles"))
+        .transform(with_feature_names, features)
     )
     return row_per_feature(profile, features).fillna({"value_count": 0})
 

@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -3,25 +3,30 @@
 import logging
 import uuid
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.functions.numeric import column
 from lapsewatch.session import run_concurrently
 from lapsewatch.sources.files import Document, Folder
 
-
 logger = logging.getLogger(__name__)
 
-# A delivery is named by anything with a stable text, such as its date or batch number.
-type Delivery = str | int | date
+# A delivery is a batch number, which must rise from write to write, or a date or name.
+type Delivery = int | date | str
+type Transformation = Callable[[DataFrame], DataFrame]
 
 # How many replaced contents a writer keeps for readers that are still at work on them.
 KEPT_REPLACEMENTS = 5
+# A table with more folders than this is due for compaction.
+MOST_FOLDERS = 30
+
+_WRITE = "write_id"
 
 
 class Table:
@@ -31,45 +36,55 @@ class Table:
     see the table before or after a write, never in between. An instance that keeps replacing the
     content removes its own outdated folders, but nothing that anyone else wrote.
 
-    A write may name the ``delivery`` that it applies. The manifest remembers these names, and a
-    delivery that is offered again is ignored.
+    A write may name the ``delivery`` that it applies. The manifest remembers it, and a delivery
+    that is offered again is ignored.
 
     An instance shows the table as it was when opened, plus its own writes. A table takes one
     writer at a time; a write through an outdated instance fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.path = str(path).rstrip("/")
+        self._root = Folder(spark, path)
+        self.path = self._root.path
         self._spark = spark
         self._partition_by = partition_by
-        self._own_replacements = deque()
+        self._own_folders, self._outdated = set(), deque()
         self._manifests = Document(spark, f"{self.path}/_manifest")
         self._version = self._manifests.version()
-        self._manifest = {"folders": {}, "deliveries": []}
+        self._manifest = {"folders": {}, "key": None, "deliveries": [], "last_batch": -1}
         if self._version:
-            self._manifest = self._manifests.read(self._version)
+            self._manifest |= self._manifests.read(self._version)
 
     def exists(self) -> bool:
         """True once a write has finished."""
         return self._version > 0
 
     def deliveries(self) -> list[str]:
-        """The deliveries that finished writes have named, oldest first."""
+        """The dates and names that finished writes have given as their delivery, oldest first."""
         return self._manifest["deliveries"]
 
     def has_applied(self, delivery: Delivery | None) -> bool:
-        """True if a finished write named this delivery."""
+        """True if a finished write named this delivery, or a later batch."""
+        if isinstance(delivery, int):
+            return delivery <= self._manifest["last_batch"]
         return delivery is not None and str(delivery) in self.deliveries()
 
     def read(self) -> DataFrame:
         """The current rows."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._scan(list(self._manifest["folders"].values()))
+        folders, key = self._folders(), self._manifest["key"]
+        if key is None or len(folders) == 1:
+            return self._scan(folders).drop(_WRITE)
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        newest = F.max(_WRITE).over(Window.partitionBy(key))
+        changed = changes.withColumn("_newest", newest).where(F.col(_WRITE) == F.col("_newest"))
+        unchanged = base.join(changes.select(key), key, "left_anti")
+        return changed.drop("_newest").unionByName(unchanged).drop(_WRITE)
 
     def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows that one delivery appended."""
-        return self._scan([self._manifest["folders"][delivery]])
+        """The rows that one delivery appended, until the table is compacted."""
+        return self._scan([self._manifest["folders"][delivery]]).drop(_WRITE)
 
     def plus(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the same columns of the current rows. Writes nothing."""
@@ -78,34 +93,34 @@ class Table:
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return the stored table."""
         if not self.has_applied(delivery):
-            folder = self._write(rows)
+            outdated, folder = self._folders(), self._write(rows)
             self._commit(rows, {folder: folder}, delivery)
-            self._own_replacements.append(folder)
-            if len(self._own_replacements) > 1 + KEPT_REPLACEMENTS:
-                Folder(self._spark, self.path).remove(self._own_replacements.popleft())
+            self._retire(outdated)
         return self.read()
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add ``rows`` to the content."""
-        if not self.has_applied(delivery):
-            folder = self._write(rows)
-            key = folder if delivery is None else str(delivery)
-            self._commit(rows, {**self._manifest["folders"], key: folder}, delivery)
-
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        delivery: Delivery | None = None,
+        self, rows: DataFrame, combine: Transformation, delivery: Delivery | None = None
     ) -> DataFrame:
         """Store ``combine`` of the current and the new rows, and return the stored table."""
         return self.replace(combine(self.plus(rows)), delivery)
 
-    def upsert(self, rows: DataFrame, key: str, delivery: Delivery | None = None) -> DataFrame:
-        """Let ``rows`` take the place of the rows with their keys, and return the stored table."""
-        if self.exists():
-            rows = rows.unionByName(self.read().join(rows.select(key), key, "left_anti"))
-        return self.replace(rows, delivery)
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add ``rows`` to the content."""
+        self._add_folder(rows, delivery, key=None)
+
+    def upsert(self, rows: DataFrame, key: str, delivery: Delivery | None = None) -> None:
+        """Let ``rows`` take the place of the rows with their keys, which must not be null.
+
+        Only ``rows`` are written. Until the table is compacted, readers pick each key's newest.
+        """
+        self._add_folder(rows, delivery, key)
+        self.compact_if_due()
+
+    def compact_if_due(self, keep: Transformation = lambda rows: rows) -> None:
+        """Rewrite the rows to ``keep`` once the later folders are many or outweigh the first."""
+        sizes = [self._root.size(folder) for folder in self._folders()]
+        if len(sizes) > MOST_FOLDERS or sum(sizes[1:]) > sum(sizes[:1]):
+            self.replace(keep(self.read()))
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace only the partitions that occur in ``rows``, and return the stored table."""
@@ -117,30 +132,54 @@ class Table:
             for name in Folder(self._spark, f"{self.path}/{folder}").names()
             if name.startswith(f"{self._partition_by}=")
         }
-        self._commit(rows, {**self._manifest["folders"], **written}, None)
+        self._commit(rows, {**self._manifest["folders"], **written})
         return self.read()
 
+    def _folders(self) -> list[str]:
+        return list(self._manifest["folders"].values())
+
+    def _add_folder(self, rows: DataFrame, delivery: Delivery | None, key: str | None) -> None:
+        if not self.has_applied(delivery):
+            folder = self._write(rows)
+            name = folder if delivery is None else str(delivery)
+            self._commit(rows, {**self._manifest["folders"], name: folder}, delivery, key)
+
     def _write(self, rows: DataFrame) -> str:
-        # Named like a partition, so that one scan can span the folders of several writes.
-        folder = f"write_id=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        # Named like a partition, so that one scan can span several writes and tell their order.
+        folder = f"{_WRITE}=v{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        self._own_folders.add(folder)
         return folder
 
-    def _commit(self, rows: DataFrame, folders: dict[str, str], delivery: Delivery | None) -> None:
-        manifest = {
-            "folders": folders,
-            "deliveries": self.deliveries() + ([] if delivery is None else [str(delivery)]),
-            "schema": rows.schema.jsonValue(),
-        }
+    def _commit(
+        self,
+        rows: DataFrame,
+        folders: dict[str, str],
+        delivery: Delivery | None = None,
+        key: str | None = None,
+    ) -> None:
+        schema = rows.schema.jsonValue()
+        manifest = {**self._manifest, "folders": folders, "key": key, "schema": schema}
+        if isinstance(delivery, int):
+            manifest["last_batch"] = delivery
+        elif delivery is not None:
+            manifest["deliveries"] = [*self.deliveries(), str(delivery)]
         self._manifests.publish(manifest, self._version + 1)
         self._manifest, self._version = manifest, self._version + 1
         logger.info("Wrote version %s of %s", self._version, self.path)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["schema"])
+    def _retire(self, folders: Sequence[str]) -> None:
+        self._outdated.append(self._own_folders.intersection(folders))
+        if len(self._outdated) > KEPT_REPLACEMENTS:
+            for folder in self._outdated.popleft():
+                self._root.remove(folder)
+                self._own_folders.remove(folder)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"]).add(_WRITE, "string")
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write_id")
-        # Spark moves a partition column to the end.
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
 
 

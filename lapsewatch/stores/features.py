@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import DAY_MS
-from lapsewatch.operators import features
+from lapsewatch.operators import features, tallies
 from lapsewatch.operators.labels import latest_ts
 from lapsewatch.schema import FEATURES, USER
 from lapsewatch.sources.deliveries import DELIVERY
@@ -32,13 +32,14 @@ class FeatureStore:
         time, oldest first, and after a stop the next call goes on with the first unfinished one.
         A delivery that is offered again changes nothing, but it must not have grown or shrunk.
         """
-        tallies = self._tallies.replace_partitions(self._new_tallies(events))
-        tallied = sorted(row[DELIVERY] for row in tallies.select(DELIVERY).distinct().collect())
-        summaries = features.as_summaries(tallies, [USER, DELIVERY])
-        for delivery in tallied or [None]:
-            if not self._users.has_applied(delivery):
-                added = summaries.where(F.col(DELIVERY) == delivery)
-                self._users.merge(added.withColumnRenamed(DELIVERY, _LAST), _add_up, delivery)
+        stored = self._tallies.replace_partitions(self._new_tallies(events))
+        tallied = sorted(row[DELIVERY] for row in stored.select(DELIVERY).distinct().collect())
+        summaries = tallies.as_summaries(stored.withColumnRenamed(DELIVERY, _LAST), [USER, _LAST])
+        if not tallied:
+            self._users.merge(summaries, _add_up)
+        for delivery in tallied:
+            if not self._users.has_applied(str(delivery)):
+                self._users.merge(summaries.where(F.col(_LAST) == delivery), _add_up, str(delivery))
 
     def read(self) -> DataFrame:
         """Each user's features, and the latest delivery that changed them."""
@@ -46,20 +47,20 @@ class FeatureStore:
 
     def _new_tallies(self, events: DataFrame) -> DataFrame:
         if not self._tallies.exists():
-            return features.tally_periods(events, DELIVERY)
+            return tallies.tally_periods(events, DELIVERY)
         stored = self._tallies.read()
-        sizes = dict(stored.where("by_hour").groupBy(DELIVERY).sum("events").collect())
+        sizes = dict(stored.groupBy(DELIVERY).sum("total_events").collect())
         known = F.col(DELIVERY).isin(*sizes)
         for delivery, size in events.where(known).groupBy(DELIVERY).count().collect():
             if size != sizes[delivery]:
                 raise ValueError(
                     f"Delivery {delivery} was merged with {sizes[delivery]} events, not {size}"
                 )
-        subject = F.struct("first_seen", USER, "session_id", "page").alias("_subject")
+        subject = F.struct(USER, "session_id", "page").alias("_subject")
         return (
-            features.tally_periods(events.where(~known), DELIVERY)
+            tallies.tally_periods(events.where(~known), DELIVERY)
             .select("*", subject)
-            .join(stored.where("first_seen").select(subject), "_subject", "left_anti")
+            .join(stored.where(tallies.IS_SIGHTING).select(subject), "_subject", "left_anti")
             .drop("_subject")
         )
 
@@ -92,5 +93,5 @@ class RecentFeatureStore:
 
 
 def _add_up(summaries: DataFrame) -> DataFrame:
-    totals = summaries.groupBy(USER).agg(*features.summary_totals(), F.max(_LAST).alias(_LAST))
-    return features.with_features(totals)
+    totals = summaries.groupBy(USER).agg(*tallies.summary_totals(), F.max(_LAST).alias(_LAST))
+    return features.with_features(tallies.with_peak(totals))

@@ -12,12 +12,13 @@ from lapsewatch.sources.tables import Delivery, Table
 class LabelStore:
     """Labels equal to those of the whole log, however late or often events were delivered.
 
-    The cutoff never moves back, so of a user's events up to it only the last can matter again.
-    ``activity`` keeps that one, and the event times that the cutoff has yet to pass.
+    The cutoff never moves back, so of a user's events up to it only the last can matter again,
+    and ``labels`` holds that one. ``pending`` collects the event times that the cutoff has yet
+    to pass. It is only appended to, and sheds the passed ones when it is compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE):
-        self._activity = Table(spark, f"{path}/activity")
+        self._pending = Table(spark, f"{path}/pending")
         self._labels = Table(spark, f"{path}/labels")
         self._rule = rule
 
@@ -25,15 +26,20 @@ class LabelStore:
         """Add a delivery of cleaned events and label everyone anew, silent users included."""
         if self._labels.has_applied(delivery):
             return
-        ts = F.col("ts")
-        times = self._activity.plus(timed(events).select(USER, ts))
+        ts, last_activity = F.col("ts"), F.max("last_activity_ts")
+        arrived = timed(events).select(USER, ts)
+        times = self._pending.plus(arrived)
         cutoff = prediction_cutoff(times, self._rule)
-        relevant = times.groupBy(USER, F.when(ts > cutoff, ts)).agg(F.max(ts).alias("ts"))
-        activity = self._activity.replace(relevant.select(USER, ts), delivery)
-        labels = activity.where(ts <= cutoff).select(
-            USER, ts.alias("last_activity_ts"), self._rule.label(ts, cutoff).alias(LABEL)
-        )
-        self._labels.replace(labels, delivery)
+
+        def relabel(activity: DataFrame) -> DataFrame:
+            label = self._rule.label(last_activity, cutoff).alias(LABEL)
+            return activity.groupBy(USER).agg(last_activity.alias("last_activity_ts"), label)
+
+        passed = times.where(ts <= cutoff).withColumnRenamed("ts", "last_activity_ts")
+        # A time on the cutoff stays pending, so the latest is kept even with a horizon of 0.
+        self._pending.append(arrived.where(ts >= cutoff), delivery)
+        self._labels.merge(passed, relabel, delivery)
+        self._pending.compact_if_due(lambda pending: pending.where(ts >= cutoff))
 
     def read(self) -> DataFrame:
         """The label and last activity of each user seen by the current cutoff."""

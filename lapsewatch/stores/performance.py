@@ -15,9 +15,10 @@ _DAY = ("model_name", "served_date")
 class PerformanceStore:
     """Matches predictions with outcomes, whichever comes first and however long after.
 
-    ``outcomes`` keeps every user's outcome, ``waiting`` the predictions that have none yet, and
-    ``metrics`` the confusion counts. Predictions are counted per user, model and day before any
-    join, so a user who is scored all the time takes a few rows and makes no hot key.
+    ``outcomes`` keeps every user's outcome, ``waiting`` the predictions that came before theirs,
+    and ``metrics`` the confusion counts. Each pair is matched once, by the delivery that brings
+    its later half. Predictions are counted per user, model and day before any join, so a user
+    who is scored all the time takes a few rows and makes no hot key.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,26 +30,23 @@ class PerformanceStore:
         """Add served predictions and decided outcomes that no delivery has brought before."""
         self._outcomes.append(outcomes, delivery)
         known = self._outcomes.read()
-        arrived = served.where(F.col(USER).isNotNull() & is_binary("prediction")).select(
-            "model_name",
-            F.to_date("served_at").alias("served_date"),
-            USER,
-            "prediction",
-            F.lit(1).cast("bigint").alias("times"),
-        )
-        unmatched = (
-            self._waiting.plus(arrived)
-            .groupBy(*_DAY, USER, "prediction")
-            .agg(F.sum("times").alias("times"))
+        arrived = (
+            served.where(F.col(USER).isNotNull() & is_binary("prediction"))
+            .groupBy("model_name", F.to_date("served_at").alias("served_date"), USER, "prediction")
+            .agg(F.count("*").alias("times"))
         )
+        matched = arrived.join(known, USER)
+        if self._waiting.exists():
+            matched = matched.unionByName(self._waiting.read().join(outcomes, USER))
         cells = {
             cell: F.when(condition, F.col("times")).otherwise(0)
             for cell, condition in cell_conditions().items()
         }
-        matched = as_scored(unmatched.join(known, USER)).select(*_DAY, *named(cells))
-        # The metrics go first: after a stop between the two writes, the matches are still waiting.
-        self._metrics.merge(matched, _add_up, delivery)
-        self._waiting.replace(unmatched.join(known, USER, "left_anti"), delivery)
+        self._metrics.merge(as_scored(matched).select(*_DAY, *named(cells)), _add_up, delivery)
+        self._waiting.append(arrived.join(known, USER, "left_anti"), delivery)
+        # An outcome comes only once, so matched predictions do no harm until they are shed here.
+        self._waiting.compact_if_due(lambda waiting: waiting.join(known, USER, "left_anti"))
+        self._outcomes.compact_if_due()
 
     def read(self) -> DataFrame:
         """Confusion counts and metrics per model and day of serving."""

@@ -18,7 +18,7 @@ class RunStore:
         unseen = records.dropDuplicates(["record_id"])
         if self._records.exists():
             unseen = unseen.join(self._records.read(), "record_id", "left_anti")
-        self._records.append(unseen, delivery=len(self._records.deliveries()))
+        self._records.append(unseen, f"delivery {len(self._records.deliveries())}")
         # This is the delivery just added, and any that a stopped job left half done.
         for delivery in self._records.deliveries():
             if not self._entries.has_applied(delivery):

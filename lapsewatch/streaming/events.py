@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.operators import features
+from lapsewatch.operators import features, tallies
 from lapsewatch.operators.cleaning import clean_events, parse_event_time, survives_cleaning
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.schema import FEATURES, USER
@@ -32,16 +32,17 @@ def start_user_features(
 ) -> StreamingQuery:
     """Keep every user's lifetime features current in the table ``users``.
 
-    Spark's state holds one fixed-size summary per user and passes on only those that changed.
+    Spark's state holds one fixed-size summary per user and passes on only those that changed,
+    so the work of a batch follows its own size and not the number of users.
     """
     table = Table(events.sparkSession, f"{output}/users")
 
     def update(changed: DataFrame, delivery: int) -> None:
         table.upsert(changed, USER, delivery)
 
-    contributions = features.as_summaries(features.tally_stream(clean_events(events)))
-    summaries = contributions.groupBy(USER).agg(*features.summary_totals())
-    current = features.with_features(summaries).select(USER, *FEATURES)
+    contributions = tallies.as_summaries(tallies.tally_stream(clean_events(events)))
+    summaries = contributions.groupBy(USER).agg(*tallies.summary_totals())
+    current = features.with_features(tallies.with_peak(summaries)).select(USER, *FEATURES)
     return start_stream(current, computed_once(update), output, interval, "update")
 
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.labels import LabelRule, churn_labels
 from lapsewatch.plans import upserts
 from lapsewatch.queries import features_sql, inputs, serving_sql, training_sql
 from lapsewatch.stores.features import FeatureStore
+from lapsewatch.stores.labels import LabelStore
 from lapsewatch.stores.runs import RunStore
 from tests.support import assert_same_rows, duckdb_rows, stop_before_commit
 
@@ -34,6 +36,24 @@ def test_a_delivery_that_grew_after_its_merge_is_refused(spark, scattered_events
         FeatureStore(spark, output).merge(scattered_events)
 
 
+def test_an_older_delivery_may_come_after_a_newer_one(spark, scattered_events, odd_tables, output):
+    for deliveries in ("delivery = 2", "delivery < 2"):
+        FeatureStore(spark, output).merge(scattered_events.where(deliveries))
+    stored = FeatureStore(spark, output).read().drop("last_delivery")
+    assert_same_rows(stored, duckdb_rows(features_sql.USER_FEATURES_SQL, odd_tables))
+
+
+@pytest.mark.parametrize("rule", [LabelRule(), LabelRule(horizon_days=0, threshold_days=5)])
+def test_stored_labels_are_right_after_every_delivery(spark, tiny_tables, output, rule):
+    # Month by month, and then a last delivery that holds nothing but late events.
+    delivery = F.expr("if(month(received_at) < 5 AND ts % 5 = 0, 7, month(received_at))")
+    events = inputs.cleaned_events(spark, tiny_tables)
+    for number in range(3, 8):
+        LabelStore(spark, output, rule).merge(events.where(delivery == number), number)
+        expected = churn_labels(events.where(delivery <= number), rule).drop("cutoff_ts")
+        assert_same_rows(LabelStore(spark, output).read(), expected)
+
+
 def test_run_log_takes_overlapping_deliveries_and_survives_a_stop(spark, odd_tables, output):
     records = inputs.table(spark, odd_tables, "run_records")
     with stop_before_commit("entries", version=1):

@@ -35,6 +35,15 @@ def test_running_totals_link_the_slices_of_each_group(spark):
         assert {result[group, key].total_amount for key in keys} == {expected[-1]}
 
 
+def test_looking_ahead_crosses_slices_but_not_groups(spark):
+    rows = [(group, key, key % 3 or None) for group in "ab" for key in range(400)]
+    table = small_table(spark, rows, "group string, key int, mark int")
+    totals = ordering.running_totals(table, ["group"], F.col("key"), ["key"], ["key", "mark"])
+    for (_, key), row in rows_by(totals, "group", "key").items():
+        following = (key + 1, (key + 1) % 3 or None) if key < 399 else (None, None)
+        assert (row.next_key, row.next_mark) == following
+
+
 def test_a_hot_group_is_cut_into_slices_of_similar_size(spark):
     rows = spark.range(8_000).withColumn("group", F.lit("hot"))
     slices = ordering.range_slices(rows, ["group"], F.col("id")).groupBy(ordering.SLICE).count()

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import features
+from lapsewatch.operators.copies import thin_copies
 from lapsewatch.operators.reshape import attach_summary
 from lapsewatch.operators.sanitizing import known_outcomes
 from lapsewatch.operators.scoring import score_users
+from lapsewatch.operators.tallies import tally_events
 from lapsewatch.queries import evaluation, events, inputs, monitoring
 from lapsewatch.queries import features as feature_queries
 
@@ -35,10 +36,17 @@ def test_features_take_one_pruned_scan_and_hold_no_sets(spark, tiny_tables, conf
 
 def test_a_busy_users_tallies_spread_over_all_tasks(spark, many_tasks):
     log = spark.range(40_000).selectExpr("'shop' user_id", "id ts", "'Home' page", "id session_id")
-    per_task = features.tally_events(log).groupBy(F.spark_partition_id()).count().collect()
+    per_task = tally_events(log).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) == 8 and max(row["count"] for row in per_task) < 6_000
 
 
+def test_copies_are_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, NULL, id) key", "'same' text")
+    thinned = thin_copies(rows, ["key"])
+    assert "Exchange" not in plan_of(thinned)
+    assert (thinned.count(), thinned.where("key IS NULL").count()) == (20_003, 3)
+
+
 @pytest.mark.parametrize(
     "query",
     [

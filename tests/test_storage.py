@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from lapsewatch.session import materialize, new_work_folder, shared_folder, small_table
+from lapsewatch.sources import tables
+from lapsewatch.sources.files import Document
 from lapsewatch.sources.inputs import is_table, read_table
 from lapsewatch.sources.tables import KEPT_REPLACEMENTS, Table
 from tests.support import stop_before_commit
@@ -38,6 +40,29 @@ def test_upsert_inserts_and_updates(spark, output, rows):
     assert stored(spark, output) == [(1, "old"), (2, "new"), (3, "new")]
 
 
+def test_a_small_upsert_writes_only_its_rows_until_compaction(spark, output, rows, monkeypatch):
+    def folders() -> int:
+        return len(Document(spark, f"{output}/_manifest").read()["folders"])
+
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
+    table, expected = Table(spark, output), {key: f"value {key}" for key in range(5_000)}
+    table.upsert(rows(*expected.items()), "key", 0)
+    for batch, folders_after in enumerate([2, 3, 1, 2], start=1):
+        changes = {7: f"batch {batch}", -batch: "inserted"}
+        table.upsert(rows(*changes.items()), "key", batch)
+        expected |= changes
+        assert (folders(), stored(spark, output)) == (folders_after, sorted(expected.items()))
+
+
+def test_compaction_sheds_rows_but_remembers_deliveries(spark, output, rows):
+    table = Table(spark, output)
+    table.append(rows((0, "shed")), "first")
+    table.append(rows(*[(key, "kept") for key in range(1, 100)]), "second")
+    table.compact_if_due(lambda current: current.where("key > 0"))
+    Table(spark, output).append(rows((0, "shed")), "first")
+    assert stored(spark, output) == [(key, "kept") for key in range(1, 100)]
+
+
 def test_only_the_written_partitions_are_replaced(spark, output, rows):
     table = Table(spark, output, partition_by="key")
     assert table.replace_partitions(rows()).columns == ["key", "value"]

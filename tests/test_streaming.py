@@ -96,7 +96,7 @@ def test_scoring(spark, interrupted, assert_holds, odd_tables, output):
     assert sum(handled) == duckdb_rows("SELECT DISTINCT * FROM score_requests", odd_tables).num_rows
 
 
-@pytest.mark.parametrize("stop_at", ["metrics", "waiting"])
+@pytest.mark.parametrize("stop_at", ["outcomes", "metrics", "waiting"])
 def test_model_performance(interrupted, assert_holds, stop_at):
     interrupted("stream-performance", stop_at, served="served_scores", outcomes="churn_outcomes")
     assert_holds("metrics", streams_sql.STREAM_MODEL_PERFORMANCE_SQL)
