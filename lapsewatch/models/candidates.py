@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.models.families import FAMILIES, LOGISTIC_REGRESSION, Family, Setting
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.training_set import VARIANTS, TrainingSet, training_set
@@ -15,7 +16,7 @@ from lapsewatch.operators.metrics import CLASS_METRICS, as_scored, binary_metric
 from lapsewatch.operators.preparation import ClassCounts, TrainingData
 from lapsewatch.operators.reshape import stack
 from lapsewatch.schema import LABEL, TEST, USER, VALIDATION
-from lapsewatch.session import materialize, run_concurrently, small_table
+from lapsewatch.session import materialize, small_table
 
 logger = logging.getLogger(__name__)
 

@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import iter_concurrently
 from lapsewatch.models.candidates import Candidate, describe_failure
 from lapsewatch.models.families import Range, Setting
 from lapsewatch.models.scorers import Scorer
@@ -22,7 +23,7 @@ from lapsewatch.operators.metrics import as_scored, confusion_counts, with_metri
 from lapsewatch.operators.preparation import TrainingData, by_class
 from lapsewatch.operators.reshape import stack
 from lapsewatch.schema import SEED, TRAIN, VALIDATION
-from lapsewatch.session import iter_concurrently, materialize
+from lapsewatch.session import materialize
 
 logger = logging.getLogger(__name__)
 

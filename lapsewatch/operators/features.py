@@ -26,7 +26,7 @@ _FORMULAS = {
     "paid_events_ratio": "paid_events / total_events",
     "last_level_paid": "int(paid_events > 0)",
     "weekend_activity_ratio": "weekend_events / total_events",
-    "peak_hour": f"if(last_ts IS NULL, {DEFAULT_PEAK_HOUR}, int(23 - peak % 24))",
+    "peak_hour": f"coalesce(busiest_hour, {DEFAULT_PEAK_HOUR})",
     "session_variety": " + ".join(["other_pages", *[f"int({name} > 0)" for name in PAGE_COUNTS]]),
 }
 
@@ -39,9 +39,9 @@ def feature_sources(events: DataFrame) -> list[str]:
 
 
 def with_features(summaries: DataFrame) -> DataFrame:
-    """Add the features that summaries, each with its ``peak``, do not hold already."""
+    """Add the features that summaries, each with its ``busiest_hour``, do not hold already."""
     formulas = [f"{sql} AS {name}" for name, sql in _FORMULAS.items()]
-    return summaries.selectExpr("*", *formulas).drop("peak")
+    return summaries.selectExpr("*", *formulas)
 
 
 def user_features(events: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:

@@ -33,7 +33,7 @@ def weekly_snapshots(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataF
         F.coalesce(F.lead(cutoff).over(in_order) - WEEK_MS, latest).alias("unchanged_until"),
     )
     return (
-        features.with_features(tallies.with_peak(accumulated))
+        features.with_features(tallies.with_busiest_hour(accumulated))
         .withColumn("cutoff_ts", F.explode(F.sequence(cutoff, "unchanged_until", F.lit(WEEK_MS))))
         .select(cutoff, USER, *FEATURES, rule.label(F.col("last_ts"), cutoff).alias(LABEL))
     )

@@ -12,7 +12,7 @@ from lapsewatch.functions.numeric import is_binary
 from lapsewatch.operators.ordering import random_key, with_place
 from lapsewatch.operators.reshape import require_columns
 from lapsewatch.operators.sanitizing import feature_columns, finite_features, is_complete
-from lapsewatch.operators.splitting import DEFAULT_SHARES, SplitShares, split_by_id
+from lapsewatch.operators.splitting import Splitter, split_by_id
 from lapsewatch.schema import LABEL, SEED, SPLITS, TRAIN, USER
 from lapsewatch.session import small_table
 
@@ -106,8 +106,8 @@ class TrainingData:
         return replace(self, rows=self.rows.withColumn("in_balanced", drawn))
 
 
-def prepare_training_data(users: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> TrainingData:
-    """Split one row per user by id, drop the incomplete or unlabelled rows, weigh the classes.
+def prepare_training_data(users: DataFrame, splitter: Splitter = split_by_id) -> TrainingData:
+    """Split one row per user, drop the incomplete or unlabelled rows, and weigh the classes.
 
     Splitting comes first, so that a gap in one user's data moves nobody to another set.
     """
@@ -115,7 +115,7 @@ def prepare_training_data(users: DataFrame, shares: SplitShares = DEFAULT_SHARES
     features = tuple(feature_columns(users))
     if taken := _ADDED_COLUMNS.intersection(features):
         raise ValueError(f"Rename these features, whose names are reserved: {sorted(taken)}")
-    assigned = split_by_id(users, shares)
+    assigned = splitter(users)
     rows = assigned.where(is_binary(LABEL) & is_complete(users, features)).select(
         USER, "split", *finite_features(users, features), F.col(LABEL).cast("int").alias(LABEL)
     )

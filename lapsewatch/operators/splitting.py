@@ -1,6 +1,6 @@
 """Cut an ordered table of users into train, validation and test sets of exact sizes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.ordering import with_place
 from lapsewatch.operators.reshape import fan_out
 from lapsewatch.schema import SPLITS, TEST, TRAIN, USER, VALIDATION
+from lapsewatch.session import materialize
+
+# A function that adds the ``split`` to a table with one row per user.
+type Splitter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,16 @@ def split_by_id(users: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataF
 
 def first_activity_split(events: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
     """Split the users of a cleaned log by first appearance, so that testing uses later cohorts."""
-    users = events.groupBy(USER).agg(F.min("ts").alias("first_ts"))
-    return ordered_split(users, [F.asc_nulls_last("first_ts"), USER], shares)
+    return ordered_split(_first_activity(events), _cohort_order(), shares)
+
+
+def split_by_cohort(
+    users: DataFrame, events: DataFrame, shares: SplitShares = DEFAULT_SHARES
+) -> DataFrame:
+    """Add the ``split`` that the users get by their first appearance in a cleaned log."""
+    dated = users.select(USER).join(_first_activity(events), USER, "left")
+    splits = ordered_split(dated, _cohort_order(), shares).select(USER, "split")
+    return materialize(users.join(splits, USER))
 
 
 def split_overlap(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -83,6 +95,14 @@ def split_overlap(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return counts.select(*groups, per_pair)
 
 
+def _first_activity(events: DataFrame) -> DataFrame:
+    return events.groupBy(USER).agg(F.min("ts").alias("first_ts"))
+
+
+def _cohort_order() -> list[Column | str]:
+    return [F.asc_nulls_last("first_ts"), USER]
+
+
 def _split(position: Column, last_train, last_validation) -> Column:
     return (
         F.when(position <= F.lit(last_train), TRAIN)

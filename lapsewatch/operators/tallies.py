@@ -92,13 +92,14 @@ def tally_stream(events: DataFrame) -> DataFrame:
 
 
 def summarize(tallies: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
-    """Add up :func:`tally_events` to final summaries, with a ``peak`` but no column per hour."""
+    """Add up :func:`tally_events` to final summaries: a ``busiest_hour``, no count per hour."""
     derived = {**_DISTINCT_COUNTS, "peak": _peak("total_events", "hour")}
     measures = [name for name in tallies.columns if name not in (*keys, *_SUBJECTS)]
     return (
         tallies.selectExpr("*", *[f"{sql} AS {name}" for name, sql in derived.items()])
         .groupBy(*keys)
         .agg(*_totals([*measures, *derived]))
+        .selectExpr("* EXCEPT (peak)", _busiest_hour("peak"))
     )
 
 
@@ -115,10 +116,10 @@ def summary_totals(window: WindowSpec | None = None) -> list[Column]:
     return [F.expr(_total(name)).over(window).alias(name) for name in SUMMARY_COLUMNS]
 
 
-def with_peak(summaries: DataFrame) -> DataFrame:
-    """Add the ``peak`` to summaries that have a column per hour."""
+def with_busiest_hour(summaries: DataFrame) -> DataFrame:
+    """Add the ``busiest_hour`` to summaries that have a count per hour."""
     peaks = ", ".join(_peak(name, hour) for hour, name in enumerate(_HOUR_COUNTS))
-    return summaries.selectExpr("*", f"greatest({peaks}) AS peak")
+    return summaries.selectExpr("*", _busiest_hour(f"greatest({peaks})"))
 
 
 def _single_tallies(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,3 +160,7 @@ def _totals(names: Iterable[str]) -> list[Column]:
 def _peak(events: str, hour: str | int) -> str:
     """One number that is greatest for the busiest hour and, on ties, for the earliest."""
     return f"{events} * 24 + 23 - {hour}"
+
+
+def _busiest_hour(greatest_peak: str) -> str:
+    return f"if(last_ts IS NULL, NULL, int(23 - {greatest_peak} % 24)) AS busiest_hour"

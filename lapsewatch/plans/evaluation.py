@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import is_binary
 from lapsewatch.models.package import ModelPackage
-from lapsewatch.operators import curves, diagnostics, metrics
+from lapsewatch.operators import curves, diagnostics, leakage, metrics, splitting
 from lapsewatch.operators.preparation import TrainingData
 from lapsewatch.operators.reshape import figures_of_row, figures_of_rows, stack
 from lapsewatch.operators.scoring import score_users
@@ -103,6 +103,28 @@ def analyse_errors(data: TrainingData, package: ModelPackage, output: str) -> Da
     return Table(spark, f"{output}/summary").replace(stack(sections))
 
 
+def audit_scores(scored: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Judge any models by their labelled scores, per model and split.
+
+    Writes and returns one table per finding. The scores are ranked once for all the curves and
+    thresholds.
+    """
+    groups = [*_MODEL, "split"]
+    points = materialize(curves.operating_points(scored, groups))
+    findings = {
+        "quality": metrics.model_quality(scored, groups),
+        "class_metrics": metrics.classification_report(scored, groups),
+        "pr_curve": curves.pr_curve(points, groups),
+        "roc_curve": curves.roc_curve(points, groups),
+        "calibration": curves.calibration_curve(points, groups),
+        "best_f1_thresholds": curves.best_f1_threshold(points, groups),
+        "cost_thresholds": curves.cost_threshold(points, groups),
+        "leakage_flags": leakage.score_leakage_flags(scored),
+        "split_overlap": splitting.split_overlap(scored, _MODEL),
+    }
+    return write_tables(scored.sparkSession, output, findings)
+
+
 def retune_thresholds(scored: DataFrame, output: str) -> DataFrame:
     """Predict scored rows again at each model's best validation threshold.
 

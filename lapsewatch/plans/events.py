@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.cleaning import clean_events, cleaning_audit
-from lapsewatch.operators.features import labelled_features
+from lapsewatch.operators.features import FeatureView, labelled_features
 from lapsewatch.operators.history import weekly_snapshots
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.plans.reporting import publish_report
@@ -43,17 +43,22 @@ def open_event_log(spark: SparkSession, path: str, output: str) -> DataFrame:
     return accepted_events(rows) if "status" in rows.columns else ingest_event_log(rows, output)
 
 
-def process_event_log(events: DataFrame, output: str, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+def process_event_log(
+    events: DataFrame,
+    output: str,
+    rule: LabelRule = DEFAULT_RULE,
+    view: FeatureView = labelled_features,
+) -> DataFrame:
     """Store the 19 features and the churn label of every user of a raw log.
 
-    Writes the table ``features`` and a report of the rows that cleaning dropped and of the
-    class sizes. Returns the stored table.
+    The ``view`` decides which events enter the features; by default all do. Writes the table
+    ``features`` and a report of the rows that cleaning dropped and of the class sizes. Returns
+    the stored table.
     """
     spark = events.sparkSession
     audit = cleaning_audit(events).drop("users").first()
     rule = replace(rule, cutoff_ts=rule.cutoff_for(audit.last_ts))
-    labelled = labelled_features(clean_events(events), rule)
-    users = Table(spark, f"{output}/features").replace(labelled)
+    users = Table(spark, f"{output}/features").replace(view(clean_events(events), rule))
     report = {
         "cleaning": audit.asDict(),
         "label_rule": asdict(rule),

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.operators import correlation, profiling
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.operators.reshape import figures_of_row, figures_of_rows, stack
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.schema import FEATURES, LABEL, USER
-from lapsewatch.session import materialize, run_concurrently
+from lapsewatch.session import materialize
 from lapsewatch.sources.tables import Table, write_tables
 
 _CORRELATED = (*FEATURES, LABEL)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.functions.kolmogorov import exact_p_value
 from lapsewatch.models.package import ModelPackage
 from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT, ks_drift, mean_shift_drift
@@ -16,7 +17,7 @@ from lapsewatch.operators.sanitizing import known_outcomes, one_row_per_user
 from lapsewatch.operators.sketches import distribution_profile, ks_distance_approx
 from lapsewatch.plans.reporting import publish_report, report_rows
 from lapsewatch.schema import FEATURES, LABEL, METRICS, USER
-from lapsewatch.session import run_concurrently, small_table
+from lapsewatch.session import small_table
 from lapsewatch.sources.tables import Table
 
 DRIFT_TESTS = {

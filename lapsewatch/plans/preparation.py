@@ -6,29 +6,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.functions.numeric import column
 from lapsewatch.operators.leakage import feature_leakage_audit
 from lapsewatch.operators.preparation import TrainingData, prepare_training_data
 from lapsewatch.operators.sanitizing import one_row_per_user, sanitize_features, sanitizing_report
 from lapsewatch.operators.scaling import Scaling
-from lapsewatch.operators.splitting import split_overlap
+from lapsewatch.operators.splitting import Splitter, split_by_id, split_overlap
 from lapsewatch.plans.reporting import publish_report, report_rows
 from lapsewatch.schema import TRAIN, USER
-from lapsewatch.session import run_concurrently
 from lapsewatch.sources.files import Document
 from lapsewatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def prepare_training_sets(users: DataFrame, output: str) -> TrainingData:
+def prepare_training_sets(
+    users: DataFrame, output: str, splitter: Splitter = split_by_id
+) -> TrainingData:
     """Store clean train, validation and test sets with class weights and a balanced subset.
 
     Writes the table ``training_sets`` and a report with the ordered features, the class sizes
     and any leakage findings. Fails if a user is in two splits.
     """
     spark = users.sparkSession
-    data = prepare_training_data(users).with_balanced_subset()
+    data = prepare_training_data(users, splitter).with_balanced_subset()
     audited = data.assigned.where(data.assigned["split"] == TRAIN)
     stored, overlaps, findings = run_concurrently(
         spark,

@@ -8,20 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.models.candidates import candidate_named
 from lapsewatch.models.package import ModelPackage, load_package, save_package
 from lapsewatch.models.tracking import RunTracker
 from lapsewatch.models.tuning import TRIAL_BUDGET, Tuner
 from lapsewatch.operators.cleaning import clean_events
 from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT
-from lapsewatch.operators.features import feature_sources
+from lapsewatch.operators.features import FeatureView, feature_sources, labelled_features
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, attach_labels
 from lapsewatch.operators.preparation import TrainingData, prepare_training_data
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.monitoring import Advice, advise_on_retraining
 from lapsewatch.plans.training import package_model
 from lapsewatch.schema import TRAIN, VALIDATION
-from lapsewatch.session import materialize, run_concurrently, small_table
+from lapsewatch.session import materialize, small_table
 from lapsewatch.sources.deliveries import DELIVERY, deliveries, delivery_date
 from lapsewatch.sources.tables import Table
 from lapsewatch.stores.features import FeatureStore
@@ -49,6 +50,7 @@ def retrain_on_drift(
     drift_threshold: float = DRIFT_SHARE_LIMIT,
     trials: int = TRIAL_BUDGET,
     rule: LabelRule = DEFAULT_RULE,
+    view: FeatureView = labelled_features,
 ) -> DataFrame:
     """Rebuild features from a raw log, and tune and repackage the models that need it.
 
@@ -56,7 +58,7 @@ def retrain_on_drift(
     under a timestamped name; the given packages stay as they are. Returns one decision per model.
     """
     spark = events.sparkSession
-    data = prepare_training_data(process_event_log(events, output, rule))
+    data = prepare_training_data(process_event_log(events, output, rule, view))
     watched = [package for package in packages if package.model.gives_probabilities]
     decisions = []
     for advice, successor in _review(data, watched, baseline, output, drift_threshold, trials):

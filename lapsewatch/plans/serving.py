@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.functions.numeric import zero_if_negligible
 from lapsewatch.models.package import ModelPackage, load_package, save_package
 from lapsewatch.operators.cleaning import clean_events
@@ -15,7 +16,7 @@ from lapsewatch.operators.sanitizing import one_row_per_user
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.plans.reporting import publish_report
 from lapsewatch.schema import FEATURES, USER
-from lapsewatch.session import materialize, run_concurrently, small_table
+from lapsewatch.session import materialize, small_table
 from lapsewatch.sources.tables import Table, write_tables
 
 _DEPLOYED_SCHEMA = (

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from lapsewatch.models.package import ModelPackage, known_metrics, load_package,
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.tracking import RunTracker
 from lapsewatch.models.tuning import TRIAL_BUDGET, Search, Tuner
+from lapsewatch.operators.cleaning import clean_events
+from lapsewatch.operators.features import FeatureView, labelled_features
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.operators.metrics import as_scored, model_quality
 from lapsewatch.operators.preparation import TrainingData
+from lapsewatch.operators.splitting import split_by_cohort, split_by_id
 from lapsewatch.plans.evaluation import evaluate_packages
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.preparation import prepare_training_sets
@@ -93,15 +97,20 @@ def train_churn_model(
     trials: int = TRIAL_BUDGET,
     rule: LabelRule = DEFAULT_RULE,
     candidates: Sequence[Candidate] = CANDIDATES,
+    view: FeatureView = labelled_features,
+    by_cohort: bool = False,
 ) -> DataFrame:
     """Go from a raw event log to a tuned, tested and packaged model.
 
+    Users are split by id, or ``by_cohort`` so that the latest to appear are tested on.
+
     Besides the outputs of each step, this writes the package in ``packages`` and its report in
     ``model_reports``. Returns the test users as scored by the reloaded package, or no rows if
     the train users hold only one class.
     """
     spark = events.sparkSession
-    data = prepare_training_sets(process_event_log(events, output, rule), output)
+    splitter = partial(split_by_cohort, events=clean_events(events)) if by_cohort else split_by_id
+    data = prepare_training_sets(process_event_log(events, output, rule, view), output, splitter)
     if not data.trainable:
         logger.warning("The train users do not hold both classes, so no model is trained")
         return small_table(spark, [], _TEST_SCORES_SCHEMA)

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.models import families
 from lapsewatch.models.candidates import Candidate, held_out_scores, logistic_coefficients
 from lapsewatch.models.training_set import WEIGHTED
@@ -14,7 +15,7 @@ from lapsewatch.operators.runs import best_runs
 from lapsewatch.plans import training as jobs
 from lapsewatch.plans.upserts import upsert_run_log
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, training_data
-from lapsewatch.session import materialize, new_work_folder, run_concurrently, small_table
+from lapsewatch.session import materialize, new_work_folder, small_table
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,16 @@
 """The Spark session, its shared working folder, and helpers that depend on either."""
 
-import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Generator, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
 
 # Results depend on none of these; they only make the jobs cheaper to run.
 _SETTINGS = {
@@ -25,6 +21,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -86,21 +84,6 @@ def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def iter_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Generator[T]:
-    """Submit independent Spark actions side by side and yield their results in order.
-
-    Closing the generator early cancels the actions that have not started.
-    """
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        yield from pool.map(operator.call, inheriting)
-
-
-def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    return list(iter_concurrently(spark, actions))
-
-
 def utc_now() -> datetime:
     """The current time as zone-less UTC, like every stored timestamp."""
     return datetime.now(UTC).replace(tzinfo=None)

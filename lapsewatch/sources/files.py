@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,20 @@ class Folder:
         """True if the path is a folder, false if it is absent or a plain file."""
         return self._files.isDirectory(self._root)
 
+    def is_file(self) -> bool:
+        """True if a plain file has the path instead."""
+        return self._files.isFile(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+        return sorted(self.iter_names())
+
+    def iter_names(self) -> Iterator[str]:
+        """Like :meth:`names`, but in no order and fetched only as far as they are consumed."""
+        if self.exists():
+            statuses = self._files.listStatusIterator(self._root)
+            while statuses.hasNext():
+                yield statuses.next().getPath().getName()
 
     def size(self, name: str) -> int:
         """The bytes in a file or subfolder."""

@@ -4,21 +4,25 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lapsewatch.schema import LINE_SCHEMA
 from lapsewatch.sources.files import Folder
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.tables import MANIFEST, Table
+
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """True for Parquet data, plain or written by these jobs; false for text files."""
     if _has_parquet_suffix(path):
         return True
-    names = Folder(spark, path).names()
-    if "_manifest" in names:
+    if Folder(spark, f"{path}/{MANIFEST}").exists():
         return True
-    visible = [name for name in names if not name.startswith(("_", "."))]
-    return bool(visible) and is_table(spark, f"{path}/{visible[0]}")
+    names = Folder(spark, path).iter_names()
+    visible = next((name for name in names if not name.startswith(("_", "."))), None)
+    return visible is not None and is_table(spark, f"{path}/{visible}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -36,18 +40,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder. A single file is streamed once."""
     path = str(path)
-    if _has_parquet_suffix(path) and not Folder(spark, path).exists():
+    if Folder(spark, f"{path}/{MANIFEST}").exists():
+        raise ValueError(f"{path} also holds replaced rows; export it and stream the copy")
+    if Folder(spark, path).is_file():
         # The file source takes folders and patterns, but no plain file name.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")
     return _stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream what :func:`read_lines` reads."""
     if is_table(spark, path):
         return stream_table(spark, path, LINE_SCHEMA, files_per_batch)
@@ -58,9 +66,8 @@ def _has_parquet_suffix(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

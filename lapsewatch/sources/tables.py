@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.functions.numeric import column
-from lapsewatch.session import run_concurrently
 from lapsewatch.sources.files import Document, Folder
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ KEPT_REPLACEMENTS = 5
 # A table with more folders than this is due for compaction.
 MOST_FOLDERS = 30
 
+MANIFEST = "_manifest"
 _WRITE = "write_id"
 
 
@@ -49,7 +50,7 @@ class Table:
         self._spark = spark
         self._partition_by = partition_by
         self._own_folders, self._outdated = set(), deque()
-        self._manifests = Document(spark, f"{self.path}/_manifest")
+        self._manifests = Document(spark, f"{self.path}/{MANIFEST}")
         self._version = self._manifests.version()
         self._manifest = {"folders": {}, "key": None, "deliveries": [], "last_batch": -1}
         if self._version:
@@ -59,15 +60,11 @@ class Table:
         """True once a write has finished."""
         return self._version > 0
 
-    def deliveries(self) -> list[str]:
-        """The dates and names that finished writes have given as their delivery, oldest first."""
-        return self._manifest["deliveries"]
-
     def has_applied(self, delivery: Delivery | None) -> bool:
         """True if a finished write named this delivery, or a later batch."""
         if isinstance(delivery, int):
             return delivery <= self._manifest["last_batch"]
-        return delivery is not None and str(delivery) in self.deliveries()
+        return delivery is not None and str(delivery) in self._manifest["deliveries"]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -82,9 +79,13 @@ class Table:
         unchanged = base.join(changes.select(key), key, "left_anti")
         return changed.drop("_newest").unionByName(unchanged).drop(_WRITE)
 
-    def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows that one delivery appended, until the table is compacted."""
-        return self._scan([self._manifest["folders"][delivery]]).drop(_WRITE)
+    def parts(self) -> list[str]:
+        """A name for each append, or the value of each replaced partition, oldest first."""
+        return list(self._manifest["folders"])
+
+    def read_part(self, part: str) -> DataFrame:
+        """The rows of one of the :meth:`parts`."""
+        return self._scan([self._manifest["folders"][part]]).drop(_WRITE)
 
     def plus(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the same columns of the current rows. Writes nothing."""
@@ -126,11 +127,11 @@ class Table:
         """Replace only the partitions that occur in ``rows``, and return the stored table."""
         if self._partition_by is None:
             raise ValueError(f"{self.path} was opened without a partition column")
-        folder = self._write(rows)
+        folder, prefix = self._write(rows), f"{self._partition_by}="
         written = {
-            name: f"{folder}/{name}"
+            name.removeprefix(prefix): f"{folder}/{name}"
             for name in Folder(self._spark, f"{self.path}/{folder}").names()
-            if name.startswith(f"{self._partition_by}=")
+            if name.startswith(prefix)
         }
         self._commit(rows, {**self._manifest["folders"], **written})
         return self.read()
@@ -141,8 +142,7 @@ class Table:
     def _add_folder(self, rows: DataFrame, delivery: Delivery | None, key: str | None) -> None:
         if not self.has_applied(delivery):
             folder = self._write(rows)
-            name = folder if delivery is None else str(delivery)
-            self._commit(rows, {**self._manifest["folders"], name: folder}, delivery, key)
+            self._commit(rows, {**self._manifest["folders"], folder: folder}, delivery, key)
 
     def _write(self, rows: DataFrame) -> str:
         # Named like a partition, so that one scan can span several writes and tell their order.
@@ -163,7 +163,7 @@ class Table:
         if isinstance(delivery, int):
             manifest["last_batch"] = delivery
         elif delivery is not None:
-            manifest["deliveries"] = [*self.deliveries(), str(delivery)]
+            manifest["deliveries"] = [*manifest["deliveries"], str(delivery)]
         self._manifests.publish(manifest, self._version + 1)
         self._manifest, self._version = manifest, self._version + 1
         logger.info("Wrote version %s of %s", self._version, self.path)

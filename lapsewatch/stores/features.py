@@ -33,37 +33,44 @@ class FeatureStore:
         A delivery that is offered again changes nothing, but it must not have grown or shrunk.
         """
         stored = self._tallies.replace_partitions(self._new_tallies(events))
-        tallied = sorted(row[DELIVERY] for row in stored.select(DELIVERY).distinct().collect())
-        summaries = tallies.as_summaries(stored.withColumnRenamed(DELIVERY, _LAST), [USER, _LAST])
-        if not tallied:
-            self._users.merge(summaries, _add_up)
-        for delivery in tallied:
-            if not self._users.has_applied(str(delivery)):
-                self._users.merge(summaries.where(F.col(_LAST) == delivery), _add_up, str(delivery))
+        for delivery in self._tallies.parts():
+            if not self._users.has_applied(delivery):
+                self._add_to_users(self._tallies.read_part(delivery), delivery)
+        if not self._users.exists():
+            self._add_to_users(stored, None)
 
     def read(self) -> DataFrame:
         """Each user's features, and the latest delivery that changed them."""
         return self._users.read().select(USER, *FEATURES, _LAST)
 
+    def _add_to_users(self, added: DataFrame, delivery: str | None) -> None:
+        summaries = tallies.as_summaries(added.withColumnRenamed(DELIVERY, _LAST), [USER, _LAST])
+        self._users.merge(summaries, _add_up, delivery)
+
     def _new_tallies(self, events: DataFrame) -> DataFrame:
+        """The tallies of the new deliveries, without the sightings that earlier ones had."""
         if not self._tallies.exists():
             return tallies.tally_periods(events, DELIVERY)
-        stored = self._tallies.read()
-        sizes = dict(stored.groupBy(DELIVERY).sum("total_events").collect())
-        known = F.col(DELIVERY).isin(*sizes)
-        for delivery, size in events.where(known).groupBy(DELIVERY).count().collect():
-            if size != sizes[delivery]:
-                raise ValueError(
-                    f"Delivery {delivery} was merged with {sizes[delivery]} events, not {size}"
-                )
+        known = F.col(DELIVERY).cast("string").isin(self._tallies.parts())
+        self._require_unchanged(events.where(known))
         subject = F.struct(USER, "session_id", "page").alias("_subject")
+        seen = self._tallies.read().where(tallies.IS_SIGHTING).select(subject)
         return (
             tallies.tally_periods(events.where(~known), DELIVERY)
             .select("*", subject)
-            .join(stored.where(tallies.IS_SIGHTING).select(subject), "_subject", "left_anti")
+            .join(seen, "_subject", "left_anti")
             .drop("_subject")
         )
 
+    def _require_unchanged(self, offered_again: DataFrame) -> None:
+        offered = dict(offered_again.groupBy(DELIVERY).count().collect())
+        merged = self._tallies.read().where(F.col(DELIVERY).isin(*offered))
+        for delivery, size in merged.groupBy(DELIVERY).sum("total_events").collect():
+            if size != offered[delivery]:
+                raise ValueError(
+                    f"Delivery {delivery} was merged with {size} events, not {offered[delivery]}"
+                )
+
 
 class RecentFeatureStore:
     """Features over the window that ends at the latest event time seen, never at the clock.
@@ -94,4 +101,4 @@ class RecentFeatureStore:
 
 def _add_up(summaries: DataFrame) -> DataFrame:
     totals = summaries.groupBy(USER).agg(*tallies.summary_totals(), F.max(_LAST).alias(_LAST))
-    return features.with_features(tallies.with_peak(totals))
+    return features.with_features(tallies.with_busiest_hour(totals))

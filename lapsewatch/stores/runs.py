@@ -18,12 +18,12 @@ class RunStore:
         unseen = records.dropDuplicates(["record_id"])
         if self._records.exists():
             unseen = unseen.join(self._records.read(), "record_id", "left_anti")
-        self._records.append(unseen, f"delivery {len(self._records.deliveries())}")
-        # This is the delivery just added, and any that a stopped job left half done.
-        for delivery in self._records.deliveries():
-            if not self._entries.has_applied(delivery):
-                added = as_entries(self._records.read_delivery(delivery))
-                self._entries.merge(added, current_entries, delivery)
+        self._records.append(unseen)
+        # This is the part just added, and any that a stopped job left half done.
+        for part in self._records.parts():
+            if not self._entries.has_applied(part):
+                added = as_entries(self._records.read_part(part))
+                self._entries.merge(added, current_entries, part)
 
     def records(self) -> DataFrame:
         """Every distinct tracking record."""

@@ -42,7 +42,7 @@ def start_user_features(
 
     contributions = tallies.as_summaries(tallies.tally_stream(clean_events(events)))
     summaries = contributions.groupBy(USER).agg(*tallies.summary_totals())
-    current = features.with_features(tallies.with_peak(summaries)).select(USER, *FEATURES)
+    current = features.with_features(tallies.with_busiest_hour(summaries)).select(USER, *FEATURES)
     return start_stream(current, computed_once(update), output, interval, "update")
 
 

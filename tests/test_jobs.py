@@ -5,14 +5,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lapsewatch.cli import main
 from lapsewatch.models import tuning
 from lapsewatch.models.candidates import candidate_named
 from lapsewatch.models.package import ModelPackage, find_package, load_packages
+from lapsewatch.operators.features import forecast_features
 from lapsewatch.plans import retraining, training
-from lapsewatch.queries import events_sql, features_sql, inputs, monitoring_sql, serving_sql
+from lapsewatch.queries import (
+    evaluation_sql,
+    events_sql,
+    features_sql,
+    inputs,
+    monitoring_sql,
+    serving_sql,
+)
 from lapsewatch.sources.event_log import accepted_events, rejected_lines
 from lapsewatch.sources.files import Document
 from lapsewatch.sources.inputs import read_table
@@ -28,6 +37,7 @@ TABLE_OF_OPTION = {
     "requests": "score_requests",
     "scores": "holdout_scores",
     "records": "run_records",
+    "accounts": "user_accounts",
 }
 QUICK_CANDIDATES = [
     candidate_named("decision_tree balanced"),
@@ -88,6 +98,26 @@ def test_a_rerun_replaces_the_feature_table(run, table, report, output, json_fol
     assert report("features_report")["classes"]["churned"] < with_short_threshold
 
 
+def test_point_in_time_features_can_be_stored_and_exported(spark, run, output, small_tables):
+    for view in ("lifetime", "point-in-time"):
+        run("process", "events", view=view)
+    run("export", table=f"{output}/features", output=f"{output}/plain")
+    expected = duckdb_rows(features_sql.POINT_IN_TIME_FEATURES_SQL, small_tables)
+    assert_same_rows(spark.read.parquet(f"{output}/plain"), expected)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("export", table=f"{output}/features", output=f"{output}/plain")
+
+
+def test_audited_curves_equal_those_computed_one_by_one(run, table, small_tables):
+    run("audit-scores", "scores")
+    for name, sql in [
+        ("roc_curve", evaluation_sql.ROC_CURVE_SQL),
+        ("best_f1_thresholds", evaluation_sql.BEST_F1_THRESHOLD_SQL),
+        ("leakage_flags", evaluation_sql.SCORE_LEAKAGE_FLAGS_SQL),
+    ]:
+        assert_same_rows(table(name), duckdb_rows(sql, small_tables))
+
+
 def test_exploring_skips_what_the_log_has_no_column_for(spark, run, output, tiny_tables, tmp_path):
     bare = inputs.raw_events(spark, tiny_tables).select(F.col("user_id").alias("userId"), "ts")
     bare.write.parquet(str(tmp_path / "bare"))
@@ -160,6 +190,11 @@ def test_commands_on_a_feature_table(run, table, small_tables, command, usual, n
 @pytest.mark.parametrize(
     ("command", "usual", "named", "written"),
     [
+        ("trends", ("events",), {}, "activity_trends"),
+        ("active-users", ("events",), {}, "active_users"),
+        ("weekly-drift", ("events",), {}, "weekly_drift"),
+        ("offer-effects", ("accounts", "events"), {}, "offer_effects"),
+        ("backtest", ("events", "packages"), {"model": "prod_v3"}, "backtest"),
         ("retune-thresholds", ("scores",), {}, "class_metrics"),
         ("score-log", ("events", "packages"), {"model": "prod_v3"}, "risk"),
         ("validate-requests", ("requests",), {}, "quarantine"),
@@ -188,6 +223,19 @@ def test_training_packages_a_tuned_model(spark, small_tables, output, report):
     assert runs >= {"decision_tree balanced", "random_forest weighted", "trial 0", "trial 1"}
 
 
+def test_a_forecast_can_be_tested_on_the_latest_cohort(spark, small_tables, output, table):
+    events = inputs.raw_events(spark, small_tables)
+    training.train_churn_model(
+        events, output, 1, candidates=QUICK_CANDIDATES[:1], view=forecast_features, by_cohort=True
+    )
+    cleaned = inputs.cleaned_events(spark, small_tables)
+    assert_same_rows(table("features"), forecast_features(cleaned))
+
+    first_seen = dict(cleaned.groupBy("user_id").min("ts").collect())
+    users = sorted(rows_by(table("features"), "user_id"), key=lambda user: (first_seen[user], user))
+    assert set(rows_by(table("test_scores"), "user_id")) == set(users[-(len(users) // 5) :])
+
+
 def test_the_untuned_winner_is_kept_if_tuning_fails(spark, small_tables, output, monkeypatch):
     def fail(*_):
         raise OSError("made-up failure")

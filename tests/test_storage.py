@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lapsewatch.session import materialize, new_work_folder, shared_folder, small_table
 from lapsewatch.sources import tables
 from lapsewatch.sources.files import Document
-from lapsewatch.sources.inputs import is_table, read_table
+from lapsewatch.sources.inputs import is_table, read_table, stream_table
 from lapsewatch.sources.tables import KEPT_REPLACEMENTS, Table
 from tests.support import stop_before_commit
 
@@ -104,6 +105,14 @@ def test_parquet_folders_are_told_from_text_folders(spark, tmp_path, rows):
     assert [is_table(spark, tmp_path / name) for name in ("nested", "text")] == [True, False]
 
 
+def test_a_stream_refuses_a_missing_path_and_a_result_table(spark, output, rows):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        stream_table(spark, f"{output}/absent.parquet", "key int")
+    Table(spark, output).replace(rows((1, "a")))
+    with pytest.raises(ValueError, match="export it"):
+        stream_table(spark, output, "key int")
+
+
 def test_checkpoints_and_work_folders_lie_in_the_configured_folder(spark, rows):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert materialize(rows((1, "a"))).collect() == [(1, "a")]
