@@ -24,7 +24,12 @@ COMMANDS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser("lapsewatch", description="Churn analytics jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        "lapsewatch",
+        description="Churn analytics jobs on Spark.",
+        epilog="An argument @FILE stands for the options in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         summary = inspect.getdoc(command.action)

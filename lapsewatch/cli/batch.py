@@ -91,7 +91,7 @@ def tune(job: Job) -> None:
     training.tune_model(job.training_data(), candidate, job.output, job.options.trials, use_ranges)
 
 
-@command("events", "trials", *RULE, "view", "by-cohort")
+@command("events", "trials", "boosting-trials", *RULE, "view", "by-cohort")
 def train(job: Job) -> None:
     """Go from a raw event log to a tuned, tested and packaged model."""
     training.train_churn_model(
@@ -101,6 +101,7 @@ def train(job: Job) -> None:
         job.rule(),
         view=job.view(),
         by_cohort=job.options.by_cohort,
+        boosting_trials=job.options.boosting_trials,
     )
 
 

@@ -51,6 +51,7 @@ OPTIONS = {
     "open-week": {"type": date.fromisoformat, "help": "Monday of the week still arriving"},
     "candidate": {"required": True, "choices": [candidate.name for candidate in CANDIDATES]},
     "trials": {"type": int, "default": TRIAL_BUDGET, "help": "the most settings to try"},
+    "boosting-trials": {"type": int, "help": "takes the place of --trials if boosting wins"},
     "weekly-trials": {"type": int, "default": retraining.WEEKLY_TRIAL_BUDGET, "help": "per cycle"},
     "no-ranges": {"action": "store_true", "help": "search the grid instead of the ranges"},
     "drift-threshold": {"type": float, "default": DRIFT_SHARE_LIMIT, "help": "share of features"},

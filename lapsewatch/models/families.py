@@ -20,8 +20,6 @@ type Setting = Mapping[str, int | float | str]
 
 # At this tolerance the logistic objective has settled to about six digits.
 _SOLVER_TOLERANCE = 1e-4
-# Boosting with stopping rows ends when a tree lowers their loss by less than this share.
-_STOPPING_TOLERANCE = 0.001
 # A network does far more arithmetic per row than the other families, so it uses smaller tasks.
 _NETWORK_ROWS_PER_TASK = 250
 
@@ -110,7 +108,11 @@ def fit_gradient_boosting(
     row_share=1.0,
     feature_share=1.0,
 ) -> MllibModel:
-    """Boosted trees under logistic loss."""
+    """Boosted trees under logistic loss, at the cost of one Spark job per level of each tree.
+
+    MLlib's early stopping is not used. It ends at the first tree that does not help, which on
+    these features is often the second.
+    """
     boosting = classification.GBTClassifier(
         maxIter=trees,
         stepSize=learning_rate,
@@ -118,13 +120,8 @@ def fit_gradient_boosting(
         featureSubsetStrategy=str(float(feature_share)),
         **_tree_params(max_depth, min_leaf),
     )
-    rows = train.vectors
-    if train.stopping_rows is not None:
-        rows = rows.withColumn("stopping", F.lit(False)).union(
-            as_vectors(train.stopping_rows, train.features).withColumn("stopping", F.lit(True))
-        )
-        boosting.setParams(validationIndicatorCol="stopping", validationTol=_STOPPING_TOLERANCE)
-    return MllibModel(train.features, PipelineModel([boosting.fit(rows)]), "gradient_boosting")
+    fitted = PipelineModel([boosting.fit(train.vectors)])
+    return MllibModel(train.features, fitted, "gradient_boosting")
 
 
 def fit_scaled_boosting(
@@ -234,6 +231,7 @@ SCALED_BOOSTING = Family(
 )
 NEURAL_CLASSIFIER = Family("neural_classifier", fit_neural_classifier)
 
+BOOSTING_FAMILIES = (GRADIENT_BOOSTING, SCALED_BOOSTING)
 FAMILIES = (
     RANDOM_FOREST,
     LOGISTIC_REGRESSION,

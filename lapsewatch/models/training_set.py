@@ -31,15 +31,11 @@ _LEAST_VARIATION = 1e-6
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``user_id``, features, ``churn`` and ``weight`` of one variant's train rows.
-
-    If there are ``stopping_rows``, boosting ends once more trees no longer help on them.
-    """
+    """``user_id``, features, ``churn`` and ``weight`` of one variant's train rows."""
 
     rows: DataFrame
     features: tuple[str, ...]
     counts: ClassCounts
-    stopping_rows: DataFrame | None = None
     _lock: Lock = field(default_factory=Lock, repr=False)
 
     @cached_property

@@ -20,9 +20,9 @@ from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.training_set import training_set
 from lapsewatch.operators.curves import roc_auc
 from lapsewatch.operators.metrics import as_scored, confusion_counts, with_metrics
-from lapsewatch.operators.preparation import TrainingData, by_class
+from lapsewatch.operators.preparation import TrainingData
 from lapsewatch.operators.reshape import stack
-from lapsewatch.schema import SEED, TRAIN, VALIDATION
+from lapsewatch.schema import SEED, VALIDATION
 from lapsewatch.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ RANGE, GRID, DEFAULT = "range", "grid", "default"
 # The setting that multiplies the cost of an ensemble.
 _SIZE = "trees"
 # Of every so many trials, one goes to a medium and one to a large ensemble.
-_TRIALS_PER_MEDIUM, _TRIALS_PER_LARGE = 8, 25
+_TRIALS_PER_MEDIUM, _TRIALS_PER_LARGE = 10, 25
 
 
 @dataclass(frozen=True)
@@ -102,19 +102,15 @@ def range_settings(ranges: Mapping[str, Range], count: int, seed: int = SEED) ->
 class Tuner:
     """Searches the settings of one candidate, on that candidate's own rows and weights.
 
-    Trials run side by side, each as a distributed fit on the same stored rows. A boosting trial
-    treats its number of trees as a limit and stops when the validation loss stops falling.
+    Trials run side by side, each as a distributed fit on the same stored rows.
     """
 
     def __init__(self, data: TrainingData, candidate: Candidate, budget: int = TRIAL_BUDGET):
         if budget < 1:
             raise ValueError("The trial budget must be at least 1")
         self._candidate, self._budget = candidate, budget
-        weight = by_class(*data.counts[TRAIN].weights)
-        self._validation = materialize(data.split(VALIDATION).withColumn("weight", weight))
+        self._validation = materialize(data.split(VALIDATION))
         self._train = training_set(data, candidate.variant)
-        if data.counts[VALIDATION].users:
-            self._train = replace(self._train, stopping_rows=self._validation)
 
     def tune(self, use_ranges: bool = True) -> Search:
         """Search the ranges, else the grid, else fit the defaults: the first to give a model."""

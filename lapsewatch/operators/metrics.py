@@ -98,6 +98,11 @@ def confusion_matrix(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def classification_report(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per occurring class, plus overall and averaged lines."""
+    return report_classes(confusion_counts(scored, groups), groups)
+
+
+def report_classes(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """:func:`classification_report` from confusion counts, such as :func:`model_quality` has."""
     occurs = [_samples() > F.col("tp"), _samples() > F.col("tn")]
     blank, always = F.lit(None).cast("double"), F.lit(True)
     lines = [
@@ -111,7 +116,7 @@ def classification_report(scored: DataFrame, groups: Sequence[str]) -> DataFrame
         {"entry": F.lit(entry), **figures, "support": support, "listed": listed}
         for entry, figures, support, listed in lines
     )
-    return confusion_counts(scored, groups).select(*groups, entries).where("listed").drop("listed")
+    return counts.select(*groups, entries).where("listed").drop("listed")
 
 
 def _without_empty_groups(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

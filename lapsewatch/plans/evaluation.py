@@ -42,10 +42,11 @@ def evaluate_packages(
         _DATA_FIGURES_SCHEMA,
     )
     scored = metrics.as_scored(score_users(data.split(TEST), packages, keep=[LABEL]))
-    results = metrics.weighted_metrics(scored, _MODEL).drop("samples")
+    quality = materialize(metrics.model_quality(scored, _MODEL))
+    results = metrics.report_metrics(quality, _MODEL).drop("samples")
     tables = {
         "evaluation": about_data.join(results, _MODEL, "left"),
-        "class_metrics": metrics.classification_report(scored, _MODEL),
+        "class_metrics": metrics.report_classes(quality, _MODEL),
     }
     evaluation = write_tables(spark, output, tables)["evaluation"]
 

@@ -14,6 +14,7 @@ from lapsewatch.models.candidates import (
     Standing,
     compare_candidates,
 )
+from lapsewatch.models.families import BOOSTING_FAMILIES
 from lapsewatch.models.package import ModelPackage, known_metrics, load_package, save_package
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.tracking import RunTracker
@@ -99,10 +100,13 @@ def train_churn_model(
     candidates: Sequence[Candidate] = CANDIDATES,
     view: FeatureView = labelled_features,
     by_cohort: bool = False,
+    boosting_trials: int | None = None,
 ) -> DataFrame:
     """Go from a raw event log to a tuned, tested and packaged model.
 
-    Users are split by id, or ``by_cohort`` so that the latest to appear are tested on.
+    Users are split by id, or ``by_cohort`` so that the latest to appear are tested on. The winner
+    is tuned over ``trials`` settings. A boosting trial takes some twenty times as many passes as
+    a forest's, so a boosted winner can be given a budget of its own in ``boosting_trials``.
 
     Besides the outputs of each step, this writes the package in ``packages`` and its report in
     ``model_reports``. Returns the test users as scored by the reloaded package, or no rows if
@@ -117,6 +121,8 @@ def train_churn_model(
     winner = compare_models(data, output, candidates).best
     if winner is None:
         raise RuntimeError(f"Every candidate failed; see {output}/leaderboard")
+    if boosting_trials is not None and winner.candidate.family in BOOSTING_FAMILIES:
+        trials = boosting_trials
     model, trials_run = _tuned_or_untuned(data, winner, output, trials)
 
     test = data.split(TEST)

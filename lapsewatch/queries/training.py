@@ -17,6 +17,9 @@ from lapsewatch.plans.upserts import upsert_run_log
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, training_data
 from lapsewatch.session import materialize, new_work_folder, small_table
 
+# Fifty boosting trials are over 20,000 Spark jobs, however few the users.
+BOOSTING_TRIALS = 8
+
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out users as scored by a weighted and by a balanced random forest."""
@@ -96,8 +99,12 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test users as scored by the model that the whole training job packages."""
-    return jobs.train_churn_model(raw_events(spark, data_dir), new_work_folder(spark, "training"))
+    """The test users as scored by the model that the whole training job packages.
+
+    The winner is tuned over the default 50 trials, or over ``BOOSTING_TRIALS`` if it is boosted.
+    """
+    events, output = raw_events(spark, data_dir), new_work_folder(spark, "training")
+    return jobs.train_churn_model(events, output, boosting_trials=BOOSTING_TRIALS)
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,18 +161,18 @@ def test_only_the_leading_ensembles_are_tried_with_more_trees(data):
     family = families.Family("stub", fit, ranges={"trees": Range(50, 400), "cut": Range(-3.0, 5.0)})
     search = tuning.Tuner(data, Candidate(family, WEIGHTED), budget=25).tune()
     assert [trial.number for trial in search.trials] == list(range(25))
-    assert [trial.setting["trees"] for trial in search.trials] == [50] * 21 + [141] * 3 + [400]
+    assert [trial.setting["trees"] for trial in search.trials] == [50] * 22 + [141] * 2 + [400]
 
     scores = [trial.metrics["f1"] for trial in search.trials]
-    assert scores[21:] == [*sorted(scores[:21], reverse=True)[:3], max(scores)]
+    assert scores[22:] == [*sorted(scores[:22], reverse=True)[:2], max(scores)]
     assert search.best.number == scores.index(max(scores))
     assert search.model.intercept == -search.best.setting["cut"]
 
 
-def test_a_boosting_trial_stops_when_more_trees_do_not_help(data):
+def test_a_boosting_trial_fits_as_many_trees_as_its_setting_says(data):
     tuner = tuning.Tuner(data, Candidate(families.SCALED_BOOSTING, WEIGHTED))
-    search = tuner.search_grid({"trees": (600,), "row_share": (0.8,), "feature_share": (0.8,)})
-    assert search.model.pipeline.stages[0].getNumTrees < 100
+    search = tuner.search_grid({"trees": (12,), "row_share": (0.8,), "feature_share": (0.8,)})
+    assert search.model.pipeline.stages[0].getNumTrees == 12
     assert search.best.metrics["roc_auc"] > 0.8
 
 

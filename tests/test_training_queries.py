@@ -82,3 +82,10 @@ def test_each_candidate_is_tuned_by_its_own_method(spark, tiny_tables):
     rows = training.tune_model(spark, tiny_tables).collect()
     assert [row[1:3] for row in rows] == [("range", 50), ("grid", 24), ("default", 1)]
     assert 50 <= json.loads(rows[0].params)["trees"] <= 400
+
+
+def test_the_whole_training_job_ranks_the_test_users(spark, small_tables):
+    rows = training.train_churn_model(spark, small_tables).toPandas()
+    ((candidate, trials),) = set(zip(rows.candidate, rows.trials, strict=True))
+    assert trials == training.BOOSTING_TRIALS if "boosting" in candidate else 1 <= trials <= 50
+    assert pairwise_auc(rows.churn, rows.probability) >= 0.7
