@@ -41,6 +41,15 @@ def backfill(job: Job) -> None:
     events.backfill_snapshots(job.events(), job.output, job.rule(), job.options.cutoffs)
 
 
+@command("events", *RULE)
+def compare_thresholds(job: Job) -> None:
+    """Store the class balance and the returning users under several inactivity thresholds."""
+    cleaned, rule = job.cleaned_events(), job.rule()
+    thresholds = sorted({*labels.COMPARED_THRESHOLDS, rule.threshold_days})
+    job.store("class_distribution", labels.class_distribution(cleaned, thresholds, rule))
+    job.store("label_reversals", labels.label_reversals(cleaned, thresholds, rule))
+
+
 @command("events")
 def trends(job: Job) -> None:
     """Store whether each user's weekly activity and engagement are rising or falling."""
@@ -84,6 +93,13 @@ def compare(job: Job) -> None:
     training.compare_models(job.training_data(), job.output)
 
 
+@command("events", "candidate", *RULE)
+def compare_views(job: Job) -> None:
+    """Test one candidate under every feature view, to see how much of its quality is leakage."""
+    candidate = candidate_named(job.options.candidate)
+    training.compare_feature_views(job.events(), candidate, job.output, job.rule())
+
+
 @command("users", "candidate", "trials", "no-ranges")
 def tune(job: Job) -> None:
     """Tune one candidate for validation F1."""

@@ -40,10 +40,22 @@ OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _REQUIRED_PATHS.items()},
     "baseline": {"help": "feature table of the training period; enables data drift tests"},
     "model": {"help": "the model to use if there are several"},
-    "horizon-days": {"type": int, "default": DEFAULT_RULE.horizon_days, "help": "cutoff lead"},
-    "threshold-days": {"type": int, "default": DEFAULT_RULE.threshold_days, "help": "inactivity"},
+    "horizon-days": {
+        "type": int,
+        "default": DEFAULT_RULE.horizon_days,
+        "help": "how long before the last event the cutoff lies",
+    },
+    "threshold-days": {
+        "type": int,
+        "default": DEFAULT_RULE.threshold_days,
+        "help": "a longer silence before the cutoff counts as churn",
+    },
     "cutoff-ts": {"type": int, "help": "cutoff in epoch milliseconds, instead of the horizon"},
-    "view": {"choices": list(FEATURE_VIEWS), "default": "lifetime", "help": "events in features"},
+    "view": {
+        "choices": list(FEATURE_VIEWS),
+        "default": "lifetime",
+        "help": "features over all events, up to the cutoff, or before the inactivity window",
+    },
     "by-cohort": {"action": "store_true", "help": "split by first activity instead of by user id"},
     "format": {"choices": ["parquet", "json", "csv"], "default": "parquet", "help": "file type"},
     "cutoffs": {"type": int, "nargs": "+", "default": (), "help": "rebuild only these cutoffs"},

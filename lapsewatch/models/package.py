@@ -4,10 +4,12 @@ import hashlib
 import math
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +76,7 @@ def save_package(
         model.pipeline.save(f"{path}/{stored['pipeline']}")
         if model.scaling:
             stored["scaling"] = asdict(model.scaling)
-    Document(spark, f"{path}/metadata").publish(
+    _metadata(spark, path).publish(
         {
             "model_name": package.name,
             "model_type": model.model_type,
@@ -91,8 +93,8 @@ def save_package(
 
 def load_package(spark: SparkSession, path: str) -> ModelPackage:
     """Load what :func:`save_package` wrote, from its path alone."""
-    try:
-        metadata = Document(spark, f"{path}/metadata").read()
+    with _reading_package(path):
+        metadata = _metadata(spark, path).read()
         return ModelPackage(
             name=metadata["model_name"],
             model=_load_model(spark, path, metadata),
@@ -100,33 +102,24 @@ def load_package(spark: SparkSession, path: str) -> ModelPackage:
             trained_at=datetime.fromisoformat(metadata["training_timestamp"]),
             candidate=metadata["candidate"],
         )
-    except FileNotFoundError as error:
-        raise PackageError(f"There is no model package at {path}") from error
-    except (KeyError, TypeError, ValueError) as error:
-        raise PackageError(f"The model package at {path} is incomplete: {error!r}") from error
 
 
 def load_packages(spark: SparkSession, path: str, name: str | None = None) -> list[ModelPackage]:
     """Load the newest package of every model at a path, or of one model, ordered by name.
 
     The path is one package, a folder of packages, or a Parquet table of linear models with one
-    row per model.
+    row per model. In a folder, a package whose saving never finished is passed over.
     """
-    inside = [entry for entry in Folder(spark, path).names() if not entry.startswith(".")]
-    if "metadata" in inside:
-        packages = [load_package(spark, path)]
-    elif is_table(spark, path):
+    if paths := _published_packages(spark, path):
+        newest = {model: path for model, _, path in sorted(_describe(spark, p) for p in paths)}
+        return [load_package(spark, newest[model]) for model in newest if name in (None, model)]
+    if not is_table(spark, path):
+        raise PackageError(f"There is no model package at {path}")
+    with _reading_package(path):
         rows = read_table(spark, path)
         if name is not None:
             rows = rows.where(F.col("model_name") == name)
-        packages = [_linear_package(row) for row in rows.collect()]
-    elif inside:
-        packages = [load_package(spark, f"{path}/{entry}") for entry in inside]
-    else:
-        raise PackageError(f"There is no model package at {path}")
-    in_order = sorted(packages, key=lambda package: (package.name, package.trained_at))
-    newest = {package.name: package for package in in_order if name in (None, package.name)}
-    return list(newest.values())
+        return sorted(map(_linear_package, rows.collect()), key=lambda package: package.name)
 
 
 def find_package(spark: SparkSession, path: str, name: str | None = None) -> ModelPackage:
@@ -139,6 +132,34 @@ def find_package(spark: SparkSession, path: str, name: str | None = None) -> Mod
     return packages[0]
 
 
+@contextmanager
+def _reading_package(path: str) -> Iterator[None]:
+    try:
+        yield
+    except FileNotFoundError as error:
+        raise PackageError(f"There is no model package at {path}") from error
+    except (AnalysisException, AttributeError, KeyError, TypeError, ValueError) as error:
+        raise PackageError(f"The model package at {path} is incomplete: {error}") from error
+
+
+def _metadata(spark: SparkSession, path: str) -> Document:
+    return Document(spark, f"{path}/metadata")
+
+
+def _published_packages(spark: SparkSession, path: str) -> list[str]:
+    if _metadata(spark, path).version():
+        return [path]
+    inside = [f"{path}/{entry}" for entry in Folder(spark, path).names()]
+    return [entry for entry in inside if _metadata(spark, entry).version()]
+
+
+def _describe(spark: SparkSession, path: str) -> tuple[str, datetime, str]:
+    """A package's model name, training time and path, without loading its model."""
+    with _reading_package(path):
+        metadata = _metadata(spark, path).read()
+        return metadata["model_name"], datetime.fromisoformat(metadata["training_timestamp"]), path
+
+
 def _linear_package(row: Row) -> ModelPackage:
     model = LinearModel(
         tuple(row.feature_columns), tuple(row.coefficients), row.intercept, row.model_type

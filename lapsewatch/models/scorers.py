@@ -63,7 +63,9 @@ class MllibModel:
         values = F.col("_values")
         usable = holds(F.forall(values, is_finite))
         zeros = F.array_repeat(F.lit(0.0), len(self.features))
-        inputs = users.withColumn("_values", feature_array(users, self.features, self.scaling))
+        inputs = users.drop("prediction", "probability").withColumn(
+            "_values", feature_array(users, self.features, self.scaling)
+        )
         vector = array_to_vector(F.when(usable, values).otherwise(zeros))
         return (
             self.pipeline.transform(inputs.withColumn(VECTOR, vector))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import FractionalType, IntegralType
 
 from lapsewatch.functions.event_time import instant
 from lapsewatch.functions.numeric import holds, is_missing
@@ -22,6 +22,13 @@ LEAKY_PAGES = (
 )
 
 
+def require_event_log(events: DataFrame) -> None:
+    """Raise a ``ValueError`` unless the table has the columns that every log needs."""
+    require_columns(events, REQUIRED_COLUMNS, "event log")
+    if not isinstance(time_type := events.schema["ts"].dataType, IntegralType):
+        raise ValueError(f"ts must hold epoch milliseconds, not {time_type.simpleString()} values")
+
+
 def is_leaky_page() -> Column:
     """True if ``page`` is exactly one of the leaky pages. A null page is not."""
     return holds(F.col("page").isin(*LEAKY_PAGES))
@@ -62,7 +69,7 @@ def clean_events(events: DataFrame, keep_signed_out: bool = True) -> DataFrame:
 
     The empty id pools everyone who was signed out; it counts as one user if it is kept.
     """
-    require_columns(events, REQUIRED_COLUMNS, "event log")
+    require_event_log(events)
     cleaned = (
         events.transform(drop_missing_users)
         .transform(drop_leaky_pages)
@@ -79,7 +86,7 @@ def timed(events: DataFrame) -> DataFrame:
 
 def cleaning_audit(events: DataFrame) -> DataFrame:
     """One row that says what each cleaning rule removes from a raw log and what remains."""
-    require_columns(events, REQUIRED_COLUMNS, "event log")
+    require_event_log(events)
     no_user, kept = is_missing(events, USER), survives_cleaning(events)
     kept_ts = F.when(kept, F.col("ts"))
     return events.agg(

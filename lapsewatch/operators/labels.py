@@ -13,6 +13,8 @@ from lapsewatch.schema import LABEL, USER
 
 # The least and greatest churn rate at which labels are considered fit for training.
 SUITABLE_CHURN_RATES = (0.05, 0.50)
+# Inactivity thresholds, in days, that are worth comparing before one is chosen.
+COMPARED_THRESHOLDS = (10, 20, 30, 45, 60)
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,33 @@ def class_distribution(
     )
 
 
+def label_reversals(
+    events: DataFrame, thresholds_days: Sequence[int], rule: LabelRule = DEFAULT_RULE
+) -> DataFrame:
+    """Per inactivity threshold, how many users labelled churned came back after the cutoff.
+
+    A high ``return_rate`` means that the threshold mistakes a pause for churn.
+    """
+    cutoff, ts = prediction_cutoff(events, rule), F.col("ts")
+    last_seen = F.max(F.when(ts <= cutoff, ts)).alias("last_seen")
+
+    def counts(days: int) -> Column:
+        churned = replace(rule, threshold_days=days).label(F.col("last_seen"), cutoff) == 1
+        return F.struct(
+            F.lit(days).alias("threshold_days"),
+            F.count_if(churned).alias("churned"),
+            F.count_if(churned & F.col("came_back")).alias("returned"),
+        )
+
+    return (
+        events.groupBy(USER)
+        .agg(last_seen, (F.max(ts) > cutoff).alias("came_back"))
+        .agg(F.array(*map(counts, thresholds_days)).alias("by_threshold"))
+        .select(F.inline("by_threshold"))
+        .withColumn("return_rate", F.try_divide("returned", "churned"))
+    )
+
+
 def _with_balance_figures(counts: DataFrame) -> DataFrame:
     churned = F.col("churned")
     active = F.col("users") - churned

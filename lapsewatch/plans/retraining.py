@@ -18,6 +18,7 @@ from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT
 from lapsewatch.operators.features import FeatureView, feature_sources, labelled_features
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, attach_labels
 from lapsewatch.operators.preparation import TrainingData, prepare_training_data
+from lapsewatch.operators.reshape import require_columns
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.monitoring import Advice, advise_on_retraining
 from lapsewatch.plans.training import package_model
@@ -89,6 +90,7 @@ def run_weekly_cycles(
     A cycle ends by adding its row to the table ``cycles``, which is returned. A later run starts
     with the first week that has no row, so it resumes after a stop and picks up new weeks.
     """
+    require_columns(events, ["received_at"], "event log")
     spark = events.sparkSession
     cycles = Table(spark, f"{output}/cycles")
     if not cycles.exists():

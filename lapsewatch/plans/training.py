@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import run_concurrently
 from lapsewatch.models.candidates import (
     CANDIDATES,
     Candidate,
     Leaderboard,
     Standing,
     compare_candidates,
+    held_out_scores,
 )
 from lapsewatch.models.families import BOOSTING_FAMILIES
 from lapsewatch.models.package import ModelPackage, known_metrics, load_package, save_package
@@ -20,16 +23,22 @@ from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.tracking import RunTracker
 from lapsewatch.models.tuning import TRIAL_BUDGET, Search, Tuner
 from lapsewatch.operators.cleaning import clean_events
-from lapsewatch.operators.features import FeatureView, labelled_features
-from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
+from lapsewatch.operators.features import (
+    FEATURE_VIEWS,
+    FeatureView,
+    forecast_features,
+    labelled_features,
+)
+from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, latest_ts
 from lapsewatch.operators.metrics import as_scored, model_quality
-from lapsewatch.operators.preparation import TrainingData
+from lapsewatch.operators.preparation import TrainingData, prepare_training_data
+from lapsewatch.operators.reshape import stack
 from lapsewatch.operators.splitting import split_by_cohort, split_by_id
 from lapsewatch.plans.evaluation import evaluate_packages
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.preparation import prepare_training_sets
 from lapsewatch.schema import LABEL, METRICS, TEST, USER
-from lapsewatch.session import small_table
+from lapsewatch.session import materialize, small_table
 from lapsewatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -69,6 +78,32 @@ def compare_models(
     return leaderboard
 
 
+def compare_feature_views(
+    events: DataFrame, candidate: Candidate, output: str, rule: LabelRule = DEFAULT_RULE
+) -> DataFrame:
+    """Test one candidate under every feature view, to show how much of its quality is leakage.
+
+    All views use the users of the forecast, so they share their splits and labels. Writes and
+    returns the table ``feature_views``, which is empty if the train users hold only one class.
+    """
+    spark, cleaned = events.sparkSession, clean_events(events)
+    rule = replace(rule, cutoff_ts=rule.cutoff_for(latest_ts(cleaned)))
+    forecast = materialize(forecast_features(cleaned, rule))
+
+    def test_scores(name: str, view: FeatureView) -> DataFrame:
+        users = forecast
+        if view is not forecast_features:
+            users = materialize(view(cleaned, rule).join(forecast, USER, "left_semi"))
+        data = prepare_training_data(users)
+        scores = held_out_scores(data, candidate.family, [candidate.variant])
+        return scores.where(F.col("split") == TEST).withColumn("view", F.lit(name))
+
+    tests = [partial(test_scores, name, view) for name, view in FEATURE_VIEWS.items()]
+    quality = model_quality(as_scored(stack(run_concurrently(spark, tests))), ["view"])
+    comparison = quality.selectExpr("view", "samples AS test_users", "tp + fn AS churned", *METRICS)
+    return Table(spark, f"{output}/feature_views").replace(comparison)
+
+
 def store_search(spark: SparkSession, search: Search, output: str) -> Search:
     """Add a search's trials to ``run_log``, save its best model in ``models``, and return it."""
     with RunTracker(spark, f"{output}/run_log") as tracker:

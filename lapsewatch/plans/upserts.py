@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.cleaning import clean_events
+from lapsewatch.operators.reshape import require_columns
 from lapsewatch.operators.scoring import latest_risk
 from lapsewatch.schema import USER
 from lapsewatch.sources.deliveries import DELIVERY, deliveries, delivery_date
@@ -23,6 +24,7 @@ def upsert_user_features(
     A week is merged once. While the log is still growing, name the Monday of its ``open_week``
     to leave that for a later run.
     """
+    require_columns(events, ["received_at"], "event log")
     cleaned = clean_events(events).withColumn(DELIVERY, delivery_date("received_at", "week"))
     store = FeatureStore(events.sparkSession, output)
     store.merge(cleaned.where(F.col(DELIVERY) < open_week) if open_week else cleaned)

@@ -83,6 +83,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.class_distribution(cleaned_events(spark, data_dir), (20, 30))
 
 
+def label_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churned users came back after the cutoff, under thresholds of 10 to 60 days."""
+    return labels.label_reversals(cleaned_events(spark, data_dir), labels.COMPARED_THRESHOLDS)
+
+
 def retention_offer_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each retention offer changed churn."""
     accounts = table(spark, data_dir, "user_accounts")

@@ -99,6 +99,18 @@ SELECT *, users - churned AS active, churned / nullif(users, 0) AS churn_rate,
 FROM ({_classes_at(20)} UNION ALL {_classes_at(30)})
 """
 
+LABEL_REVERSALS_SQL = f"""
+SELECT threshold_days, count(user_id) AS churned, count(user_id) FILTER (came_back) AS returned,
+    returned / nullif(churned, 0) AS return_rate
+FROM (VALUES (10), (20), (30), (45), (60)) AS thresholds (threshold_days)
+LEFT JOIN (
+    SELECT user_id, any_value(cutoff_ts - last_activity_ts) AS silence,
+        bool_or(ts > cutoff_ts) AS came_back
+    FROM ({LAST_ACTIVITY_SQL}) JOIN ({CLEAN_EVENTS_SQL}) USING (user_id) GROUP BY user_id
+) ON silence > threshold_days * 86400000::BIGINT
+GROUP BY threshold_days
+"""
+
 RETENTION_OFFER_EFFECT_SQL = f"""
 SELECT *, treated_rate - control_rate AS effect,
     sqrt(treated_rate * (1 - treated_rate) / treated_users

@@ -58,6 +58,12 @@ def train_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("variant")
 
 
+def feature_view_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest's test metrics on lifetime, point-in-time and forecast features."""
+    forest, output = Candidate(families.RANDOM_FOREST, WEIGHTED), new_work_folder(spark, "views")
+    return jobs.compare_feature_views(raw_events(spark, data_dir), forest, output)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve candidates compared on the validation set."""
     output = new_work_folder(spark, "leaderboard")

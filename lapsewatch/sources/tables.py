@@ -107,7 +107,7 @@ class Table:
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows`` to the content."""
-        self._add_folder(rows, delivery, key=None)
+        self._add_folder(rows, delivery, self._manifest["key"])
 
     def upsert(self, rows: DataFrame, key: str, delivery: Delivery | None = None) -> None:
         """Let ``rows`` take the place of the rows with their keys, which must not be null.

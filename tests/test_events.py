@@ -61,6 +61,11 @@ def test_cleaning_names_the_columns_that_a_log_lacks(raw):
         cleaning.clean_events(raw.drop("ts", "page"))
 
 
+def test_cleaning_refuses_times_that_are_no_epoch_milliseconds(raw):
+    with pytest.raises(ValueError, match="epoch milliseconds, not timestamp"):
+        cleaning.clean_events(raw.withColumn("ts", F.timestamp_millis("ts")))
+
+
 def test_numeric_user_ids_become_plain_text(spark):
     rows = [(17.0, 1, "Home"), (1.5, 1, "Home"), (float("nan"), 1, "Home")]
     log = small_table(spark, rows, "user_id double, ts long, page string")

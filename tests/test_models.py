@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,7 @@ def test_each_family_learns_the_signal_and_survives_packaging(spark, data, outpu
     test = data.split("test")
     scores = model.score(test)
     assert_same_rows(loaded.model.score(test), scores)
+    assert_same_rows(model.score(scores), scores)
     rows = scores.toPandas()
     assert pairwise_auc(rows.churn, rows.probability) > 0.8
     assert (rows.prediction == (rows.probability > 0.5)).all()
@@ -206,6 +208,14 @@ def test_saving_a_name_again_replaces_only_that_package(spark, output):
     assert loaded == {"../a/b": 0.1, "a b": 0.9, "a_b": 0.3}
 
 
+def test_a_folder_gives_the_newest_package_that_was_saved_in_full(spark, output):
+    for stage, day in (("newest", 9), ("older", 2)):
+        package = ModelPackage("model", LINEAR, trained_at=datetime(2025, 1, day))
+        save_package(spark, package, output, stage)
+    Path(output, "model_stopped_midway", "pipeline-0").mkdir(parents=True)
+    assert find_package(spark, output).trained_at.day == 9
+
+
 def test_missing_and_incomplete_packages_fail_clearly(spark, output, tiny_tables):
     with pytest.raises(PackageError, match="no model package at"):
         load_packages(spark, output)

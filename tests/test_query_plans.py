@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.copies import thin_copies
+from lapsewatch.operators.performance import daily_performance
 from lapsewatch.operators.reshape import attach_summary
-from lapsewatch.operators.sanitizing import known_outcomes
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.operators.tallies import tally_events
 from lapsewatch.queries import evaluation, events, inputs, monitoring
@@ -90,8 +90,14 @@ def test_the_join_with_outcomes_splits_a_hot_user(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    served = spark.range(100_000).selectExpr("string(if(id > 999, 0, id)) user_id", "sin(id) score")
+    served = spark.range(100_000).selectExpr(
+        "id score_id",
+        "string(if(id > 999, 0, id)) user_id",
+        "'model' model_name",
+        "timestamp_ntz'2025-01-01' served_at",
+        "sin(id) score",
+    )
     outcomes = spark.range(1_000).selectExpr("string(id) user_id", "int(id % 2) churn")
-    joined = served.join(known_outcomes(outcomes), "user_id").groupBy("churn").sum("score")
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    daily = daily_performance(served, outcomes, [])
+    assert [row.labelled for row in daily.collect()] == [100_000]
+    assert "skew=true" in plan_of(daily)

@@ -7,7 +7,7 @@ import pytest
 from lapsewatch.models.candidates import CANDIDATES
 from lapsewatch.queries import training
 from lapsewatch.queries.inputs import training_data
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, rows_by
 
 pytestmark = pytest.mark.slow
 
@@ -53,6 +53,14 @@ def test_the_forecast_ranks_held_out_users(spark, small_tables):
     assert pairwise_auc(rows.churn, rows.probability) >= 0.7
 
 
+def test_seeing_the_future_flatters_a_model(spark, small_tables):
+    views = rows_by(training.feature_view_comparison(spark, small_tables), "view")
+    test = training.train_forecast_model(spark, small_tables).where("split = 'test'").toPandas()
+    assert [view[1:3] for view in views.values()] == [(len(test), test.churn.sum())] * 3
+    assert views["forecast"].roc_auc == pytest.approx(pairwise_auc(test.churn, test.probability))
+    assert views["point-in-time"].roc_auc > views["forecast"].roc_auc
+
+
 def test_leaderboard(spark, small_tables, counts, f1_of_flagging_everyone):
     rows = training.model_leaderboard(spark, small_tables).collect()
     assert [row.candidate for row in rows] == [candidate.name for candidate in CANDIDATES]
