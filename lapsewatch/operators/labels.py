@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import DAY_MS
 from lapsewatch.functions.numeric import holds
-from lapsewatch.operators.reshape import fan_out
 from lapsewatch.schema import LABEL, USER
 
 # The least and greatest churn rate at which labels are considered fit for training.
@@ -97,28 +96,7 @@ def class_distribution(
     events: DataFrame, thresholds_days: Sequence[int], rule: LabelRule = DEFAULT_RULE
 ) -> DataFrame:
     """The class balance that each inactivity threshold would give, from one shuffle."""
-    cutoff = prediction_cutoff(events, rule)
-    last_seen = F.col("last_seen")
-    churned = [
-        F.count_if(replace(rule, threshold_days=days).label(last_seen, cutoff) == 1)
-        for days in thresholds_days
-    ]
-    counts = (
-        events.groupBy(USER)
-        .agg(F.max(F.when(F.col("ts") <= cutoff, F.col("ts"))).alias("last_seen"))
-        .agg(
-            F.count("*").alias("users"),
-            F.count_if(last_seen.isNull()).alias("unlabelled"),
-            F.array(*churned).alias("by_threshold"),
-        )
-    )
-    per_threshold = fan_out(
-        {"threshold_days": F.lit(days), "churned": F.col("by_threshold")[index]}
-        for index, days in enumerate(thresholds_days)
-    )
-    return _with_balance_figures(
-        counts.select("*", per_threshold).select("threshold_days", "users", "unlabelled", "churned")
-    )
+    return _with_balance_figures(_count_labels(events, thresholds_days, rule).drop("returned"))
 
 
 def label_reversals(
@@ -128,23 +106,28 @@ def label_reversals(
 
     A high ``return_rate`` means that the threshold mistakes a pause for churn.
     """
-    cutoff, ts = prediction_cutoff(events, rule), F.col("ts")
-    last_seen = F.max(F.when(ts <= cutoff, ts)).alias("last_seen")
+    counts = _count_labels(events, thresholds_days, rule).drop("users", "unlabelled")
+    return counts.withColumn("return_rate", F.try_divide("returned", "churned"))
+
+
+def _count_labels(events: DataFrame, thresholds_days: Sequence[int], rule: LabelRule) -> DataFrame:
+    cutoff, ts, last_seen = prediction_cutoff(events, rule), F.col("ts"), F.col("last_seen")
 
     def counts(days: int) -> Column:
-        churned = replace(rule, threshold_days=days).label(F.col("last_seen"), cutoff) == 1
+        churned = replace(rule, threshold_days=days).label(last_seen, cutoff) == 1
         return F.struct(
             F.lit(days).alias("threshold_days"),
+            F.count("*").alias("users"),
+            F.count_if(last_seen.isNull()).alias("unlabelled"),
             F.count_if(churned).alias("churned"),
-            F.count_if(churned & F.col("came_back")).alias("returned"),
+            F.count_if(churned & (F.col("last_ts") > cutoff)).alias("returned"),
         )
 
     return (
         events.groupBy(USER)
-        .agg(last_seen, (F.max(ts) > cutoff).alias("came_back"))
+        .agg(F.max(F.when(ts <= cutoff, ts)).alias("last_seen"), F.max(ts).alias("last_ts"))
         .agg(F.array(*map(counts, thresholds_days)).alias("by_threshold"))
         .select(F.inline("by_threshold"))
-        .withColumn("return_rate", F.try_divide("returned", "churned"))
     )
 
 

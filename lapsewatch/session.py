@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Results depend on none of these; they only make the jobs cheaper to run.
 _SETTINGS = {
@@ -32,7 +33,11 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. ``settings`` override the defaults."""
     chosen = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("lapsewatch").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("lapsewatch").config(map=chosen).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_SETTING, None) is None:
+        # Spark's default would give a stream on one machine 200 state stores to commit.
+        spark.conf.set(_SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lapsewatch-")
     if context.getCheckpointDir() is None:
@@ -87,3 +92,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str)
 def utc_now() -> datetime:
     """The current time as zone-less UTC, like every stored timestamp."""
     return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -5,7 +5,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._size_of = cache(self._root.size)
         self._spark = spark
         self._partition_by = partition_by
         self._own_folders, self._outdated = set(), deque()
@@ -119,7 +120,7 @@ class Table:
 
     def compact_if_due(self, keep: Transformation = lambda rows: rows) -> None:
         """Rewrite the rows to ``keep`` once the later folders are many or outweigh the first."""
-        sizes = [self._root.size(folder) for folder in self._folders()]
+        sizes = [self._size_of(folder) for folder in self._folders()]
         if len(sizes) > MOST_FOLDERS or sum(sizes[1:]) > sum(sizes[:1]):
             self.replace(keep(self.read()))
 

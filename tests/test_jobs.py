@@ -190,6 +190,8 @@ def test_commands_on_a_feature_table(run, table, small_tables, command, usual, n
 @pytest.mark.parametrize(
     ("command", "usual", "named", "written"),
     [
+        ("compare-thresholds", ("events",), {}, "label_reversals"),
+        ("compare-views", ("events",), {"candidate": "decision_tree weighted"}, "feature_views"),
         ("trends", ("events",), {}, "activity_trends"),
         ("active-users", ("events",), {}, "active_users"),
         ("weekly-drift", ("events",), {}, "weekly_drift"),
