@@ -64,12 +64,28 @@ OPTIONS = {
     "candidate": {"required": True, "choices": [candidate.name for candidate in CANDIDATES]},
     "trials": {"type": int, "default": TRIAL_BUDGET, "help": "the most settings to try"},
     "boosting-trials": {"type": int, "help": "takes the place of --trials if boosting wins"},
-    "weekly-trials": {"type": int, "default": retraining.WEEKLY_TRIAL_BUDGET, "help": "per cycle"},
+    "weekly-trials": {
+        "type": int,
+        "default": retraining.WEEKLY_TRIAL_BUDGET,
+        "help": "the most settings to try in each cycle",
+    },
     "no-ranges": {"action": "store_true", "help": "search the grid instead of the ranges"},
-    "drift-threshold": {"type": float, "default": DRIFT_SHARE_LIMIT, "help": "share of features"},
-    "drift-test": {"choices": list(monitoring.DRIFT_TESTS), "default": "ks", "help": "per feature"},
+    "drift-threshold": {
+        "type": float,
+        "default": DRIFT_SHARE_LIMIT,
+        "help": "advise retraining if a greater share of the features has drifted",
+    },
+    "drift-test": {
+        "choices": list(monitoring.DRIFT_TESTS),
+        "default": "ks",
+        "help": "how each feature is compared with the baseline",
+    },
     "interval": {"help": "keep running, with a batch every such time, e.g. '1 minute'"},
-    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "at most so many"},
+    "files-per-batch": {
+        "type": int,
+        "default": FILES_PER_BATCH,
+        "help": "the most input files that one batch takes",
+    },
 }
 RULE = ("horizon-days", "threshold-days", "cutoff-ts")
 PACE = ("interval", "files-per-batch")

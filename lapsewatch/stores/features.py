@@ -1,4 +1,4 @@
-"""Per-user features that follow the event log without ever reading an event twice."""
+"""Per-user features that follow the event log, over a lifetime or over a recent window."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

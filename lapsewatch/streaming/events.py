@@ -32,8 +32,8 @@ def start_user_features(
 ) -> StreamingQuery:
     """Keep every user's lifetime features current in the table ``users``.
 
-    Spark's state holds one fixed-size summary per user and passes on only those that changed,
-    so the work of a batch follows its own size and not the number of users.
+    Spark's state holds one fixed-size summary per user and passes on only those that changed.
+    A batch writes just these, except when the table is due for compaction.
     """
     table = Table(events.sparkSession, f"{output}/users")
 
