@@ -17,7 +17,7 @@ from lapsewatch.plans.upserts import upsert_run_log
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, training_data
 from lapsewatch.session import materialize, new_work_folder, small_table
 
-# Fifty boosting trials are over 20,000 Spark jobs, however few the users.
+# Fifty boosting trials are some 18,000 Spark jobs, however few the users.
 BOOSTING_TRIALS = 8
 
 
