@@ -20,6 +20,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelt out, for code that runs outside the JVM."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """True if the path is a folder, false if it is absent or a plain file."""
         return self._files.isDirectory(self._root)
