@@ -25,6 +25,12 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for hashes this is several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]
+
+
 def run_numbers(offsets: np.ndarray) -> np.ndarray:
     """For every position, the number of its run."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -66,6 +66,15 @@ def in_repeated_groups(rows: DataFrame, key: str, place: str) -> DataFrame:
     return salted.join(repeated.drop("last"), [key, "_salt"]).drop("_salt")
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate with one row per key.
+
+    Adaptive execution splits a hot key's partition only if both sides come straight from a
+    shuffle, which an aggregate by the same key does not. It is therefore checkpointed first.
+    """
+    return rows.join(settle(per_key), key, how)
+
+
 def with_id_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in the single column of ``ids``, which should be cheap to count."""
     few = ids.count() <= MOST_BROADCAST_IDS
