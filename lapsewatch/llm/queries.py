@@ -1,12 +1,20 @@
 """Ready-made queries over a folder with the tables ``documents`` and ``embeddings``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.graph_search import search_graph
 from lapsewatch.llm.licenses import BASE_NOTICES, labels_of, scan_licenses
 from lapsewatch.llm.line_dedup import dedup_lines
+from lapsewatch.llm.minhash import Similarity
 from lapsewatch.llm.mixing import Mixture, cycling_weights, plan_mix
+from lapsewatch.llm.near_duplicates import find_near_duplicates
+from lapsewatch.llm.nn_descent import build_graph
 from lapsewatch.llm.packing import cut_into_pieces, pack_pieces
+from lapsewatch.llm.pii import find_personal_data
+from lapsewatch.llm.pii_candidates import STRICT_KINDS
+from lapsewatch.llm.pii_examples import made_up_examples
+from lapsewatch.llm.pii_model import fit_detector
 from lapsewatch.llm.quality import judge_quality
 from lapsewatch.llm.token_counts import count_tokens
 from lapsewatch.llm.token_files import read_token_files, write_token_files
@@ -26,6 +34,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs, and whether it is the one kept."""
+    return find_near_duplicates(documents(spark, data_dir), Similarity(shingle_words=2))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds the context limit."""
     counted = count_tokens(documents(spark, data_dir), WORD_TOKENIZER)
@@ -90,3 +103,34 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(table(spark, data_dir, "documents"), output, WORD_TOKENIZER, END_ID)
     stored = read_token_files(spark, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the strict ones."""
+
+    def listed(spans: str) -> Column:
+        described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(described, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return (
+        find_personal_data(documents(spark, data_dir), fit_detector(made_up_examples(spark)))
+        .withColumn("base", F.filter("spans", lambda span: span["strict"]))
+        .select(
+            "doc_id",
+            *[count(kind).alias(f"n_{kind}") for kind in STRICT_KINDS],
+            F.sha2(listed("base"), 256).alias("base_sha256"),
+            listed("spans").alias("spans"),
+        )
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each vector whose id is divisible by 100."""
+    embeddings = table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 100 == 0)
+    return search_graph(
+        build_graph(embeddings), asked.select(F.col("vec_id").alias("query_id"), "embedding")
+    )
