@@ -6,6 +6,7 @@ emitted. The maps of all chunks of a batch are computed side by side and then co
 parallel prefix scan (Mytkowicz, Musuvathi and Schulte, 2014). Nothing is shuffled.
 """
 
+import json
 import re
 from functools import lru_cache, partial
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from tokenizers import normalizers
 
 from lapsewatch.llm.arrays import offsets_of, ranges, records
 from lapsewatch.llm.texts import map_texts
-from lapsewatch.llm.tokenizing import read_tokenizer
+from lapsewatch.llm.tokenizing import is_word_bpe, read_tokenizer
 from lapsewatch.llm.transducer import START, CountingTransducer
 
 CHUNK_LENGTH = 128
@@ -45,8 +46,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     inside a text is one token. A null text counts as empty. Every row is counted alone, so ids
     may be null or repeated. Other columns stay, unless an added one replaces them.
     """
-    count = partial(_count, read_tokenizer(tokenizer_path))
-    return map_texts(docs, count, "n_bytes long, n_tokens long")
+    definition = read_tokenizer(tokenizer_path)
+    if not is_word_bpe(json.loads(definition)):
+        raise ValueError("Only a BPE over lower-cased words can be compiled")
+    return map_texts(docs, partial(_count, definition), "n_bytes long, n_tokens long")
 
 
 def _count(definition: str, texts: pa.Array) -> pa.StructArray:

@@ -12,8 +12,6 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer, normalizers
 
-from lapsewatch.llm.tokenizing import is_word_bpe
-
 START = 0
 TABLE_BITS = 22
 # With more states than this, which take about 100 MB, the automaton is compiled afresh.
@@ -34,8 +32,6 @@ class CountingTransducer:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        if not is_word_bpe(settings):
-            raise ValueError("Only a BPE over lower-cased words can be compiled")
         self.special_tokens = [token["content"] for token in settings["added_tokens"]]
         suffix, vocabulary = settings["model"]["end_of_word_suffix"], settings["model"]["vocab"]
         spellings = {token.removesuffix(suffix or "") for token in vocabulary}
@@ -102,7 +98,7 @@ class CountingTransducer:
         if mode == _CONTRACTION:
             if tail + spelling in _CONTRACTIONS:
                 return _SPACE, self._count(tail + spelling)
-            if tail + spelling in _UNFINISHED_CONTRACTIONS:
+            if kind == _LETTERS and tail + spelling in _UNFINISHED_CONTRACTIONS:
                 return _CONTRACTION + tail + spelling, 0
             if tail == "'":
                 mode = _MARKS
