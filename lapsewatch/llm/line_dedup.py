@@ -35,7 +35,7 @@ def dedup_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
 
     A line goes exactly if it lies in a long enough run that also starts at an earlier place, by
     ``doc_id`` and then line. Lines end at line feeds and are compared as they are, by 64-bit
-    hashes. Blank lines are passed over, and go only from the inside of a deleted run.
+    hashes. Blank lines are passed over, and share the fate of the line above them.
 
     Adds ``n_lines`` (before deleting) and ``removed_lines`` (their numbers, from 0). A null text
     stays null and has no lines. Null ids come last, and equal ids are ordered by a hash of the
@@ -91,6 +91,10 @@ def _fingerprints(docs: DataFrame, length: RunLength) -> DataFrame:
         )
         return F.when(line.rlike(WORD_PATTERN), described)
 
+    def locate(line: Column, index: Column) -> Column:
+        following = F.coalesce(F.get("filled", index + 1)["number"], F.size("all_lines"))
+        return line.withField("index", index).withField("last_number", following - 1)
+
     def window_minimum(line: Column) -> Column:
         windows = [F.slice("lines", line["index"] + 1, n + 1) for n in range(length.min_lines)]
         shortest = F.coalesce(*[F.when(length.reached_by(window), window) for window in windows])
@@ -105,10 +109,11 @@ def _fingerprints(docs: DataFrame, length: RunLength) -> DataFrame:
             before.alias("before"),
         )
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), describe))
-    hashed = docs.select(
-        _document().alias("document"),
-        F.transform(lines, lambda line, index: line.withField("index", index)).alias("lines"),
+    described = F.transform(F.split("text", "\n"), describe)
+    hashed = (
+        docs.select(_document().alias("document"), described.alias("all_lines"))
+        .withColumn("filled", F.array_compact("all_lines"))
+        .withColumn("lines", F.transform("filled", locate))
     )
     minima = F.array_distinct(F.array_compact(F.transform("lines", window_minimum)))
     return settle(hashed.select(F.inline(F.transform(minima, posting))))
@@ -132,7 +137,7 @@ def _later_runs(fingerprints: DataFrame, length: RunLength) -> DataFrame:
             "place",
             F.xxhash64("shape", "run.hash").alias("extension"),
             F.array_min("run.number").alias("first_line"),
-            F.array_max("run.number").alias("last_line"),
+            F.array_max("run.last_number").alias("last_line"),
         )
     )
     return (
