@@ -69,6 +69,11 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_list(strings: pa.Array) -> list:
+    """Arrow strings as Python objects, several times faster than by ``to_pylist``."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

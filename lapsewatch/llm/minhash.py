@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from lapsewatch.llm.arrays import distinct, offsets_of, ranges
+from lapsewatch.llm.arrays import as_list, distinct, offsets_of, ranges
 from lapsewatch.llm.texts import Words, text_batches
 
 COORDINATES = 128
@@ -75,7 +75,7 @@ def sketches(signature_rows: np.ndarray) -> np.ndarray:
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words.of(texts, lower=True)
     offsets, encoded = words.offsets, words.encoded()
-    vocabulary = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
+    vocabulary = np.fromiter(map(xxh3_64_intdigest, as_list(encoded.dictionary)), np.uint64)
     word_hashes = np.pad(vocabulary[encoded.indices.to_numpy()], (0, width))
 
     n_words = np.diff(offsets)
