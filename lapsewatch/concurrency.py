@@ -1,8 +1,9 @@
 """Submit independent Spark jobs side by side, to keep the cluster busy between stages."""
 
 import operator
-from collections.abc import Callable, Generator, Iterable
+from collections.abc import Callable, Generator, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,16 +11,18 @@ from pyspark.sql import SparkSession
 CONCURRENT_JOBS = 8
 
 
-def iter_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Generator[T]:
-    """Submit independent Spark actions side by side and yield their results in order.
-
-    Closing the generator early cancels the actions that have not started.
-    """
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        yield from pool.map(operator.call, inheriting)
+        return list(pool.map(operator.call, inheriting))
 
 
-def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    return list(iter_concurrently(spark, actions))
+def one_ahead[T](spark: SparkSession, items: Iterator[T]) -> Generator[T]:
+    """Yield the items, none of them None, while the next is already being computed."""
+    fetch = inheritable_thread_target(spark)(partial(next, items, None))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(fetch)
+        while (item := upcoming.result()) is not None:
+            upcoming = pool.submit(fetch)
+            yield item

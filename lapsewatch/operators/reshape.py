@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import as_number
-from lapsewatch.session import materialize, small_table
-
-# Summaries are a few numbers per group, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 200_000
+from lapsewatch.session import BROADCAST_ROWS, broadcast_if_small, small_table
 
 
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:
@@ -94,7 +91,4 @@ def attach_summary(
     The summary is counted first. A small one is broadcast, so the rows are not shuffled at all.
     A larger one is shuffle-joined, where adaptive execution splits the hot groups.
     """
-    summary = materialize(summary)
-    if summary.count() <= broadcast_rows:
-        summary = F.broadcast(summary)
-    return rows.join(summary, list(keys), "left")
+    return rows.join(broadcast_if_small(summary, broadcast_rows), list(keys), "left")

@@ -91,6 +91,11 @@ def tally_stream(events: DataFrame) -> DataFrame:
     )
 
 
+def combine(tallies: DataFrame) -> DataFrame:
+    """Merge the :func:`tally_events` of several parts of a log into those of the whole."""
+    return tallies.groupBy(USER, *_SUBJECTS).agg(*_totals(_MEASURES))
+
+
 def summarize(tallies: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
     """Add up :func:`tally_events` to final summaries: a ``busiest_hour``, no count per hour."""
     derived = {**_DISTINCT_COUNTS, "peak": _peak("total_events", "hour")}

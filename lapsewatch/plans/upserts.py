@@ -1,6 +1,6 @@
 """Jobs that merge a table into stored results, one delivery at a time."""
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ def upsert_latest_risk(served: DataFrame, output: str) -> DataFrame:
     table = Table(served.sparkSession, f"{output}/latest_risk")
     scores = served.select("model_name", USER, "score_id", "served_at", "score")
     for rows in _at_least_one_delivery(scores, "served_at", "week"):
-        table.merge(rows, latest_risk)
+        table.merge(rows, ["model_name", USER], latest_risk)
     return table.read()
 
 
@@ -51,6 +51,10 @@ def upsert_run_log(records: DataFrame, output: str) -> DataFrame:
     return store.read()
 
 
-def _at_least_one_delivery(rows: DataFrame, arrival: str, period: str) -> Iterable[DataFrame]:
+def _at_least_one_delivery(rows: DataFrame, arrival: str, period: str) -> Iterator[DataFrame]:
     """An empty table is delivered as it is, so that the stored result exists afterwards."""
-    return [delivered for _, delivered in deliveries(rows, arrival, period)] or [rows]
+    delivered = None
+    for _, delivered in deliveries(rows, arrival, period):
+        yield delivered
+    if delivered is None:
+        yield rows

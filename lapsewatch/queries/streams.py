@@ -49,10 +49,9 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_work_folder(spark, "scoring-stream")
     requests = _stream(spark, data_dir, "score_requests", schema.REQUEST_SCHEMA)
     scoring.start_scoring(requests, package(spark, data_dir), output).awaitTermination()
-    answers = Table(spark, f"{output}/answers").read()
-    return answers.select(
-        "request_id", schema.USER, "prediction", "probability", "risk_level", "model_name"
-    )
+    reader = spark.read.schema(f"{scoring.ANSWER_SCHEMA}, verdict string")
+    handled = reader.parquet(f"{output}/requests")
+    return handled.where(handled.verdict == scoring.ANSWERED).drop("verdict")
 
 
 def stream_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
 """The Spark session, its shared working folder, and helpers that depend on either."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+# Keys and summaries are a few values per row, so this many take some tens of megabytes.
+BROADCAST_ROWS = 200_000
 
 # Results depend on none of these; they only make the jobs cheaper to run.
 _SETTINGS = {
@@ -68,6 +73,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialize and count narrow rows, and mark them for broadcast only if they are few."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder in which it lies.
+
+    Executors on other machines get the package through ``--py-files`` instead.
+    """
+    environment, parent = spark.sparkContext.environment, Path(__file__).resolve().parents[1]
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(parent)]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few or unsplittable files before costly work on each row.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.session import new_work_folder
+from lapsewatch.sources.files import Folder
 from lapsewatch.sources.tables import Table
 
 DELIVERY = "delivery"
@@ -17,18 +18,28 @@ def delivery_date(arrival: str, period: str) -> Column:
     return F.trunc(F.to_date(arrival), period)
 
 
+def date_in_name(name: str) -> Column:
+    """The first valid YYYY-MM-DD in a column of file names; null if there is none."""
+    spelt = F.regexp_extract_all(name, F.lit("(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))(?!0000)"))
+    return F.get(F.array_compact(F.transform(spelt, lambda text: text.try_cast("date"))), 0)
+
+
 def deliveries(rows: DataFrame, arrival: str, period: str) -> Iterator[tuple[date, DataFrame]]:
     """Yield the first day and the rows of each 'week' or 'month' of arrival, oldest first.
 
     The rows are filed by delivery in one pass, so a delivery reads only its own files. Select
-    the columns and rows that matter beforehand.
+    the columns and rows that matter beforehand. The filed copy is removed when the iteration
+    ends, so each delivery must be used before the next is asked for.
     """
-    spark = rows.sparkSession
-    filed = Table(spark, new_work_folder(spark, "deliveries"), partition_by=DELIVERY).replace(
-        rows.withColumn(DELIVERY, delivery_date(arrival, period))
-    )
-    days = [row[DELIVERY] for row in filed.select(DELIVERY).distinct().collect()]
-    if None in days:
-        raise ValueError(f"Rows with a null {arrival} belong to no delivery")
-    for day in sorted(days):
-        yield day, filed.where(F.col(DELIVERY) == day).drop(DELIVERY)
+    work = Folder(rows.sparkSession, new_work_folder(rows.sparkSession, "deliveries"))
+    try:
+        filed = Table(rows.sparkSession, f"{work.path}/filed", partition_by=DELIVERY).replace(
+            rows.withColumn(DELIVERY, delivery_date(arrival, period))
+        )
+        days = [row[DELIVERY] for row in filed.select(DELIVERY).distinct().collect()]
+        if None in days:
+            raise ValueError(f"Rows with a null {arrival} belong to no delivery")
+        for day in sorted(days):
+            yield day, filed.where(F.col(DELIVERY) == day).drop(DELIVERY)
+    finally:
+        work.remove("filed")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.concurrency import run_concurrently
 from lapsewatch.functions.numeric import column
+from lapsewatch.session import broadcast_if_small
 from lapsewatch.sources.files import Document, Folder
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,8 @@ KEPT_REPLACEMENTS = 5
 MOST_FOLDERS = 30
 
 MANIFEST = "_manifest"
+# Spark passes over such a name, so a plain read fails instead of mixing in replaced rows.
+_DATA = "_data"
 _WRITE = "write_id"
 
 
@@ -45,8 +48,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self._root = Folder(spark, path)
-        self.path = self._root.path
+        self.path = str(path).rstrip("/")
+        self._root = Folder(spark, f"{self.path}/{_DATA}")
         self._size_of = cache(self._root.size)
         self._spark = spark
         self._partition_by = partition_by
@@ -75,10 +78,18 @@ class Table:
         if key is None or len(folders) == 1:
             return self._scan(folders).drop(_WRITE)
         base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        newest = F.max(_WRITE).over(Window.partitionBy(key))
-        changed = changes.withColumn("_newest", newest).where(F.col(_WRITE) == F.col("_newest"))
-        unchanged = base.join(changes.select(key), key, "left_anti")
-        return changed.drop("_newest").unionByName(unchanged).drop(_WRITE)
+        unchanged = base.join(changes.select(key), key, "left_anti").drop(_WRITE)
+        return _newest(changes, key).unionByName(unchanged)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``keys`` in its columns.
+
+        Few keys are broadcast, so that the other stored rows are passed over without a shuffle.
+        """
+        stored, key = self._scan(self._folders()), self._manifest["key"]
+        wanted = broadcast_if_small(keys.distinct())
+        found = stored.join(wanted, keys.columns, "left_semi").select(*map(column, stored.columns))
+        return _newest(found, key) if key else found.drop(_WRITE)
 
     def parts(self) -> list[str]:
         """A name for each append, or the value of each replaced partition, oldest first."""
@@ -88,10 +99,6 @@ class Table:
         """The rows of one of the :meth:`parts`."""
         return self._scan([self._manifest["folders"][part]]).drop(_WRITE)
 
-    def plus(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the same columns of the current rows. Writes nothing."""
-        return rows.unionByName(self.read().select(rows.columns)) if self.exists() else rows
-
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return the stored table."""
         if not self.has_applied(delivery):
@@ -101,22 +108,34 @@ class Table:
         return self.read()
 
     def merge(
-        self, rows: DataFrame, combine: Transformation, delivery: Delivery | None = None
-    ) -> DataFrame:
-        """Store ``combine`` of the current and the new rows, and return the stored table."""
-        return self.replace(combine(self.plus(rows)), delivery)
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Transformation,
+        delivery: Delivery | None = None,
+    ) -> None:
+        """Upsert ``combine`` of ``rows`` and the stored rows with their keys, and no others."""
+        if self.exists() and not self.has_applied(delivery):
+            rows = rows.unionByName(self.read_matching(rows.select(*key)).select(rows.columns))
+        self.upsert(combine(rows), key, delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``rows`` to the content."""
         self._add_folder(rows, delivery, self._manifest["key"])
 
-    def upsert(self, rows: DataFrame, key: str, delivery: Delivery | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        delivery: Delivery | None = None,
+        keep: Transformation = lambda rows: rows,
+    ) -> None:
         """Let ``rows`` take the place of the rows with their keys, which must not be null.
 
         Only ``rows`` are written. Until the table is compacted, readers pick each key's newest.
         """
-        self._add_folder(rows, delivery, key)
-        self.compact_if_due()
+        self._add_folder(rows, delivery, list(key))
+        self.compact_if_due(keep)
 
     def compact_if_due(self, keep: Transformation = lambda rows: rows) -> None:
         """Rewrite the rows to ``keep`` once the later folders are many or outweigh the first."""
@@ -131,7 +150,7 @@ class Table:
         folder, prefix = self._write(rows), f"{self._partition_by}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
-            for name in Folder(self._spark, f"{self.path}/{folder}").names()
+            for name in Folder(self._spark, f"{self._root.path}/{folder}").names()
             if name.startswith(prefix)
         }
         self._commit(rows, {**self._manifest["folders"], **written})
@@ -140,7 +159,7 @@ class Table:
     def _folders(self) -> list[str]:
         return list(self._manifest["folders"].values())
 
-    def _add_folder(self, rows: DataFrame, delivery: Delivery | None, key: str | None) -> None:
+    def _add_folder(self, rows: DataFrame, delivery: Delivery | None, key: list | None) -> None:
         if not self.has_applied(delivery):
             folder = self._write(rows)
             self._commit(rows, {**self._manifest["folders"], folder: folder}, delivery, key)
@@ -148,7 +167,7 @@ class Table:
     def _write(self, rows: DataFrame) -> str:
         # Named like a partition, so that one scan can span several writes and tell their order.
         folder = f"{_WRITE}=v{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=self._partition_by)
         self._own_folders.add(folder)
         return folder
 
@@ -157,7 +176,7 @@ class Table:
         rows: DataFrame,
         folders: dict[str, str],
         delivery: Delivery | None = None,
-        key: str | None = None,
+        key: list | None = None,
     ) -> None:
         schema = rows.schema.jsonValue()
         manifest = {**self._manifest, "folders": folders, "key": key, "schema": schema}
@@ -178,12 +197,17 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["schema"]).add(_WRITE, "string")
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        reader = self._spark.read.schema(schema).option("basePath", self._root.path)
+        rows = reader.parquet(*[f"{self._root.path}/{folder}" for folder in folders])
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
 
 
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*key))
+    return versions.withColumn("_newest", newest).where("_newest").drop("_newest", _WRITE)
+
+
 def write_tables(
     spark: SparkSession, output: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

@@ -1,16 +1,19 @@
 """Per-user features that follow the event log, over a lifetime or over a recent window."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.event_time import DAY_MS
+from lapsewatch.functions.event_time import DAY_MS, HOUR_MS
+from lapsewatch.functions.numeric import floor_div
 from lapsewatch.operators import features, tallies
-from lapsewatch.operators.labels import latest_ts
 from lapsewatch.schema import FEATURES, USER
+from lapsewatch.session import materialize
 from lapsewatch.sources.deliveries import DELIVERY
 from lapsewatch.sources.tables import Delivery, Table
+from lapsewatch.stores.clock import EventClock
 
 _LAST = "last_delivery"
+_HOUR = "epoch_hour"
 
 
 class FeatureStore:
@@ -45,7 +48,7 @@ class FeatureStore:
 
     def _add_to_users(self, added: DataFrame, delivery: str | None) -> None:
         summaries = tallies.as_summaries(added.withColumnRenamed(DELIVERY, _LAST), [USER, _LAST])
-        self._users.merge(summaries, _add_up, delivery)
+        self._users.merge(summaries, [USER], _add_up, delivery)
 
     def _new_tallies(self, events: DataFrame) -> DataFrame:
         """The tallies of the new deliveries, without the sightings that earlier ones had."""
@@ -54,7 +57,8 @@ class FeatureStore:
         known = F.col(DELIVERY).cast("string").isin(self._tallies.parts())
         self._require_unchanged(events.where(known))
         subject = F.struct(USER, "session_id", "page").alias("_subject")
-        seen = self._tallies.read().where(tallies.IS_SIGHTING).select(subject)
+        earlier = self._tallies.read_matching(events.where(~known).select(USER))
+        seen = earlier.where(tallies.IS_SIGHTING).select(subject)
         return (
             tallies.tally_periods(events.where(~known), DELIVERY)
             .select("*", subject)
@@ -75,28 +79,63 @@ class FeatureStore:
 class RecentFeatureStore:
     """Features over the window that ends at the latest event time seen, never at the clock.
 
-    ``events`` keeps only the events inside the window, and ``users`` their features.
+    ``events`` and their ``tallies`` are filed by hour, and shed expired hours when compacted. A
+    delivery recomputes only the users who gained or lost events, from the tallies of the whole
+    hours and the events of the one hour in which the window begins. In ``users``, a user who has
+    left the window has null features until the next compaction.
     """
 
     def __init__(self, spark: SparkSession, path: str, window_ms: int = DAY_MS):
-        self._events = Table(spark, f"{path}/events")
+        self._events = Table(spark, f"{path}/events", partition_by=_HOUR)
+        self._tallies = Table(spark, f"{path}/tallies", partition_by=_HOUR)
         self._users = Table(spark, f"{path}/users")
+        self._clock = EventClock(spark, f"{path}/clock")
         self._window_ms = window_ms
 
     def merge(self, events: DataFrame, delivery: Delivery) -> None:
         """Add a delivery of cleaned events, move the window on and publish the features."""
-        if self._users.has_applied(delivery):
-            return
-        events = events.select(features.feature_sources(events))
-        now = F.lit(latest_ts(self._events.plus(events))).cast("bigint")
-        inside = F.col("ts") > now - self._window_ms
-        window = self._events.merge(events, lambda rows: rows.where(inside), delivery)
-        current = features.user_features(window).select(USER, now.alias("as_of_ts"), *FEATURES)
-        self._users.replace(current, delivery)
+        now = self._clock.after(events)
+        start = self._start(now)
+        arrived = events.select(*features.feature_sources(events), _hour(F.col("ts")).alias(_HOUR))
+        arrived = arrived.where(F.col("ts") > start)
+        self._events.append(arrived, delivery)
+        self._tallies.append(tallies.tally_events(arrived, [USER, _HOUR]), delivery)
+
+        expired = self._events.read().where(_within(self._start(self._clock.now), start))
+        changed = materialize(arrived.select(USER).union(expired.select(USER)).distinct())
+        current = changed.join(self._features(changed, start), USER, "left")
+        self._users.upsert(current, [USER], delivery, keep=_in_window)
+        self._clock.move_to(now)
+        for table in (self._events, self._tallies):
+            table.compact_if_due(lambda rows: rows.where(F.col(_HOUR) >= _hour(start)))
 
     def read(self) -> DataFrame:
         """The features of the users who were active in the window, and its end ``as_of_ts``."""
-        return self._users.read()
+        now = F.lit(self._clock.now).cast("bigint")
+        return _in_window(self._users.read()).select(USER, now.alias("as_of_ts"), *FEATURES)
+
+    def _start(self, now: int | None) -> Column:
+        return F.lit(now).cast("bigint") - self._window_ms
+
+    def _features(self, users: DataFrame, start: Column) -> DataFrame:
+        whole_hours = self._tallies.read_matching(users).where(F.col(_HOUR) > _hour(start))
+        first_hour = self._events.read_matching(users).where(F.col(_HOUR) == _hour(start))
+        opening = tallies.tally_events(first_hour.where(F.col("ts") > start))
+        combined = tallies.combine(whole_hours.drop(_HOUR).unionByName(opening))
+        return features.with_features(tallies.summarize(combined)).select(USER, *FEATURES)
+
+
+def _hour(ts: Column) -> Column:
+    return floor_div(ts, HOUR_MS)
+
+
+def _within(after: Column, until: Column) -> Column:
+    """A span of event time, stated so that only the folders of its hours are read."""
+    return F.col(_HOUR).between(_hour(after), _hour(until)) & F.col("ts").between(after + 1, until)
+
+
+def _in_window(users: DataFrame) -> DataFrame:
+    return users.where(F.isnotnull("total_events"))
 
 
 def _add_up(summaries: DataFrame) -> DataFrame:

@@ -3,44 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.event_time import DAY_MS
+from lapsewatch.functions.numeric import floor_div
 from lapsewatch.operators.cleaning import timed
-from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, prediction_cutoff
+from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.schema import LABEL, USER
 from lapsewatch.sources.tables import Delivery, Table
+from lapsewatch.stores.clock import EventClock
+
+_LAST = "last_activity_ts"
 
 
 class LabelStore:
     """Labels equal to those of the whole log, however late or often events were delivered.
 
     The cutoff never moves back, so of a user's events up to it only the last can matter again,
-    and ``labels`` holds that one. ``pending`` collects the event times that the cutoff has yet
-    to pass. It is only appended to, and sheds the passed ones when it is compacted.
+    and ``labels`` holds that one. ``pending`` collects, by day, the event times that the cutoff
+    has yet to pass. It is only appended to, and sheds the passed ones when it is compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: LabelRule = DEFAULT_RULE):
-        self._pending = Table(spark, f"{path}/pending")
+        self._pending = Table(spark, f"{path}/pending", partition_by="day")
         self._labels = Table(spark, f"{path}/labels")
+        self._clock = EventClock(spark, f"{path}/clock")
         self._rule = rule
 
     def merge(self, events: DataFrame, delivery: Delivery) -> None:
-        """Add a delivery of cleaned events and label everyone anew, silent users included."""
-        if self._labels.has_applied(delivery):
-            return
-        ts, last_activity = F.col("ts"), F.max("last_activity_ts")
-        arrived = timed(events).select(USER, ts)
-        times = self._pending.plus(arrived)
-        cutoff = prediction_cutoff(times, self._rule)
+        """Add a delivery of cleaned events, and write the labels that it can have changed."""
+        arrived, ts = timed(events).select(USER, "ts"), F.col("ts")
+        now = self._clock.after(arrived)
+        old_cutoff, new_cutoff = map(self._rule.cutoff_for, (self._clock.now, now))
+        cutoff = F.lit(new_cutoff).cast("bigint")
 
         def relabel(activity: DataFrame) -> DataFrame:
-            label = self._rule.label(last_activity, cutoff).alias(LABEL)
-            return activity.groupBy(USER).agg(last_activity.alias("last_activity_ts"), label)
-
-        passed = times.where(ts <= cutoff).withColumnRenamed("ts", "last_activity_ts")
-        # A time on the cutoff stays pending, so the latest is kept even with a horizon of 0.
-        self._pending.append(arrived.where(ts >= cutoff), delivery)
-        self._labels.merge(passed, relabel, delivery)
-        self._pending.compact_if_due(lambda pending: pending.where(ts >= cutoff))
+            label = self._rule.label(F.max(_LAST), cutoff).alias(LABEL)
+            return activity.groupBy(USER).agg(F.max(_LAST).alias(_LAST), label)
+
+        changes = arrived.where(ts <= cutoff)
+        if self._clock.now is not None and new_cutoff > old_cutoff:
+            changes = changes.union(self._overtaken(old_cutoff, new_cutoff))
+        ahead = arrived.where(ts > cutoff).withColumn("day", floor_div(ts, DAY_MS))
+        self._pending.append(ahead, delivery)
+        self._labels.merge(relabel(changes.toDF(USER, _LAST)), [USER], relabel, delivery)
+        self._clock.move_to(now)
+        self._pending.compact_if_due(lambda pending: pending.where(ts > cutoff))
 
     def read(self) -> DataFrame:
         """The label and last activity of each user seen by the current cutoff."""
         return self._labels.read()
+
+    def _overtaken(self, old_cutoff: int, new_cutoff: int) -> DataFrame:
+        """The pending times that the cutoff has passed, and the last of users now silent."""
+        days = F.col("day").between(old_cutoff // DAY_MS, new_cutoff // DAY_MS)
+        passed = self._pending.read().where(days & F.col("ts").between(old_cutoff + 1, new_cutoff))
+        silent_before = new_cutoff - self._rule.threshold_days * DAY_MS
+        silent = self._labels.read().where((F.col(LABEL) == 0) & (F.col(_LAST) < silent_before))
+        return passed.select(USER, "ts").union(silent.select(USER, _LAST))

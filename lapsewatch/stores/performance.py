@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import is_binary
 from lapsewatch.operators.metrics import CELLS, as_scored, cell_conditions, with_metrics
 from lapsewatch.operators.reshape import named
-from lapsewatch.schema import USER
+from lapsewatch.schema import LABEL, USER
+from lapsewatch.session import materialize
 from lapsewatch.sources.tables import Delivery, Table
 
 _DAY = ("model_name", "served_date")
@@ -29,23 +30,26 @@ class PerformanceStore:
     def merge(self, served: DataFrame, outcomes: DataFrame, delivery: Delivery) -> None:
         """Add served predictions and decided outcomes that no delivery has brought before."""
         self._outcomes.append(outcomes, delivery)
-        known = self._outcomes.read()
         arrived = (
             served.where(F.col(USER).isNotNull() & is_binary("prediction"))
             .groupBy("model_name", F.to_date("served_at").alias("served_date"), USER, "prediction")
             .agg(F.count("*").alias("times"))
         )
-        matched = arrived.join(known, USER)
+        known = self._outcomes.read_matching(arrived.select(USER))
+        arrived = materialize(arrived.join(known, USER, "left"))
+        matched = arrived.where(F.isnotnull(LABEL))
         if self._waiting.exists():
-            matched = matched.unionByName(self._waiting.read().join(outcomes, USER))
+            answered = self._waiting.read_matching(outcomes.select(USER))
+            matched = matched.unionByName(answered.join(outcomes, USER))
         cells = {
             cell: F.when(condition, F.col("times")).otherwise(0)
             for cell, condition in cell_conditions().items()
         }
-        self._metrics.merge(as_scored(matched).select(*_DAY, *named(cells)), _add_up, delivery)
-        self._waiting.append(arrived.join(known, USER, "left_anti"), delivery)
+        counts = materialize(_add_up(as_scored(matched).select(*_DAY, *named(cells))))
+        self._metrics.merge(counts, _DAY, _add_up, delivery)
+        self._waiting.append(arrived.where(F.isnull(LABEL)).drop(LABEL), delivery)
         # An outcome comes only once, so matched predictions do no harm until they are shed here.
-        self._waiting.compact_if_due(lambda waiting: waiting.join(known, USER, "left_anti"))
+        self._waiting.compact_if_due(lambda rows: rows.join(self._outcomes.read(), USER, "anti"))
         self._outcomes.compact_if_due()
 
     def read(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators.runs import as_entries, current_entries
+from lapsewatch.operators.runs import ENTRY_KEY, as_entries, current_entries
 from lapsewatch.sources.tables import Table
 
 
@@ -17,13 +17,14 @@ class RunStore:
         """Apply tracking records. Those that any delivery has brought before change nothing."""
         unseen = records.dropDuplicates(["record_id"])
         if self._records.exists():
-            unseen = unseen.join(self._records.read(), "record_id", "left_anti")
+            seen = self._records.read_matching(records.select("record_id"))
+            unseen = unseen.join(seen, "record_id", "left_anti")
         self._records.append(unseen)
         # This is the part just added, and any that a stopped job left half done.
         for part in self._records.parts():
             if not self._entries.has_applied(part):
                 added = as_entries(self._records.read_part(part))
-                self._entries.merge(added, current_entries, part)
+                self._entries.merge(added, ENTRY_KEY, current_entries, part)
 
     def records(self) -> DataFrame:
         """Every distinct tracking record."""

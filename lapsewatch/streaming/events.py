@@ -38,7 +38,7 @@ def start_user_features(
     table = Table(events.sparkSession, f"{output}/users")
 
     def update(changed: DataFrame, delivery: int) -> None:
-        table.upsert(changed, USER, delivery)
+        table.upsert(changed, [USER], delivery)
 
     contributions = tallies.as_summaries(tallies.tally_stream(clean_events(events)))
     summaries = contributions.groupBy(USER).agg(*tallies.summary_totals())

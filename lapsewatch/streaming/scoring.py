@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.models.package import ModelPackage
-from lapsewatch.operators.payloads import one_row_per_request, rejected_requests, validate_payloads
+from lapsewatch.operators.payloads import one_row_per_request, validate_payloads
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.schema import USER
-from lapsewatch.sources.tables import Table
-from lapsewatch.streaming.runner import computed_once, start_stream
+from lapsewatch.streaming.runner import stream_writer
+
+ANSWERED, QUARANTINED = "answered", "quarantined"
+ANSWER_SCHEMA = (
+    "request_id bigint, user_id string, prediction int, probability double, risk_level string, "
+    "model_name string"
+)
 
 
 def start_scoring(
@@ -17,16 +22,20 @@ def start_scoring(
 ) -> StreamingQuery:
     """Validate and score each request once.
 
-    Valid requests are answered in the table ``answers`` and the others go to ``quarantine``. A
-    copy may come at any later time, so Spark's state keeps the id of every request.
+    The Parquet folder ``requests`` gets the answers under the verdict 'answered', and the invalid
+    requests with their payloads under 'quarantined'. A copy may come at any later time, so
+    Spark's state keeps the id of every request.
     """
-    answers = Table(requests.sparkSession, f"{output}/answers")
-    quarantine = Table(requests.sparkSession, f"{output}/quarantine")
-
-    def answer(validated: DataFrame, delivery: int) -> None:
-        scored = score_users(validated.where("is_valid"), [package], keep=["request_id", USER])
-        answers.append(scored.withColumn("scored_at", F.current_timestamp()), delivery)
-        quarantine.append(rejected_requests(validated), delivery)
-
-    validated_requests = validate_payloads(one_row_per_request(requests))
-    return start_stream(validated_requests, computed_once(answer), output, interval)
+    valid = F.col("is_valid")
+    keep = ["request_id", USER, "requested_at", "payload", "is_valid", "reason", "bad_fields"]
+    results = ("prediction", "probability", "risk_level")
+    handled = (
+        score_users(validate_payloads(one_row_per_request(requests)), [package], keep)
+        .withColumns({name: F.when(valid, F.col(name)) for name in results})
+        .withColumn("payload", F.when(~valid, F.col("payload")))
+        .withColumn("scored_at", F.current_timestamp())
+        .withColumn("verdict", F.when(valid, ANSWERED).otherwise(QUARANTINED))
+        .drop("is_valid")
+    )
+    writer = stream_writer(handled, output, interval)
+    return writer.format("parquet").partitionBy("verdict").start(f"{output}/requests")

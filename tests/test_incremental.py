@@ -1,13 +1,22 @@
 """Merged tables equal the batch result, whatever the deliveries and wherever a job stops."""
 
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.labels import LabelRule, churn_labels
+from lapsewatch.functions.event_time import DAY_MS, HOUR_MS
+from lapsewatch.operators.features import user_features
+from lapsewatch.operators.labels import LabelRule, churn_labels, latest_ts
+from lapsewatch.operators.reshape import stack
 from lapsewatch.plans import upserts
 from lapsewatch.queries import features_sql, inputs, serving_sql, training_sql
-from lapsewatch.stores.features import FeatureStore
+from lapsewatch.sources.inputs import read_table
+from lapsewatch.stores.features import FeatureStore, RecentFeatureStore
 from lapsewatch.stores.labels import LabelStore
+from lapsewatch.stores.performance import PerformanceStore
 from lapsewatch.stores.runs import RunStore
 from tests.support import assert_same_rows, duckdb_rows, stop_before_commit
 
@@ -69,3 +78,70 @@ def test_an_older_score_never_replaces_a_newer_one(spark, odd_tables, output):
     for delivery in ("score_id % 2 = 0", "score_id % 2 = 1", "score_id % 2 = 0"):
         latest = upserts.upsert_latest_risk(served.where(delivery), output)
     assert_same_rows(latest, duckdb_rows(serving_sql.UPSERT_LATEST_RISK_SQL, odd_tables))
+
+
+def rows_written(folder: str, action) -> dict[str, int]:
+    """The rows that an action adds to the files of each table in a folder."""
+    before, written = set(Path(folder).rglob("*.parquet")), Counter()
+    action()
+    for file in set(Path(folder).rglob("*.parquet")) - before:
+        written[file.relative_to(folder).parts[0]] += pq.read_metadata(file).num_rows
+    return dict(+written)
+
+
+def visits(spark, users: int, ts):
+    """One event for each of the first users."""
+    columns = "string(id) AS user_id", f"bigint({ts}) AS ts", "'Home' AS page", "id AS session_id"
+    return spark.range(users, numPartitions=1).selectExpr(*columns)
+
+
+def test_ten_keys_delivered_into_large_tables_write_ten_rows(spark, output):
+    def deliver(keys: int, number: int) -> None:
+        rows, when = spark.range(keys), f"timestamp_ntz'2025-03-0{number} 00:00:00'"
+        events = visits(spark, keys, "id").withColumn("delivery", F.lit(number))
+        FeatureStore(spark, output).merge(events)
+        scores = "'m' model_name", "string(id) user_id", "id score_id", f"{when} served_at"
+        upserts.upsert_latest_risk(rows.selectExpr(*scores, "0.5D score"), output)
+        run = f"id * 9 + {number} record_id", "id run_id", "0L parent_run_id", "'r' run_name"
+        entry = "'metric' kind", "'f1' item", "'' param_value", "1D metric_value"
+        RunStore(spark, output).merge(rows.selectExpr(*run, *entry, f"{when} logged_at"))
+
+    deliver(20_000, 1)
+    tables = ["tallies", "users", "latest_risk", "records", "entries"]
+    assert rows_written(output, lambda: deliver(10, 2)) == dict.fromkeys(tables, 10)
+
+
+@pytest.mark.slow
+def test_after_many_batches_a_small_late_one_writes_only_what_it_changes(spark, output):
+    rule, step = LabelRule(horizon_days=1, threshold_days=1), 7 * HOUR_MS
+    recent = RecentFeatureStore(spark, f"{output}/recent")
+    labels = LabelStore(spark, f"{output}/labels", rule)
+    # Ever fewer users come back, at times spread over each batch's seven hours.
+    batches = [visits(spark, 9000 - 800 * n, f"{n * step} + id * 7919 % {step}") for n in range(10)]
+    late = visits(spark, 2, f"if(id = 0, {8 * step}, {step})")
+
+    def deliver(events, number: int) -> None:
+        recent.merge(events, number)
+        labels.merge(events, number)
+
+    for number, batch in enumerate(batches):
+        deliver(batch, number)
+    # The newer event is stored with two tallies, its user and a pending time; the older, a label.
+    assert rows_written(output, lambda: deliver(late, 10)) == {"recent": 4, "labels": 2}
+
+    log = stack([*batches, late])
+    in_window = log.where(F.col("ts") > latest_ts(log) - DAY_MS)
+    assert_same_rows(recent.read().drop("as_of_ts"), user_features(in_window))
+    assert_same_rows(labels.read(), churn_labels(log, rule).drop("cutoff_ts"))
+    assert read_table(spark, f"{output}/recent/events").count() < 2 * in_window.count()
+
+
+def test_a_late_outcome_rewrites_only_the_day_of_its_prediction(spark, output):
+    store, users = PerformanceStore(spark, output), spark.range(20_000, numPartitions=1)
+    day = "timestamp_ntz'2025-03-01 00:00:00' + make_dt_interval(int(id % 20)) AS served_at"
+    served = users.selectExpr("'m' AS model_name", "string(id) AS user_id", day, "1 AS prediction")
+    outcomes = users.selectExpr("string(id) AS user_id", "1 AS churn")
+    store.merge(served, outcomes.where("user_id % 3 = 0"), 0)
+    late = served.limit(0), outcomes.where("user_id = 1"), 1
+    assert rows_written(output, lambda: store.merge(*late)) == {"outcomes": 1, "metrics": 1}
+    assert store.read().groupBy().sum("tp").first()[0] == 6668

@@ -1,5 +1,6 @@
 """Stored tables, input detection and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from lapsewatch.session import materialize, new_work_folder, shared_folder, small_table
 from lapsewatch.sources import tables
+from lapsewatch.sources.deliveries import deliveries
 from lapsewatch.sources.files import Document
 from lapsewatch.sources.inputs import is_table, read_table, stream_table
 from lapsewatch.sources.tables import KEPT_REPLACEMENTS, Table
@@ -36,8 +38,8 @@ def test_a_delivery_is_applied_once(spark, output, rows):
 
 def test_upsert_inserts_and_updates(spark, output, rows):
     table = Table(spark, output)
-    table.upsert(rows((1, "old"), (2, "old")), "key")
-    table.upsert(rows((2, "new"), (3, "new")), "key")
+    table.upsert(rows((1, "old"), (2, "old")), ["key"])
+    table.upsert(rows((2, "new"), (3, "new")), ["key"])
     assert stored(spark, output) == [(1, "old"), (2, "new"), (3, "new")]
 
 
@@ -47,10 +49,10 @@ def test_a_small_upsert_writes_only_its_rows_until_compaction(spark, output, row
 
     monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
     table, expected = Table(spark, output), {key: f"value {key}" for key in range(5_000)}
-    table.upsert(rows(*expected.items()), "key", 0)
+    table.upsert(rows(*expected.items()), ["key"], 0)
     for batch, folders_after in enumerate([2, 3, 1, 2], start=1):
         changes = {7: f"batch {batch}", -batch: "inserted"}
-        table.upsert(rows(*changes.items()), "key", batch)
+        table.upsert(rows(*changes.items()), ["key"], batch)
         expected |= changes
         assert (folders(), stored(spark, output)) == (folders_after, sorted(expected.items()))
 
@@ -81,6 +83,19 @@ def test_a_stop_during_a_write_leaves_the_earlier_table(spark, output, rows):
     assert stored(spark, output) == [(1, "new")]
 
 
+def test_a_plain_read_after_a_rerun_fails_instead_of_repeating_rows(spark, output, rows):
+    for _ in range(2):
+        Table(spark, output).replace(rows((1, "a")))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(output)
+
+
+def test_filing_deliveries_leaves_no_copy_behind(spark):
+    arrivals = small_table(spark, [(date(2025, 3, day),) for day in (3, 9, 10)], "day date")
+    assert [part.count() for _, part in deliveries(arrivals, "day", "week")] == [2, 1]
+    assert not list(Path(shared_folder(spark)).glob("deliveries-*/*"))
+
+
 def test_the_second_of_two_writers_fails(spark, output, rows):
     first, second = Table(spark, output), Table(spark, output)
     first.append(rows((1, "first")))
@@ -94,7 +109,7 @@ def test_a_writer_removes_only_its_own_outdated_folders(spark, output, rows):
     table = Table(spark, output)
     for key in range(KEPT_REPLACEMENTS + 4):
         table.replace(rows((key, "this run")))
-    assert len(list(Path(output).glob("write_id=*"))) == KEPT_REPLACEMENTS + 2
+    assert len(list(Path(output).glob("*/write_id=*"))) == KEPT_REPLACEMENTS + 2
     assert earlier_run.collect() == [(0, "earlier run")]
 
 

@@ -1,5 +1,6 @@
 """Streams fed shuffled rows in several batches, and stopped midway, equal the batch result."""
 
+from operator import methodcaller
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from lapsewatch.cli import main
 from lapsewatch.queries import streams_sql
 from lapsewatch.sources.event_log import accepted_events, rejected_lines
 from lapsewatch.sources.inputs import read_table
+from lapsewatch.stores.features import RecentFeatureStore
 from tests.support import assert_same_rows, duckdb_rows, stop_before_commit, write_in_parts
 
 
@@ -41,16 +43,26 @@ def assert_holds(spark, odd_tables, output):
     return check
 
 
-def test_cleaning(spark, assert_holds, odd_tables, tmp_path, output):
-    source, folder = f"{odd_tables}/event_lines.parquet", tmp_path / "archive"
-    command = ["stream-clean", f"--lines={folder}", "--files-per-batch=1", f"--output={output}"]
-    write_in_parts(source, folder, range(2), 3)
-    main(command, spark)
-    # As if the job had stopped after writing its second batch but before recording that.
-    for record in Path(output, "_progress", "commits").glob("*1*"):
-        record.unlink()
-    write_in_parts(source, folder, range(2, 3), 3)
-    main(command, spark)
+@pytest.fixture
+def replayed(spark, odd_tables, tmp_path, output):
+    """Run a stream with a file sink on two of three files, then on all, repeating a batch."""
+
+    def run(command: str, option: str, name: str, *options: str) -> None:
+        source, folder = f"{odd_tables}/{name}.parquet", tmp_path / "archive"
+        arguments = [command, f"--{option}={folder}", "--files-per-batch=1", f"--output={output}"]
+        write_in_parts(source, folder, range(2), 3)
+        main([*arguments, *options], spark)
+        # As if the job had stopped after writing its second batch but before recording that.
+        for record in Path(output, "_progress", "commits").glob("*1*"):
+            record.unlink()
+        write_in_parts(source, folder, range(2, 3), 3)
+        main([*arguments, *options], spark)
+
+    return run
+
+
+def test_cleaning(replayed, assert_holds):
+    replayed("stream-clean", "lines", "event_lines")
     assert_holds("lines", streams_sql.STREAM_CLEAN_EVENTS_SQL, accepted_events)
 
 
@@ -76,11 +88,10 @@ def test_user_features(interrupted, assert_holds):
     assert_holds("users", streams_sql.STREAM_USER_FEATURES_SQL)
 
 
-def test_recent_features(spark, interrupted, assert_holds, output):
+def test_recent_features(spark, interrupted, odd_tables, output):
     interrupted("stream-recent", "users", events="listen_events")
-    assert_holds("users", streams_sql.STREAM_RECENT_FEATURES_SQL)
-    in_window = read_table(spark, f"{output}/users").groupBy().sum("total_events").first()[0]
-    assert read_table(spark, f"{output}/events").count() == in_window
+    expected = duckdb_rows(streams_sql.STREAM_RECENT_FEATURES_SQL, odd_tables)
+    assert_same_rows(RecentFeatureStore(spark, output).read(), expected)
 
 
 def test_churn_labels(interrupted, assert_holds):
@@ -88,12 +99,15 @@ def test_churn_labels(interrupted, assert_holds):
     assert_holds("labels", streams_sql.STREAM_CHURN_LABELS_SQL)
 
 
-def test_scoring(spark, interrupted, assert_holds, odd_tables, output):
+def test_scoring(spark, replayed, assert_holds, odd_tables, output):
     package = f"--packages={odd_tables}/model_packages.parquet", "--model=prod_v3"
-    interrupted("stream-scores", "quarantine", *package, requests="score_requests")
-    assert_holds("answers", streams_sql.SCORE_REQUEST_STREAM_SQL)
-    handled = [read_table(spark, f"{output}/{name}").count() for name in ("answers", "quarantine")]
-    assert sum(handled) == duckdb_rows("SELECT DISTINCT * FROM score_requests", odd_tables).num_rows
+    replayed("stream-scores", "requests", "score_requests", *package)
+    answered = methodcaller("where", "verdict = 'answered'")
+    assert_holds("requests", streams_sql.SCORE_REQUEST_STREAM_SQL, answered)
+    handled = read_table(spark, f"{output}/requests")
+    quarantined = handled.where("verdict = 'quarantined' AND reason != 'ok' AND prediction IS NULL")
+    expected = duckdb_rows("SELECT DISTINCT * FROM score_requests", odd_tables).num_rows
+    assert answered(handled).count() + quarantined.count() == expected
 
 
 @pytest.mark.parametrize("stop_at", ["outcomes", "metrics", "waiting"])
