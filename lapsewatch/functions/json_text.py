@@ -1,57 +1,103 @@
-"""Strict reading of JSON objects that arrive as text."""
+"""Strict reading of JSON objects that arrive as text.
+
+``from_json`` forgets whether a value was 5 or "5", null or absent, and respells 17.50 as 17.5.
+Each member's scalar value is therefore *marked* first: it becomes a string in which a bare token
+stands before an apostrophe and a string's content after it. So 17.50 is read as ``17.50'``,
+null as ``null'`` and "5" as ``'5``. Objects and arrays are read as their own marked JSON.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from lapsewatch.functions.numeric import finite_or_null, parse_number
 
+NUMBER, STRING, BOOLEAN, NESTED = "number", "string", "boolean", "nested"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+# All up to the next member's scalar, and that scalar. Marking repairs and breaks nothing.
+_NEXT_SCALAR = (
+    rf'\G((?:[^":]++|"{_CONTENT}"|:(?=\s*+[\[{{]))*+:\s*+)(?:({_TOKEN})|"({_CONTENT})")'
+)
 
 
-def with_json_object(rows: DataFrame, text: str, fields: StructType, name: str) -> DataFrame:
-    """Add the struct ``name``, which is null unless ``text`` is exactly one JSON object.
+def with_json_object(
+    rows: DataFrame, text: str, keys: Iterable[str] | None, name: str
+) -> DataFrame:
+    """Add ``name``, which is null unless ``text`` is exactly one JSON object.
 
-    Keys are case-sensitive, and of a repeated key the last counts.
+    It is a struct with the marked values of ``keys``, which are case-sensitive; of a repeated key
+    the last counts. Without ``keys`` it is a map of all members in order, repeats included.
 
     ``from_json`` stops at the end of the first value and ignores whatever follows. The text is
-    therefore parsed as the first of two array elements. The second holds a hash of the text, so
-    finding it in that place proves that the parser consumed all of the text.
+    therefore parsed as the middle of three array elements. The outer two hold a hash of the
+    text, so finding both in place proves that the text was neither more nor less than one value.
     """
     seal = F.xxhash64(text).cast("string")
-    element = StructType([*fields, StructField("_seal", StringType())])
+    element = MapType(StringType(), StringType()) if keys is None else _struct([*keys, "_seal"])
     envelope = StructType().add("items", ArrayType(element)).add("error", StringType())
-    sealed_text = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    marked = F.regexp_replace(text, _NEXT_SCALAR, "$1\"$2'$3\"")
+    opening, closing = F.lit('{"items":[{"_seal":"'), F.lit('"}]}')
+    sealed = F.concat(opening, seal, F.lit('"},'), marked, F.lit(',{"_seal":"'), seal, closing)
     # Filters are not pushed through a generator, so each text is parsed only once.
-    parsed = F.explode(F.array(F.from_json(sealed_text, envelope, _STRICT)))
-    items = F.col("_parsed.items")
-    whole = F.col("_parsed.error").isNull() & (F.get(items, 1)["_seal"] == seal)
+    parsed = F.explode(F.array(F.from_json(sealed, envelope, _STRICT)))
+    before, value, after = (F.get("_parsed.items", index) for index in range(3))
+    whole = F.isnull("_parsed.error") & (before["_seal"] == seal) & (after["_seal"] == seal)
+    return rows.withColumn("_parsed", parsed).withColumn(name, F.when(whole, value)).drop("_parsed")
+
+
+def json_member_object(value: Column, keys: Iterable[str]) -> Column:
+    """The marked values of ``keys`` if a marked value is an object, else null."""
+    return F.when(value.startswith("{"), F.from_json(value, _struct(keys)))
+
+
+def json_kind(value: Column) -> Column:
+    """The kind of a marked value; null if it is absent or JSON null."""
+    first = F.left(value, F.lit(1))
     return (
-        rows.withColumn("_parsed", parsed)
-        .withColumn(name, F.when(whole, F.get(items, 0)))
-        .drop("_parsed")
+        F.when(first == "'", STRING)
+        .when(first.isin("t", "f"), BOOLEAN)
+        .when(first.isin("{", "["), NESTED)
+        .when(first != "n", NUMBER)
     )
 
 
-def is_integer_or_null(value: Column) -> Column:
-    """True if a variant is absent, JSON null or a JSON integer of at most 64 bits."""
-    return value.isNull() | F.schema_of_variant(value).isin("BIGINT", "VOID")
+def json_text(value: Column) -> Column:
+    """The content of a marked string, or the JSON text of any other value but null."""
+    unmarked = F.regexp_replace(value, r""":(?:"([-+.\w]+)'"|(")')""", ":$1$2")
+    return (
+        F.when(value.startswith("'"), F.substr(value, F.lit(2)))
+        .when(~value.endswith("'"), unmarked)
+        .when(value != "null'", _token(value))
+    )
 
 
-def json_numbers(variants: Column) -> Column:
-    """An array of variants as doubles.
+def json_integer(value: Column) -> Column:
+    """A marked JSON integer of at most 64 bits; null for anything else."""
+    return _token(value).try_cast("bigint")
 
-    Finite numbers, booleans and numeric text count as numbers; everything else gives null.
-    """
 
-    def number(value: Column) -> Column:
-        is_text = F.schema_of_variant(value) == "STRING"
-        return F.when(is_text, parse_number(value.cast("string"))).otherwise(
-            value.try_cast("double")
-        )
+def json_number(value: Column) -> Column:
+    """A marked value as a double: finite numbers, booleans and numeric text count, nothing else."""
+    return finite_or_null(
+        F.when(value.startswith("'"), parse_number(F.substr(value, F.lit(2))))
+        .when(value == "true'", 1.0)
+        .when(value == "false'", 0.0)
+        .otherwise(_token(value).try_cast("double"))
+    )
+
+
+def _token(value: Column) -> Column:
+    return F.substring_index(value, "'", 1)
+
 
-    return F.transform(F.transform(variants, number), finite_or_null)
+def _struct(keys: Iterable[str]) -> StructType:
+    return StructType([StructField(key, StringType()) for key in dict.fromkeys(keys)])

@@ -87,14 +87,20 @@ def timed(events: DataFrame) -> DataFrame:
 def cleaning_audit(events: DataFrame) -> DataFrame:
     """One row that says what each cleaning rule removes from a raw log and what remains."""
     require_event_log(events)
-    no_user, kept = is_missing(events, USER), survives_cleaning(events)
+    *counts, first_ts, last_ts = cleaning_counts(events, F.lit(True))
+    users = F.count_distinct(F.when(survives_cleaning(events), F.col(USER))).alias("users")
+    return events.agg(*counts, users, first_ts, last_ts)
+
+
+def cleaning_counts(rows: DataFrame, is_event: Column) -> list[Column]:
+    """The aggregates of :func:`cleaning_audit` that need no shuffle, over the rows that count."""
+    no_user, kept = is_missing(rows, USER), is_event & survives_cleaning(rows)
     kept_ts = F.when(kept, F.col("ts"))
-    return events.agg(
-        F.count("*").alias("raw_events"),
-        F.count_if(no_user).alias("missing_user"),
-        F.count_if(~no_user & is_leaky_page()).alias("leaky_page"),
+    return [
+        F.count_if(is_event).alias("raw_events"),
+        F.count_if(is_event & no_user).alias("missing_user"),
+        F.count_if(is_event & ~no_user & is_leaky_page()).alias("leaky_page"),
         F.count_if(kept).alias("kept_events"),
-        F.count_distinct(F.when(kept, F.col(USER))).alias("users"),
         F.min(kept_ts).alias("first_ts"),
         F.max(kept_ts).alias("last_ts"),
-    )
+    ]

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from lapsewatch.functions.json_text import json_numbers, with_json_object
+from lapsewatch.functions.json_text import json_member_object, json_number, with_json_object
 from lapsewatch.operators.copies import drop_copies
 from lapsewatch.schema import FEATURES, USER
 
@@ -34,8 +33,8 @@ def validate_payloads(requests: DataFrame, features: Sequence[str] = FEATURES) -
         .otherwise("bad_fields")
     )
     return (
-        with_json_object(requests, "payload", _variant_fields(features), "_body")
-        .withColumn("_numbers", json_numbers(_values(body, features)))
+        with_json_object(requests, "payload", features, "_body")
+        .withColumn("_numbers", F.transform(_values(body, features), json_number))
         .withColumn("bad_fields", F.when(body.isNotNull(), F.array_join(failing, ",")))
         .withColumns({"is_valid": reason == "ok", "reason": reason})
         .withColumns({name: numbers[index] for index, name in enumerate(features)})
@@ -56,22 +55,16 @@ def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     An absent feature is 0 and extra keys are ignored, but a value that is present and not
     numeric is null. Requests whose payload is no JSON object give no rows.
     """
-    fields = _variant_fields(features)
-    outer = StructType([*fields, StructField(WRAPPER_KEY, StringType())])
-    body = F.col("_body")
-    wrapped = F.when(
-        body[WRAPPER_KEY].startswith("{"),
-        F.from_json("payload", StructType([StructField(WRAPPER_KEY, fields)]))[WRAPPER_KEY],
-    )
+    keys, body = [*features, WRAPPER_KEY], F.col("_body")
     inner, values, index = F.col("_inner"), F.col("_values"), F.col("_index")
     chosen = F.when(inner.isNull(), _values(body, features)).otherwise(_values(inner, features))
     absent = F.get(values, index).isNull()
     return (
-        with_json_object(requests, "payload", outer, "_body")
+        with_json_object(requests, "payload", keys, "_body")
         .where(body.isNotNull())
-        .withColumn("_inner", wrapped)
+        .withColumn("_inner", json_member_object(body[WRAPPER_KEY], keys))
         .select("request_id", chosen.alias("_values"))
-        .select("*", F.posexplode(json_numbers(values)).alias("_index", "_number"))
+        .select("*", F.posexplode(F.transform(values, json_number)).alias("_index", "_number"))
         .select(
             "request_id",
             (index + 1).alias("place"),
@@ -82,9 +75,5 @@ def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _variant_fields(features: Sequence[str]) -> StructType:
-    return StructType([StructField(name, VariantType()) for name in features])
-
-
 def _values(body: Column, features: Sequence[str]) -> Column:
-    return F.array(*[body[name] for name in features]).cast("array<variant>")
+    return F.array(*[body[name] for name in features]).cast("array<string>")

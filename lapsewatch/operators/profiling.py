@@ -131,29 +131,46 @@ def describe_numeric(table: DataFrame) -> DataFrame:
         .groupBy(F.col("feature").alias("column_name"), "value")
         .agg(F.count("*").alias("rows"))
     )
-    quartiles = (
-        running_totals(counts, ["column_name"], F.col("value"), ["rows"])
-        .groupBy("column_name")
-        .agg(*named({name: _interpolated(share) for name, share in QUARTILES.items()}))
-    )
-    return summary.join(quartiles, "column_name", "left").select(
+    return summary.join(_quartiles(counts, "column_name"), "column_name", "left").select(
         "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
+def describe_values(rows: DataFrame, group: str, value: Column) -> DataFrame:
+    """Like :func:`describe_numeric`, for any number of groups. Distinct values are range-sorted."""
+    finite = rows.select(group, value.alias("value")).where(is_finite("value"))
+    moments = finite.groupBy(group).agg(*_moments(F.col("value")))
+    counts = finite.groupBy(group, "value").agg(F.count("*").alias("rows"))
+    return moments.join(_quartiles(counts, group), group).select(
+        group, "mean", "std", "min_value", *QUARTILES, "max_value"
+    )
+
+
+def _quartiles(counts: DataFrame, group: str) -> DataFrame:
+    return (
+        running_totals(counts, [group], F.col("value"), ["rows"])
+        .groupBy(group)
+        .agg(*named({name: _interpolated(share) for name, share in QUARTILES.items()}))
+    )
+
+
+def _moments(value: Column) -> list[Column]:
+    least, greatest, count = F.min(value), F.max(value), F.count(value)
+    std = F.when((least == greatest) & (count > 1), 0.0).otherwise(F.stddev_samp(value))
+    return [
+        count.alias("value_count"),
+        F.avg(value).alias("mean"),
+        std.alias("std"),
+        least.alias("min_value"),
+        greatest.alias("max_value"),
+    ]
+
+
 def _sketch_columns(table: DataFrame, shares: Sequence[float]) -> DataFrame:
     def statistics(name: str) -> Column:
         value = finite_or_null(as_number(table, name))
-        least, greatest, count = F.min(value), F.max(value), F.count(value)
-        std = F.when((least == greatest) & (count > 1), 0.0).otherwise(F.stddev_samp(value))
-        return F.struct(
-            count.alias("value_count"),
-            F.avg(value).alias("mean"),
-            std.alias("std"),
-            least.alias("min_value"),
-            greatest.alias("max_value"),
-            F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("quantiles"),
-        )
+        quantiles = F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("quantiles")
+        return F.struct(*_moments(value), quantiles)
 
     names = numeric_columns(table)
     if not names:

@@ -3,44 +3,50 @@
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.cleaning import clean_events, cleaning_audit
+from lapsewatch.operators.cleaning import clean_events, cleaning_audit, cleaning_counts
 from lapsewatch.operators.features import FeatureView, labelled_features
 from lapsewatch.operators.history import weekly_snapshots
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.plans.reporting import publish_report
 from lapsewatch.session import use_all_cores
-from lapsewatch.sources.event_log import LINE_STATUSES, accepted_events, parse_event_lines
+from lapsewatch.sources.event_log import ACCEPTED, LINE_STATUSES, accepted_events, parse_event_lines
 from lapsewatch.sources.inputs import is_table, read_lines, read_table
 from lapsewatch.sources.tables import Table
 
 
-def ingest_event_log(lines: DataFrame, output: str) -> DataFrame:
+def ingest_event_log(lines: DataFrame, output: str, extra_fields: str | None = None) -> DataFrame:
     """Load JSON-lines event files into a typed table and set unreadable lines aside.
 
     One pass writes the table ``lines``, whose partition 'accepted' holds the events and whose
     partition 'rejected' is the quarantine. Both appear together or not at all, and a rerun
-    replaces them. Returns the events.
+    replaces them. Returns the events, with any declared ``extra_fields``.
     """
-    spark = lines.sparkSession
-    table = Table(spark, f"{output}/lines", partition_by="status")
-    parsed = table.replace(parse_event_lines(use_all_cores(lines)))
-    counts = dict.fromkeys(LINE_STATUSES, 0) | dict(parsed.groupBy("status").count().collect())
-    publish_report(spark, f"{output}/ingest_report", counts)
-    return accepted_events(parsed)
+    return _ingest(lines, output, extra_fields)[0]
 
 
-def open_event_log(spark: SparkSession, path: str, output: str) -> DataFrame:
+def open_event_log(
+    spark: SparkSession, path: str, output: str, extra_fields: str | None = None
+) -> DataFrame:
     """The raw events at a path: an event table, ingested lines, or JSON lines.
 
     JSON lines are ingested into ``output`` first, so that they are parsed only once.
     """
+    return open_audited_log(spark, path, output, extra_fields)[0]
+
+
+def open_audited_log(
+    spark: SparkSession, path: str, output: str, extra_fields: str | None = None
+) -> tuple[DataFrame, dict | None]:
+    """Like :func:`open_event_log`, with the cleaning counts if ingesting gave them for free."""
     rows = read_table(spark, path) if is_table(spark, path) else read_lines(spark, path)
     if "raw_line" not in rows.columns:
-        return rows.withColumnsRenamed({"userId": "user_id", "sessionId": "session_id"})
-    return accepted_events(rows) if "status" in rows.columns else ingest_event_log(rows, output)
+        return rows.withColumnsRenamed({"userId": "user_id", "sessionId": "session_id"}), None
+    if "status" in rows.columns:
+        return accepted_events(rows), None
+    return _ingest(rows, output, extra_fields)
 
 
 def process_event_log(
@@ -48,19 +54,20 @@ def process_event_log(
     output: str,
     rule: LabelRule = DEFAULT_RULE,
     view: FeatureView = labelled_features,
+    audit: dict | None = None,
 ) -> DataFrame:
     """Store the 19 features and the churn label of every user of a raw log.
 
     The ``view`` decides which events enter the features; by default all do. Writes the table
     ``features`` and a report of the rows that cleaning dropped and of the class sizes. Returns
-    the stored table.
+    the stored table. An ``audit`` from :func:`open_audited_log` saves one pass over the events.
     """
     spark = events.sparkSession
-    audit = cleaning_audit(events).drop("users").first()
-    rule = replace(rule, cutoff_ts=rule.cutoff_for(audit.last_ts))
+    audit = audit or cleaning_audit(events).drop("users").first().asDict()
+    rule = replace(rule, cutoff_ts=rule.cutoff_for(audit["last_ts"]))
     users = Table(spark, f"{output}/features").replace(view(clean_events(events), rule))
     report = {
-        "cleaning": audit.asDict(),
+        "cleaning": audit,
         "label_rule": asdict(rule),
         "classes": class_balance(users).first().asDict(),
     }
@@ -81,3 +88,15 @@ def backfill_snapshots(
         snapshots = snapshots.where(F.col("cutoff_ts").isin(*cutoffs))
     table = Table(events.sparkSession, f"{output}/snapshots", partition_by="cutoff_ts")
     return table.replace_partitions(snapshots)
+
+
+def _ingest(lines: DataFrame, output: str, extra_fields: str | None) -> tuple[DataFrame, dict]:
+    """The stored events and their cleaning counts, which are taken while they are written."""
+    spark, status, seen = lines.sparkSession, F.col("status"), Observation()
+    parsed = parse_event_lines(use_all_cores(lines), extra_fields)
+    by_status = [F.count_if(status == name).alias(name) for name in LINE_STATUSES]
+    observed = parsed.observe(seen, *by_status, *cleaning_counts(parsed, status == ACCEPTED))
+    stored = Table(spark, f"{output}/lines", partition_by="status").replace(observed)
+    counts = seen.get
+    publish_report(spark, f"{output}/ingest_report", {s: counts.pop(s) for s in LINE_STATUSES})
+    return accepted_events(stored), counts

@@ -35,8 +35,8 @@ def user_features_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, labelled feature table that the raw JSON lines give."""
     output = new_work_folder(spark, "process")
-    events = jobs.open_event_log(spark, table_path(data_dir, "event_lines"), output)
-    return jobs.process_event_log(events, output)
+    events, audit = jobs.open_audited_log(spark, table_path(data_dir, "event_lines"), output)
+    return jobs.process_event_log(events, output, audit=audit)
 
 
 def weekly_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

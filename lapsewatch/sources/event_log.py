@@ -1,50 +1,50 @@
 """Turn the lines of JSON-lines event files into typed events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from lapsewatch.functions.event_time import utc_date
-from lapsewatch.functions.json_text import is_integer_or_null, with_json_object
+from lapsewatch.functions.json_text import json_integer, json_kind, json_text, with_json_object
 
 ACCEPTED, REJECTED, SKIPPED = LINE_STATUSES = ("accepted", "rejected", "skipped")
+NO_OBJECT = "not one JSON object"
 
-# The keys of an event. The integers are read as variants to tell a wrong type from a null.
-_EVENT_KEYS = (
-    StructType()
-    .add("ts", VariantType())
-    .add("userId", StringType())
-    .add("page", StringType())
-    .add("sessionId", VariantType())
-    .add("level", StringType())
-    .add("gender", StringType())
-)
+_EVENT_KEYS = ("ts", "userId", "page", "sessionId", "level", "gender")
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, extra_fields: str | None = None) -> DataFrame:
     """Give every ``(file_name, raw_line)`` a ``status``, without a shuffle.
 
     Blank lines are skipped. A line is accepted if it is one JSON object whose ``ts`` and
     ``sessionId`` are absent, null or integers. Other lines are rejected: they have no user, and
     they alone keep their text, along with a ``reason``.
+
+    ``extra_fields``, such as 'seconds double, received_at timestamp_ntz', declares further keys to
+    keep. A value that is not of its declared type becomes null.
     """
-    event = F.col("event")
+    event, extras = F.col("event"), StructType.fromDDL(extra_fields or "struct<>")
+
+    def is_no_integer(key: str) -> Column:
+        return json_integer(event[key]).isNull() & json_kind(event[key]).isNotNull()
+
     fault = (
-        F.when(event.isNull(), "not one JSON object")
-        .when(~is_integer_or_null(event["ts"]), "ts is not an integer")
-        .when(~is_integer_or_null(event["sessionId"]), "sessionId is not an integer")
+        F.when(event.isNull(), NO_OBJECT)
+        .when(is_no_integer("ts"), "ts is not an integer")
+        .when(is_no_integer("sessionId"), "sessionId is not an integer")
     )
     blank, rejected = F.trim("raw_line") == "", F.col("reason").isNotNull()
     return (
-        with_json_object(lines, "raw_line", _EVENT_KEYS, "event")
+        with_json_object(lines, "raw_line", [*_EVENT_KEYS, *extras.names], "event")
         .withColumn("reason", F.when(~blank, fault))
         .select(
-            F.when(~rejected, event["userId"]).alias("user_id"),
-            event["ts"].try_cast("bigint").alias("ts"),
-            event["page"].alias("page"),
-            event["sessionId"].try_cast("bigint").alias("session_id"),
-            event["level"].alias("level"),
-            event["gender"].alias("gender"),
+            F.when(~rejected, json_text(event["userId"])).alias("user_id"),
+            json_integer(event["ts"]).alias("ts"),
+            json_text(event["page"]).alias("page"),
+            json_integer(event["sessionId"]).alias("session_id"),
+            json_text(event["level"]).alias("level"),
+            json_text(event["gender"]).alias("gender"),
+            *[json_text(event[f.name]).try_cast(f.dataType).alias(f.name) for f in extras],
             "file_name",
             F.when(rejected, F.col("raw_line")).alias("raw_line"),
             "reason",

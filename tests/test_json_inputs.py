@@ -4,10 +4,11 @@ import json
 
 import pytest
 
+from lapsewatch.operators.json_fields import parse_any_fields, profile_fields
 from lapsewatch.operators.payloads import align_features, validate_payloads
 from lapsewatch.schema import LINE_SCHEMA
 from lapsewatch.session import small_table
-from lapsewatch.sources.event_log import parse_event_lines
+from lapsewatch.sources.event_log import accepted_events, parse_event_lines, rejected_lines
 from tests.support import rows_by
 
 NOT_ONE_OBJECT = [
@@ -16,6 +17,11 @@ NOT_ONE_OBJECT = [
     '{"ts": 5}{"ts": 6}',
     '{"ts": 5},{"ts": 6}',
     '{"ts": 5},{"_seal": 0}]} forged',
+    '{}],"items":[{"userId":"forged","ts":5}',
+    '{}],"items":[{},{"userId":"forged","ts":5}',
+    '{"ts": 5.}',
+    '{"ts": nullx}',
+    '{"ts": 1 2}',
     '[{"ts": 5}]',
     "{'ts': 5}",
     '{"ts": 5,}',
@@ -36,7 +42,12 @@ ACCEPTED = {
     '{"userid": "a", "TS": "x", "nested": {"userId": "b", "ts": 1}}': (None, None),
     '{"userId": "\\u00e9\\ud83d\\ude00 ", "ts": null}': ("é😀 ", None),
     '{"userId": true, "ts": 9223372036854775807}': ("true", 2**63 - 1),
-    '{"userId": [1, {"a": 2}]}': ('[1,{"a":2}]', None),
+    '{"userId": [1, {"a": 2.50, "b": "\'", "c": null}]}': ('[1,{"a":2.50,"b":"\'","c":null}]', None),
+    '{"userId":"a","ts":{"k":1,"k":2},"ts":5}': ("a", 5),
+    '{"userId": 17.50}': ("17.50", None),
+    '{"userId": 1e2}': ("1e2", None),
+    '{"x": ["a", ": 1", "\\"", ":"], "\\u0074s" : 7, "userId": "null\'"}': ("null'", 7),
+    '{"userId": "' + '\\":' * 50_000 + '"}': ('":' * 50_000, None),
 }
 NOT_INTEGERS = ['"5"', "5.0", "5e0", "true", '""', "[5]", "9223372036854775808"]
 
@@ -74,7 +85,7 @@ def test_blank_lines_are_skipped(spark):
 def test_which_payload_values_are_numbers(spark):
     numbers = {"-3": -3, "0.1": 0.1, "1e2": 100, "true": 1, "false": 0, '" +.5 "': 0.5, '"7."': 7}
     others = ["null", "[1]", "{}", "1e999", '"true"', '""', '"1d"', '"NaN"', '"1e999"', '"1\\n"']
-    values = [*numbers, *others]
+    values = [*numbers, *others, '{"a":1,"a":2}']
     checked = validate_payloads(requests(spark, [f'{{"x": {value}}}' for value in values]), ["x"])
     by_value = {values[row.request_id]: (row.x, row.is_valid) for row in checked.collect()}
     assert by_value == {value: (numbers.get(value), value in numbers) for value in values}
@@ -93,9 +104,9 @@ def test_alignment_fills_only_absent_features(spark):
         {"b": None, "extra": 1},
         {"a": 1, "user_features": {"b": "2"}},
         {"a": 1, "user_features": json.dumps({"a": 9})},
-        [1],
     ]
-    aligned = align_features(requests(spark, map(json.dumps, payloads)), ["a", "b"])
+    texts = [*map(json.dumps, payloads), '{"a": {"k": 1, "k": 2}, "b": 3}', *NOT_ONE_OBJECT]
+    aligned = align_features(requests(spark, texts), ["a", "b"])
     assert sorted(map(tuple, aligned.collect())) == [
         (0, 1, "a", 0.0, True),
         (0, 2, "b", None, False),
@@ -103,4 +114,25 @@ def test_alignment_fills_only_absent_features(spark):
         (1, 2, "b", 2.0, False),
         (2, 1, "a", 1.0, False),
         (2, 2, "b", 0.0, True),
+        (3, 1, "a", None, False),
+        (3, 2, "b", 3.0, False),
+    ]
+
+
+def test_unknown_fields_are_kept_and_profiled(spark):
+    lines = [
+        '{"a": "x", "a": 1, "A": null, "\\u0062": {"c": 1, "c": 2}}',
+        '{"a": 4.0, "b": "7", "_seal": true}',
+        '{"a": 1e999, "b": "{"}',
+        "{}",
+        " ",
+        "[1]",
+    ]
+    parsed = parse_any_fields(small_table(spark, [("f", line) for line in lines], LINE_SCHEMA))
+    assert rejected_lines(parsed).collect() == [("f", "[1]", "not one JSON object")]
+    assert sorted(profile_fields(accepted_events(parsed)).collect()) == [
+        ("A", 0, 0, 0, 0, 4, *[None] * 7),
+        ("_seal", 0, 0, 1, 0, 3, *[None] * 7),
+        ("a", 3, 0, 0, 0, 1, 2.5, pytest.approx(4.5**0.5), 1, 1.75, 2.5, 3.25, 4),
+        ("b", 0, 2, 0, 1, 1, *[None] * 7),
     ]
