@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import run_concurrently
-from lapsewatch.models.families import FAMILIES, LOGISTIC_REGRESSION, Family, Setting
+from lapsewatch.models.families import (
+    BOOSTING_FAMILIES,
+    FAMILIES,
+    LOGISTIC_REGRESSION,
+    Family,
+    Setting,
+)
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.training_set import VARIANTS, TrainingSet, training_set
 from lapsewatch.operators.metrics import CLASS_METRICS, as_scored, binary_metrics
@@ -47,9 +53,13 @@ class Candidate:
 
     def fit(self, train: TrainingSet, setting: Setting | None = None) -> Scorer:
         """Fit on the variant's rows. What the setting leaves out takes the family's default."""
+        return self.fit_together(train, [setting or {}])[0]
+
+    def fit_together(self, train: TrainingSet, settings: Sequence[Setting]) -> list[Scorer]:
+        """Like :meth:`fit`, for several settings that the family can serve with one fit."""
         if train.counts.classes < 2:
             raise ValueError("The train rows do not hold both classes")
-        return self.family.fit(train, **(setting or {}))
+        return self.family.fit_together(train, settings)
 
 
 CANDIDATES = tuple(Candidate(family, variant) for family in FAMILIES for variant in VARIANTS)
@@ -122,10 +132,11 @@ def compare_candidates(
     """
     sets = _training_sets(data, {candidate.variant for candidate in candidates})
     validation = materialize(data.split(VALIDATION))
-    contests = [
-        partial(_assess, candidate, sets[candidate.variant], validation) for candidate in candidates
-    ]
-    return Leaderboard(run_concurrently(validation.sparkSession, contests))
+    # Boosting takes by far the most passes, so it must not be the one to wait for a thread.
+    queue = sorted(candidates, key=lambda candidate: candidate.family not in BOOSTING_FAMILIES)
+    contests = [partial(_assess, each, sets[each.variant], validation) for each in queue]
+    standings = run_concurrently(validation.sparkSession, contests)
+    return Leaderboard([standings[queue.index(candidate)] for candidate in candidates])
 
 
 def held_out_scores(

@@ -2,12 +2,14 @@
 
 import inspect
 import math
-from collections.abc import Callable, Mapping, Sequence
+import random
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel, classification
 from pyspark.sql import functions as F
 
+from lapsewatch.models.logistic import fit_logistic_regressions
 from lapsewatch.models.scorers import VECTOR, LinearModel, MllibModel, Scorer
 from lapsewatch.models.training_set import TrainingSet, as_vectors, spread
 from lapsewatch.operators.ordering import random_key
@@ -18,8 +20,6 @@ from lapsewatch.session import materialize
 
 type Setting = Mapping[str, int | float | str]
 
-# At this tolerance the logistic objective has settled to about six digits.
-_SOLVER_TOLERANCE = 1e-4
 # A network does far more arithmetic per row than the other families, so it uses smaller tasks.
 _NETWORK_ROWS_PER_TASK = 250
 
@@ -56,6 +56,61 @@ class Family:
         _, *parameters = inspect.signature(self.fit).parameters.values()
         return {parameter.name: parameter.default for parameter in parameters}
 
+    def spread_over(self, ranges: Mapping[str, Range], count: int) -> list[Setting]:
+        """``count`` settings that cover the ranges evenly."""
+        return range_settings(ranges, count)
+
+    def shared_part(self, setting: Setting) -> Hashable:
+        """Settings that are equal in this can be given to :meth:`fit_together`."""
+        return tuple(setting.items())
+
+    def fit_together(self, train: TrainingSet, settings: Sequence[Setting]) -> list[Scorer]:
+        """One model per setting, for about the cost of one."""
+        return [self.fit(train, **settings[0])] * len(settings)
+
+
+class LogisticFamily(Family):
+    """All of its settings share their passes over the rows."""
+
+    def shared_part(self, setting: Setting) -> Hashable:
+        return ()
+
+    def fit_together(self, train: TrainingSet, settings: Sequence[Setting]) -> list[Scorer]:
+        complete = [tuple({**self.defaults, **setting}.values()) for setting in settings]
+        return fit_logistic_regressions(train, complete)
+
+
+@dataclass(frozen=True)
+class EnsembleFamily(Family):
+    """Settings that differ only in ``trees`` share a fit: the smaller are its first trees."""
+
+    sizes_per_fit: int = 1
+
+    def spread_over(self, ranges: Mapping[str, Range], count: int) -> list[Setting]:
+        """Every trial has its own number of trees, and neighbours in that share all else."""
+        if "trees" not in ranges:
+            return range_settings(ranges, count)
+        sizes = sorted(setting["trees"] for setting in range_settings(ranges, count))
+        fits = range_settings(ranges, math.ceil(count / self.sizes_per_fit))
+        return [{**fits[n * len(fits) // count], "trees": size} for n, size in enumerate(sizes)]
+
+    def shared_part(self, setting: Setting) -> Hashable:
+        return tuple(entry for entry in setting.items() if entry[0] != "trees")
+
+    def fit_together(self, train: TrainingSet, settings: Sequence[Setting]) -> list[Scorer]:
+        sizes = [setting.get("trees", self.defaults["trees"]) for setting in settings]
+        largest = self.fit(train, **{**settings[0], "trees": max(sizes)})
+        return [largest if size == max(sizes) else largest.first_trees(size) for size in sizes]
+
+
+def range_settings(ranges: Mapping[str, Range], count: int, seed: int = SEED) -> list[Setting]:
+    """A seeded Latin hypercube: each range is cut in ``count`` parts, and each part is hit once."""
+    chance, settings = random.Random(seed), [{} for _ in range(count)]
+    for name, span in ranges.items():
+        for setting, part in zip(settings, chance.sample(range(count), count), strict=True):
+            setting[name] = span.at((part + chance.random()) / count)
+    return settings
+
 
 def fit_random_forest(
     train: TrainingSet, trees=50, max_depth=10, min_leaf=1, max_features="sqrt"
@@ -79,24 +134,8 @@ def fit_decision_tree(train: TrainingSet, max_depth=8, min_leaf=1, criterion="gi
 
 
 def fit_logistic_regression(train: TrainingSet, c=1.0, max_iterations=200) -> LinearModel:
-    """Minimise ``c`` times the weighted logistic loss plus half the squared coefficients.
-
-    Activity counts are nearly collinear, which costs the solver hundreds of passes. It is run on
-    their principal axes instead: a rotation changes neither the loss nor the penalty, and there
-    it needs a few dozen.
-    """
-    rotated, axes = train.on_principal_axes()
-    # MLlib averages the loss over the weights, which add up to the number of users.
-    fitted = classification.LogisticRegression(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        regParam=1 / (c * train.counts.users),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=_SOLVER_TOLERANCE,
-    ).fit(rotated)
-    coefficients = axes @ fitted.coefficients.toArray()
-    return LinearModel(train.features, tuple(coefficients.tolist()), fitted.intercept)
+    """Minimise ``c`` times the weighted logistic loss plus half the squared coefficients."""
+    return fit_logistic_regressions(train, [(c, max_iterations)])[0]
 
 
 def fit_gradient_boosting(
@@ -185,7 +224,7 @@ _BOOSTING_RANGES = {
     "min_leaf": Range(1, 10),
 }
 
-RANDOM_FOREST = Family(
+RANDOM_FOREST = EnsembleFamily(
     "random_forest",
     fit_random_forest,
     grid={
@@ -195,25 +234,27 @@ RANDOM_FOREST = Family(
         "max_features": ("sqrt", "log2", "all"),
     },
     ranges={"trees": Range(50, 400), "max_depth": Range(3, 20), "min_leaf": Range(1, 10)},
+    sizes_per_fit=5,
 )
-LOGISTIC_REGRESSION = Family(
+LOGISTIC_REGRESSION = LogisticFamily(
     "logistic_regression",
     fit_logistic_regression,
     grid={"c": (0.1, 1.0, 10.0), "max_iterations": (200, 500, 1000)},
     ranges={"c": Range(0.01, 100.0, logarithmic=True), "max_iterations": Range(100, 2000)},
 )
-GRADIENT_BOOSTING = Family(
+GRADIENT_BOOSTING = EnsembleFamily(
     "gradient_boosting",
     fit_gradient_boosting,
     grid={**_BOOSTING_GRID, "min_leaf": (1, 2, 4)},
     ranges={"trees": Range(50, 400), **_BOOSTING_RANGES},
+    sizes_per_fit=10,
 )
 DECISION_TREE = Family(
     "decision_tree",
     fit_decision_tree,
     grid={"max_depth": (3, 5, 10, 30), "min_leaf": (1, 2, 4), "criterion": ("gini", "entropy")},
 )
-SCALED_BOOSTING = Family(
+SCALED_BOOSTING = EnsembleFamily(
     "scaled_boosting",
     fit_scaled_boosting,
     grid={
@@ -228,6 +269,7 @@ SCALED_BOOSTING = Family(
         "row_share": Range(0.5, 1.0),
         "feature_share": Range(0.5, 1.0),
     },
+    sizes_per_fit=10,
 )
 NEURAL_CLASSIFIER = Family("neural_classifier", fit_neural_classifier)
 

@@ -8,14 +8,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.scorers import LinearModel, MllibModel, Scorer
+from lapsewatch.concurrency import run_concurrently
+from lapsewatch.functions.numeric import column
+from lapsewatch.models.scorers import BlendedModel, LinearModel, Member, MllibModel, Scorer
 from lapsewatch.operators.scaling import Scaling
+from lapsewatch.schema import LABEL
 from lapsewatch.session import utc_now
 from lapsewatch.sources.files import Document, Folder
 from lapsewatch.sources.inputs import is_table, read_table
@@ -32,7 +36,8 @@ class ModelPackage:
     """A model as it is stored, served and monitored.
 
     ``performance`` holds the baseline metrics that are known. ``candidate`` names the recipe
-    that produced the model, so that retraining can follow it again.
+    that produced the model, so that retraining can follow it again. ``baseline`` holds the users
+    that it was trained on, against whom data drift is tested.
     """
 
     name: str
@@ -40,6 +45,7 @@ class ModelPackage:
     performance: Mapping[str, float] = field(default_factory=dict)
     trained_at: datetime = field(default_factory=utc_now)
     candidate: str | None = None
+    baseline: DataFrame | None = field(default=None, compare=False)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -69,13 +75,6 @@ def save_package(
     the old package or the new one, never a mixture.
     """
     path, model = f"{folder}/{package.folder_name(stage)}", package.model
-    if isinstance(model, LinearModel):
-        stored = {"coefficients": model.coefficients, "intercept": model.intercept}
-    else:
-        stored = {"pipeline": f"pipeline-{uuid.uuid4().hex[:12]}"}
-        model.pipeline.save(f"{path}/{stored['pipeline']}")
-        if model.scaling:
-            stored["scaling"] = asdict(model.scaling)
     _metadata(spark, path).publish(
         {
             "model_name": package.name,
@@ -85,7 +84,8 @@ def save_package(
             "performance": dict(package.performance),
             "feature_columns": package.features,
             "feature_count": len(package.features),
-            "model": stored,
+            "model": _save_model(spark, model, path),
+            "baseline": _save_baseline(package, path),
         }
     )
     return path
@@ -95,12 +95,16 @@ def load_package(spark: SparkSession, path: str) -> ModelPackage:
     """Load what :func:`save_package` wrote, from its path alone."""
     with _reading_package(path):
         metadata = _metadata(spark, path).read()
+        features, baseline = tuple(metadata["feature_columns"]), metadata.get("baseline")
+        if len(features) != metadata["feature_count"]:
+            raise ValueError("the feature list does not match the feature count")
         return ModelPackage(
             name=metadata["model_name"],
-            model=_load_model(spark, path, metadata),
+            model=_load_model(spark, path, features, metadata),
             performance=known_metrics(metadata["performance"]),
             trained_at=datetime.fromisoformat(metadata["training_timestamp"]),
             candidate=metadata["candidate"],
+            baseline=spark.read.parquet(f"{path}/{baseline}") if baseline else None,
         )
 
 
@@ -168,10 +172,43 @@ def _linear_package(row: Row) -> ModelPackage:
     return ModelPackage(row.model_name, model, performance, row.training_timestamp)
 
 
-def _load_model(spark: SparkSession, path: str, metadata: dict) -> Scorer:
-    features, stored = tuple(metadata["feature_columns"]), metadata["model"]
-    if len(features) != metadata["feature_count"]:
-        raise ValueError("the feature list does not match the feature count")
+def _save_baseline(package: ModelPackage, path: str) -> str | None:
+    """Write the baseline's labels and the package's features, but no user ids."""
+    if package.baseline is None:
+        return None
+    name = f"baseline-{uuid.uuid4().hex[:12]}"
+    kept = [each for each in package.baseline.columns if each in (*package.features, LABEL)]
+    package.baseline.select(*map(column, kept)).write.parquet(f"{path}/{name}")
+    return name
+
+
+def _save_model(spark: SparkSession, model: Scorer, path: str) -> dict:
+    """Write whatever is too large for the metadata, and return the rest."""
+    if isinstance(model, LinearModel):
+        return {"coefficients": model.coefficients, "intercept": model.intercept}
+    if isinstance(model, BlendedModel):
+        saves = [partial(_save_model, spark, member.model, path) for member in model.members]
+        members = [
+            {**member._asdict(), "model_type": member.model.model_type, "model": stored}
+            for member, stored in zip(model.members, run_concurrently(spark, saves), strict=True)
+        ]
+        return {"members": members}
+    stored = {"pipeline": f"pipeline-{uuid.uuid4().hex[:12]}"}
+    model.pipeline.save(f"{path}/{stored['pipeline']}")
+    return stored | ({"scaling": asdict(model.scaling)} if model.scaling else {})
+
+
+def _load_model(
+    spark: SparkSession, path: str, features: tuple[str, ...], metadata: dict
+) -> Scorer:
+    stored = metadata["model"]
+    if "members" in stored:
+        loads = [partial(_load_model, spark, path, features, each) for each in stored["members"]]
+        members = [
+            Member(each["name"], each["weight"], model)
+            for each, model in zip(stored["members"], run_concurrently(spark, loads), strict=True)
+        ]
+        return BlendedModel(tuple(members))
     if "pipeline" not in stored:
         coefficients = tuple(stored["coefficients"])
         return LinearModel(features, coefficients, stored["intercept"], metadata["model_type"])

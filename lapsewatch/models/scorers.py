@@ -1,11 +1,13 @@
 """Fitted models that add ``prediction`` and ``probability`` to a table or stream of users."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import as_number, finite_or_null, holds, is_finite
@@ -43,8 +45,9 @@ class LinearModel:
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add the results, which are null for users with a feature that is not finite."""
-        outputs = linear_outputs(F.col("_margin"), F.lit(self.model_type))
-        return users.withColumn("_margin", self.margin(users)).withColumns(outputs).drop("_margin")
+        inputs = {"_margin": self.margin(users), "_model_type": F.lit(self.model_type)}
+        outputs = linear_outputs(*map(F.col, inputs))
+        return users.withColumns(inputs).withColumns(outputs).drop(*inputs)
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,59 @@ class MllibModel:
             .drop("_values", VECTOR, "rawPrediction")
         )
 
+    def first_trees(self, count: int) -> Self:
+        """The forest or boosted model that consists of this one's first ``count`` trees."""
+        (whole,) = self.pipeline.stages
+        # PySpark has no constructor for an ensemble, so that of the JVM class is called.
+        jvm, fitted = SparkSession.active()._jvm, whole._java_obj
+        boosted = isinstance(whole, GBTClassificationModel)
+        arrays = [fitted.trees(), fitted.treeWeights()] if boosted else [fitted.trees()]
+        leading = [array[:count] for array in arrays]
+        construct = getattr(jvm, fitted.getClass().getName())
+        part = type(whole)(construct(whole.uid, *leading, whole.numFeatures, whole.numClasses))
+        return replace(self, pipeline=PipelineModel([part.setFeaturesCol(VECTOR)]))
 
-type Scorer = LinearModel | MllibModel
+
+class Member(NamedTuple):
+    """One model of a blend."""
+
+    name: str
+    weight: float
+    model: "Scorer"
+
+
+@dataclass(frozen=True)
+class BlendedModel:
+    """The weighted mean of several models' probabilities. The weights add up to 1."""
+
+    members: tuple[Member, ...]
+
+    model_type = "ensemble"
+    gives_probabilities = True
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.members[0].model.features
+
+    def with_member_probabilities(self, users: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add a column per member in one pass, and also return the names of those columns."""
+        names = [f"_member_{index}" for index in range(len(self.members))]
+        for name, member in zip(names, self.members, strict=True):
+            users = member.model.score(users).withColumnRenamed("probability", name)
+        return users.drop("prediction"), names
+
+    def score(self, users: DataFrame) -> DataFrame:
+        """Add the results, which are null for users with a feature that is not finite."""
+        scored, names = self.with_member_probabilities(users)
+        mean = sum(F.col(n) * member.weight for n, member in zip(names, self.members, strict=True))
+        return (
+            scored.withColumn("probability", F.when(mean > 1, 1.0).otherwise(mean))
+            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+            .drop(*names)
+        )
+
+
+type Scorer = LinearModel | MllibModel | BlendedModel
 
 
 def feature_inputs(users: DataFrame, features: Sequence[str]) -> list[Column]:

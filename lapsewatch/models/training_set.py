@@ -1,32 +1,31 @@
 """The rows that a model is fitted on, stored once and shared by all fits that use them."""
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
-from threading import Lock
 
-import numpy as np
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import column
 from lapsewatch.models.scorers import VECTOR, feature_array
+from lapsewatch.operators.ordering import random_key, with_place
 from lapsewatch.operators.preparation import ClassCounts, TrainingData
 from lapsewatch.operators.scaling import Scaling
-from lapsewatch.schema import LABEL, TRAIN, USER
+from lapsewatch.schema import LABEL, SEED, TRAIN, USER
 from lapsewatch.session import materialize
 
 # The two ways of handling class imbalance: weigh all train rows, or use the balanced subset.
 WEIGHTED, BALANCED = VARIANTS = ("weighted", "balanced")
 
+# Trees grow with the rows that they are fitted on, and a whole model must fit one machine.
+FIT_ROWS_SETTING = "spark.lapsewatch.maxFitRows"
+MOST_FIT_ROWS = 1_000_000
+
 # A fit is hundreds of short passes, so tasks with fewer rows than this cost more than they save.
 _LEAST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
-# An axis whose squared deviations add up to less than this holds only numerical noise.
-_LEAST_VARIATION = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,33 +35,19 @@ class TrainingSet:
     rows: DataFrame
     features: tuple[str, ...]
     counts: ClassCounts
-    _lock: Lock = field(default_factory=Lock, repr=False)
 
     @cached_property
     def vectors(self) -> DataFrame:
         """The rows in the form that MLlib estimators take."""
         return as_vectors(self.rows, self.features)
 
-    def on_principal_axes(self) -> tuple[DataFrame, np.ndarray]:
-        """The vectors rotated so that they are uncorrelated, and the axes as matrix columns.
-
-        Axes along which the rows do not vary are left out. Concurrent fits share one rotation.
-        """
-        with self._lock:
-            return self._rotation
-
-    @cached_property
-    def _rotation(self) -> tuple[DataFrame, np.ndarray]:
-        pca = PCA(k=len(self.features), inputCol=VECTOR, outputCol="rotated").fit(self.vectors)
-        rotated = materialize(pca.transform(self.vectors).drop(VECTOR))
-        variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
-        kept = np.flatnonzero(variances * self.counts.users > _LEAST_VARIATION).tolist() or [0]
-        slicer = VectorSlicer(inputCol="rotated", outputCol=VECTOR, indices=kept)
-        return slicer.transform(rotated), pca.pc.toArray()[:, kept]
-
 
 def training_set(data: TrainingData, variant: str) -> TrainingSet:
-    """Store a variant's rows. Their layout depends on no input order, so seeded fits repeat."""
+    """Store a variant's rows. Their layout depends on no input order, so seeded fits repeat.
+
+    Of more rows than the session setting ``spark.lapsewatch.maxFitRows`` allows, a seeded draw
+    with the same class shares is taken.
+    """
     if variant not in VARIANTS:
         raise ValueError(f"Unknown variant {variant!r}; choose from {', '.join(VARIANTS)}")
     counts, rows = data.counts[TRAIN], data.split(TRAIN)
@@ -71,9 +56,20 @@ def training_set(data: TrainingData, variant: str) -> TrainingSet:
         rows = rows.withColumn("weight", F.lit(1.0))
         counts = ClassCounts(counts.balanced_users // 2, counts.balanced_users // 2)
     rows = rows.select(USER, *map(column, data.features), LABEL, "weight")
+    most = int(rows.sparkSession.conf.get(FIT_ROWS_SETTING, str(MOST_FIT_ROWS)))
+    if counts.users > most:
+        rows, counts = _draw(rows, counts, most)
     return TrainingSet(materialize(spread(rows, counts.users)), data.features, counts)
 
 
+def _draw(rows: DataFrame, counts: ClassCounts, size: int) -> tuple[DataFrame, ClassCounts]:
+    churned = math.ceil(size * counts.churned / counts.users)
+    drawn, place = ClassCounts(size - churned, churned), F.col("place")
+    placed, _ = with_place(rows, [LABEL, random_key(SEED, F.lit("fit"), USER), USER])
+    early = (place <= drawn.active) | (place - counts.active).between(1, drawn.churned)
+    return placed.where(early).drop("place"), drawn
+
+
 def spread(rows: DataFrame, count: int, least_per_task: int = _LEAST_ROWS_PER_TASK) -> DataFrame:
     """Deal ``count`` users out to as many tasks as they keep busy, in a repeatable order."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

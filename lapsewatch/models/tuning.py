@@ -2,27 +2,23 @@
 
 import json
 import logging
-import math
 import random
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import closing
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import product
+from itertools import batched, chain, product
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lapsewatch.concurrency import iter_concurrently
+from lapsewatch.concurrency import CONCURRENT_JOBS, run_concurrently
 from lapsewatch.models.candidates import Candidate, describe_failure
 from lapsewatch.models.families import Range, Setting
+from lapsewatch.models.package import ModelPackage
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.training_set import training_set
-from lapsewatch.operators.curves import roc_auc
-from lapsewatch.operators.metrics import as_scored, confusion_counts, with_metrics
+from lapsewatch.operators.metrics import CELLS, as_scored, model_quality
 from lapsewatch.operators.preparation import TrainingData
-from lapsewatch.operators.reshape import stack
-from lapsewatch.schema import SEED, VALIDATION
+from lapsewatch.operators.scoring import score_users
+from lapsewatch.schema import LABEL, SEED, VALIDATION
 from lapsewatch.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -30,10 +26,7 @@ logger = logging.getLogger(__name__)
 TRIAL_BUDGET = 50
 RANGE, GRID, DEFAULT = "range", "grid", "default"
 
-# The setting that multiplies the cost of an ensemble.
-_SIZE = "trees"
-# Of every so many trials, one goes to a medium and one to a large ensemble.
-_TRIALS_PER_MEDIUM, _TRIALS_PER_LARGE = 10, 25
+_NO_USERS = dict.fromkeys(CELLS, 0) | {"f1": 0.0}
 
 
 @dataclass(frozen=True)
@@ -46,6 +39,9 @@ class Trial:
     failure: str | None = None
 
 
+type _Outcome = tuple[Trial, Scorer | None]
+
+
 @dataclass(frozen=True)
 class Search:
     """All trials of a search, and the best of them with its model. Both are None if all failed."""
@@ -90,19 +86,11 @@ def grid_settings(grid: Mapping[str, Sequence], budget: int, seed: int = SEED) -
     return [settings[index] for index in chosen]
 
 
-def range_settings(ranges: Mapping[str, Range], count: int, seed: int = SEED) -> list[Setting]:
-    """A seeded Latin hypercube: each range is cut in ``count`` parts, and each part is hit once."""
-    chance, settings = random.Random(seed), [{} for _ in range(count)]
-    for name, span in ranges.items():
-        for setting, part in zip(settings, chance.sample(range(count), count), strict=True):
-            setting[name] = span.at((part + chance.random()) / count)
-    return settings
-
-
 class Tuner:
     """Searches the settings of one candidate, on that candidate's own rows and weights.
 
-    Trials run side by side, each as a distributed fit on the same stored rows.
+    Fits are distributed and run side by side on the same stored rows. Trials share a fit wherever
+    their family allows.
     """
 
     def __init__(self, data: TrainingData, candidate: Candidate, budget: int = TRIAL_BUDGET):
@@ -119,76 +107,48 @@ class Tuner:
             return search
         if family.grid and (search := self.search_grid()).best:
             return search
-        return self._extend(Search(self._candidate, DEFAULT), [family.defaults])
+        return self._search(DEFAULT, [family.defaults])
 
     def search_grid(self, grid: Mapping[str, Sequence] | None = None) -> Search:
         """Try the combinations of a grid, by default the family's."""
         settings = grid_settings(grid or self._candidate.family.grid, self._budget)
-        return self._extend(Search(self._candidate, GRID), settings)
+        return self._search(GRID, settings)
 
     def search_ranges(self, ranges: Mapping[str, Range] | None = None) -> Search:
         """Spend the budget on settings spread over ranges, by default the family's."""
-        ranges = ranges or self._candidate.family.ranges
-        if _SIZE in ranges:
-            return self._search_ensembles(ranges)
-        return self._extend(Search(self._candidate, RANGE), range_settings(ranges, self._budget))
-
-    def _search_ensembles(self, ranges: Mapping[str, Range]) -> Search:
-        """Successive halving (Jamieson and Talwalkar, 2016) over the number of trees.
-
-        Most trials explore the other settings with the fewest trees. The best of those are tried
-        with more trees, and the best of these with the most. Every trial is a whole fit on all
-        train rows, and any of them may win.
-        """
-        sizes = ranges[_SIZE]
-        promotions = [
-            (round(math.sqrt(sizes.low * sizes.high)), self._budget // _TRIALS_PER_MEDIUM),
-            (sizes.high, self._budget // _TRIALS_PER_LARGE),
-        ]
-        exploring = self._budget - sum(count for _, count in promotions)
-        settings = range_settings({**ranges, _SIZE: Range(sizes.low, sizes.low)}, exploring)
-        search = self._extend(Search(self._candidate, RANGE), settings)
-        for size, count in promotions:
-            last_stage = search.trials[len(search.trials) - len(settings) :]
-            leaders = sorted(last_stage, key=lambda trial: -trial.metrics.get("f1", -1))[:count]
-            settings = [{**trial.setting, _SIZE: size} for trial in leaders]
-            search = self._extend(search, settings)
-        return search
-
-    def _extend(self, search: Search, settings: Sequence[Setting]) -> Search:
-        """The search with these settings tried as well. Only the best model is kept."""
-        numbered = enumerate(settings, start=len(search.trials))
-        attempts = [partial(self._try, Trial(number, setting)) for number, setting in numbered]
-        tried, scores, best, best_model = [], [], search.best, search.model
-        with closing(iter_concurrently(self._validation.sparkSession, attempts)) as results:
-            for trial, model, scored in results:
-                tried.append(trial)
-                if trial.failure is None:
-                    scores.append(scored.withColumn("trial", F.lit(trial.number)))
-                    if best is None or trial.metrics["f1"] > best.metrics["f1"]:
-                        best, best_model = trial, model
-        trials = [*search.trials, *_with_auc(tried, scores)]
-        return replace(search, trials=trials, best=best and trials[best.number], model=best_model)
-
-    def _try(self, trial: Trial) -> tuple[Trial, Scorer | None, DataFrame | None]:
+        family = self._candidate.family
+        return self._search(RANGE, family.spread_over(ranges or family.ranges, self._budget))
+
+    def _search(self, method: str, settings: Sequence[Setting]) -> Search:
+        """Try the settings, a few fits at a time. Between those, only the best model is kept."""
+        by_fit = defaultdict(list)
+        for number, setting in enumerate(settings):
+            by_fit[self._candidate.family.shared_part(setting)].append(Trial(number, setting))
+        trials, leaders = [], []
+        for groups in batched(by_fit.values(), CONCURRENT_JOBS):
+            fits = [partial(self._fit, group) for group in groups]
+            tried = self._judge(list(chain(*run_concurrently(self._validation.sparkSession, fits))))
+            trials += [trial for trial, _ in tried]
+            successes = [*leaders, *[(trial, model) for trial, model in tried if model]]
+            leaders = sorted(successes, key=lambda s: (-s[0].metrics["f1"], s[0].number))[:1]
+        trials.sort(key=lambda trial: trial.number)
+        return Search(self._candidate, method, trials, *chain(*leaders))
+
+    def _fit(self, trials: list[Trial]) -> list[_Outcome]:
         try:
-            model = self._candidate.fit(self._train, trial.setting)
-            scored = materialize(
-                as_scored(model.score(self._validation)).select("label", "prediction", "score")
-            )
-            metrics = with_metrics(confusion_counts(scored, [])).first().asDict()
+            models = self._candidate.fit_together(self._train, [trial.setting for trial in trials])
         except Exception as error:
-            logger.warning("Trial %s of %s failed: %s", trial.number, self._candidate.name, error)
-            return replace(trial, failure=describe_failure(error)), None, None
-        return replace(trial, metrics=metrics), model, scored
-
-
-def _with_auc(trials: list[Trial], scores: list[DataFrame]) -> list[Trial]:
-    """Rank the stored validation scores of all trials in one job."""
-    if not scores:
-        return trials
-    by_trial = dict(roc_auc(stack(scores), ["trial"]).select("trial", "roc_auc").collect())
-    return [
-        replace(trial, metrics={**trial.metrics, "roc_auc": by_trial.get(trial.number)})
-        for trial in trials
-    ]
+            logger.warning("A fit of %s failed: %s", self._candidate.name, error)
+            return [(replace(trial, failure=describe_failure(error)), None) for trial in trials]
+        return list(zip(trials, models, strict=True))
+
+    def _judge(self, outcomes: list[_Outcome]) -> list[_Outcome]:
+        """Add the validation metrics of all models, from one aggregation."""
+        packages = [ModelPackage(str(trial.number), model) for trial, model in outcomes if model]
+        scored = materialize(as_scored(score_users(self._validation, packages, keep=[LABEL])))
+        rows = [row.asDict() for row in model_quality(scored, ["model_name"]).collect()]
+        metrics = {int(row.pop("model_name")): row for row in rows}
+        return [
+            (replace(trial, metrics=metrics.get(trial.number, _NO_USERS) if model else {}), model)
+            for trial, model in outcomes
+        ]

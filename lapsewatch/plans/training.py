@@ -17,7 +17,6 @@ from lapsewatch.models.candidates import (
     compare_candidates,
     held_out_scores,
 )
-from lapsewatch.models.families import BOOSTING_FAMILIES
 from lapsewatch.models.package import ModelPackage, known_metrics, load_package, save_package
 from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.tracking import RunTracker
@@ -37,7 +36,7 @@ from lapsewatch.operators.splitting import split_by_cohort, split_by_id
 from lapsewatch.plans.evaluation import evaluate_packages
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.preparation import prepare_training_sets
-from lapsewatch.schema import LABEL, METRICS, TEST, USER
+from lapsewatch.schema import LABEL, METRICS, TEST, TRAIN, USER
 from lapsewatch.session import materialize, small_table
 from lapsewatch.sources.tables import Table
 
@@ -50,12 +49,23 @@ _TEST_SCORES_SCHEMA = (
 )
 
 
+def measure_model(model: Scorer, users: DataFrame) -> dict:
+    """A model's counts and metrics on the users of one split; empty without any."""
+    quality = model_quality(materialize(as_scored(model.score(users))), ["split"]).first()
+    return quality.asDict() if quality else {}
+
+
 def package_model(
-    name: str, model: Scorer, candidate: Candidate, metrics: Mapping[str, float | None]
+    name: str,
+    model: Scorer,
+    candidate: Candidate | None,
+    metrics: Mapping[str, float | None],
+    baseline: DataFrame | None = None,
 ) -> ModelPackage:
     """Wrap a freshly fitted model, with those of its metrics that monitoring compares."""
-    baseline = known_metrics({metric: metrics.get(metric) for metric in METRICS})
-    return ModelPackage(name, model, baseline, candidate=candidate.name)
+    known = known_metrics({metric: metrics.get(metric) for metric in METRICS})
+    recipe = candidate and candidate.name
+    return ModelPackage(name, model, known, candidate=recipe, baseline=baseline)
 
 
 def compare_models(
@@ -135,13 +145,11 @@ def train_churn_model(
     candidates: Sequence[Candidate] = CANDIDATES,
     view: FeatureView = labelled_features,
     by_cohort: bool = False,
-    boosting_trials: int | None = None,
 ) -> DataFrame:
     """Go from a raw event log to a tuned, tested and packaged model.
 
     Users are split by id, or ``by_cohort`` so that the latest to appear are tested on. The winner
-    is tuned over ``trials`` settings. A boosting trial takes some twenty times as many passes as
-    a forest's, so a boosted winner can be given a budget of its own in ``boosting_trials``.
+    is tuned over ``trials`` settings.
 
     Besides the outputs of each step, this writes the package in ``packages`` and its report in
     ``model_reports``. Returns the test users as scored by the reloaded package, or no rows if
@@ -156,14 +164,11 @@ def train_churn_model(
     winner = compare_models(data, output, candidates).best
     if winner is None:
         raise RuntimeError(f"Every candidate failed; see {output}/leaderboard")
-    if boosting_trials is not None and winner.candidate.family in BOOSTING_FAMILIES:
-        trials = boosting_trials
     model, trials_run = _tuned_or_untuned(data, winner, output, trials)
 
     test = data.split(TEST)
-    quality = model_quality(as_scored(model.score(test)), ["split"]).first()
-    test_metrics = quality.asDict() if quality else {}
-    package = package_model(MODEL_NAME, model, winner.candidate, test_metrics)
+    test_metrics = measure_model(model, test)
+    package = package_model(MODEL_NAME, model, winner.candidate, test_metrics, data.split(TRAIN))
     package = load_package(spark, save_package(spark, package, f"{output}/packages"))
     evaluate_packages(data, [package], output)
     test_scores = package.model.score(test).select(

@@ -13,13 +13,11 @@ from lapsewatch.operators.features import forecast_features
 from lapsewatch.operators.preparation import prepare_training_data
 from lapsewatch.operators.runs import best_runs
 from lapsewatch.plans import training as jobs
+from lapsewatch.plans.ensemble import train_ensemble
 from lapsewatch.plans.upserts import upsert_run_log
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, training_data
 from lapsewatch.session import materialize, new_work_folder, small_table
 
-# Fifty boosting trials are some 18,000 Spark jobs, however few the users.
-BOOSTING_TRIALS = 8
-
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out users as scored by a weighted and by a balanced random forest."""
@@ -105,12 +103,14 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test users as scored by the model that the whole training job packages.
-
-    The winner is tuned over the default 50 trials, or over ``BOOSTING_TRIALS`` if it is boosted.
-    """
+    """The test users as scored by the model that the whole training job packages."""
     events, output = raw_events(spark, data_dir), new_work_folder(spark, "training")
-    return jobs.train_churn_model(events, output, boosting_trials=BOOSTING_TRIALS)
+    return jobs.train_churn_model(events, output)
+
+
+def train_ensemble_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out users as scored by a blend of the six families, and by each of its members."""
+    return train_ensemble(training_data(spark, data_dir), new_work_folder(spark, "ensemble"))
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.models import families, tuning
+from lapsewatch.models.blending import least_on_simplex
 from lapsewatch.models.candidates import Candidate, held_out_scores, logistic_coefficients
 from lapsewatch.models.families import DECISION_TREE, FAMILIES, LOGISTIC_REGRESSION, Range
 from lapsewatch.models.package import (
@@ -21,18 +22,20 @@ from lapsewatch.models.package import (
     save_package,
 )
 from lapsewatch.models.scorers import LinearModel
-from lapsewatch.models.training_set import BALANCED, WEIGHTED, training_set
+from lapsewatch.models.training_set import BALANCED, FIT_ROWS_SETTING, WEIGHTED, training_set
 from lapsewatch.operators.features import labelled_features
 from lapsewatch.operators.preparation import prepare_training_data
 from lapsewatch.operators.runs import best_runs
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.plans import training
+from lapsewatch.plans.ensemble import train_ensemble
 from lapsewatch.queries.inputs import baseline_users, cleaned_events
 from lapsewatch.session import materialize, small_table
 from lapsewatch.stores.runs import RunStore
 from tests.support import assert_same_rows, pairwise_auc, rows_by, users_with_signal
 
 LINEAR = LinearModel(("signal", "absent"), (2.0, 9.0), -1.0)
+ENSEMBLES = [families.RANDOM_FOREST, *families.BOOSTING_FAMILIES]
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +132,7 @@ def test_a_large_grid_is_sampled_repeatably():
 
 
 def test_range_settings_cover_every_part_of_each_range():
-    settings = tuning.range_settings({"n": Range(1, 4), "c": Range(0.01, 100.0, True)}, 4)
+    settings = families.range_settings({"n": Range(1, 4), "c": Range(0.01, 100.0, True)}, 4)
     assert sorted(setting["n"] for setting in settings) == [1, 2, 3, 4]
     assert sorted(np.floor(np.log10(setting["c"])) for setting in settings) == [-2, -1, 0, 1]
 
@@ -156,19 +159,60 @@ def test_tuning_falls_back(spark, data, output, depth_range, depth_grid, use_ran
     assert measured == pytest.approx([f1, pairwise_auc(saved.churn, saved.probability)])
 
 
-def test_only_the_leading_ensembles_are_tried_with_more_trees(data):
-    def fit(train, trees, cut):
-        return LinearModel(("signal",), (1.0,), -cut)
+@pytest.mark.parametrize("budget", [5, 50])
+@pytest.mark.parametrize("family", ENSEMBLES, ids=lambda family: family.name)
+def test_tree_counts_cover_their_whole_range(family, budget):
+    span = family.ranges["trees"]
+    sizes = sorted(setting["trees"] for setting in family.spread_over(family.ranges, budget))
+    assert len(sizes) == budget
+    for part, size in enumerate(sizes):
+        assert span.at(part / budget) <= size <= span.at((part + 1) / budget)
 
-    family = families.Family("stub", fit, ranges={"trees": Range(50, 400), "cut": Range(-3.0, 5.0)})
-    search = tuning.Tuner(data, Candidate(family, WEIGHTED), budget=25).tune()
-    assert [trial.number for trial in search.trials] == list(range(25))
-    assert [trial.setting["trees"] for trial in search.trials] == [50] * 22 + [141] * 2 + [400]
 
-    scores = [trial.metrics["f1"] for trial in search.trials]
-    assert scores[22:] == [*sorted(scores[:22], reverse=True)[:2], max(scores)]
-    assert search.best.number == scores.index(max(scores))
-    assert search.model.intercept == -search.best.setting["cut"]
+@pytest.mark.parametrize(
+    ("family", "settings"),
+    [
+        (families.SCALED_BOOSTING, [{"trees": n, "row_share": 0.8} for n in (2, 5)]),
+        (LOGISTIC_REGRESSION, [{"c": 0.01}, {"c": 50.0}]),
+    ],
+)
+def test_a_shared_fit_scores_like_separate_ones(data, family, settings):
+    train, test = training_set(data, WEIGHTED), data.split("test")
+    for setting, shared in zip(settings, family.fit_together(train, settings), strict=True):
+        assert_same_rows(shared.score(test), family.fit(train, **setting).score(test))
+
+
+def test_the_rows_of_a_fit_are_bounded_but_everyone_is_scored(spark, data):
+    whole = data.counts["train"]
+    spark.conf.set(FIT_ROWS_SETTING, "100")
+    try:
+        first, second = (training_set(data, WEIGHTED).rows for _ in range(2))
+        scores = held_out_scores(data, DECISION_TREE, [WEIGHTED])
+    finally:
+        spark.conf.unset(FIT_ROWS_SETTING)
+    assert_same_rows(first, second)
+    size, churned = first.agg(F.count("*"), F.sum("churn")).first()
+    assert size == 100 and abs(churned - 100 * whole.churned / whole.users) < 1
+    assert scores.count() == data.split("validation", "test").count()
+
+
+def test_blend_weights_beat_every_other_choice():
+    chance = np.random.default_rng(1)
+    errors = chance.normal(size=(50, 1)) + chance.normal(size=(50, 5)) * [0.2, 0.5, 1, 3, 0.4]
+    errors = np.column_stack([errors, errors[:, 0]])
+    weights, others = least_on_simplex(errors.T @ errors), chance.dirichlet([0.3] * 6, 20_000)
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    assert np.square(errors @ weights).sum() <= np.square(errors @ others.T).sum(axis=0).min()
+
+
+@pytest.mark.slow
+def test_the_ensemble_is_the_weighted_mean_of_its_members(data, output):
+    rows = train_ensemble(data, output).toPandas().set_index("user_id")
+    blended, members = rows[rows.model_name == "ensemble"], rows[rows.model_name != "ensemble"]
+    mean = (members.weight * members.probability).groupby("user_id").sum()
+    assert len(members) == 6 * len(blended) and members.weight.sum() == pytest.approx(len(blended))
+    assert np.allclose(blended.probability, mean[blended.index])
+    assert pairwise_auc(blended.churn, blended.probability) > 0.9
 
 
 def test_a_boosting_trial_fits_as_many_trees_as_its_setting_says(data):

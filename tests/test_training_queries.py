@@ -95,5 +95,5 @@ def test_each_candidate_is_tuned_by_its_own_method(spark, tiny_tables):
 def test_the_whole_training_job_ranks_the_test_users(spark, small_tables):
     rows = training.train_churn_model(spark, small_tables).toPandas()
     ((candidate, trials),) = set(zip(rows.candidate, rows.trials, strict=True))
-    assert trials == training.BOOSTING_TRIALS if "boosting" in candidate else 1 <= trials <= 50
+    assert trials == {"decision_tree": 24, "neural_classifier": 1}.get(candidate.split()[0], 50)
     assert pairwise_auc(rows.churn, rows.probability) >= 0.7
