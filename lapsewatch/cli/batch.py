@@ -4,6 +4,7 @@ from lapsewatch.cli.job import RULE, Job, command
 from lapsewatch.models.candidates import candidate_named
 from lapsewatch.operators import drift, experiments, history, labels, performance, sketches
 from lapsewatch.plans import (
+    ensemble,
     evaluation,
     events,
     exploration,
@@ -14,22 +15,37 @@ from lapsewatch.plans import (
     training,
     upserts,
 )
-from lapsewatch.sources.inputs import read_lines
+from lapsewatch.session import utc_now
 
+_CYCLE = ("packages", "model", "baseline", "drift-threshold", "trials", *RULE)
 
-@command("lines")
+
+@command("lines", "extra-fields")
 def ingest(job: Job) -> None:
     """Load JSON-lines event files into a typed table, with a quarantine."""
-    events.ingest_event_log(read_lines(job.spark, job.options.lines), job.output)
+    events.ingest_event_log(job.lines(), job.output, job.options.extra_fields)
+
+
+@command("lines")
+def profile_json(job: Job) -> None:
+    """Load JSON lines with unknown fields, and profile every field."""
+    exploration.profile_json_log(job.lines(), job.output)
 
 
 @command("events", *RULE, "view")
 def process(job: Job) -> None:
     """Store the 19 features and the churn label of every user."""
-    events.process_event_log(job.events(), job.output, job.rule(), job.view())
+    log, audit = job.audited_events()
+    events.process_event_log(log, job.output, job.rule(), job.view(), audit)
 
 
 @command("events", *RULE)
+def survival(job: Job) -> None:
+    """Estimate the time to churn, overall and by starting subscription."""
+    exploration.estimate_survival(job.events(), job.output, job.rule())
+
+
+@command("events", "extra-fields", *RULE)
 def explore(job: Job) -> None:
     """Write the exploratory report on a raw event log."""
     exploration.explore_event_log(job.events(), job.output, job.rule())
@@ -107,7 +123,7 @@ def tune(job: Job) -> None:
     training.tune_model(job.training_data(), candidate, job.output, job.options.trials, use_ranges)
 
 
-@command("events", "trials", "boosting-trials", *RULE, "view", "by-cohort")
+@command("events", "trials", *RULE, "view", "by-cohort")
 def train(job: Job) -> None:
     """Go from a raw event log to a tuned, tested and packaged model."""
     training.train_churn_model(
@@ -117,10 +133,15 @@ def train(job: Job) -> None:
         job.rule(),
         view=job.view(),
         by_cohort=job.options.by_cohort,
-        boosting_trials=job.options.boosting_trials,
     )
 
 
+@command("users")
+def train_ensemble(job: Job) -> None:
+    """Blend the six model families into one package, and test it against its members."""
+    ensemble.train_ensemble(job.training_data(), job.output)
+
+
 @command("users", "packages")
 def evaluate(job: Job) -> None:
     """Test packages on the held-out users and write their model reports."""
@@ -145,10 +166,10 @@ def retune_thresholds(job: Job) -> None:
     evaluation.retune_thresholds(job.table("scores"), job.output)
 
 
-@command("packages", "users")
+@command("packages", "users", "baseline")
 def deploy(job: Job) -> None:
     """Write production packages, load them back and try them on some users."""
-    serving.deploy_packages(job.packages(), job.table("users"), job.output)
+    serving.deploy_packages(job.packages(), job.table("users"), job.output, job.table("baseline"))
 
 
 @command("users", "packages")
@@ -183,6 +204,13 @@ def monitor(job: Job) -> None:
     )
 
 
+@command("events", "packages", "drift-threshold", *RULE)
+def monitor_log(job: Job) -> None:
+    """Check packages against their own baselines, from a raw event log alone."""
+    limits = job.options.drift_threshold, job.rule()
+    monitoring.monitor_event_log(job.events(), job.packages(), job.output, *limits)
+
+
 @command("served", "outcomes", "packages", "days")
 def daily_check(job: Job) -> None:
     """Flag the days on which a live model's AUC fell below its baseline."""
@@ -231,21 +259,19 @@ def retrain(job: Job) -> None:
     )
 
 
-@command("events", "packages", "model", "baseline", "drift-threshold", "weekly-trials", *RULE)
+@command("events", "extra-fields", *_CYCLE)
 def weekly(job: Job) -> None:
     """Run the monitor-retrain-deploy cycle for each finished week not yet done."""
-    retraining.run_weekly_cycles(
-        job.events(),
-        job.package(),
-        job.output,
-        job.table("baseline"),
-        job.options.drift_threshold,
-        job.options.weekly_trials,
-        job.rule(),
-    )
+    job.weekly_cycles().follow_log(job.events())
+
+
+@command("lines", "today", *_CYCLE)
+def weekly_files(job: Job) -> None:
+    """Run that cycle for each Sunday before which dated JSON-lines files have arrived."""
+    job.weekly_cycles().follow_files(job.lines(), job.options.today or utc_now().date())
 
 
-@command("events", "open-week")
+@command("events", "extra-fields", "open-week")
 def upsert_features(job: Job) -> None:
     """Merge weekly deliveries of events into a stored feature table."""
     upserts.upsert_user_features(job.events(), job.output, job.options.open_week)

@@ -17,8 +17,9 @@ from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT
 from lapsewatch.operators.features import FEATURE_VIEWS, FeatureView
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.operators.preparation import TrainingData, prepare_training_data
-from lapsewatch.plans import events, monitoring, retraining
-from lapsewatch.sources.inputs import FILES_PER_BATCH, read_table, stream_table
+from lapsewatch.plans import events, monitoring
+from lapsewatch.plans.weekly import WeeklyCycles
+from lapsewatch.sources.inputs import FILES_PER_BATCH, read_lines, read_table, stream_table
 from lapsewatch.sources.tables import Table
 
 _REQUIRED_PATHS = {
@@ -38,7 +39,9 @@ _REQUIRED_PATHS = {
 }
 OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _REQUIRED_PATHS.items()},
-    "baseline": {"help": "feature table of the training period; enables data drift tests"},
+    "baseline": {"help": "feature table of the training period, in place of that in the package"},
+    "extra-fields": {"help": "further JSON keys to keep, e.g. 'seconds double, city string'"},
+    "today": {"type": date.fromisoformat, "help": "run the Sundays up to this date, not up to now"},
     "model": {"help": "the model to use if there are several"},
     "horizon-days": {
         "type": int,
@@ -63,12 +66,6 @@ OPTIONS = {
     "open-week": {"type": date.fromisoformat, "help": "Monday of the week still arriving"},
     "candidate": {"required": True, "choices": [candidate.name for candidate in CANDIDATES]},
     "trials": {"type": int, "default": TRIAL_BUDGET, "help": "the most settings to try"},
-    "boosting-trials": {"type": int, "help": "takes the place of --trials if boosting wins"},
-    "weekly-trials": {
-        "type": int,
-        "default": retraining.WEEKLY_TRIAL_BUDGET,
-        "help": "the most settings to try in each cycle",
-    },
     "no-ranges": {"action": "store_true", "help": "search the grid instead of the ranges"},
     "drift-threshold": {
         "type": float,
@@ -106,7 +103,14 @@ class Job:
         return stream_table(self.spark, path, declared, self.options.files_per_batch)
 
     def events(self) -> DataFrame:
-        return events.open_event_log(self.spark, self.options.events, self.output)
+        return self.audited_events()[0]
+
+    def audited_events(self) -> tuple[DataFrame, dict | None]:
+        extra_fields = getattr(self.options, "extra_fields", None)
+        return events.open_audited_log(self.spark, self.options.events, self.output, extra_fields)
+
+    def lines(self) -> DataFrame:
+        return read_lines(self.spark, self.options.lines)
 
     def cleaned_events(self) -> DataFrame:
         return clean_events(self.events())
@@ -130,6 +134,10 @@ class Job:
     def view(self) -> FeatureView:
         return FEATURE_VIEWS[self.options.view]
 
+    def weekly_cycles(self) -> WeeklyCycles:
+        limits = self.options.drift_threshold, self.options.trials, self.rule()
+        return WeeklyCycles(self.package(), self.output, self.table("baseline"), *limits)
+
     def store(self, name: str, rows: DataFrame) -> None:
         Table(self.spark, f"{self.output}/{name}").replace(rows)
 

@@ -1,14 +1,10 @@
 """P-values of the two-sample Kolmogorov-Smirnov distance."""
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import zero_if_negligible
 
-# Up to this sample size the exact p-value is cheap; beyond it the asymptotic one is as good.
-EXACT_SAMPLE_LIMIT = 10_000
-
 # Below this point Kolmogorov's series converges slowly, and its value is 1 to twelve digits.
 _SERIES_START = 0.2
 _SERIES_TERMS = 100
@@ -24,30 +20,3 @@ def asymptotic_p_value(distance: Column, n: Column, m: Column) -> Column:
         zero_if_negligible,
     )
     return F.when(z < _SERIES_START, 1.0).otherwise(series)
-
-
-def exact_p_value(distance: Column, n: Column, m: Column) -> Column:
-    """The exact p-value for small samples (Hodges, 1958), else the asymptotic one.
-
-    This runs Python, so apply it to one row per tested feature and not to the data.
-    """
-
-    @F.udf("double", useArrow=True)
-    def chance_of_reaching(distance: float | None, n: int, m: int) -> float | None:
-        """Draw the pooled values in random order until the two shares are this far apart."""
-        if distance is None:
-            return None
-        n, m = sorted((n, m))
-        from_smaller = np.arange(n + 1)
-        still_close, reached = (from_smaller == 0).astype(float), 0.0
-        for drawn in range(1, n + m + 1):
-            advancing = still_close * (n - from_smaller) / (n + m - drawn + 1)
-            still_close = still_close * (m - drawn + 1 + from_smaller) / (n + m - drawn + 1)
-            still_close[1:] += advancing[:-1]
-            apart = np.abs(from_smaller * (n + m) - drawn * n) > distance * n * m - 0.5
-            reached += still_close[apart].sum()
-            still_close[apart] = 0.0
-        return min(float(reached), 1.0)
-
-    if_small = F.when(F.greatest(n, m) <= EXACT_SAMPLE_LIMIT, distance)
-    return F.coalesce(chance_of_reaching(if_small, n, m), asymptotic_p_value(distance, n, m))

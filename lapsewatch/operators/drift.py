@@ -1,8 +1,8 @@
 """Data drift: has a feature's distribution moved away from that of the baseline users?"""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.event_time import monday_of, week_number
@@ -26,8 +26,6 @@ SIGNIFICANCE = 0.05
 MEAN_SHIFT_LIMIT = 2.0
 DRIFT_SHARE_LIMIT = 0.20
 
-type PValue = Callable[[Column, Column, Column], Column]
-
 
 def shared_features(baseline: DataFrame, fresh: DataFrame, features: Iterable[str]) -> list[str]:
     """Those of the features that both tables have, each once."""
@@ -41,10 +39,7 @@ def observed_values(table: DataFrame, features: Sequence[str], keep: Sequence =
 
 
 def ks_drift(
-    baseline: DataFrame,
-    fresh: DataFrame,
-    features: Iterable[str] = FEATURES,
-    p_value: PValue = asymptotic_p_value,
+    baseline: DataFrame, fresh: DataFrame, features: Iterable[str] = FEATURES
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of each shared feature, with the exact statistic."""
     tested = shared_features(baseline, fresh, features)
@@ -56,7 +51,7 @@ def ks_drift(
     values = side(baseline, 0).union(side(fresh, 1))
     distances = with_feature_names(_ks_distances(values, ["feature"]), tested)
     counts = {"baseline_count": 0, "fresh_count": 0}
-    return _with_verdict(row_per_feature(distances, tested).fillna(counts), p_value)
+    return _with_verdict(row_per_feature(distances, tested).fillna(counts))
 
 
 def feature_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -160,8 +155,8 @@ def _ks_distances(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_verdict(distances: DataFrame, p_value: PValue = asymptotic_p_value) -> DataFrame:
-    chance = p_value(F.col("ks_stat"), F.col("baseline_count"), F.col("fresh_count"))
+def _with_verdict(distances: DataFrame) -> DataFrame:
+    chance = asymptotic_p_value(F.col("ks_stat"), F.col("baseline_count"), F.col("fresh_count"))
     return distances.withColumn("p_value", chance).withColumn(
         "drift", holds(F.col("p_value") < SIGNIFICANCE)
     )

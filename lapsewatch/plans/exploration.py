@@ -1,4 +1,4 @@
-"""The exploratory report on a raw event log."""
+"""Exploratory reports on a raw event log."""
 
 from functools import partial
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import run_concurrently
-from lapsewatch.operators import correlation, profiling
+from lapsewatch.operators import correlation, profiling, survival
+from lapsewatch.operators.cleaning import clean_events
+from lapsewatch.operators.json_fields import parse_any_fields, profile_fields
 from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, class_balance
 from lapsewatch.operators.reshape import figures_of_row, figures_of_rows, stack
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.schema import FEATURES, LABEL, USER
-from lapsewatch.session import materialize
+from lapsewatch.session import materialize, use_all_cores
+from lapsewatch.sources.event_log import accepted_events
 from lapsewatch.sources.tables import Table, write_tables
 
 _CORRELATED = (*FEATURES, LABEL)
@@ -62,3 +65,24 @@ def explore_event_log(events: DataFrame, output: str, rule: LabelRule = DEFAULT_
     if "level_changers" in stored:
         sections.append(figures_of_row("overview", stored["level_changers"]))
     return Table(spark, f"{output}/summary").replace(stack(sections))
+
+
+def profile_json_log(lines: DataFrame, output: str) -> DataFrame:
+    """Load JSON lines with whatever fields they have, and describe each field.
+
+    The table ``lines`` holds the events in its partition 'accepted' and the quarantine in
+    'rejected'. Also writes a ``preview`` and the ``field_profile``, which is returned.
+    """
+    spark = lines.sparkSession
+    table = Table(spark, f"{output}/lines", partition_by="status")
+    events = accepted_events(table.replace(parse_any_fields(use_all_cores(lines))))
+    findings = {"preview": events.limit(_PREVIEW_ROWS), "field_profile": profile_fields(events)}
+    return write_tables(spark, output, findings)["field_profile"]
+
+
+def estimate_survival(events: DataFrame, output: str, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """Write each user's time to churn as ``lifetimes``, and return the ``survival_curves``."""
+    spark = events.sparkSession
+    lifetimes = survival.user_lifetimes(clean_events(events), rule)
+    stored = Table(spark, f"{output}/lifetimes").replace(lifetimes)
+    return Table(spark, f"{output}/survival_curves").replace(survival.survival_curves(stored))

@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import run_concurrently
-from lapsewatch.functions.kolmogorov import exact_p_value
-from lapsewatch.models.package import ModelPackage
+from lapsewatch.models.package import ModelPackage, PackageError
 from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT, ks_drift, mean_shift_drift
+from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.operators.performance import daily_performance, performance_drift
 from lapsewatch.operators.sanitizing import known_outcomes, one_row_per_user
 from lapsewatch.operators.sketches import distribution_profile, ks_distance_approx
+from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.reporting import publish_report, report_rows
 from lapsewatch.schema import FEATURES, LABEL, METRICS, USER
 from lapsewatch.session import small_table
 from lapsewatch.sources.tables import Table
 
-DRIFT_TESTS = {
-    "ks": ks_drift,
-    "ks_exact": partial(ks_drift, p_value=exact_p_value),
-    "mean_shift": mean_shift_drift,
-}
+DRIFT_TESTS = {"ks": ks_drift, "mean_shift": mean_shift_drift}
 
 _ADVICE_SCHEMA = (
     "model_name string, labelled_users bigint, dropped_metrics string, degraded boolean, "
     "total_features int, drifted_features string, drift_count int, drift_ratio double, "
     "data_drift boolean, retrain boolean"
 )
+_FINDINGS_SCHEMA = (
+    "model_name string, feature string, baseline_count bigint, fresh_count bigint, ks_stat double, "
+    "p_value double, drift boolean, drift_ratio double, degraded boolean, retrain boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -97,21 +98,27 @@ def advise_on_retraining(
 ) -> list[Advice]:
     """Check the packages' performance on labelled users, and all users against the baseline.
 
-    Each feature is tested once, however many packages use it. Without a baseline, performance
+    Without a ``baseline``, each package's own is used, and for a package without one performance
     alone decides. The findings are published in ``monitoring_report``.
     """
     spark = users.sparkSession
-    used = [name for package in packages for name in package.features]
 
-    def test_features() -> list[dict]:
-        if baseline is None:
-            return []
-        return report_rows(DRIFT_TESTS[drift_test](baseline, users, used))
+    def test_features(against: DataFrame | None, features: Sequence[str]) -> dict[str, dict]:
+        if against is None:
+            return {}
+        findings = report_rows(DRIFT_TESTS[drift_test](against.drop(LABEL), users, features))
+        return {finding.pop("feature"): finding for finding in findings}
+
+    def test_packages() -> list[dict[str, dict]]:
+        if baseline is not None:
+            used = [name for package in packages for name in package.features]
+            return [test_features(baseline, used)] * len(packages)
+        tests = [partial(test_features, each.baseline, each.features) for each in packages]
+        return run_concurrently(spark, tests)
 
     drifts, drops = run_concurrently(
-        spark, [test_features, lambda: report_rows(performance_drift(labelled_users, packages))]
+        spark, [test_packages, lambda: report_rows(performance_drift(labelled_users, packages))]
     )
-    by_feature = {row.pop("feature"): row for row in drifts}
     by_metric = {(row.pop("model_name"), row.pop("metric")): row for row in drops}
     advices = [
         Advice(
@@ -120,7 +127,7 @@ def advise_on_retraining(
             {name: by_feature[name] for name in package.features if name in by_feature},
             drift_threshold,
         )
-        for package in packages
+        for package, by_feature in zip(packages, drifts, strict=True)
     ]
     details = [
         {**advice.summary(), "metrics": advice.metrics, "features": advice.features}
@@ -148,6 +155,28 @@ def monitor_models(
     return small_table(users.sparkSession, [advice.summary() for advice in advices], _ADVICE_SCHEMA)
 
 
+def monitor_event_log(
+    events: DataFrame,
+    packages: Sequence[ModelPackage],
+    output: str,
+    drift_threshold: float = DRIFT_SHARE_LIMIT,
+    rule: LabelRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Check packages against their own baselines, from nothing but a raw log.
+
+    Returns one row per package and tested feature, each with the advice on its package.
+    """
+    if bare := [package.name for package in packages if package.baseline is None]:
+        raise PackageError(f"These packages hold no baseline: {', '.join(bare)}")
+    users = process_event_log(events, output, rule)
+    findings = [
+        {**advice.summary(), "feature": feature, **finding}
+        for advice in advise_on_retraining(packages, users, users, None, output, drift_threshold)
+        for feature, finding in advice.features.items()
+    ]
+    return small_table(events.sparkSession, findings, _FINDINGS_SCHEMA)
+
+
 def check_daily_performance(
     served: DataFrame,
     outcomes: DataFrame,

@@ -2,45 +2,70 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import run_concurrently
 from lapsewatch.models.candidates import candidate_named
-from lapsewatch.models.package import ModelPackage, load_package, save_package
+from lapsewatch.models.package import ModelPackage, save_package
+from lapsewatch.models.scorers import BlendedModel
 from lapsewatch.models.tracking import RunTracker
 from lapsewatch.models.tuning import TRIAL_BUDGET, Tuner
-from lapsewatch.operators.cleaning import clean_events
 from lapsewatch.operators.drift import DRIFT_SHARE_LIMIT
-from lapsewatch.operators.features import FeatureView, feature_sources, labelled_features
-from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule, attach_labels
+from lapsewatch.operators.features import FeatureView, labelled_features
+from lapsewatch.operators.labels import DEFAULT_RULE, LabelRule
 from lapsewatch.operators.preparation import TrainingData, prepare_training_data
-from lapsewatch.operators.reshape import require_columns
+from lapsewatch.plans.ensemble import fit_ensemble
 from lapsewatch.plans.events import process_event_log
 from lapsewatch.plans.monitoring import Advice, advise_on_retraining
-from lapsewatch.plans.training import package_model
+from lapsewatch.plans.training import measure_model, package_model
 from lapsewatch.schema import TRAIN, VALIDATION
-from lapsewatch.session import materialize, small_table
-from lapsewatch.sources.deliveries import DELIVERY, deliveries, delivery_date
-from lapsewatch.sources.tables import Table
-from lapsewatch.stores.features import FeatureStore
-from lapsewatch.stores.labels import LabelStore
+from lapsewatch.session import small_table
 
 logger = logging.getLogger(__name__)
 
-# A weekly cycle searches again every week, so each of its searches is a short one.
-WEEKLY_TRIAL_BUDGET = 5
-
-# The recipe for packages that do not name their own, such as imported logistic models.
-_DEFAULT_CANDIDATE = "logistic_regression weighted"
-_DECISION_SCHEMA = (
+DECISION_SCHEMA = (
     "model_name string, validation_users bigint, old_f1 double, degraded boolean, "
     "drift_ratio double, retrained boolean, new_f1 double, new_package string"
 )
-_CYCLE_SCHEMA = f"week_start date, users bigint, churned bigint, {_DECISION_SCHEMA}"
+# The recipe for packages that do not name their own, such as imported logistic models.
+_DEFAULT_CANDIDATE = "logistic_regression weighted"
+
+
+@dataclass(frozen=True)
+class Review:
+    """The advice on one package, and the successor that it led to, if any."""
+
+    advice: Advice
+    successor: ModelPackage | None
+
+    @property
+    def old_f1(self) -> float:
+        return self.advice.metrics["f1"]["current_value"] or 0.0
+
+    @property
+    def new_f1(self) -> float | None:
+        return self.successor and self.successor.performance.get("f1", 0.0)
+
+    @property
+    def no_worse(self) -> bool:
+        """True if there is a successor that does at least as well on the same users."""
+        return self.successor is not None and self.new_f1 >= self.old_f1
+
+    def decision(self, stage: str | None) -> dict:
+        """One flat record. ``stage`` is the one that the successor was saved for, if it was."""
+        return {
+            "model_name": self.advice.package.name,
+            "validation_users": self.advice.labelled_users,
+            "old_f1": self.old_f1,
+            "degraded": self.advice.degraded,
+            "drift_ratio": self.advice.drift_ratio,
+            "retrained": self.advice.retrain,
+            "new_f1": self.new_f1,
+            "new_package": stage and self.successor.package_name(stage),
+        }
 
 
 def retrain_on_drift(
@@ -57,144 +82,56 @@ def retrain_on_drift(
 
     Only models that give probabilities are considered. Successors are written to ``packages``
     under a timestamped name; the given packages stay as they are. Returns one decision per model.
+    Without a ``baseline``, data drift is tested against the one in each package.
     """
     spark = events.sparkSession
     data = prepare_training_data(process_event_log(events, output, rule, view))
     watched = [package for package in packages if package.model.gives_probabilities]
     decisions = []
-    for advice, successor in _review(data, watched, baseline, output, drift_threshold, trials):
+    for review in review_packages(data, watched, output, drift_threshold, trials, baseline):
         stage = None
-        if successor:
+        if successor := review.successor:
             stage = f"retrained_{successor.trained_at:%Y%m%d_%H%M%S}"
             save_package(spark, successor, f"{output}/packages", stage)
-        decisions.append(_decision(advice, successor, stage))
-    return small_table(spark, decisions, _DECISION_SCHEMA)
-
-
-def run_weekly_cycles(
-    events: DataFrame,
-    package: ModelPackage,
-    output: str,
-    baseline: DataFrame | None = None,
-    drift_threshold: float = DRIFT_SHARE_LIMIT,
-    trials: int = WEEKLY_TRIAL_BUDGET,
-    rule: LabelRule = DEFAULT_RULE,
-) -> DataFrame:
-    """Run one monitor-retrain-deploy cycle for each finished week of a growing log.
-
-    A cycle merges the events received that week into stored features and labels and checks the
-    serving model. If that is retrained, its successor is deployed in ``production``, and the
-    successor's metrics and train users become the next baseline. ``package`` and ``baseline``
-    serve until then.
+        decisions.append(review.decision(stage))
+    return small_table(spark, decisions, DECISION_SCHEMA)
 
-    A cycle ends by adding its row to the table ``cycles``, which is returned. A later run starts
-    with the first week that has no row, so it resumes after a stop and picks up new weeks.
-    """
-    require_columns(events, ["received_at"], "event log")
-    spark = events.sparkSession
-    cycles = Table(spark, f"{output}/cycles")
-    if not cycles.exists():
-        cycles.replace(small_table(spark, [], _CYCLE_SCHEMA))
-    deployed_in = F.when(F.col("new_package").isNotNull(), F.col("week_start"))
-    last_week, last_deployed = cycles.read().agg(F.max("week_start"), F.max(deployed_in)).first()
-    if last_deployed:
-        stage = _weekly_stage(last_deployed)
-        package = load_package(spark, f"{output}/packages/{package.folder_name(stage)}")
-        baseline = Table(spark, f"{output}/baselines/{stage}").read()
-
-    stores = FeatureStore(spark, f"{output}/features"), LabelStore(spark, f"{output}/labels", rule)
-    for week, arrived in deliveries(_due_events(events, rule, last_week), "received_at", "week"):
-        stage = _weekly_stage(week)
-        data = _updated_training_data(*stores, arrived, week)
-        [(advice, successor)] = _review(data, [package], baseline, output, drift_threshold, trials)
-        if successor:
-            package = successor
-            baseline = Table(spark, f"{output}/baselines/{stage}").replace(data.split(TRAIN))
-            save_package(spark, package, f"{output}/packages", stage)
-            save_package(spark, package, f"{output}/production")
-        cycle = {
-            "week_start": week,
-            "users": sum(counts.users for counts in data.counts.values()),
-            "churned": sum(counts.churned for counts in data.counts.values()),
-            **_decision(advice, successor, stage),
-        }
-        cycles.append(small_table(spark, [cycle], _CYCLE_SCHEMA), stage)
-    return cycles.read()
 
-
-def _review(
+def review_packages(
     data: TrainingData,
     packages: Sequence[ModelPackage],
-    baseline: DataFrame | None,
     output: str,
     drift_threshold: float,
     trials: int,
-) -> list[tuple[Advice, ModelPackage | None]]:
-    """Check the packages on the validation users, and pair each advice with any successor."""
-    users = data.split(VALIDATION)
+    baseline: DataFrame | None = None,
+) -> list[Review]:
+    """Check the packages on the validation users, and retrain those that need it side by side."""
+    spark, users = data.rows.sparkSession, data.split(VALIDATION)
     advices = advise_on_retraining(packages, users, users, baseline, output, drift_threshold)
-    with RunTracker(users.sparkSession, f"{output}/run_log") as tracker:
-        return [
-            (advice, _retrain(advice.package, data, trials, tracker) if advice.retrain else None)
-            for advice in advices
-        ]
+
+    def follow(advice: Advice, tracker: RunTracker) -> Review:
+        successor = _retrain(advice.package, data, trials, tracker) if advice.retrain else None
+        return Review(advice, successor)
+
+    with RunTracker(spark, f"{output}/run_log") as tracker:
+        return run_concurrently(spark, [partial(follow, advice, tracker) for advice in advices])
 
 
 def _retrain(
     package: ModelPackage, data: TrainingData, trials: int, tracker: RunTracker
 ) -> ModelPackage | None:
-    """Tune the package's recipe anew over its own features."""
+    """Follow the package's recipe anew over its own features."""
     if not data.trainable:
         logger.warning("%s needs retraining, but the train users lack a class", package.name)
         return None
+    baseline, data = data.split(TRAIN), data.for_features(package.features)
+    if isinstance(package.model, BlendedModel):
+        model = fit_ensemble(data)
+        metrics = measure_model(model, data.split(VALIDATION))
+        return package_model(package.name, model, None, metrics, baseline)
     candidate = candidate_named(package.candidate or _DEFAULT_CANDIDATE)
-    search = Tuner(data.for_features(package.features), candidate, trials).tune()
+    search = Tuner(data, candidate, trials).tune()
     tracker.log_search(search, package.name)
     if search.best is None:
         raise RuntimeError(f"Retraining {package.name} failed: {search.trials[0].failure}")
-    return package_model(package.name, search.model, candidate, search.best.metrics)
-
-
-def _decision(advice: Advice, successor: ModelPackage | None, stage: str | None) -> dict:
-    return {
-        "model_name": advice.package.name,
-        "validation_users": advice.labelled_users,
-        "old_f1": advice.metrics["f1"]["current_value"] or 0.0,
-        "degraded": advice.degraded,
-        "drift_ratio": advice.drift_ratio,
-        "retrained": advice.retrain,
-        "new_f1": successor and successor.performance["f1"],
-        "new_package": successor and successor.package_name(stage),
-    }
-
-
-def _weekly_stage(week: date) -> str:
-    return f"week_{week:%Y%m%d}"
-
-
-def _updated_training_data(
-    features: FeatureStore, labels: LabelStore, arrived: DataFrame, week: date
-) -> TrainingData:
-    merges = [
-        partial(features.merge, arrived.withColumn(DELIVERY, F.lit(week))),
-        partial(labels.merge, arrived, week),
-    ]
-    run_concurrently(arrived.sparkSession, merges)
-    users = attach_labels(features.read().drop("last_delivery"), labels.read())
-    return prepare_training_data(materialize(users))
-
-
-def _due_events(events: DataFrame, rule: LabelRule, last_week: date | None) -> DataFrame:
-    """The cleaned events of the weeks that are finished and have had no cycle.
-
-    Nobody can have churned before the log spans the horizon and the threshold, so the events
-    of that warm-up all count as received in the week in which it ends.
-    """
-    week = delivery_date("received_at", "week")
-    first_day, open_week = events.agg(F.to_date(F.min("received_at")), F.max(week)).first()
-    warm = F.date_add(F.lit(first_day).cast("date"), rule.horizon_days + rule.threshold_days)
-    arrival = F.greatest(F.to_date("received_at"), warm)
-    due = events.where(arrival < F.lit(open_week).cast("date"))
-    if last_week:
-        due = due.where(arrival >= last_week + timedelta(weeks=1))
-    return clean_events(due).select(*feature_sources(events), arrival.alias("received_at"))
+    return package_model(package.name, search.model, candidate, search.best.metrics, baseline)

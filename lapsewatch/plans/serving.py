@@ -1,6 +1,7 @@
 """Jobs that deploy packages and score users with them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,13 +26,21 @@ _DEPLOYED_SCHEMA = (
 )
 
 
-def deploy_packages(packages: Sequence[ModelPackage], users: DataFrame, output: str) -> DataFrame:
+def deploy_packages(
+    packages: Sequence[ModelPackage],
+    users: DataFrame,
+    output: str,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
     """Write each model as a production package, load it back and try it on some users.
 
     The packages go to ``packages``, where deploying a name again replaces it. Returns the table
-    ``deployment``: one row per package, with every value taken from the loaded copy.
+    ``deployment``: one row per package, with every value taken from the loaded copy. A given
+    ``baseline`` is stored in every package.
     """
     spark = users.sparkSession
+    if baseline is not None:
+        packages = [replace(package, baseline=baseline) for package in packages]
 
     def deploy(package: ModelPackage) -> ModelPackage:
         return load_package(spark, save_package(spark, package, f"{output}/packages"))

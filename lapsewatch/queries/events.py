@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import cleaning, experiments, labels
 from lapsewatch.plans import events as jobs
+from lapsewatch.plans.exploration import estimate_survival
 from lapsewatch.queries.inputs import cleaned_events, raw_events, table, table_path
 from lapsewatch.schema import USER
 from lapsewatch.session import new_work_folder, small_table, use_all_cores
@@ -92,3 +93,8 @@ def retention_offer_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each retention offer changed churn."""
     accounts = table(spark, data_dir, "user_accounts")
     return experiments.offer_effects(accounts, churn_labels(spark, data_dir))
+
+
+def churn_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users who have not churned after each number of days, by starting level."""
+    return estimate_survival(raw_events(spark, data_dir), new_work_folder(spark, "survival"))

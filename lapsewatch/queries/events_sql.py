@@ -126,3 +126,28 @@ FROM (
     GROUP BY campaign
 )
 """
+
+CHURN_SURVIVAL_CURVES_SQL = f"""
+WITH starts AS (
+    SELECT user_id, ts AS start, if(bool_or(level = 'paid'), 'paid', 'other') AS segment
+    FROM (FROM ({CLEAN_EVENTS_SQL}) QUALIFY ts = min(ts) OVER (PARTITION BY user_id))
+    GROUP BY user_id, ts
+), lifetimes AS (
+    SELECT unnest(['all', segment]) AS segment, churn,
+        (if(churn = 1, last_activity_ts + 2592000000, cutoff_ts) - start) // 86400000 AS days
+    FROM starts JOIN ({CHURN_LABELS_SQL}) USING (user_id)
+), counts AS (
+    SELECT segment, days AS duration_days,
+        (sum(count(*)) OVER (PARTITION BY segment ORDER BY days DESC))::BIGINT AS at_risk,
+        count(*) FILTER (churn = 1) AS churned, count(*) FILTER (churn = 0) AS censored
+    FROM lifetimes GROUP BY segment, days
+), curves AS (
+    SELECT *, product(1 - churned / at_risk) OVER so_far AS survival,
+        sum(churned / at_risk / nullif(at_risk - churned, 0)) OVER so_far AS variance
+    FROM counts WINDOW so_far AS (PARTITION BY segment ORDER BY duration_days)
+)
+SELECT * EXCLUDE (variance), if(survival = 0, 0, survival * sqrt(variance)) AS std_error,
+    greatest(survival - 1.96 * std_error, 0) AS ci_lower,
+    least(survival + 1.96 * std_error, 1) AS ci_upper
+FROM curves
+"""

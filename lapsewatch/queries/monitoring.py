@@ -1,14 +1,17 @@
 """Drift checks, performance checks and retraining."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.kolmogorov import exact_p_value
+from lapsewatch.models.package import load_packages, save_package
 from lapsewatch.operators import drift, performance
 from lapsewatch.operators.history import weekly_snapshots
 from lapsewatch.operators.sanitizing import known_outcomes, one_row_per_user
 from lapsewatch.plans import monitoring as jobs
 from lapsewatch.plans import retraining
 from lapsewatch.plans.events import open_event_log
+from lapsewatch.plans.weekly import WeeklyCycles
 from lapsewatch.queries.inputs import (
     all_packages,
     baseline_users,
@@ -17,9 +20,11 @@ from lapsewatch.queries.inputs import (
     raw_events,
     table,
     table_path,
+    training_data,
 )
-from lapsewatch.schema import USER
-from lapsewatch.session import new_work_folder
+from lapsewatch.schema import TRAIN, USER
+from lapsewatch.session import materialize, new_work_folder
+from lapsewatch.sources.inputs import read_lines
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +32,6 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.ks_drift(baseline_users(spark, data_dir), _fresh_users(spark, data_dir))
 
 
-def ks_drift_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`ks_drift`, with exact p-values where neither sample exceeds 10,000 values."""
-    baseline, fresh = baseline_users(spark, data_dir), _fresh_users(spark, data_dir)
-    return drift.ks_drift(baseline, fresh, p_value=exact_p_value)
-
-
 def ks_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's estimated distance between a stored baseline profile and fresh users."""
     output = new_work_folder(spark, "profile")
@@ -99,12 +98,32 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per weekly cycle that monitors, retrains and redeploys the production model."""
-    return retraining.run_weekly_cycles(
-        raw_events(spark, data_dir),
-        package(spark, data_dir),
-        new_work_folder(spark, "weekly-cycles"),
-        baseline_users(spark, data_dir),
-    )
+    cycles = _weekly_cycles(spark, data_dir).follow_log(raw_events(spark, data_dir))
+    return cycles.withColumnRenamed("week", "week_start")
+
+
+def weekly_retrain_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per Sunday on which the production model is checked against new event files."""
+    lines = read_lines(spark, table_path(data_dir, "event_lines"))
+    cycles = _weekly_cycles(spark, data_dir).follow_files(lines)
+    sizes = "users", "events", "churned", "validation_users"
+    outcome = "live_since", "old_f1", "degraded", "drift_ratio", "new_f1", "deployed"
+    return cycles.select(cycles.week.alias("run_date"), *sizes, *outcome)
+
+
+def monitor_from_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's drift and each package's advice, from event files and the packages alone."""
+    output = new_work_folder(spark, "package-monitoring")
+    baseline = materialize(training_data(spark, data_dir).split(TRAIN))
+    for each in all_packages(spark, data_dir):
+        save_package(spark, replace(each, baseline=baseline), f"{output}/packages")
+    events = open_event_log(spark, table_path(data_dir, "event_lines"), output)
+    return jobs.monitor_event_log(events, load_packages(spark, f"{output}/packages"), output)
+
+
+def _weekly_cycles(spark: SparkSession, data_dir: str) -> WeeklyCycles:
+    output = new_work_folder(spark, "weekly-cycles")
+    return WeeklyCycles(package(spark, data_dir), output, baseline_users(spark, data_dir))
 
 
 def _fresh_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import correlation, profiling, sketches
 from lapsewatch.plans import exploration
-from lapsewatch.queries.inputs import baseline_users, cleaned_events, raw_events
+from lapsewatch.queries.inputs import baseline_users, cleaned_events, raw_events, table_path
 from lapsewatch.schema import FEATURES, LABEL, USER
 from lapsewatch.session import new_work_folder
+from lapsewatch.sources.inputs import read_lines
 
 
 def explore_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,12 @@ def explore_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.explore_event_log(raw_events(spark, data_dir), output)
 
 
+def profile_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of value, gaps and numeric statistics of every field of the raw JSON lines."""
+    lines = read_lines(spark, table_path(data_dir, "event_lines"))
+    return exploration.profile_json_log(lines, new_work_folder(spark, "json-profile"))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows, columns, users and pages of the raw log."""
     events = raw_events(spark, data_dir)

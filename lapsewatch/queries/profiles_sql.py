@@ -137,3 +137,21 @@ SELECT 'churn_correlation', feature, abs_r FROM ({_strongest_with_label("FROM la
 UNION ALL
 SELECT 'collinear', column_a || '|' || column_b, r FROM ({_collinear("FROM labelled")})
 """
+
+PROFILE_JSON_LOG_SQL = """
+WITH objects AS MATERIALIZED (
+    SELECT body FROM (SELECT try_cast(raw_line AS JSON) AS body FROM event_lines)
+    WHERE json_type(body) = 'OBJECT'
+), members AS (
+    SELECT key AS field_name, type, type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
+        CASE WHEN is_number THEN value::DOUBLE END AS x
+    FROM objects, json_each(body)
+)
+SELECT field_name, count(*) FILTER (is_number) AS numbers,
+    count(*) FILTER (type = 'VARCHAR') AS strings, count(*) FILTER (type = 'BOOLEAN') AS booleans,
+    count(*) FILTER (type IN ('OBJECT', 'ARRAY')) AS nested,
+    (SELECT count(*) FROM objects) - count(*) FILTER (type <> 'NULL') AS missing,
+    avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS p25,
+    quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+FROM members GROUP BY field_name
+"""

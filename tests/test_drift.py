@@ -1,12 +1,10 @@
 """Drift tests against hand-worked and brute-force answers."""
 
 import math
-from itertools import combinations
 
 import numpy as np
 import pytest
 
-from lapsewatch.functions.kolmogorov import EXACT_SAMPLE_LIMIT, exact_p_value
 from lapsewatch.operators import drift
 from lapsewatch.plans import monitoring
 from lapsewatch.schema import FEATURES
@@ -27,21 +25,13 @@ def distance(a, b) -> float:
     return np.abs(shares[0] - shares[1]).max()
 
 
-@pytest.mark.parametrize("fresh", [(5, 6, 7, 8, 9), (0, 3, 7), (1, 2, 4, 5, 7, 8, 9), (2, 7)])
-def test_exact_p_value_against_every_way_to_deal_the_values(spark, fresh):
-    def rest(chosen):
-        return [value for value in range(10) if value not in chosen]
-
-    deals = [distance(rest(deal), deal) for deal in combinations(range(10), len(fresh))]
-    observed = distance(rest(fresh), fresh)
-    test = drift.ks_drift(sample(spark, rest(fresh)), sample(spark, fresh), ["x"], exact_p_value)
-    expected = np.mean(np.array(deals) >= observed - 1e-12)
-    assert test.first()[3:5] == pytest.approx((observed, expected))
-
-
-def test_large_samples_get_the_asymptotic_p_value(spark):
-    sides = sample(spark, range(EXACT_SAMPLE_LIMIT + 1)), sample(spark, range(0, 9_000, 30))
-    assert_same_rows(drift.ks_drift(*sides, ["x"], exact_p_value), drift.ks_drift(*sides, ["x"]))
+@pytest.mark.parametrize("size", [50, 20_000])
+def test_one_p_value_formula_at_every_size(spark, size):
+    # The samples overlap so that the scaled distance is 1, where Kolmogorov's series gives 0.27.
+    shift = round(math.sqrt(2 * size))
+    sides = sample(spark, range(size)), sample(spark, range(shift, size + shift))
+    test = drift.ks_drift(*sides, ["x"])
+    assert test.first()[3:5] == pytest.approx((shift / size, 0.26999967))
 
 
 def test_equal_samples_and_empty_sides_show_no_drift(spark):

@@ -1,7 +1,10 @@
 """The batch jobs through the command line: their outputs, reruns and restarts."""
 
+import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +12,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lapsewatch.cli import main
+from lapsewatch.functions.event_time import DAY_MS
 from lapsewatch.models import tuning
 from lapsewatch.models.candidates import candidate_named
-from lapsewatch.models.package import ModelPackage, find_package, load_packages
+from lapsewatch.models.package import (
+    ModelPackage,
+    PackageError,
+    find_package,
+    load_packages,
+    save_package,
+)
+from lapsewatch.models.scorers import LinearModel
 from lapsewatch.operators.features import forecast_features
 from lapsewatch.plans import retraining, training
+from lapsewatch.plans.weekly import WeeklyCycles
 from lapsewatch.queries import (
     evaluation_sql,
     events_sql,
@@ -22,6 +34,7 @@ from lapsewatch.queries import (
     monitoring_sql,
     serving_sql,
 )
+from lapsewatch.session import small_table
 from lapsewatch.sources.event_log import accepted_events, rejected_lines
 from lapsewatch.sources.files import Document
 from lapsewatch.sources.inputs import read_table
@@ -278,7 +291,7 @@ def test_weekly_cycles_resume_after_a_stop_and_follow_a_growing_log(spark, small
         events = inputs.raw_events(spark, small_tables).where(F.to_date("received_at") <= until)
         start = inputs.package(spark, small_tables), str(tmp_path / folder)
         baseline = inputs.baseline_users(spark, small_tables)
-        return retraining.run_weekly_cycles(events, *start, baseline, trials=2)
+        return WeeklyCycles(*start, baseline, trials=2).follow_log(events)
 
     assert cycles("2025-03-20", "stopped").isEmpty()
     with stop_before_commit("cycles", version=3):
@@ -286,7 +299,79 @@ def test_weekly_cycles_resume_after_a_stop_and_follow_a_growing_log(spark, small
     resumed = cycles("2025-04-30", "stopped")
     assert_same_rows(resumed, cycles("2025-04-30", "unbroken"))
 
-    weeks = resumed.orderBy("week_start").collect()
-    assert [week.week_start for week in weeks] == [date(2025, 4, day) for day in (7, 14, 21)]
+    weeks = resumed.orderBy("week").collect()
+    assert [week.week for week in weeks] == [date(2025, 4, day) for day in (7, 14, 21)]
     last_f1 = [week.new_f1 for week in weeks if week.new_package][-1]
     assert find_package(spark, f"{tmp_path}/stopped/production").performance["f1"] == last_f1
+
+
+@pytest.fixture
+def log_folder(tmp_path) -> Path:
+    """A made-up log of 100 users, of whom the even ones are seen once and the odd ones stay."""
+    folder = tmp_path / "log"
+    folder.mkdir()
+    files = {"03-08": (1, [0]), "03-09": (2, [50, 60]), "03-17": (2, [61])}
+    for arrival, (every, days) in files.items():
+        fields = {"page": "Home", "seconds": 2.5 * every, "received_at": f"2025-{arrival}"}
+        events = [
+            {"userId": user, "ts": day * DAY_MS, **fields}
+            for day in days
+            for user in range(every - 1, 100, every)
+        ]
+        lines = "\n".join([*map(json.dumps, events), "cut off"])
+        (folder / f"2025-02-30_2025-{arrival}.jsonl").write_text(lines)
+    (folder / "undated.jsonl").write_text('{"userId": "late", "received_at": "2025-03-17"}')
+    return folder
+
+
+@pytest.fixture
+def perfect_package(spark) -> ModelPackage:
+    """Flags exactly the users with one event, but was trained on far busier ones."""
+    baseline = small_table(spark, [(500.0,)] * 50, "total_events double")
+    model = LinearModel(("total_events",), (-1.0,), 2.0)
+    return ModelPackage("perfect", model, baseline=baseline)
+
+
+def test_declared_json_fields_are_explored(run, table, log_folder):
+    run("explore", events=log_folder, extra_fields="seconds double")
+    seconds = rows_by(table("numeric_statistics"), "column_name")["seconds"]
+    assert (seconds.value_count, seconds.mean, seconds.min_value) == (250, 4.0, 2.5)
+
+
+def test_drift_needs_only_a_log_and_a_package(spark, run, report, log_folder, perfect_package):
+    path = save_package(spark, perfect_package, f"{log_folder}-packages")
+    for command, options in (("monitor-log", {}), ("retrain", {"trials": 1})):
+        run(command, events=log_folder, packages=path, **options)
+        [advice] = report("monitoring_report")["models"]
+        assert advice["retrain"] and advice["features"]["total_events"]["ks_stat"] == 1
+    with pytest.raises(PackageError, match="no baseline"):
+        run("monitor-log", "packages", events=log_folder)
+
+
+@pytest.mark.slow
+def test_sunday_cycles_never_deploy_a_worse_model(spark, run, table, log_folder, perfect_package):
+    def retrain_badly(package, *_):
+        return replace(package, performance={"f1": 0.9})
+
+    path = save_package(spark, perfect_package, f"{log_folder}-packages")
+    options = {"lines": log_folder, "packages": path}
+    run("weekly-files", today="2025-03-09", **options)
+    with patch.object(retraining, "_retrain", retrain_badly):
+        run("weekly-files", today="2025-03-22", **options)
+    for _ in range(2):
+        run("weekly-files", **options)
+    columns = "week", "users", "events", "churned", "old_f1", "new_f1", "deployed"
+    assert sorted(table("cycles").select(*columns).collect()) == [
+        (date(2025, 3, 9), 100, 100, 0, 0.0, None, False),
+        (date(2025, 3, 16), 100, 200, 50, 1.0, 0.9, False),
+        (date(2025, 3, 23), 100, 250, 50, 1.0, 1.0, True),
+    ]
+    assert table("run_log/entries").where("item = 'val_f1'").count() == 50
+    assert table("undated_files").collect() == [("undated.jsonl",)]
+    assert rejected_lines(table("lines")).count() == 3
+
+
+def test_a_json_field_can_give_the_time_of_arrival(run, table, log_folder):
+    options = {"extra_fields": "received_at timestamp_ntz", "horizon_days": 1, "threshold_days": 0}
+    run("weekly", "packages", model="lean v2", events=log_folder, **options)
+    assert [row[:3] for row in table("cycles").collect()] == [(date(2025, 3, 3), 100, 200)]
