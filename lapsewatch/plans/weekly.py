@@ -37,6 +37,8 @@ _CYCLE_SCHEMA = (
     "week date, users bigint, events bigint, churned bigint, live_since date, "
     f"{DECISION_SCHEMA}, deployed boolean"
 )
+# Stands for the last week before there has been any.
+_NEVER = date(1600, 1, 1)
 
 type _Weeks = Iterator[tuple[date, DataFrame]]
 
@@ -91,7 +93,7 @@ class WeeklyCycles:
         Table(spark, f"{self._output}/undated_files").replace(undated)
 
         parsed, done = Table(spark, f"{self._output}/lines", "week"), _last_week(cycles)
-        loaded = max(map(date.fromisoformat, parsed.parts()), default=date.min)
+        loaded = max(map(date.fromisoformat, parsed.parts()), default=_NEVER)
         arrived = use_all_cores(lines.where((sunday > loaded) & (sunday <= today)))
         parsed.replace_partitions(parse_event_lines(arrived).withColumn("week", sunday))
         weeks = (
@@ -156,7 +158,7 @@ class WeeklyCycles:
 
 
 def _last_week(cycles: Table) -> date:
-    return cycles.read().agg(F.max("week")).first()[0] or date.min
+    return cycles.read().agg(F.max("week")).first()[0] or _NEVER
 
 
 def _stage(week: date) -> str:
