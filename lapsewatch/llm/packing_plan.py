@@ -5,7 +5,7 @@ The work and the size of the plan depend on the capacity alone, not on the numbe
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +46,13 @@ class _Stock:
             for size in reversed(sizes):
                 self._ways[size] += self._ways_with(length, after, size)
 
+    def consume(self, combination: Counter[int], most: int) -> int:
+        """Take a combination as often as the stock allows, up to ``most``, and say how often."""
+        times = min(most, *(int(self.counts[length]) // n for length, n in combination.items()))
+        for length, needed in combination.items():
+            self.add(length, -needed * times)
+        return times
+
     def complement(self, length: int, gap: int, sizes: range) -> list[int] | None:
         """The fewest pieces that fill ``gap`` exactly, once one piece of ``length`` is taken."""
         self.add(length, -1)
@@ -75,36 +82,33 @@ class _Stock:
 def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the counted pieces, in as few sequences as the method finds.
 
-    From the longest down, each length is completed to the full capacity by a single, a pair or a
-    triple for as long as the stock lasts. The residual pieces are placed by best fit.
+    From the longest down, pieces go to the sequences with the tightest gap that takes them. For
+    as long as the stock has a single, pair or triple that fills what is then left exactly, it is
+    consumed too. Otherwise the residual gap stays open for the best fit among shorter pieces.
+
+    Where short pieces are scarce, pairs and triples spent on the longest pieces are missed later.
+    So they are allowed from several lengths down, and the plan with the fewest sequences wins.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"Lengths must be between 1 and {capacity}")
-    stock, patterns = _Stock(counts, capacity), []
-    any_size = range(LARGEST_COMPLEMENT + 1)
-    for length in sorted(counts, reverse=True):
-        while stock.counts[length]:
-            if (others := stock.complement(length, capacity - length, any_size)) is None:
-                break
-            contents = tuple(Counter([length, *others]).items())
-            sequences = min(int(stock.counts[each]) // needed for each, needed in contents)
-            for each, needed in contents:
-                stock.add(each, -needed * sequences)
-            patterns.append(Pattern(contents, sequences))
-    residual = {length: int(stock.counts[length]) for length in counts}
-    return [*patterns, *_best_fit(residual, capacity)]
-
-
-def _best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
-    """Best-fit decreasing, on whole batches of equal pieces and equal sequences."""
+    plans = [_plan(counts, capacity, capacity * tenths // 10) for tenths in (10, 5, 4, 3, 1)]
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, combine_from: int) -> list[Pattern]:
+    stock = _Stock(counts, capacity)
     by_gap = [(capacity, Pattern((), sum(counts.values())))]
-    for length, left in sorted(counts.items(), reverse=True):
-        while left:
+    for length in sorted(counts, reverse=True):
+        sizes = range(LARGEST_COMPLEMENT + 1 if length <= combine_from else 2)
+        while left := int(stock.counts[length]):
             gap, (contents, sequences) = by_gap.pop(bisect_left(by_gap, (length,)))
-            each = min(gap // length, left)
-            filled = min(sequences, left // each)
-            insort(by_gap, (gap - each * length, Pattern((*contents, (length, each)), filled)))
+            if (others := stock.complement(length, gap - length, sizes)) is not None:
+                added = Counter([length, *others])
+            else:
+                added = Counter({length: min(gap // length, left)})
+            filled = stock.consume(added, sequences)
+            extended = Pattern((*contents, *added.items()), filled)
+            insort(by_gap, (gap - sum(added.elements()), extended))
             if filled < sequences:
                 insort(by_gap, (gap, Pattern(contents, sequences - filled)))
-            left -= each * filled
-    return (pattern for _, pattern in by_gap if pattern.contents)
+    return [pattern for _, pattern in by_gap if pattern.contents]
