@@ -10,8 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import column
@@ -61,11 +59,11 @@ def fit_logistic_regressions(
     inputs = [*map(column, train.features), F.lit(1.0)]
     rows = train.rows.select(LABEL, "weight", *[x.alias(f"x{n}") for n, x in enumerate(inputs)])
     fits = [_Descent(len(train.features), *setting) for setting in settings]
-    total = Summarizer.sum(array_to_vector(F.col("sums")))
     while going := [fit for fit in fits if not fit.finished]:
         add_up = partial(_add_up, np.array([fit.trial for fit in going]))
-        [[sums]] = rows.mapInArrow(add_up, "sums array<double>").select(total).collect()
-        for fit, own_sums in zip(going, sums.toArray().reshape(len(going), -1), strict=True):
+        per_task = rows.mapInArrow(add_up, "sums binary").collect()
+        sums = sum(np.frombuffer(task.sums) for task in per_task)
+        for fit, own_sums in zip(going, sums.reshape(len(going), -1), strict=True):
             fit.advance(own_sums)
     points = [fit.best.tolist() for fit in fits]
     return [LinearModel(train.features, tuple(point[:-1]), point[-1]) for point in points]
@@ -83,4 +81,4 @@ def _add_up(points: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             loss = weight @ np.logaddexp(0, (1 - 2 * label) * margin)
             curvature = x * (weight * chance * (1 - chance)) @ x.T
             own_sums += np.concatenate([[loss], x @ (weight * (chance - label)), curvature.ravel()])
-    yield pa.record_batch({"sums": [sums.ravel()]})
+    yield pa.record_batch({"sums": [sums.tobytes()]})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import is_finite
 from lapsewatch.functions.risk import risk_level
 from lapsewatch.models.package import ModelPackage
-from lapsewatch.models.scorers import LinearModel, linear_outputs
+from lapsewatch.models.scorers import LinearModel, feature_inputs, linear_outputs
 from lapsewatch.operators.copies import drop_copies
 from lapsewatch.operators.reshape import fan_out, named, stack
 from lapsewatch.schema import USER
@@ -75,14 +75,28 @@ def latest_risk(served: DataFrame) -> DataFrame:
 def _score_linear(
     users: DataFrame, packages: Sequence[ModelPackage], keep: Sequence[str]
 ) -> DataFrame:
+    features = list(dict.fromkeys(name for package in packages for name in package.features))
+    inputs = {name: f"_input_{index}" for index, name in enumerate(features)}
+    values = named(dict(zip(inputs.values(), feature_inputs(users, features), strict=True)))
+
+    def margin(model: LinearModel) -> Column:
+        # As one SQL text, since a search's thousand terms would each take calls into the JVM.
+        terms = zip(model.features, model.coefficients, strict=True)
+        products = [f"{inputs[name]} * double('{weight}')" for name, weight in terms]
+        return F.expr(" + ".join([f"double('{model.intercept}')", *products]))
+
     margins = fan_out(
         {
             "model_name": F.lit(package.name),
             "model_type": F.lit(package.model.model_type),
             "feature_count": F.lit(len(package.features)),
-            "margin": package.model.margin(users),
+            "margin": margin(package.model),
         }
         for package in packages
     )
     outputs = named(linear_outputs(F.col("margin"), F.col("model_type")))
-    return users.select(*keep, margins).select("model_name", *keep, *outputs, "feature_count")
+    return (
+        users.select(*keep, *values)
+        .select(*keep, margins)
+        .select("model_name", *keep, *outputs, "feature_count")
+    )

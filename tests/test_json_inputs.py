@@ -42,7 +42,8 @@ ACCEPTED = {
     '{"userid": "a", "TS": "x", "nested": {"userId": "b", "ts": 1}}': (None, None),
     '{"userId": "\\u00e9\\ud83d\\ude00 ", "ts": null}': ("é😀 ", None),
     '{"userId": true, "ts": 9223372036854775807}': ("true", 2**63 - 1),
-    '{"userId": [1, {"a": 2.50, "b": "\'", "c": null}]}': ('[1,{"a":2.50,"b":"\'","c":null}]', None),
+    '{"userId": [1, {"a": 2}]}': ('[1,{"a":2}]', None),
+    '{"userId": {"a": 2.50, "b": "\'", "c": null}}': ('{"a":2.50,"b":"\'","c":null}', None),
     '{"userId":"a","ts":{"k":1,"k":2},"ts":5}': ("a", 5),
     '{"userId": 17.50}': ("17.50", None),
     '{"userId": 1e2}': ("1e2", None),
