@@ -1,14 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
-import os
 from collections.abc import Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import lapsewatch
 from lapsewatch.llm.arrays import run_offsets
 from lapsewatch.session import materialize
 
@@ -16,17 +13,6 @@ from lapsewatch.session import materialize
 MOST_BROADCAST_IDS = 1_000_000
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from its folder, and keep each to its one core.
-
-    Executors on other machines get the package through ``--py-files`` instead.
-    """
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), _package_parent()]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and release the shuffles that led to them.
 
@@ -95,7 +81,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield table.slice(0, last_group)
     if waiting:
         yield pa.Table.from_batches(waiting)
-
-
-def _package_parent() -> str:
-    return str(Path(lapsewatch.__file__).resolve().parents[1])

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.frames import hash_bucket, prepare_workers, settle
+from lapsewatch.llm.frames import hash_bucket, settle
 from lapsewatch.llm.pii_candidates import KINDS, Span, candidate_spans, features
-from lapsewatch.session import new_work_folder
+from lapsewatch.session import new_work_folder, prepare_workers
 
 _CANDIDATES = "array<struct<kind: string, label: double, features: array<double>>>"
 

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import byte_strings, offsets_of, slabs
-from lapsewatch.llm.frames import prepare_workers, settle, shuffle_partitions
+from lapsewatch.llm.frames import settle, shuffle_partitions
 from lapsewatch.llm.simple8b import OFFSET_TYPE, WORD_TYPE, CodedIds
 from lapsewatch.llm.texts import text_batches, whole_text
 from lapsewatch.llm.tokenizing import ID_TYPE, encode_documents, read_tokenizer
 from lapsewatch.operators.ordering import running_totals
+from lapsewatch.session import prepare_workers
 from lapsewatch.sources.files import Folder
 
 MAGIC = b"TOKS8B\x00\x01"
