@@ -3,8 +3,14 @@
 Each query keeps a beam of the nearest nodes that it has met. A step follows the links of those
 it has not followed yet, and sends the query to the shards that hold their vectors. The search
 ends when no beam improves. Neither the graph nor the queries have to fit one machine.
+
+How wide a beam must be depends on the data. Recall is therefore measured against brute force on
+a sample of the queries, and all beams are doubled until it is high enough.
 """
 
+import logging
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +21,12 @@ from lapsewatch.llm.arrays import places_in_runs, run_offsets, slabs
 from lapsewatch.llm.frames import hash_bucket, settle
 from lapsewatch.llm.nn_descent import NeighbourGraph, as_matrix, is_usable, node_of
 
+logger = logging.getLogger(__name__)
+
 # A search starts from the nearest of this many nodes, so that it starts in the right cluster.
 ENTRY_POINTS = 256
+# This many queries measure the recall, to within about 0.01.
+RECALL_SAMPLE = 100
 
 _COMPONENTS_AT_ONCE = 1 << 20
 _MET = "query long, node long, first_id long, distance double"
@@ -26,7 +36,8 @@ def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 10,
-    beam_width: int = 96,
+    beam_width: int = 128,
+    min_recall: float = 0.93,
     skip_own_id: bool = True,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -46,10 +57,7 @@ def search_graph(
     )
     # Equal vectors are searched once, or they would all crowd the same shards.
     distinct_vectors = settle(asked.select("query", "vector").dropDuplicates(["query"]))
-    search = _Search(graph, distinct_vectors, max(beam_width, k + 1))
-    beams = search.start()
-    while beams.where("open").count():
-        beams = search.step(beams)
+    beams = _search_to_recall(graph, distinct_vectors, k + 1, max(beam_width, k + 1), min_recall)
 
     by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     leading_rows = graph.rows.distinct().withColumn("copy", by_id).where(F.col("copy") <= k + 1)
@@ -65,6 +73,25 @@ def search_graph(
     return found.select("query_id", rank.alias("rank"), "vec_id", score).where(F.col("rank") <= k)
 
 
+def _search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, nearest: int, width: int, min_recall: float
+) -> DataFrame:
+    truth = _Search(graph, queries, nearest).exhaustive(RECALL_SAMPLE).where("node != query")
+    beams = _Search(graph, queries, width).start()
+    while True:
+        search = _Search(graph, queries, width)
+        while beams.where("open").count():
+            beams = search.step(beams)
+        met = truth.select("query", "node").join(beams, ["query", "node"], "left")
+        wanted, found = met.agg(F.count("*"), F.count("place")).first()
+        logger.info("Beams of %s found %s of %s sampled neighbours", width, found, wanted)
+        # If no beam is full, each already holds everything that it can reach.
+        if found >= min_recall * wanted or beams.where(F.col("place") == width).isEmpty():
+            return beams
+        width *= 2
+        beams = beams.withColumns({"open": F.lit(True), "bound": F.lit(float("inf"))})
+
+
 class _Search:
     """Steps on beams: the nodes met, whether each is still ``open``, and the beam's ``bound``."""
 
@@ -80,6 +107,17 @@ class _Search:
         )
         return self._narrow(self._measure(visits, ENTRY_POINTS))
 
+    def exhaustive(self, count: int) -> DataFrame:
+        """The true beams of ``count`` queries, drawn by hash, from every node of every shard."""
+        shards = F.sequence(F.lit(0).cast("long"), F.lit(self._graph.shards - 1))
+        visits = self._queries.orderBy("query").limit(count).select(
+            "query",
+            F.explode(shards).alias("shard"),
+            F.array().cast("array<long>").alias("nodes"),
+            F.lit(float("inf")).alias("bound"),
+        )
+        return self._narrow(self._measure(visits, entry_points=sys.maxsize))
+
     def step(self, beams: DataFrame) -> DataFrame:
         """Follow the links of the open nodes."""
         visits = (

@@ -27,6 +27,17 @@ def test_recall_for_new_vectors_among_clusters_and_copies(spark):
     assert all(row.score == pytest.approx(distances[row.query_id, row.vec_id]) for row in found)
 
 
+def test_beams_widen_until_the_recall_is_reached(spark, caplog):
+    vectors = np.random.default_rng(2).normal(size=(600, 24))
+    graph = build_graph(small_table(spark, enumerate(vectors.tolist()), ROWS), degree=6)
+    queries = small_table(spark, enumerate(vectors[:30].tolist()), QUERIES)
+    with caplog.at_level("INFO", "lapsewatch.llm.graph_search"):
+        found = search_graph(graph, queries, beam_width=16, min_recall=0.98).collect()
+    nearest = np.argsort(np.linalg.norm(vectors[:30, None] - vectors, axis=2))[:, 1:11]
+    assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) >= 0.98
+    assert "Beams of 32" in caplog.text
+
+
 def test_ties_and_odd_vectors(spark):
     usable = [(1, [1.0, 1]), (9, [1.0, 1]), (4, [1.0, 4]), (3, [4.0, 1]), (3, [4.0, 1])]
     unusable = [None, [], [0.0, 0], [None, 1], [np.nan, 1], [np.inf, 1], [1.0, 1, 1]]
