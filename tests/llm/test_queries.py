@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from lapsewatch.llm import queries, queries_sql
+from lapsewatch.llm.__main__ import main
 from lapsewatch.llm.line_dedup import RunLength
 from tests.llm.support import library_ids, words
 from tests.llm.test_line_dedup import later_repeats
@@ -91,6 +92,21 @@ def test_nearest_neighbours(run, tiny_tables):
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 
+def test_command_line(spark, tiny_tables, output):
+    paths = f"--input={tiny_tables}/documents.parquet", f"--output={output}"
+    main(["mix", *paths, '--weights={"src1": 1, "src2": 0.5}'], spark)
+    assert set(pq.read_table(output)["source"].to_pylist()) == {"src1", "src2"}
+
+
+@pytest.mark.parametrize(
+    "query", [queries.quality_rules, queries.license_scan, queries.token_counts]
+)
+def test_texts_go_to_python_once_and_no_other_column_is_read(spark, tiny_tables, query, capsys):
+    query(spark, tiny_tables).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "struct<doc_id:bigint,text:string>" in plan
+
+
 def test_each_pipeline_stage_takes_effect(spark, tiny_tables, texts, output):
     pieces = corpus_pipeline.run_stages(spark, tiny_tables, output).collect()
     stages = [pq.read_table(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]

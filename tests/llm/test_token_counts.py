@@ -1,11 +1,15 @@
 """The compiled transducer against the tokenizer library."""
 
+from functools import cache
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from lapsewatch.llm import token_counts, transducer
 from lapsewatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from lapsewatch.llm.token_counts import count_tokens
+from lapsewatch.llm.tokenizing import read_tokenizer
 from tests.llm.support import ODD_TEXTS, corpus, jumbles, library_ids, prose, with_clashing
 
 
@@ -32,6 +36,16 @@ def test_odd_rows_and_columns(spark):
     assert_counts_like_library(corpus(spark, []))
 
 
+def test_counts_survive_a_tiny_table_and_forgetting(monkeypatch):
+    monkeypatch.setattr(transducer, "TABLE_BITS", 6)
+    monkeypatch.setattr(transducer, "MOST_STATES", 100)
+    monkeypatch.setattr(token_counts, "_transducer", cache(transducer.CountingTransducer))
+    for texts in (jumbles(200), jumbles(200, seed=2)):
+        counted = token_counts._count(read_tokenizer(WORD_TOKENIZER), pa.array(texts))
+        expected = list(map(len, library_ids(WORD_TOKENIZER, texts)))
+        assert counted.field("n_tokens").to_pylist() == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="lower-cased words"):
         count_tokens(corpus(spark, []), BYTE_TOKENIZER)
