@@ -145,7 +145,7 @@ class Tuner:
     def _judge(self, outcomes: list[_Outcome]) -> list[_Outcome]:
         """Add the validation metrics of all models, from one aggregation."""
         packages = [ModelPackage(str(trial.number), model) for trial, model in outcomes if model]
-        scored = materialize(as_scored(score_users(self._validation, packages, keep=[LABEL])))
+        scored = as_scored(score_users(self._validation, packages, keep=[LABEL]))
         rows = [row.asDict() for row in model_quality(scored, ["model_name"]).collect()]
         metrics = {int(row.pop("model_name")): row for row in rows}
         return [

@@ -1,29 +1,40 @@
 """Ranks and running totals over groups too large for one task.
 
 A window sends each whole group, or the whole table, to a single task. Here the rows are first
-cut into consecutive slices by a range shuffle. Windows then run inside a slice, and only one
+cut into consecutive slices by their sort key. Windows then run inside a slice, and only one
 summary row per slice is needed to link the slices.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.session import materialize
 
 SLICE = "_slice"
+# Slices are hashed to tasks, so it takes several per task to load them evenly.
+_SLICES_PER_TASK = 4
 
 
-def range_slices(rows: DataFrame, groups: Sequence[str], order: Column) -> DataFrame:
-    """Add ``SLICE``, which names a task-sized range of a group and rises with ``order``.
+def range_slices(rows: DataFrame, groups: Sequence[str], along: Column) -> DataFrame:
+    """Add ``SLICE``, which names a task-sized range of a group and rises with a number.
 
-    The bounds of the ranges are sampled anew in every branch of a plan, so materialize the
-    result before using it twice.
+    The bounds are quantiles of that number over all groups. They are fixed before anything is
+    shuffled, so a window over the slices takes a single exchange.
     """
-    slice_id = F.struct(*groups, F.spark_partition_id().alias("_range"))
-    return rows.repartitionByRange(*groups, order).withColumn(SLICE, slice_id)
+    stored = materialize(rows.withColumn("_along", along.cast("double")))
+    count = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = stored.approxQuantile("_along", [n / count for n in range(1, count)], 0.25 / count)
+    bounds = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    ranges = Bucketizer(splits=bounds, inputCol="_along", outputCol="_range", handleInvalid="keep")
+    sliced = ranges.transform(stored).withMetadata("_range", {})
+    return sliced.withColumn(SLICE, F.struct(*groups, F.col("_range").cast("int"))).drop(
+        "_along", "_range"
+    )
 
 
 def so_far_in_slice(order: Column) -> WindowSpec:
@@ -43,14 +54,15 @@ def running_totals(
     order: Column,
     amounts: Sequence[str],
     look_ahead: Sequence[str] = (),
+    along: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<amount>``, which includes the row, and the group's ``total_<amount>``.
 
     ``order`` must be unique within a group: aggregate tied rows first. Each column named in
-    ``look_ahead`` gives ``next_<name>``, its value in the group's following row; for that,
-    ``order`` must be a value that rises and not a sort direction.
+    ``look_ahead`` gives ``next_<name>``, its value in the group's following row. If ``order`` is
+    not a number, ``along`` must be one that never falls as ``order`` rises.
     """
-    sliced = materialize(range_slices(rows, groups, order))
+    sliced = range_slices(rows, groups, order if along is None else along)
     whole_group = Window.partitionBy(*groups)
     slice_by_slice = whole_group.orderBy(SLICE)
     links = (

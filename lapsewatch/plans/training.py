@@ -51,7 +51,7 @@ _TEST_SCORES_SCHEMA = (
 
 def measure_model(model: Scorer, users: DataFrame) -> dict:
     """A model's counts and metrics on the users of one split; empty without any."""
-    quality = model_quality(materialize(as_scored(model.score(users))), ["split"]).first()
+    quality = model_quality(as_scored(model.score(users)), ["split"]).first()
     return quality.asDict() if quality else {}
 
 

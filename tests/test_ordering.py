@@ -26,7 +26,7 @@ def test_running_totals_link_the_slices_of_each_group(spark):
     sizes = {"hot": 900, None: 60, "single": 1}
     rows = [(group, key, key % 7) for group, size in sizes.items() for key in range(size)]
     table = small_table(spark, rows, "group string, key int, amount bigint")
-    totals = ordering.running_totals(table, ["group"], F.desc("key"), ["amount"])
+    totals = ordering.running_totals(table, ["group"], -F.col("key"), ["amount"])
     result = rows_by(totals, "group", "key")
     for group, size in sizes.items():
         keys = range(size - 1, -1, -1)

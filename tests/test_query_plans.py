@@ -3,11 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators import ordering
 from lapsewatch.operators.copies import thin_copies
 from lapsewatch.operators.performance import daily_performance
 from lapsewatch.operators.reshape import attach_summary
@@ -25,6 +27,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def plans_up_to(monkeypatch):
+    """Like ``plan_of``, but with the plans that ranking has checkpointed on the way."""
+    checkpoint = Mock(wraps=ordering.materialize)
+    monkeypatch.setattr(ordering, "materialize", checkpoint)
+    return lambda rows: plan_of(rows) + "".join(plan_of(*c.args) for c in checkpoint.call_args_list)
+
+
 def test_features_take_one_pruned_scan_and_hold_no_sets(spark, tiny_tables, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(feature_queries.point_in_time_features(spark, tiny_tables))
@@ -58,11 +68,19 @@ def test_copies_are_thinned_before_any_shuffle(spark):
         monitoring.backtest_packaged_model,
     ],
 )
-def test_no_cross_join_python_or_single_task(spark, tiny_tables, query):
-    plan = plan_of(query(spark, tiny_tables))
+def test_no_cross_join_python_or_single_task(spark, tiny_tables, plans_up_to, query):
+    plan = plans_up_to(query(spark, tiny_tables))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
 
 
+def test_ranked_rows_cross_one_exchange_and_a_hot_group_is_split(spark):
+    rows = spark.range(20_000).selectExpr("'hot' AS group", "1 - exp(-id / 1000) AS score")
+    sliced = ordering.range_slices(rows, ["group"], F.col("score"))
+    ranked = sliced.select(F.count("*").over(ordering.so_far_in_slice(F.col("score"))).alias("n"))
+    assert plan_of(ranked).count("Exchange") == 1
+    assert ranked.agg(F.max("n")).first()[0] < 1_000
+
+
 def test_each_line_is_parsed_once(spark, tiny_tables):
     assert plan_of(events.quarantined_lines(spark, tiny_tables)).count("from_json") == 1
 
@@ -82,7 +100,7 @@ def test_a_summary_is_broadcast_only_if_it_is_small(spark, configure, limit, joi
     assert [row["count"] for row in attached.collect()] == [10] * 100
 
 
-def test_the_join_with_outcomes_splits_a_hot_user(spark, configure):
+def test_the_join_with_outcomes_splits_a_hot_user(spark, configure, plans_up_to):
     configure(
         {
             **NO_AUTOMATIC_BROADCAST,
@@ -100,4 +118,4 @@ def test_the_join_with_outcomes_splits_a_hot_user(spark, configure):
     outcomes = spark.range(1_000).selectExpr("string(id) user_id", "int(id % 2) churn")
     daily = daily_performance(served, outcomes, [])
     assert [row.labelled for row in daily.collect()] == [100_000]
-    assert "skew=true" in plan_of(daily)
+    assert "skew=true" in plans_up_to(daily)
