@@ -2,8 +2,12 @@
 
 from lapsewatch.queries.evaluation_sql import auc_of, class_metrics_of
 from lapsewatch.queries.events_sql import CLEAN_EVENTS_SQL
-from lapsewatch.queries.features_sql import WEEKLY_LABEL_BACKFILL_SQL, features_of
-from lapsewatch.queries.preparation_sql import FRESH_FEATURES
+from lapsewatch.queries.features_sql import (
+    PROCESS_EVENT_LOG_SQL,
+    WEEKLY_LABEL_BACKFILL_SQL,
+    features_of,
+)
+from lapsewatch.queries.preparation_sql import FRESH_FEATURES, PREPARED_USERS_SQL
 from lapsewatch.queries.profiles_sql import long_form, with_blank_row
 from lapsewatch.queries.serving_sql import FRESH_SCORES_SQL, scores_of
 from lapsewatch.schema import FEATURES, METRICS
@@ -94,23 +98,50 @@ FROM ({_ks_test(_BOTH_WEEKS, "week_start, feature")}) WHERE fresh_count > 0 AND
 GROUP BY week_start, fresh_count, baseline_count
 """
 
-PERFORMANCE_DRIFT_SQL = f"""
-WITH labelled AS MATERIALIZED (
-    SELECT model_name, label, prediction, probability AS score
-    FROM ({FRESH_SCORES_SQL}) JOIN ({OUTCOMES_SQL}) USING (user_id) WHERE probability IS NOT NULL
-)
-SELECT *, baseline_value - current_value AS metric_drop,
-    coalesce(metric_drop > 0.05, false) AS significant
-FROM (
-    SELECT model_name, unnest({list(METRICS)}) AS metric, coalesce(samples, 0) AS labelled_users,
-        unnest([{", ".join(f'performance."{name}"' for name in METRICS)}]) AS baseline_value,
-        unnest([accuracy, "precision", recall, f1, if(model_type = 'logistic', roc_auc, NULL)])
-            AS current_value
-    FROM model_packages
-    LEFT JOIN (FROM ({class_metrics_of("FROM labelled", "model_name")}) WHERE class = 1)
-        USING (model_name)
-    LEFT JOIN ({auc_of("FROM labelled", "model_name")}) USING (model_name)
+
+def _performance_of(labelled_scores: str) -> str:
+    baselines = ", ".join(f'performance."{name}"' for name in METRICS)
+    return f"""
+    WITH labelled AS MATERIALIZED (
+        SELECT model_name, label, prediction, probability AS score
+        FROM ({labelled_scores}) WHERE probability IS NOT NULL
+    )
+    SELECT *, baseline_value - current_value AS metric_drop,
+        coalesce(metric_drop > 0.05, false) AS significant
+    FROM (
+        SELECT model_name, unnest({list(METRICS)}) AS metric,
+            coalesce(samples, 0) AS labelled_users,
+            unnest([{baselines}]) AS baseline_value,
+            unnest([accuracy, "precision", recall, f1, if(model_type = 'logistic', roc_auc, NULL)])
+                AS current_value
+        FROM model_packages
+        LEFT JOIN (FROM ({class_metrics_of("FROM labelled", "model_name")}) WHERE class = 1)
+            USING (model_name)
+        LEFT JOIN ({auc_of("FROM labelled", "model_name")}) USING (model_name)
+    )
+    """
+
+
+PERFORMANCE_DRIFT_SQL = _performance_of(
+    f"FROM ({FRESH_SCORES_SQL}) JOIN ({OUTCOMES_SQL}) USING (user_id)"
 )
+
+_TRAIN_AND_LOGGED = f"""
+SELECT feature, value, false AS fresh
+FROM ({long_form(with_blank_row(f"FROM ({PREPARED_USERS_SQL}) WHERE split = 'train'"))})
+UNION ALL SELECT feature, value, true FROM ({long_form(with_blank_row("FROM logged"))})
+"""
+
+MONITOR_FROM_PACKAGE_SQL = f"""
+WITH logged AS MATERIALIZED (SELECT *, churn AS label FROM ({PROCESS_EVENT_LOG_SQL}))
+SELECT model_name, tests.*, avg(drift::INT) OVER (PARTITION BY model_name) AS drift_ratio,
+    degraded, degraded OR drift_ratio > 0.2 AS retrain
+FROM model_packages
+JOIN ({_ks_test(_TRAIN_AND_LOGGED, "feature")}) tests ON list_contains(feature_columns, feature)
+JOIN (
+    SELECT model_name, bool_or(significant) AS degraded
+    FROM ({_performance_of(scores_of("FROM logged"))}) GROUP BY model_name
+) USING (model_name)
 """
 
 MONITORING_REPORT_SQL = f"""
