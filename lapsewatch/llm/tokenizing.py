@@ -6,20 +6,24 @@ cross, and only the fragments that a worker has not met lately go through the li
 
 import json
 import os
+import re
+import struct
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.arrays import byte_strings, flat_bytes, offsets_of
+from lapsewatch.llm.arrays import as_list, byte_strings, distinct, flat_bytes
 
 # Columns of token ids are binary: one little-endian unsigned 32-bit integer per id.
 ID_TYPE = np.dtype("<u4")
 # A worker remembers between this many fragments and twice as many, in at most about 100 MB.
 REMEMBERED_FRAGMENTS = 300_000
+_LONGEST_REMEMBERED = 32
+# Such a fragment is one word that is normalised letter by letter, so it can skip the splitter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # How a BPE with word ends normalises and splits text, in the terms of its JSON file.
 _WORD_BPE_STEPS = [
@@ -61,40 +65,50 @@ def encode_documents(
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-class _Encoder:
+class _Encoder(dict):
+    """Maps the fragments met lately to their ids."""
+
     def __init__(self, definition: str):
         settings = json.loads(definition)
         self._may_cut = is_word_bpe(settings) or _has_steps(settings, _BYTE_BPE_STEPS)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent, self._older = {}, {}
+        self._merge = self._tokenizer.model.tokenize
+        self._spellings = list(map(self._spell, map(chr, range(256)))) if self._may_cut else None
+        self._older = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self) > REMEMBERED_FRAGMENTS:
+            self._older = self.copy()
+            self.clear()
         data, text_offsets = flat_bytes(texts)
-        cuts = _cuts(data, text_offsets) if self._may_cut else text_offsets
+        cuts = _cuts(data, text_offsets) if self._may_cut else distinct(text_offsets)
         fragments = byte_strings(data, cuts).dictionary_encode()
-        look_up = self._recall if self._may_cut else self._tokenize
-        distinct_ids = pa.array(look_up(fragments.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(distinct_ids.take(fragments.indices))
-        first_fragments = np.searchsorted(cuts, text_offsets) if self._may_cut else slice(None)
+        found = list(map(self.__getitem__, as_list(fragments.dictionary)))
+        ids, id_offsets = flat_bytes(pa.array(found, pa.large_binary()).take(fragments.indices))
+        first_fragments = np.searchsorted(cuts, text_offsets)
         return ids.view(ID_TYPE), id_offsets[first_fragments] // ID_TYPE.itemsize
 
-    def _recall(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_FRAGMENTS:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, fragments))
-        missed = {f: self._older.get(f) for f, ids in zip(fragments, found) if ids is None}
-        unknown = [fragment for fragment, ids in missed.items() if ids is None]
-        missed.update(zip(unknown, self._tokenize(unknown), strict=True))
-        self._recent.update(entry for entry in missed.items() if len(entry[0]) <= 32)
-        return [missed[f] if ids is None else ids for f, ids in zip(fragments, found)]
-
-    def _tokenize(self, fragments: list[bytes]) -> list[bytes]:
-        texts = list(map(bytes.decode, fragments))
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return byte_strings(flat, offsets_of(list(map(len, ids)))).to_pylist()
+    def __missing__(self, fragment: bytes) -> bytes:
+        ids = self._older.get(fragment) or self._tokenize(fragment.decode())
+        if len(fragment) <= _LONGEST_REMEMBERED:
+            self[fragment] = ids
+        return ids
+
+    def _tokenize(self, fragment: str) -> bytes:
+        if self._may_cut and _PLAIN_WORD.fullmatch(fragment):
+            ids = [token.id for token in self._merge(fragment.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _spell(self, character: str) -> str:
+        """What the steps before the BPE model make of one character."""
+        if self._tokenizer.normalizer:
+            character = self._tokenizer.normalizer.normalize_str(character)
+        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(character)
+        return "".join(word for word, _ in words)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
