@@ -4,11 +4,13 @@ import json
 import logging
 import random
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import batched, chain, product
 
+from pyspark.sql import DataFrame
+
 from lapsewatch.concurrency import CONCURRENT_JOBS, run_concurrently
 from lapsewatch.models.candidates import Candidate, describe_failure
 from lapsewatch.models.families import Range, Setting
@@ -17,6 +19,7 @@ from lapsewatch.models.scorers import Scorer
 from lapsewatch.models.training_set import training_set
 from lapsewatch.operators.metrics import CELLS, as_scored, model_quality
 from lapsewatch.operators.preparation import TrainingData
+from lapsewatch.operators.reshape import stack
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.schema import LABEL, SEED, VALIDATION
 from lapsewatch.session import materialize
@@ -124,31 +127,35 @@ class Tuner:
         by_fit = defaultdict(list)
         for number, setting in enumerate(settings):
             by_fit[self._candidate.family.shared_part(setting)].append(Trial(number, setting))
-        trials, leaders = [], []
+        spark, trials, leaders = self._validation.sparkSession, [], []
         for groups in batched(by_fit.values(), CONCURRENT_JOBS):
             fits = [partial(self._fit, group) for group in groups]
-            tried = self._judge(list(chain(*run_concurrently(self._validation.sparkSession, fits))))
+            outcomes, scores = zip(*run_concurrently(spark, fits), strict=True)
+            tried = _with_metrics(chain(*outcomes), stack(scores))
             trials += [trial for trial, _ in tried]
             successes = [*leaders, *[(trial, model) for trial, model in tried if model]]
             leaders = sorted(successes, key=lambda s: (-s[0].metrics["f1"], s[0].number))[:1]
         trials.sort(key=lambda trial: trial.number)
         return Search(self._candidate, method, trials, *chain(*leaders))
 
-    def _fit(self, trials: list[Trial]) -> list[_Outcome]:
+    def _fit(self, trials: list[Trial]) -> tuple[list[_Outcome], DataFrame]:
+        """The models of trials that share a fit, and their stored validation scores."""
         try:
             models = self._candidate.fit_together(self._train, [trial.setting for trial in trials])
         except Exception as error:
             logger.warning("A fit of %s failed: %s", self._candidate.name, error)
-            return [(replace(trial, failure=describe_failure(error)), None) for trial in trials]
-        return list(zip(trials, models, strict=True))
-
-    def _judge(self, outcomes: list[_Outcome]) -> list[_Outcome]:
-        """Add the validation metrics of all models, from one aggregation."""
+            trials = [replace(trial, failure=describe_failure(error)) for trial in trials]
+            models = [None] * len(trials)
+        outcomes = list(zip(trials, models, strict=True))
         packages = [ModelPackage(str(trial.number), model) for trial, model in outcomes if model]
-        scored = as_scored(score_users(self._validation, packages, keep=[LABEL]))
-        rows = [row.asDict() for row in model_quality(scored, ["model_name"]).collect()]
-        metrics = {int(row.pop("model_name")): row for row in rows}
-        return [
-            (replace(trial, metrics=metrics.get(trial.number, _NO_USERS) if model else {}), model)
-            for trial, model in outcomes
-        ]
+        return outcomes, materialize(score_users(self._validation, packages, keep=[LABEL]))
+
+
+def _with_metrics(outcomes: Iterable[_Outcome], scores: DataFrame) -> list[_Outcome]:
+    """Add the validation metrics of all models, from one aggregation."""
+    rows = [row.asDict() for row in model_quality(as_scored(scores), ["model_name"]).collect()]
+    metrics = {int(row.pop("model_name")): row for row in rows}
+    return [
+        (replace(trial, metrics=metrics.get(trial.number, _NO_USERS) if model else {}), model)
+        for trial, model in outcomes
+    ]

@@ -27,7 +27,7 @@ def range_slices(rows: DataFrame, groups: Sequence[str], along: Column) -> DataF
     shuffled, so a window over the slices takes a single exchange.
     """
     stored = materialize(rows.withColumn("_along", along.cast("double")))
-    count = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _slice_count(rows)
     quantiles = stored.approxQuantile("_along", [n / count for n in range(1, count)], 0.25 / count)
     bounds = sorted({-math.inf, 0.0, math.inf, *quantiles})
     ranges = Bucketizer(splits=bounds, inputCol="_along", outputCol="_range", handleInvalid="keep")
@@ -37,6 +37,12 @@ def range_slices(rows: DataFrame, groups: Sequence[str], along: Column) -> DataF
     )
 
 
+def hash_slices(rows: DataFrame, groups: Sequence[str], key: Column) -> DataFrame:
+    """Like :func:`range_slices` for a 64-bit hash, whose leading bits already are even ranges."""
+    leading_bits = F.shiftright(key, 64 - _slice_count(rows).bit_length())
+    return rows.withColumn(SLICE, F.struct(*groups, leading_bits.alias("_range")))
+
+
 def so_far_in_slice(order: Column) -> WindowSpec:
     """The rows of a slice up to and including the current one."""
     return Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -54,15 +60,18 @@ def running_totals(
     order: Column,
     amounts: Sequence[str],
     look_ahead: Sequence[str] = (),
-    along: Column | None = None,
+    by_hash: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<amount>``, which includes the row, and the group's ``total_<amount>``.
 
     ``order`` must be unique within a group: aggregate tied rows first. Each column named in
-    ``look_ahead`` gives ``next_<name>``, its value in the group's following row. If ``order`` is
-    not a number, ``along`` must be one that never falls as ``order`` rises.
+    ``look_ahead`` gives ``next_<name>``, its value in the group's following row. ``order`` must be
+    a number, unless it begins with a 64-bit hash, which is then given as ``by_hash``.
     """
-    sliced = range_slices(rows, groups, order if along is None else along)
+    if by_hash is None:
+        sliced = range_slices(rows, groups, order)
+    else:
+        sliced = hash_slices(rows, groups, by_hash)
     whole_group = Window.partitionBy(*groups)
     slice_by_slice = whole_group.orderBy(SLICE)
     links = (
@@ -127,3 +136,7 @@ def top_rows(rows: DataFrame, count: int, greatest: str, tie_break: str) -> Data
 def random_key(seed: int, *identity: Column | str) -> Column:
     """A sort key that shuffles rows the same way under any partitioning or task retry."""
     return F.xxhash64(F.lit(seed), *identity)
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -30,17 +30,8 @@ def score_users(
         return score_users(users.where("false"), [ModelPackage("", LinearModel((), (), 0.0))], keep)
     linear = [package for package in packages if isinstance(package.model, LinearModel)]
     parts = [_score_linear(users, group, keep) for group in batched(linear, _MODELS_PER_SCAN)]
-    parts += [
-        package.model.score(users).select(
-            F.lit(package.name).alias("model_name"),
-            *keep,
-            "prediction",
-            "probability",
-            F.lit(len(package.features)).alias("feature_count"),
-        )
-        for package in packages
-        if not isinstance(package.model, LinearModel)
-    ]
+    if others := [package for package in packages if not isinstance(package.model, LinearModel)]:
+        parts.append(_score_in_turn(users, others, keep))
     return stack(parts).select(
         "model_name",
         *keep,
@@ -72,6 +63,18 @@ def latest_risk(served: DataFrame) -> DataFrame:
     return risk_levels(latest)
 
 
+def _score_in_turn(
+    users: DataFrame, packages: Sequence[ModelPackage], keep: Sequence[str]
+) -> DataFrame:
+    """Pass each row through all models, so that a task reads it and loads them only once."""
+    answers = [f"_answer_{index}" for index in range(len(packages))]
+    for answer, package in zip(answers, packages, strict=True):
+        about = {"model_name": F.lit(package.name), "feature_count": F.lit(len(package.features))}
+        fields = F.struct(*named(about), "prediction", "probability")
+        users = package.model.score(users).withColumn(answer, fields)
+    return users.select(*keep, F.inline(F.array(*answers)))
+
+
 def _score_linear(
     users: DataFrame, packages: Sequence[ModelPackage], keep: Sequence[str]
 ) -> DataFrame:
