@@ -116,8 +116,8 @@ def _allot(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, mixture).withColumnRenamed("source", "name")
-    light = sized.select("doc_id", "source", "size", "order")
-    counted = running_totals(light, ["source"], F.col("order"), ["size"], along=F.col("order.key"))
+    light, order = sized.select("doc_id", "source", "size", "order"), F.col("order")
+    counted = running_totals(light, ["source"], order, ["size"], by_hash=order["key"])
 
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     whole_epochs, rest = F.call_function("div", budget, epoch), budget % epoch
