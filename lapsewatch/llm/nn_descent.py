@@ -26,6 +26,7 @@ SHARD_COMPONENTS = 1 << 18
 # Links from the random start that every node keeps, so that a search can change clusters.
 SHORTCUTS = 4
 
+_LEAST_SHARD_NODES = 256
 _INTRODUCTIONS_PER_CIRCLE = 8
 _DISTANCES_AT_ONCE = 1 << 19
 _OFFERS = "node long, neighbours array<long>, distances array<double>"
@@ -81,7 +82,8 @@ def build_graph(embeddings: DataFrame, degree: int = 32, tolerance: float = 0.05
     per_node = F.first("vector").alias("vector"), F.min("vec_id").alias("first_id")
     vectors = settle(rows.groupBy("node").agg(*per_node))
     size = vectors.count()
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, size // 256)
+    # Shards are hashed to tasks, so only one per core would leave a third of the cores idle.
+    to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, size // _LEAST_SHARD_NODES)
     shards = max(1, to_fill_cores, ceil(size * dimension / SHARD_COMPONENTS))
     descent = _Descent(vectors, degree, shards)
 
