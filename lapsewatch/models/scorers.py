@@ -84,10 +84,15 @@ class MllibModel:
         jvm, fitted = SparkSession.active()._jvm, whole._java_obj
         boosted = isinstance(whole, GBTClassificationModel)
         arrays = [fitted.trees(), fitted.treeWeights()] if boosted else [fitted.trees()]
-        leading = [array[:count] for array in arrays]
+        # Slicing from Python would fetch and send back every tree by itself.
+        take = getattr(jvm.scala.collection.ArrayOps, "take$extension")
+        leading = [take(array, count) for array in arrays]
         construct = getattr(jvm, fitted.getClass().getName())
-        part = type(whole)(construct(whole.uid, *leading, whole.numFeatures, whole.numClasses))
-        return replace(self, pipeline=PipelineModel([part.setFeaturesCol(VECTOR)]))
+        # A new Python model would wrap each of its trees, which takes longer than fitting them.
+        part = whole.copy()
+        part._java_obj = construct(whole.uid, *leading, whole.numFeatures, whole.numClasses)
+        vars(part).pop("trees", None)
+        return replace(self, pipeline=PipelineModel([part]))
 
 
 class Member(NamedTuple):
