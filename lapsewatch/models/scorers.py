@@ -91,6 +91,7 @@ class MllibModel:
         # A new Python model would wrap each of its trees, which takes longer than fitting them.
         part = whole.copy()
         part._java_obj = construct(whole.uid, *leading, whole.numFeatures, whole.numClasses)
+        part.set(part.maxIter if boosted else part.numTrees, count)
         vars(part).pop("trees", None)
         return replace(self, pipeline=PipelineModel([part]))
 

@@ -182,6 +182,14 @@ def test_a_shared_fit_scores_like_separate_ones(data, family, settings):
         assert_same_rows(shared.score(test), family.fit(train, **setting).score(test))
 
 
+@pytest.mark.parametrize("family", ENSEMBLES[:2], ids=lambda family: family.name)
+def test_the_first_trees_of_an_ensemble_survive_packaging(spark, data, output, family):
+    part = family.fit(training_set(data, WEIGHTED), trees=4, max_depth=2).first_trees(2)
+    loaded = load_package(spark, save_package(spark, ModelPackage("part", part), output)).model
+    assert len(loaded.pipeline.stages[0].trees) == 2
+    assert_same_rows(loaded.score(data.rows), part.score(data.rows))
+
+
 def test_the_rows_of_a_fit_are_bounded_but_everyone_is_scored(spark, data):
     whole = data.counts["train"]
     spark.conf.set(FIT_ROWS_SETTING, "100")
