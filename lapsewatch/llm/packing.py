@@ -21,6 +21,8 @@ from lapsewatch.llm.texts import map_texts
 from lapsewatch.llm.tokenizing import encode_documents, read_tokenizer
 from lapsewatch.session import small_table
 
+# Parts are hashed to tasks, so it takes several per task to load them evenly.
+_PARTS_PER_TASK = 4
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 _SLOTS = (
     "length long, first_rank long, end_rank long, per_sequence long, "
@@ -115,7 +117,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in salted parts, since one length may dominate."""
-    salt = hash_bucket(shuffle_partitions(pieces.sparkSession), "serial")
+    salt = hash_bucket(_PARTS_PER_TASK * shuffle_partitions(pieces.sparkSession), "serial")
     salted = pieces.withColumn("salt", salt)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("length", "salt").count().withColumn("before", before)
