@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.logistic import fit_logistic_regressions
 from lapsewatch.models.scorers import VECTOR, LinearModel, MllibModel, Scorer
-from lapsewatch.models.training_set import TrainingSet, as_vectors, spread
+from lapsewatch.models.training_set import TrainingSet, as_vectors, repeat_rows, spread
 from lapsewatch.operators.ordering import random_key
 from lapsewatch.operators.preparation import by_class
 from lapsewatch.operators.scaling import Scaling
@@ -190,9 +190,7 @@ def fit_neural_classifier(
     scaling = Scaling.fit(train.rows, train.features)
     chance = F.pmod(random_key(SEED, F.lit("repeat"), USER), F.lit(2**30)) / 2**30
     repeats = F.floor(F.col("weight") / min(train.counts.weights) + chance)
-    repeated = spread(train.rows, train.counts.users, _NETWORK_ROWS_PER_TASK).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), repeats))
-    )
+    repeated = repeat_rows(spread(train.rows, train.counts.users, _NETWORK_ROWS_PER_TASK), repeats)
     network = classification.MultilayerPerceptronClassifier(
         featuresCol=VECTOR,
         layers=[len(train.features), *hidden_layers, 2],

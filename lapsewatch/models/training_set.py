@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import column
@@ -26,6 +26,7 @@ MOST_FIT_ROWS = 1_000_000
 # A fit is hundreds of short passes, so tasks with fewer rows than this cost more than they save.
 _LEAST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_COPIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,18 @@ def spread(rows: DataFrame, count: int, least_per_task: int = _LEAST_ROWS_PER_TA
     return rows.repartition(tasks, USER).sortWithinPartitions(USER)
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times, made in blocks so that a rare class needs no huge array."""
+    copies_left = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    block = F.sequence(F.lit(1), F.least("_copies_left", F.lit(_COPIES_AT_ONCE)))
+    return (
+        rows.where(times > 0)
+        .withColumn("_copies_left", copies_left)
+        .withColumn("_copy", F.explode(block))
+        .drop("_copies_left", "_copy")
+    )
+
+
 def as_vectors(
     rows: DataFrame, features: tuple[str, ...], scaling: Scaling | None = None
 ) -> DataFrame:

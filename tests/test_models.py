@@ -22,7 +22,13 @@ from lapsewatch.models.package import (
     save_package,
 )
 from lapsewatch.models.scorers import LinearModel
-from lapsewatch.models.training_set import BALANCED, FIT_ROWS_SETTING, WEIGHTED, training_set
+from lapsewatch.models.training_set import (
+    BALANCED,
+    FIT_ROWS_SETTING,
+    WEIGHTED,
+    repeat_rows,
+    training_set,
+)
 from lapsewatch.operators.features import labelled_features
 from lapsewatch.operators.preparation import prepare_training_data
 from lapsewatch.operators.runs import best_runs
@@ -278,3 +284,11 @@ def test_missing_and_incomplete_packages_fail_clearly(spark, output, tiny_tables
     Path(path, "metadata", "v00000002.json").write_text('{"model_name": "model"}')
     with pytest.raises(PackageError, match="incomplete"):
         load_package(spark, path)
+
+
+def test_rows_are_repeated_exactly_also_across_blocks(spark):
+    wanted = [0, 1, 2, 1023, 1024, 1025, 2048, 5000]
+    rows = spark.range(1).select(F.explode(F.lit(wanted)).alias("times"))
+    repeated = repeat_rows(rows, F.col("times"))
+    assert repeated.columns == ["times"]
+    assert dict(repeated.groupBy("times").count().collect()) == {n: n for n in wanted if n}
