@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--resume-from EARLIER_OUTPUT ...]
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs at most
-the stage at hand, and what each stage kept can be inspected.
+the stage at hand, what each stage kept can be inspected, and a stopped run can be resumed.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lapsewatch.llm.quality import drop_low_quality
 from lapsewatch.llm.queries import BYTE_TOKENIZER, END_ID, MIXTURE, SEQUENCE_LENGTH
 from lapsewatch.queries.inputs import table
 from lapsewatch.session import build_session, new_work_folder, use_all_cores
+from lapsewatch.sources.files import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +58,17 @@ STAGES = [
 ]
 
 
-def run_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each to a new folder of its name in ``output``."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run_stages(
+    spark: SparkSession, sf_dir: str, output: str, resume_from: Sequence[str] = ()
+) -> DataFrame:
+    """Apply the stages to ``documents``, writing each to a new folder of its name in ``output``.
+
+    ``resume_from`` names the outputs of stopped runs over the same documents. The run goes on
+    after the last stage that any of them finished, and changes nothing in them.
+    """
+    done, folder = _finished_stages(spark, resume_from)
+    docs = spark.read.parquet(folder) if done else table(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
         stage(spark, use_all_cores(docs), sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
@@ -70,9 +79,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_stages(spark, sf_dir, new_work_folder(spark, "corpus"))
 
 
+def _finished_stages(spark: SparkSession, outputs: Sequence[str]) -> tuple[int, str | None]:
+    """How many stages lie behind the furthest of the runs, and the folder of its last one."""
+    finished = [
+        (number, f"{output}/{name}")
+        for output in outputs
+        for number, (name, _) in enumerate(STAGES, start=1)
+        if Folder(spark, f"{output}/{name}/_SUCCESS").is_file()
+    ]
+    return max(finished, default=(0, None))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--resume-from", nargs="+", default=[], help="outputs of stopped runs")
     arguments = parser.parse_args()
-    run_stages(build_session(), arguments.data_dir, arguments.output)
+    run_stages(build_session(), arguments.data_dir, arguments.output, arguments.resume_from)
