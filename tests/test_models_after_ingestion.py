@@ -2,9 +2,10 @@
 
 import pytest
 
-from lapsewatch.models.candidates import held_out_scores
+from lapsewatch.models.candidates import Candidate, held_out_scores
 from lapsewatch.models.families import RANDOM_FOREST
 from lapsewatch.models.training_set import WEIGHTED
+from lapsewatch.models.tuning import Tuner
 from lapsewatch.operators.preparation import prepare_training_data
 from lapsewatch.plans.events import ingest_event_log
 from lapsewatch.schema import LINE_SCHEMA
@@ -24,3 +25,10 @@ def test_a_forest_scores_the_held_out_users(data):
     rows = held_out_scores(data, RANDOM_FOREST, [WEIGHTED]).toPandas()
     assert len(rows) == data.counts["validation"].users + data.counts["test"].users
     assert pairwise_auc(rows.churn, rows.probability) > 0.8
+
+
+def test_a_forest_is_tuned(data):
+    tuner = Tuner(data, Candidate(RANDOM_FOREST, WEIGHTED))
+    search = tuner.search_grid({"trees": (3, 6), "max_depth": (3,)})
+    assert [trial.failure for trial in search.trials] == [None, None]
+    assert search.best.metrics["roc_auc"] > 0.8
