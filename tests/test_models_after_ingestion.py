@@ -2,9 +2,10 @@
 
 import pytest
 
+from lapsewatch.models.blending import blend
 from lapsewatch.models.candidates import Candidate, held_out_scores
 from lapsewatch.models.families import RANDOM_FOREST
-from lapsewatch.models.training_set import WEIGHTED
+from lapsewatch.models.training_set import WEIGHTED, training_set
 from lapsewatch.models.tuning import Tuner
 from lapsewatch.operators.preparation import prepare_training_data
 from lapsewatch.plans.events import ingest_event_log
@@ -32,3 +33,9 @@ def test_a_forest_is_tuned(data):
     search = tuner.search_grid({"trees": (3, 6), "max_depth": (3,)})
     assert [trial.failure for trial in search.trials] == [None, None]
     assert search.best.metrics["roc_auc"] > 0.8
+
+
+def test_a_forest_is_blended(data):
+    forest = RANDOM_FOREST.fit(training_set(data, WEIGHTED), trees=3, max_depth=3)
+    (member,) = blend({"forest": forest}, data.split("validation")).members
+    assert member.weight == pytest.approx(1)
