@@ -133,14 +133,22 @@ def permutation_importance(
 def _pair_with_donors(
     users: DataFrame, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
-    """Join the users in id order to the users in a seeded random order, once per repeat."""
+    """Join the users in id order to the users in a seeded random order, once per repeat.
+
+    Only ids are ranked per repeat. Every side of the joins grows with the users, and Spark's size
+    estimates overlook the repeats, so the joins are told to merge and never to broadcast.
+    """
     values = named(dict(zip(features, feature_inputs(users, features), strict=True)))
     seated, size = with_place(users.select(USER, F.col(LABEL).alias("label"), *values), [USER])
+    donor = F.col("place").alias("_donor")
     repeated = seated.select(
-        USER,
-        F.array(*map(column, features)).cast("array<double>").alias("_donated"),
-        F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_repeat"),
+        USER, donor, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_repeat")
     )
-    donors, _ = with_place(repeated, ["_repeat", random_key(seed, "_repeat", USER), USER])
+    drawn, _ = with_place(repeated, ["_repeat", random_key(seed, "_repeat", USER), USER, "_donor"])
     place_in_repeat = F.col("place") - (F.col("_repeat") - 1).cast("bigint") * size
-    return donors.withColumn("place", place_in_repeat).drop(USER).join(seated, "place")
+    donated = F.array(*map(column, features)).cast("array<double>").alias("_donated")
+    return (
+        drawn.select("_repeat", "_donor", place_in_repeat.alias("place"))
+        .join(seated.select(donor, donated).hint("merge"), "_donor")
+        .join(seated.hint("merge"), "place")
+    )

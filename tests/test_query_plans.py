@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import ordering
+from lapsewatch.models.scorers import LinearModel
+from lapsewatch.operators import diagnostics, ordering
 from lapsewatch.operators.copies import thin_copies
 from lapsewatch.operators.performance import daily_performance
 from lapsewatch.operators.reshape import attach_summary
@@ -17,6 +18,7 @@ from lapsewatch.operators.scoring import score_users
 from lapsewatch.operators.tallies import tally_events
 from lapsewatch.queries import evaluation, events, inputs, monitoring
 from lapsewatch.queries import features as feature_queries
+from tests.support import users_with_signal
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -119,3 +121,10 @@ def test_the_join_with_outcomes_splits_a_hot_user(spark, configure, plans_up_to)
     daily = daily_performance(served, outcomes, [])
     assert [row.labelled for row in daily.collect()] == [100_000]
     assert "skew=true" in plans_up_to(daily)
+
+
+def test_shuffled_users_are_never_broadcast(spark):
+    model = LinearModel(("signal", "noise"), (2.0, 0.01), 0.0)
+    importances = diagnostics.permutation_importance(model, users_with_signal(spark, 100))
+    assert [row.feature for row in importances.collect()] == ["signal", "noise"]
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(importances))) <= {"feature"}
