@@ -49,6 +49,7 @@ def error_means(
     """The mean of each feature among the wrongly and the rightly predicted rows of a group.
 
     Rows are counted per user before the join, so a user who was scored often is no hot key.
+    Both sides grow with the users and are far larger than their files, so neither is broadcast.
     """
     wrong, times = F.col("_wrong"), F.col("_times")
     verdicts = (
@@ -63,7 +64,7 @@ def error_means(
         return (F.sum(weight * value) / F.sum(weight)).alias(name)
 
     means = (
-        verdicts.join(users.drop(*groups), USER)
+        verdicts.join(users.drop(*groups).hint("merge"), USER)
         .groupBy(*groups, wrong)
         .agg(*map(weighted_mean, features))
     )

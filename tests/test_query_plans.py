@@ -128,3 +128,11 @@ def test_shuffled_users_are_never_broadcast(spark):
     importances = diagnostics.permutation_importance(model, users_with_signal(spark, 100))
     assert [row.feature for row in importances.collect()] == ["signal", "noise"]
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(importances))) <= {"feature"}
+
+
+def test_error_means_broadcast_neither_users_nor_verdicts(spark):
+    users = users_with_signal(spark, 100)
+    scored = users.selectExpr("user_id", "'model' model_name", "churn label", "1 prediction")
+    means = diagnostics.error_means(scored, users, ["constant"], ["model_name"])
+    assert means.collect() == [("model", "constant", 3.0, 3.0, 0.0)]
+    assert "Broadcast" not in plan_of(means)
