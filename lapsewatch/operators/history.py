@@ -23,11 +23,9 @@ def weekly_snapshots(events: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataF
     keys = [USER, "cutoff_ts"]
     first_cutoff = latest - floor_div(latest - F.col("ts"), WEEK_MS) * WEEK_MS
     dated = events.where(F.col("ts") <= latest).withColumn("cutoff_ts", first_cutoff)
-    weekly_tallies = tallies.tally_periods(dated, "cutoff_ts")
-    active_weeks = tallies.as_summaries(weekly_tallies, keys).groupBy(*keys)
 
     in_order = Window.partitionBy(USER).orderBy(cutoff)
-    accumulated = active_weeks.agg(*tallies.summary_totals()).select(
+    accumulated = tallies.summarize_periods(dated, "cutoff_ts").select(
         *keys,
         *tallies.summary_totals(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         F.coalesce(F.lead(cutoff).over(in_order) - WEEK_MS, latest).alias("unchanged_until"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.models.scorers import LinearModel
-from lapsewatch.operators import diagnostics, ordering
+from lapsewatch.operators import diagnostics, history, ordering, tallies
 from lapsewatch.operators.copies import thin_copies
 from lapsewatch.operators.performance import daily_performance
 from lapsewatch.operators.reshape import attach_summary
@@ -136,3 +136,25 @@ def test_error_means_broadcast_neither_users_nor_verdicts(spark):
     means = diagnostics.error_means(scored, users, ["constant"], ["model_name"])
     assert means.collect() == [("model", "constant", 3.0, 3.0, 0.0)]
     assert "Broadcast" not in plan_of(means)
+
+
+@pytest.fixture
+def long_log(spark, monkeypatch):
+    """Ten weeks in which 50 users have one event a day, while a task may stand for 100 events."""
+    monkeypatch.setattr(tallies, "_EVENTS_PER_TASK", (10, 100))
+    return spark.range(3_500).selectExpr(
+        "string(id % 50) user_id",
+        "id div 50 * 86400000 ts",
+        "'About' page",
+        "id div 500 session_id",
+        "id div 350 week",
+    )
+
+
+def test_snapshots_take_more_tasks_as_the_log_grows(long_log):
+    snapshots = history.weekly_snapshots(long_log)
+    assert snapshots.rdd.getNumPartitions() == 32
+    rows = snapshots.where("user_id = '7'").orderBy("cutoff_ts").collect()
+    assert [(row.total_events, row.unique_sessions, row.session_variety) for row in rows] == [
+        (days, (days + 9) // 10, 1) for days in range(7, 64, 7)
+    ]
