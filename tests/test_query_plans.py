@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.models.scorers import LinearModel
 from lapsewatch.operators import diagnostics, history, ordering, tallies
 from lapsewatch.operators.copies import thin_copies
-from lapsewatch.operators.performance import daily_performance
+from lapsewatch.operators.performance import backtest, daily_performance
 from lapsewatch.operators.reshape import attach_summary
 from lapsewatch.operators.scoring import score_users
 from lapsewatch.operators.tallies import tally_events
@@ -158,3 +158,11 @@ def test_snapshots_take_more_tasks_as_the_log_grows(long_log):
     assert [(row.total_events, row.unique_sessions, row.session_variety) for row in rows] == [
         (days, (days + 9) // 10, 1) for days in range(7, 64, 7)
     ]
+
+
+def test_a_backtest_widens_tallies_only_after_dealing_users_out(long_log, plans_up_to):
+    model = LinearModel(("total_events",), (1.0,), 0.0)
+    quality = backtest(history.weekly_snapshots(long_log), model)
+    assert [row.users for row in quality.collect()] == [50] * 9
+    exchanges = re.findall(r"Exchange hashpartitioning\(user_id#\d+, (\d+)\)", plans_up_to(quality))
+    assert set(exchanges) == {"32"}
