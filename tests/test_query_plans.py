@@ -166,3 +166,12 @@ def test_a_backtest_widens_tallies_only_after_dealing_users_out(long_log, plans_
     assert [row.users for row in quality.collect()] == [50] * 9
     exchanges = re.findall(r"Exchange hashpartitioning\(user_id#\d+, (\d+)\)", plans_up_to(quality))
     assert set(exchanges) == {"32"}
+
+
+def test_delivered_tallies_take_more_tasks_as_the_log_grows(long_log):
+    tallied = tallies.tally_periods(long_log, "week")
+    assert tallied.rdd.getNumPartitions() == 35
+    assert tallied.agg(F.sum("total_events"), F.count("page")).first() == (3_500, 50)
+    sessions = tallied.where("user_id = '7' AND session_id IS NOT NULL")
+    first_weeks = sorted(sessions.select("session_id", "week", "total_events").collect())
+    assert first_weeks == [(session, 10 * session // 7, 0) for session in range(7)]
