@@ -1,7 +1,13 @@
 """Fits and searches do no more work than their results need."""
 
+from dataclasses import replace
+
+from lapsewatch.models import tuning
+from lapsewatch.models.candidates import Candidate
+from lapsewatch.models.families import RANDOM_FOREST, Range
 from lapsewatch.models.training_set import WEIGHTED, training_set
 from lapsewatch.operators.preparation import prepare_training_data
+from tests.support import users_with_signal
 
 
 def test_trees_are_fitted_on_all_rows_in_few_tasks(spark):
@@ -9,3 +15,19 @@ def test_trees_are_fitted_on_all_rows_in_few_tasks(spark):
     vectors = training_set(prepare_training_data(users), WEIGHTED).vectors
     assert vectors.count() == 51_200
     assert vectors.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_search_starts_with_its_longest_fits(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "CONCURRENT_JOBS", 1)
+    started = []
+
+    def fit(train, trees=1, max_depth=1):
+        started.append(trees)
+        return RANDOM_FOREST.fit(train, trees, max_depth)
+
+    family = replace(RANDOM_FOREST, fit=fit, sizes_per_fit=1)
+    data = prepare_training_data(users_with_signal(spark))
+    tuner = tuning.Tuner(data, Candidate(family, WEIGHTED), 2)
+    search = tuner.search_ranges({"trees": Range(2, 3), "max_depth": Range(1, 2)})
+    assert started == [3, 2]
+    assert [trial.setting["trees"] for trial in search.trials] == [2, 3]
